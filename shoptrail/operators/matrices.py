@@ -1,0 +1,67 @@
+"""The two pieces of linear algebra that run inside Spark tasks."""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks get this code with their closures, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CELL_SCHEMA = "item bigint, other_item bigint, together bigint"
+
+_SLAB_BYTES = 32 << 20
+
+
+def _bundles(batches: Iterable[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches into ones of about ``limit_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _product_rows(slab: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each item, add up the right-hand sets of the rows whose left-hand set holds it."""
+    left, right = slab.columns
+    right_items, right_sizes = right.flatten().to_numpy(), right.value_lengths().to_numpy()
+    right_ends = np.cumsum(right_sizes)
+
+    left_items = left.flatten().to_numpy()
+    by_item = np.argsort(left_items)
+    items, firsts = np.unique(left_items[by_item], return_index=True)
+    holders = np.split(left.value_parent_indices().to_numpy()[by_item], firsts[1:])
+
+    for item, rows in zip(items, holders):
+        sizes = right_sizes[rows]
+        places = np.repeat(right_ends[rows] - np.cumsum(sizes), sizes)
+        partners = right_items[places + np.arange(len(places))]
+        others, together = np.unique(partners[partners > item], return_counts=True)
+        cells = {"item": np.full_like(others, item), "other_item": others, "together": together}
+        yield pa.record_batch(cells)
+
+
+def upper_product_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-zero cells above the diagonal of ``transpose(L) @ R``, slab by slab.
+
+    Each input row is one row of the sparse 0/1 matrices L and R, given as two lists of column
+    numbers. Memory is bounded by the slab size, and the cells of all slabs add up to the product.
+    """
+    for slab in _bundles(batches, _SLAB_BYTES):
+        yield from _bundles(_product_rows(slab), _SLAB_BYTES)
+
+
+def absorption_chances(steps: np.ndarray, wins: np.ndarray, visits: np.ndarray) -> np.ndarray:
+    """The chance to win from each state of an absorbing Markov chain.
+
+    Of the ``visits[i]`` times that state i was left, ``steps[i, j]`` led to state j and
+    ``wins[i]`` to the winning end; the rest lost.
+    """
+    return np.linalg.solve(np.diag(visits) - steps, wins)

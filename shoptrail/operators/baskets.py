@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.graphs import component_roots
-from shoptrail.operators.matrices import CELL_SCHEMA, upper_product_cells
+from shoptrail.operators.kernels import CELL_SCHEMA, upper_product_cells
 from shoptrail.operators.skew import top_per_key, with_total
 from shoptrail.sources.workspace import Materialized
 

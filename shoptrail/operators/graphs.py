@@ -1,67 +1,76 @@
-"""Iterative algorithms on frames of edges from ``source`` to ``target``.
+"""Iterative algorithms on frames of edges from a ``source`` node to a ``target`` node.
 
-Every iteration is written to shared storage, so plans stay short and a lost executor costs at
-most the iteration in progress.
+Progress is written to shared storage every few iterations, so plans stay short and a lost
+executor costs little.
 """
 
-from contextlib import ExitStack
-from itertools import count
+from itertools import batched, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import join_per_key, with_total
+from shoptrail.operators.kernels import STAR_SCHEMA, contract_to_stars
+from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.workspace import Materialized
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 
+_ITERATIONS_PER_SAVE = 5
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+def _follow(nodes: DataFrame, links: Materialized, on: Column, how: str = "inner") -> DataFrame:
+    """Join an aggregate per node with links; see ``join_per_key`` for why it is rebalanced."""
+    return (nodes if links.is_small else nodes.hint("rebalance")).join(links.lookup, on, how)
+
+
+def _ranking_links(edges: DataFrame, nodes: Materialized, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node hands on along each link in one iteration.
+
+    Whatever is not handed on, through random jumps or at dead ends, is spread over all nodes. An
+    extra node, null, holds that amount one iteration ahead, so that an iteration needs no sum over
+    the whole graph and is only a join and an aggregate.
+    """
+    source, target = F.col("source"), F.col("target")
+    pool = F.lit(None).cast(edges.schema["source"].dataType)
+    share = damping * F.col("weight") / F.col("outgoing")
+    along_edges = edges.join(nodes.lookup.selectExpr("node AS source", "outgoing"), "source")
+    from_pool = nodes.frame.select(pool, "node", F.lit(1 / nodes.rows))
+    to_nodes = along_edges.select(source, target, share.alias("share")).union(from_pool)
+    to_pool = (
+        to_nodes.join(nodes.lookup.selectExpr("node AS target", "withheld"), "target")
+        .groupBy(source, pool.alias("target"))
+        .agg(F.sum(F.col("share") * F.col("withheld")))
+    )
+    return to_nodes.union(to_pool)
 
 
 def rank_nodes(
     edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """The PageRank ``score`` of each ``node`` of a graph whose edges have a ``weight``.
-
-    A score is what the node received along edges plus a base that all nodes share. Scores add up
-    to 1, so the base is simply the rest; that covers both random jumps and dead ends.
-    """
-    with ExitStack() as scratch:
-        weighted = scratch.enter_context(Materialized(edges)).frame
-        share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        shares = with_total(weighted, ["source"], "weight", "outgoing")
-        links = scratch.enter_context(Materialized(shares.select("source", "target", share))).frame
-        nodes = Materialized(_nodes(weighted))
-        node_count = max(nodes.rows, 1)
-
-        def with_score(rows: DataFrame, received: Materialized | None) -> DataFrame:
-            if received is None:
-                return rows.withColumn("score", F.lit(1 / node_count))
-            base = (1 - (received.metrics["total"] or 0)) / node_count
-            score = F.coalesce("received", F.lit(0.0)) + base
-            return rows.join(received.lookup, "source", "left").withColumn("score", score)
-
-        received = None
-        for _ in range(iterations):
-            handed_on = (
-                with_score(links, received)
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            )
-            previous, received = received, Materialized(handed_on, total=F.sum("received"))
-            if previous:
-                previous.release()
-
-    scored = with_score(nodes.frame.toDF("source"), received)
-    return scored.select(F.col("source").alias("node"), "score")
-
-
-def _nearest(known: DataFrame, found: DataFrame) -> DataFrame:
-    both = known.unionByName(found, allowMissingColumns=True)
-    return both.groupBy("node").agg(F.min("depth").alias("depth"))
+    """The PageRank ``score`` of each ``node`` of a graph whose edges have a ``weight``."""
+    ends = F.expr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    withheld = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
+    with Materialized(edges) as weighted:
+        degrees = weighted.frame.select(ends).groupBy("node").agg(F.sum("weight").alias("outgoing"))
+        nodes = Materialized(degrees.withColumn("withheld", withheld), pool=F.avg("withheld"))
+        if not nodes.rows:
+            return nodes.frame.select("node", F.lit(0.0).alias("score"))
+        links = Materialized(_ranking_links(weighted.frame, nodes, damping))
+
+    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(nodes.metrics["pool"]).alias("score"))
+    scores = nodes.frame.select("node", F.lit(1 / nodes.rows).alias("score"))
+    scores, saved = scores.unionByName(pool, allowMissingColumns=True), nodes
+    leaves_node, received = F.expr("node <=> source"), F.expr("sum(score * share) AS score")
+    with links:
+        for stretch in batched(range(iterations), _ITERATIONS_PER_SAVE):
+            for _ in stretch:
+                handed_on = _follow(scores, links, leaves_node)
+                scores = handed_on.groupBy(F.expr("target AS node")).agg(received)
+            with saved:
+                saved = Materialized(scores)
+            scores = saved.frame
+    return scores.where(F.isnotnull("node"))
 
 
 def distances_from(edges: DataFrame, origin: str) -> DataFrame:
@@ -69,17 +78,24 @@ def distances_from(edges: DataFrame, origin: str) -> DataFrame:
 
     The search goes breadth first until a level finds nothing new.
     """
-    links = Materialized(edges.select("source", "target")).frame
+
+    def nearest(candidates: DataFrame) -> DataFrame:
+        return candidates.groupBy("node").agg(F.min("depth").alias("depth"))
+
+    links = Materialized(edges.select("source", "target"))
     start = edges.sparkSession.range(1, numPartitions=1)
-    reached = Materialized(start.select(F.lit(origin).alias("node"), F.lit(0).alias("depth")))
-    for depth in count(1):
-        with reached as known:
-            frontier = known.lookup.where(F.col("depth") == depth - 1)
-            onward = links.join(frontier, F.col("source") == F.col("node"), "left_semi")
-            level = onward.select(F.col("target").alias("node"), F.lit(depth).alias("depth"))
-            reached = Materialized(_nearest(known.frame, level))
-        if reached.rows == known.rows:
-            return _nearest(reached.frame, _nodes(links))
+    saved = Materialized(start.select(F.lit(origin).alias("node"), F.lit(0).alias("depth")))
+    for levels in batched(count(1), _ITERATIONS_PER_SAVE):
+        reached = saved.frame
+        for level in levels:
+            onward = _follow(reached, links, F.expr(f"node = source AND depth = {level - 1}"), "left")
+            both_ends = onward.selectExpr(f"stack(2, node, depth, target, {level}) AS (node, depth)")
+            reached = nearest(both_ends.where("node IS NOT NULL"))
+        with saved:
+            saved = Materialized(reached, deepest=F.max("depth"))
+        if saved.metrics["deepest"] < levels[-1]:
+            all_nodes = links.frame.select(F.explode(F.array("source", "target")).alias("node"))
+            return nearest(saved.frame.unionByName(all_nodes, allowMissingColumns=True))
 
 
 def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
@@ -106,11 +122,11 @@ def _contract(links: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """The smallest node (``root``) of its connected component, for each ``node`` but the roots.
 
-    Uses the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which also finishes long chains in few iterations.
+    Nodes are integers. Each task first contracts its own edges; what remains goes through the
+    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    which also finishes long chains in few iterations.
     """
-    ends = (F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = Materialized(edges.where(F.col("source") != F.col("target")).select(*ends))
+    links = Materialized(edges.select("source", "target").mapInArrow(contract_to_stars, STAR_SCHEMA))
     settled = not links.rows
     while not settled:
         with links as previous:

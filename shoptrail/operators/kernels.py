@@ -1,4 +1,4 @@
-"""The two pieces of linear algebra that run inside Spark tasks."""
+"""The few NumPy steps that run inside Spark tasks, each on a bounded amount of data."""
 
 import sys
 from collections.abc import Iterable, Iterator
@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SCHEMA = "item bigint, other_item bigint, together bigint"
+STAR_SCHEMA = "high bigint, low bigint"
 
 _SLAB_BYTES = 32 << 20
 
@@ -58,6 +59,26 @@ def upper_product_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield from _bundles(_product_rows(slab), _SLAB_BYTES)
 
 
+def _as_stars(slab: pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.stack([column.to_numpy() for column in slab.columns])
+    nodes, edges = np.unique(ends, return_inverse=True)
+    edges, root = edges.reshape(ends.shape), np.arange(len(nodes))
+    while (root[edges[0]] != root[edges[1]]).any():
+        np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    is_leaf = nodes != nodes[root]
+    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[root][is_leaf]})
+
+
+def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each slab of edges by links from its nodes to the lowest node they are joined to.
+
+    The graph keeps its components, with fewer edges and shorter paths.
+    """
+    return map(_as_stars, _bundles(batches, _SLAB_BYTES))
+
+
 def absorption_chances(steps: np.ndarray, wins: np.ndarray, visits: np.ndarray) -> np.ndarray:
     """The chance to win from each state of an absorbing Markov chain.
 

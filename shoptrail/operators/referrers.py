@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import PURCHASE, action_counts, action_is
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, day_of, gap_exceeds, slot_number
-from shoptrail.operators.matrices import absorption_chances
+from shoptrail.operators.kernels import absorption_chances
 from shoptrail.operators.metrics import exact_visitors
 from shoptrail.operators.skew import join_per_key, with_preceding
 from shoptrail.schemas import INTERNAL_REFERRER

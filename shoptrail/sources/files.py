@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob pattern."""
+    file_system, located = locate(spark, pattern)
+    return len(file_system.globStatus(located) or ())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, located = locate(spark, folder)

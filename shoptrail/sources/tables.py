@@ -4,12 +4,13 @@ The tables are plain folders that any Parquet reader can open. Each has one writ
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from shoptrail.settings import default_settings
 from shoptrail.sources import files
 from shoptrail.sources.workspace import Materialized, Workspace, cached
 
@@ -18,12 +19,23 @@ _REWRITES = "_rewrites"
 _VERIFIED = "verified"
 _RECOVERED = "recovered"
 
+# Up to this many folders, listing them one by one is quicker than starting jobs for it.
+_FEW_FOLDERS = 512
+_LIST_FEW_FOLDERS_DIRECTLY = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(_FEW_FOLDERS)
+}
+# A small write spends its time opening files, so it gains from all cores however few its bytes.
+_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+
+def _cast(expression: str, field: StructField) -> str:
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS {field.name}"
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer can drop from any plan."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.range(0).selectExpr(*(_cast("NULL", field) for field in fields)).where("false")
 
 
 class Table:
@@ -39,17 +51,20 @@ class Table:
         """All rows, with the declared types. A table that was never written is empty."""
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
-        return self._scan(self.path)
+        levels = accumulate((f"/{name}=*" for name in self.partition_by), initial=self.path)
+        is_small = all(files.count_matches(self.spark, level) <= _FEW_FOLDERS for level in levels)
+        with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY if is_small else {}):
+            return self._scan(self.path)
 
     def read_partitions(self, values: Iterable[int]) -> DataFrame:
         """The rows whose last partition column has one of ``values``; no other file is listed."""
         *outer, last = self.partition_by
         levels = [*(f"{name}=*" for name in outer), f"{last}={{{','.join(map(str, values))}}}"]
         pattern = "/".join([self.path, *levels])
-        file_system, located = files.locate(self.spark, pattern)
-        if not file_system.globStatus(located):
+        if not files.count_matches(self.spark, pattern):
             return empty_frame(self.spark, self.schema)
-        return self._scan(pattern)
+        with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY):
+            return self._scan(pattern)
 
     def read_folders(self, folders: Materialized) -> DataFrame:
         """The rows in the folders that the partition columns of ``folders`` name."""
@@ -145,14 +160,14 @@ class Table:
 
     def _scan(self, pattern: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(pattern).select(*self.schema.names)
+        return reader.parquet(pattern).selectExpr(*self.schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         """One value per folder, so never more than a write to those folders keeps track of."""
         return [value for (value,) in rows.select(self.partition_by[-1]).distinct().collect()]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.selectExpr(*(_cast(field.name, field) for field in self.schema))
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each small folder to one task and split each large one over several."""
@@ -160,4 +175,5 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = self._conform(rows).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with default_settings(rows.sparkSession, _WRITE_ON_ALL_CORES):
+            writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -89,11 +89,12 @@ class Materialized:
         self._workspace.release_on_exit()
         path = self._workspace.path("rows")
 
+        row_size = " + ".join(_size_in_memory(f"`{f.name}`", f.dataType) for f in source.schema)
         observation = Observation()
         source.observe(
             observation,
-            F.count("*").alias("rows"),
-            F.sum(_size_in_memory(F.struct(*source.columns), source.schema)).alias("bytes"),
+            F.expr("count(*) AS rows"),
+            F.expr(f"sum({row_size}) AS bytes"),
             *(aggregate.alias(name) for name, aggregate in metrics.items()),
         ).write.parquet(path)
 
@@ -102,16 +103,20 @@ class Materialized:
         self.bytes: int = self.metrics.pop("bytes") or 0
         self.frame = spark.read.schema(source.schema).parquet(path)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size is within the session's limit for broadcasts."""
+        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+        return self.bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+
     @property
     def lookup(self) -> DataFrame:
         """The frame as the lookup side of a join.
 
-        It is broadcast if its measured size is within the limit. Beyond that the join is a
-        sort-merge join, whose hot keys adaptive execution splits over several tasks.
+        It is broadcast if it :attr:`is_small`. Otherwise the join is a sort-merge join, whose hot
+        keys adaptive execution splits over several tasks.
         """
-        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        fits = self.bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
-        return self.frame.hint("broadcast" if fits else "merge")
+        return self.frame.hint("broadcast" if self.is_small else "merge")
 
     def release(self) -> None:
         """Delete the files. ``frame`` cannot be read afterwards."""
@@ -124,17 +129,18 @@ class Materialized:
         self.release()
 
 
-def _size_in_memory(value: Column, data_type: DataType) -> Column:
-    """Uncompressed bytes of a value. File sizes would understate what a broadcast costs."""
-    word = F.lit(_WORD_BYTES).cast("bigint")
+def _size_in_memory(value: str, data_type: DataType) -> str:
+    """SQL for a value's uncompressed bytes. File sizes would understate what a broadcast costs."""
     if isinstance(data_type, StructType):
-        return sum((_size_in_memory(value[f.name], f.dataType) for f in data_type), word)
-    if isinstance(data_type, ArrayType):
-        sizes = F.transform(value, lambda item: _size_in_memory(item, data_type.elementType))
-        return F.coalesce(F.aggregate(sizes, word, lambda total, size: total + size), word)
-    if isinstance(data_type, StringType | BinaryType):
-        return F.coalesce(word + F.octet_length(value), word)
-    return word
+        content = " + ".join(_size_in_memory(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    elif isinstance(data_type, ArrayType):
+        item_size = _size_in_memory("item", data_type.elementType)
+        content = f"aggregate({value}, 0L, (total, item) -> total + {item_size})"
+    elif isinstance(data_type, StringType | BinaryType):
+        content = f"octet_length({value})"
+    else:
+        return f"{_WORD_BYTES}L"
+    return f"{_WORD_BYTES}L + coalesce({content}, 0)"
 
 
 @contextmanager

@@ -1,8 +1,7 @@
 """Starting queries, and looking at their state while they run."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql.streaming.listener import (
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.ingest import BATCH_MS
+from shoptrail.settings import default_settings
 from shoptrail.sources import files
 from shoptrail.sources.tables import empty_frame
 
@@ -26,7 +26,7 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _POLL_SECONDS = 1
 
-# Defaults for the library's queries. A value that the session sets itself wins.
+# A query copies the session's settings when it starts, so these are needed only till then.
 _QUERY_SETTINGS = {
     # State that grows with visitors has to live on disk, and is saved as changes only.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,24 +38,11 @@ _QUERY_SETTINGS = {
 }
 
 
-@contextmanager
-def _query_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only till then."""
-    unset = [key for key in _QUERY_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _QUERY_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start a query that picks up from ``checkpoint`` wherever its last run stopped."""
-    with _query_settings(spark):
+    with default_settings(spark, _QUERY_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

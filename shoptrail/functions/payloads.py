@@ -16,14 +16,17 @@ MEMBER_NAMES = {
 
 _TIME_MEMBER = MEMBER_NAMES["adjusted_timestamp"]
 _CLICK_MEMBERS = ", ".join(
-    f"{member}: {'bigint' if member == _TIME_MEMBER else 'string'}"
+    f"{member} {'bigint' if member == _TIME_MEMBER else 'string'}"
     for member in MEMBER_NAMES.values()
 )
+_END_MARK = "shoptrail_end_mark"
+_FAULT = "shoptrail_fault"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
+    "columnNameOfCorruptRecord": _FAULT,
 }
+_JSON_SPACE = " \t\r\n"
 
 
 def encode_click() -> Column:
@@ -35,37 +38,34 @@ def encode_click() -> Column:
 def parse_value(value: Column, members: str = _CLICK_MEMBERS) -> Column:
     """Parse a message value without ever failing. :func:`click_in` reads the outcome.
 
-    ``from_json`` stops at the end of the first JSON value and would accept anything after it.
-    Parsing the text inside an envelope turns such trailing content into a syntax error.
+    ``from_json`` stops at the end of the first object and would accept anything after it. So a
+    marker member is put before the text's last brace: the parser meets it only if that brace is
+    the one that closes the object.
     """
-    text = value.cast("string")
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    schema = f"objects array<struct<{members}>>, closed boolean, fault string"
-    return F.from_json(F.when(F.is_valid_utf8(text), envelope), schema, _STRICT_JSON)
+    text = F.rtrim(value.cast("string"), F.lit(_JSON_SPACE))
+    unclosed = F.substring(value, 1, F.octet_length(text) - 1).cast("string")
+    marked = F.concat(unclosed, F.lit(f',"{_END_MARK}":true}}'))
+    may_be_object = text.endswith("}") & F.is_valid_utf8(text)
+    schema = f"{members}, {_END_MARK} boolean, {_FAULT} string"
+    return F.from_json(F.when(may_be_object, marked), schema, _STRICT_JSON)
 
 
-def _is_one_object(parsed: Column) -> Column:
-    well_formed = parsed["fault"].isNull() & parsed["closed"]
-    return well_formed & (F.size(parsed["objects"]) == 1) & F.get(parsed["objects"], 0).isNotNull()
-
-
-def holds_click(parsed: Column) -> Column:
-    """Whether a parsed value is a JSON object with an integer time; never null."""
-    has_time = F.get(parsed["objects"], 0)[_TIME_MEMBER].isNotNull()
-    return F.coalesce(_is_one_object(parsed) & has_time, F.lit(False))
+def _is_well_formed(parsed: Column) -> Column:
+    return parsed[_END_MARK] & parsed[_FAULT].isNull()
 
 
 def click_in(parsed: Column) -> dict[str, Column]:
-    """The click columns of a parsed value, all null unless it :func:`holds_click`."""
-    click = F.when(holds_click(parsed), F.get(parsed["objects"], 0))
-    return {column: click[member] for column, member in MEMBER_NAMES.items()}
+    """The click columns of a parsed value; all null unless it is an object with an integer time."""
+    holds_click = _is_well_formed(parsed) & parsed[_TIME_MEMBER].isNotNull()
+    return {column: F.when(holds_click, parsed[member]) for column, member in MEMBER_NAMES.items()}
 
 
 def rejection_reason(value: Column) -> Column:
     """Why a value that holds no click was rejected."""
-    with_any_time = parse_value(value, f"{_TIME_MEMBER}: string")
+    has_members = _is_well_formed(parse_value(value, f"{_TIME_MEMBER} string"))
+    has_no_members = F.translate(value.cast("string"), _JSON_SPACE, "") == "{}"
     return (
         F.when(value.isNull(), "null_value")
-        .when(_is_one_object(with_any_time), "bad_timestamp")
+        .when(has_members | has_no_members, "bad_timestamp")
         .otherwise("not_object")
     )

@@ -11,6 +11,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path is on a disk or share that the operating system has mounted."""
+    _, located = locate(spark, path)
+    return located.toUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, located = locate(spark, path)

@@ -106,6 +106,9 @@ class Table:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the folders that ``changes`` fall in with ``combine(their rows, changes)``."""
+        if not files.exists(self.spark, self.path):
+            self.replace_partitions(combine(self.read(), changes))
+            return
         self.recover()
         with cached(changes):
             touched = self._partitions_of(changes)

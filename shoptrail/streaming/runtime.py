@@ -26,23 +26,32 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _POLL_SECONDS = 1
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # A query copies the session's settings when it starts, so these are needed only till then.
 _QUERY_SETTINGS = {
     # State that grows with visitors has to live on disk, and is saved as changes only.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merge a hot key's session windows in each task before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A mounted folder renames atomically and has Hadoop's own checksum files. Spark's defaults would
+# start several shell processes there for every checkpoint file.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start a query that picks up from ``checkpoint`` wherever its last run stopped."""
-    with default_settings(spark, _QUERY_SETTINGS):
+    for_storage = _MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
+    with default_settings(spark, _QUERY_SETTINGS | for_storage):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

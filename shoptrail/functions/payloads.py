@@ -42,12 +42,17 @@ def parse_value(value: Column, members: str = _CLICK_MEMBERS) -> Column:
     marker member is put before the text's last brace: the parser meets it only if that brace is
     the one that closes the object.
     """
-    text = F.rtrim(value.cast("string"), F.lit(_JSON_SPACE))
-    unclosed = F.substring(value, 1, F.octet_length(text) - 1).cast("string")
+    text = value.cast("string")
+
+    def before_last_brace(candidate: Column) -> Column:
+        return F.when(candidate.endswith("}"), F.substring(value, 1, F.octet_length(candidate) - 1))
+
+    # Trimming walks the whole text, so it is tried only on the few values that need it.
+    trimmed = F.rtrim(text, F.lit(_JSON_SPACE))
+    unclosed = F.coalesce(before_last_brace(text), before_last_brace(trimmed)).cast("string")
     marked = F.concat(unclosed, F.lit(f',"{_END_MARK}":true}}'))
-    may_be_object = text.endswith("}") & F.is_valid_utf8(text)
     schema = f"{members}, {_END_MARK} boolean, {_FAULT} string"
-    return F.from_json(F.when(may_be_object, marked), schema, _STRICT_JSON)
+    return F.from_json(F.try_validate_utf8(marked), schema, _STRICT_JSON)
 
 
 def _is_well_formed(parsed: Column) -> Column:

@@ -29,24 +29,20 @@ class RowCountMismatch(RuntimeError):
 
 
 def folder_sizes(archive: Archive) -> DataFrame:
-    """The number of data files, rows and bytes in each folder."""
+    """The number of data files and bytes in each folder."""
     return (
-        archive.read_with_files()
-        .groupBy(*ARCHIVE_FOLDER, "file", "file_bytes")
-        .count()
-        .groupBy(*ARCHIVE_FOLDER)
-        .agg(
-            F.count("*").alias("folder_files"),
-            F.sum("count").alias("folder_rows"),
-            F.sum("file_bytes").alias("folder_bytes"),
-        )
+        archive.data_files()
+        .groupBy(*_FOLDER)
+        .agg(F.count("*").alias("folder_files"), F.sum("file_bytes").alias("folder_bytes"))
     )
 
 
 def _require_same_row_counts(original: DataFrame, copy: DataFrame) -> None:
-    signed = original.select(*_FOLDER, F.lit(1).alias("sign")).union(copy.select(*_FOLDER, F.lit(-1)))
-    difference = signed.groupBy(*_FOLDER).agg(F.sum("sign").alias("missing_rows"))
-    if example := difference.where(F.col("missing_rows") != 0).first():
+    def row_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*_FOLDER).agg(F.count("*").alias(name))
+
+    both = row_counts(original, "stored").join(row_counts(copy, "copied"), _FOLDER, "full")
+    if example := both.where(~F.col("stored").eqNullSafe(F.col("copied"))).first():
         raise RowCountMismatch(f"the compacted copy differs from the archive: {example.asDict()}")
 
 
@@ -63,7 +59,7 @@ def compact(
     if before_hour is not None:
         sizes = sizes.where(F.col("timestamp_hour") < before_hour)
     wanted = F.ceil(F.col("folder_bytes") / target_file_bytes)
-    fragmented = sizes.where(F.col("folder_files") > wanted).select(*_FOLDER, wanted.alias("wanted"), "folder_bytes")
+    fragmented = sizes.withColumn("wanted", wanted).where(F.col("folder_files") > wanted)
 
     with Materialized(fragmented, widest=F.max("wanted"), total=F.sum("folder_bytes")) as plan:
         if not plan.rows:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.merges import accumulate
-from shoptrail.operators.visitors import count_human_actions, find_crawlers, merged_profile, profiles
+from shoptrail.operators.visitors import (
+    count_human_actions,
+    find_crawlers,
+    merged_profile,
+    profiles,
+)
 from shoptrail.schemas import COUNTS_SCHEMA
 from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Materialized
@@ -30,11 +35,10 @@ class VisitorProfiles:
 
     def merge_load(self, clicks: DataFrame, load_no: int) -> None:
         """Merge a load of clicks. Loads come with rising numbers; a repeated one adds nothing."""
+        keys = ["visitor", "bucket"]
         self._table.merge(
             profiles(clicks).withColumn("bucket", self._bucket),
-            partial(
-                accumulate, keys=["visitor", "bucket"], aggregates=merged_profile(), change_no=load_no
-            ),
+            partial(accumulate, keys=keys, aggregates=merged_profile(), change_no=load_no),
         )
 
     def read(self) -> DataFrame:

@@ -58,12 +58,15 @@ def train(clicks: DataFrame, cutoff: int, model_path: str, horizon_ms: int = HOR
     # Add-one smoothing: one featureless example of each outcome keeps the fit defined for a
     # history that is empty or has no buyers.
     smoothing = clicks.sparkSession.range(2, numPartitions=1).toDF("label")
-    with Materialized(examples.unionByName(smoothing, allowMissingColumns=True).fillna(0)) as stored:
+    smoothed = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0)
+    with Materialized(smoothed) as stored:
         regression = LogisticRegression(family="binomial", regParam=1 / stored.rows, tol=1e-5)
         regression.fit(_with_feature_vector(stored.frame)).save(model_path)
 
 
-def score(clicks: DataFrame, cutoff: int, model_path: str, horizon_ms: int = HORIZON_MS) -> DataFrame:
+def score(
+    clicks: DataFrame, cutoff: int, model_path: str, horizon_ms: int = HORIZON_MS
+) -> DataFrame:
     """Each known visitor's chance to buy within the horizon, beside what really happened."""
     histories = _with_feature_vector(visitor_histories(clicks, cutoff, horizon_ms))
     scored = LogisticRegressionModel.load(model_path).transform(histories)

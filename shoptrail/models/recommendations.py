@@ -1,4 +1,6 @@
-"""Item-to-item recommendations: each product that a visitor met votes for its closest companions."""
+"""Item-to-item recommendations: each product that a visitor met votes for its companions."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,49 +19,52 @@ _SHRINKAGE = 5
 _POPULARITY_WEIGHT = 1e-9
 
 
-def _companions(baskets: Baskets, companions: int) -> DataFrame:
-    """For each item the ``votes`` it gives: the share of its visitors that met another item."""
+def _companion_votes(baskets: Baskets, companions: int) -> DataFrame:
+    """Each item votes for its companions with the share of its visitors that met them too."""
     pairs = in_both_directions(baskets.overlaps())
     closest = top_per_key(pairs, ["item"], [F.desc("together"), "other_item"], companions)
     share = F.col("together") / (F.col("baskets") + _SHRINKAGE)
-    vote = F.struct(F.col("other_item").alias("item"), share.alias("score"))
-    return baskets.describe(closest, "").groupBy("item").agg(F.collect_list(vote).alias("votes"))
+    return baskets.describe(closest, "").select("item", "other_item", share)
+
+
+def _vetoes(baskets: Baskets) -> DataFrame:
+    """Each item rules itself out for the visitors who have met it."""
+    return baskets.catalogue.frame.select("item", "item", F.lit(-math.inf))
 
 
-def _by_popularity(baskets: Baskets) -> DataFrame:
-    """Each item with the number of items that are ``more_popular``."""
-    fewest_last = -F.col("baskets")
+def _popularity_votes(baskets: Baskets) -> DataFrame:
+    """Voter -n gives a faint vote to the n-th most popular item."""
     ranked = with_preceding(
         baskets.catalogue.frame,
         keys=[],
-        chunk=F.struct(fewest_last, int_div("item", BLOCK_ITEMS)),
+        chunk=F.struct(-F.col("baskets"), int_div("item", BLOCK_ITEMS)),
         order=["item"],
         aggregate=F.sum,
         more_popular=F.lit(1),
     )
-    return ranked.select("item", F.coalesce("more_popular", F.lit(0)).alias("more_popular"))
+    rank = F.coalesce("more_popular", F.lit(0)) + 1
+    return ranked.select(-rank, "item", _POPULARITY_WEIGHT / rank)
 
 
 def recommend(history: DataFrame, places: int = PLACES, companions: int = COMPANIONS) -> DataFrame:
     """For every visitor the best ``places`` products of the history that they have not met.
 
-    The model keeps ``companions`` products per product. Where their votes leave places open, the
-    most popular products fill them: as many are tried as the visitor has met plus ``places``, so
-    the list is always full.
+    The model is each product's exact top list of ``companions``. All other products rank behind
+    those by popularity: as many are tried as the visitor has met plus ``places``, which gives the
+    same result as scoring the whole catalogue.
     """
     baskets = Baskets(history)
-    met = Materialized(baskets.blocks.select("visitor", F.explode("items").alias("item"))).frame
-    votes = met.join(Materialized(_companions(baskets, companions)).lookup, "item")
-    fillers = (
-        met.groupBy("visitor")
-        .agg(F.explode(F.sequence(F.lit(0), F.count("*") + places - 1)).alias("more_popular"))
-        .join(Materialized(_by_popularity(baskets)).lookup, "more_popular")
-        .select("visitor", "item", (_POPULARITY_WEIGHT / (F.col("more_popular") + 1)).alias("score"))
+    votes = (
+        _companion_votes(baskets, companions)
+        .union(_vetoes(baskets))
+        .union(_popularity_votes(baskets))
+        .toDF("voter", "item", "score")
     )
+    voters = F.concat("items", F.sequence(F.lit(-1), -(F.size("items") + places)))
     candidates = (
-        votes.select("visitor", F.inline("votes"))
-        .unionByName(fillers)
-        .unionByName(met.withColumn("score", F.lit(float("-inf"))))
+        baskets.whole()
+        .select("visitor", F.explode(voters).alias("voter"))
+        .join(Materialized(votes).lookup, "voter")
         .groupBy("visitor", "item")
         .agg(F.sum("score").alias("score"))
         .where(F.col("score") > 0)

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import int_div
 from shoptrail.operators.graphs import component_roots
 from shoptrail.operators.kernels import CELL_SCHEMA, upper_product_cells
 from shoptrail.operators.skew import top_per_key, with_total
@@ -32,11 +33,15 @@ class Baskets:
             .orderBy("product")
             .select(F.monotonically_increasing_id().alias("item"), "product", "baskets")
         )
-        self.blocks = (
+        self.blocks = Materialized(
             picks.join(self.catalogue.lookup, "product")
-            .groupBy("visitor", F.expr(f"item div {block_items}").alias("block"))
+            .groupBy("visitor", int_div("item", block_items).alias("block"))
             .agg(F.collect_set("item").alias("items"))
-        )
+        ).frame
+
+    def whole(self) -> DataFrame:
+        """Each visitor's ``items`` in one list, which is at most as long as the catalogue."""
+        return self.blocks.groupBy("visitor").agg(F.flatten(F.collect_list("items")).alias("items"))
 
     def overlaps(self, min_together: int = MIN_SHARED) -> DataFrame:
         """The exact number of baskets that hold ``item`` and a higher ``other_item`` ``together``.
@@ -78,11 +83,11 @@ def _in_either_basket() -> Column:
 def most_similar(baskets: Baskets, places: int = 10, min_shared: int = MIN_SHARED) -> DataFrame:
     """For each product, those whose visitors overlap most with its own (Jaccard similarity)."""
     pairs = baskets.describe(in_both_directions(baskets.overlaps(min_shared)), "", "other_")
-    scored = pairs.withColumn("similarity", F.col("together") / _in_either_basket())
-    order = [F.desc("similarity"), "other_item"]
-    best = top_per_key(scored.select("item", "other_item", "together", "similarity"), ["item"], order, places)
-    return baskets.describe(best, "", "other_").select(
-        "product", "place", "other_product", F.col("together").alias("shared_visitors"), "similarity"
+    similarity = (F.col("together") / _in_either_basket()).alias("similarity")
+    scored = pairs.select("item", "other_item", "together", similarity)
+    best = top_per_key(scored, ["item"], [F.desc("similarity"), "other_item"], places)
+    return baskets.describe(best, "", "other_").selectExpr(
+        "product", "place", "other_product", "together AS shared_visitors", "similarity"
     )
 
 
@@ -127,9 +132,8 @@ def _frequent_triples(baskets: Baskets, pairs: DataFrame, min_together: int) ->
             .drop("higher")
         )
 
-    whole = baskets.blocks.groupBy("visitor").agg(F.flatten(F.collect_list("items")).alias("items"))
     return (
-        pick(pick(whole, "a", still_needed=2), "b", still_needed=1)
+        pick(pick(baskets.whole(), "a", still_needed=2), "b", still_needed=1)
         .select("a", "b", F.explode("items").alias("c"))
         .groupBy("a", "b", "c")
         .agg(F.count("*").alias("together"))

@@ -6,7 +6,7 @@ executor costs little.
 
 from itertools import batched, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.kernels import STAR_SCHEMA, contract_to_stars
@@ -19,6 +19,11 @@ RANK_ITERATIONS = 20
 _ITERATIONS_PER_SAVE = 5
 
 
+def _one_row(spark: SparkSession, **values: object) -> DataFrame:
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def _follow(nodes: DataFrame, links: Materialized, on: Column, how: str = "inner") -> DataFrame:
     """Join an aggregate per node with links; see ``join_per_key`` for why it is rebalanced."""
     return (nodes if links.is_small else nodes.hint("rebalance")).join(links.lookup, on, how)
@@ -58,7 +63,7 @@ def rank_nodes(
             return nodes.frame.select("node", F.lit(0.0).alias("score"))
         links = Materialized(_ranking_links(weighted.frame, nodes, damping))
 
-    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(nodes.metrics["pool"]).alias("score"))
+    pool = _one_row(edges.sparkSession, score=nodes.metrics["pool"])
     scores = nodes.frame.select("node", F.lit(1 / nodes.rows).alias("score"))
     scores, saved = scores.unionByName(pool, allowMissingColumns=True), nodes
     leaves_node, received = F.expr("node <=> source"), F.expr("sum(score * share) AS score")
@@ -83,14 +88,14 @@ def distances_from(edges: DataFrame, origin: str) -> DataFrame:
         return candidates.groupBy("node").agg(F.min("depth").alias("depth"))
 
     links = Materialized(edges.select("source", "target"))
-    start = edges.sparkSession.range(1, numPartitions=1)
-    saved = Materialized(start.select(F.lit(origin).alias("node"), F.lit(0).alias("depth")))
+    saved = Materialized(_one_row(edges.sparkSession, node=origin, depth=0))
     for levels in batched(count(1), _ITERATIONS_PER_SAVE):
         reached = saved.frame
         for level in levels:
-            onward = _follow(reached, links, F.expr(f"node = source AND depth = {level - 1}"), "left")
-            both_ends = onward.selectExpr(f"stack(2, node, depth, target, {level}) AS (node, depth)")
-            reached = nearest(both_ends.where("node IS NOT NULL"))
+            leaves_frontier = F.expr(f"node = source AND depth = {level - 1}")
+            both_ends = F.expr(f"stack(2, node, depth, target, {level}) AS (node, depth)")
+            onward = _follow(reached, links, leaves_frontier, "left").select(both_ends)
+            reached = nearest(onward.where(F.isnotnull("node")))
         with saved:
             saved = Materialized(reached, deepest=F.max("depth"))
         if saved.metrics["deepest"] < levels[-1]:
@@ -126,7 +131,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which also finishes long chains in few iterations.
     """
-    links = Materialized(edges.select("source", "target").mapInArrow(contract_to_stars, STAR_SCHEMA))
+    stars = edges.select("source", "target").mapInArrow(contract_to_stars, STAR_SCHEMA)
+    links = Materialized(stars)
     settled = not links.rows
     while not settled:
         with links as previous:

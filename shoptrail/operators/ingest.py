@@ -1,6 +1,7 @@
 """From broker messages and log lines to clicks, and from clicks to archive rows."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ INPUT_PROPS = {
 
 
 def with_click_columns(messages: DataFrame) -> DataFrame:
-    """Add the click columns and ``timestamp_hour``; they are null where a message holds no click."""
+    """Add the click columns and ``timestamp_hour``, all null where a message holds no click."""
     # Behind a generator the JSON is parsed once, however many filters and columns use it.
     parsed = F.explode(F.array(payloads.parse_value(F.col("msg_value"))))
     return (
@@ -78,10 +79,8 @@ def to_activity(
     clicks: DataFrame, ranges: DataFrame, batch_keys: Sequence[str] = TOPIC_PARTITION
 ) -> DataFrame:
     """Hourly activity rows that say in the text map ``input_props`` where they were read."""
-    props = F.map_from_arrays(
-        F.lit(list(INPUT_PROPS.values())),
-        F.array(*(F.col(name).cast("string") for name in INPUT_PROPS)),
-    )
+    entries = ((F.lit(key), F.col(name).cast("string")) for name, key in INPUT_PROPS.items())
+    props = F.create_map(*chain.from_iterable(entries))
     return clicks.join(ranges, list(batch_keys)).select(
         "msg_offset", "timestamp_hour", *CLICK_TEXT, props.alias("input_props")
     )

@@ -48,6 +48,8 @@ def count_visitors(activity: DataFrame, keys: Sequence[str] = PRODUCT_HOUR) -> D
     return activity.groupBy(*keys).agg(exact_visitors())
 
 
-def count_actions_and_visitors(activity: DataFrame, keys: Sequence[str] = PRODUCT_HOUR) -> DataFrame:
+def count_actions_and_visitors(
+    activity: DataFrame, keys: Sequence[str] = PRODUCT_HOUR
+) -> DataFrame:
     """Action counts and exact unique visitors per key, from one scan."""
     return activity.groupBy(*keys).agg(*action_counts(), exact_visitors())

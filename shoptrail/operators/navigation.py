@@ -29,7 +29,9 @@ def page_graph(clicks: DataFrame) -> DataFrame:
 def transitions(clicks: DataFrame) -> DataFrame:
     """How often, by how many visitors and with what probability one page leads to another."""
     made = moves(clicks)
-    edges = made.groupBy("prev_page", "page").agg(F.count("*").alias("move_count"), exact_visitors())
+    edges = made.groupBy("prev_page", "page").agg(
+        F.count("*").alias("move_count"), exact_visitors()
+    )
     departures = made.groupBy("prev_page").agg(F.count("*").alias("departures"))
     return (
         join_per_key(edges, departures, ["prev_page"])

@@ -24,10 +24,11 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[Column | str] = PRODUCT_H
 
 def daily_reach(hourly_sketches: DataFrame) -> DataFrame:
     """Estimated visitors per day, with ``scope`` ``product`` and for the whole ``shop``."""
+    levels = ("timestamp_day", "product")
     scope = F.when(F.grouping("product") == 0, "product").otherwise("shop")
     return (
         hourly_sketches.select("product", day_of("timestamp_hour"), "sketch")
-        .groupingSets([("product", "timestamp_day"), ("timestamp_day",)], "product", "timestamp_day")
+        .groupingSets([levels, levels[:1]], *levels)
         .agg(scope.alias("scope"), estimate(merged()))
         .select("scope", "product", "timestamp_day", "unique_visitors")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import COUNT_COLUMNS, PURCHASE, action_counts, summed
 from shoptrail.functions.times import MINUTE_MS, gap_exceeds, slot_number
+from shoptrail.operators.skew import LIGHT_KEY_ROWS, split_off_hot_keys
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 TOP_PATHS = 100
@@ -89,8 +90,8 @@ def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     return (
         number_sessions(slots, ["visitor"], gap_ms)
         .groupBy("visitor", "session_no")
-        .agg(F.min("entry")["page"].alias("landing_page"), *time_span(), *summed(["purchase_count"]))
-        .groupBy("landing_page")
+        .agg(F.min("entry").alias("entry"), *time_span(), *summed(["purchase_count"]))
+        .groupBy(F.col("entry.page").alias("landing_page"))
         .agg(
             F.count("*").alias("session_count"),
             F.count_if(F.col("first_time") == F.col("last_time")).alias("bounce_count"),
@@ -100,7 +101,7 @@ def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def _steps_within_slots(clicks: DataFrame, slot_ms: int) -> DataFrame:
+def _steps_within_slots(steps: DataFrame, slot_ms: int) -> DataFrame:
     """Each visitor's pages per slot, repeats collapsed, with the pages ``before`` and ``after``.
 
     Clicks without a page keep a visit alive, so they stay as one last row of their slot.
@@ -108,13 +109,7 @@ def _steps_within_slots(clicks: DataFrame, slot_ms: int) -> DataFrame:
     in_slot = Window.partitionBy("visitor", "slot").orderBy(F.isnull("page"), "time", "page")
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _with_visitor(clicks)
-        .select(
-            "visitor",
-            F.col("adjusted_timestamp").alias("time"),
-            F.nullif("page", F.lit("")).alias("page"),
-        )
-        .distinct()
+        steps.distinct()
         .withColumn("slot", slot_number("time", slot_ms))
         .select(
             "*",
@@ -127,32 +122,50 @@ def _steps_within_slots(clicks: DataFrame, slot_ms: int) -> DataFrame:
     )
 
 
-def page_paths(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row for every three consecutive pages of a visit; reloads of a page count once.
-
-    Most paths are found within one minute of one visitor. Only the first and last page of each
-    minute go on to a window over the visitor, where the paths across minutes are completed.
-    """
-    steps = _steps_within_slots(clicks, min(MINUTE_MS, gap_ms))
-    page, before, after = F.col("page"), F.col("before"), F.col("after")
-    is_enclosed = before.isNotNull() & after.isNotNull()
-
+def _steps_within_visits(steps: DataFrame, gap_ms: int) -> DataFrame:
+    """Fill in the missing pages ``before`` and ``after``; of a repeated page the last row stays."""
+    page, before = F.col("page"), F.col("before")
     in_visit = Window.partitionBy("visitor", "session_no").orderBy("time", "page")
     entered_from = F.last(F.when(before != page, before), ignorenulls=True).over(in_visit)
-    across_slots = (
-        number_sessions(steps.where(~is_enclosed), ["visitor"], gap_ms)
+    return (
+        number_sessions(steps, ["visitor"], gap_ms)
         .where(page.isNotNull())
         .withColumns(
             {
                 "before": F.coalesce(before, F.lag(page).over(in_visit)),
-                "after": F.coalesce(after, F.lead(page).over(in_visit)),
+                "after": F.coalesce("after", F.lead(page).over(in_visit)),
             }
         )
         .withColumn("before", entered_from)
-        .where(is_enclosed & (after != page))
+        .where(F.col("after") != page)
+    )
+
+
+def page_paths(
+    clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, light_rows: int = LIGHT_KEY_ROWS
+) -> DataFrame:
+    """One row for every three consecutive pages of a visit; reloads of a page count once.
+
+    The paths of a visitor with more than ``light_rows`` clicks are found minute by minute. Only
+    the first and last page of each minute join the other visitors' clicks in the window over the
+    visitor, where the paths across minutes are completed.
+    """
+    steps = _with_visitor(clicks).select(
+        "visitor",
+        F.col("adjusted_timestamp").alias("time"),
+        F.nullif("page", F.lit("")).alias("page"),
+    )
+    light, hot = split_off_hot_keys(steps, "visitor", light_rows)
+    single_clicks = light.withColumns({"first_time": F.col("time"), "last_time": F.col("time")})
+    in_minutes = _steps_within_slots(hot, min(MINUTE_MS, gap_ms))
+
+    is_enclosed = F.isnotnull("before") & F.isnotnull("after")
+    open_ended = single_clicks.unionByName(in_minutes.where(~is_enclosed), allowMissingColumns=True)
+    return (
+        in_minutes.unionByName(_steps_within_visits(open_ended, gap_ms), allowMissingColumns=True)
+        .where(is_enclosed)
+        .selectExpr("before AS first_page", "page AS second_page", "after AS third_page")
     )
-    path = (before.alias("first_page"), page.alias("second_page"), after.alias("third_page"))
-    return steps.where(is_enclosed).select(*path).union(across_slots.select(*path))
 
 
 def most_common_paths(paths: DataFrame, places: int = TOP_PATHS) -> DataFrame:

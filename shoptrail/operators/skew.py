@@ -5,6 +5,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.sources.workspace import Materialized
+
+# A key with up to this many rows is no burden to the one task that sorts it.
+LIGHT_KEY_ROWS = 100_000
+
+
+def split_off_hot_keys(
+    rows: DataFrame, key: str, light_rows: int = LIGHT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those of keys with at most ``light_rows`` rows, and all the others.
+
+    Only the second part needs a plan that splits keys, and usually it is known to be empty.
+    ``key`` must not be null.
+    """
+    hot_keys = Materialized(rows.groupBy(key).count().where(F.col("count") > light_rows))
+    if not hot_keys.rows:
+        return rows, rows.where(F.lit(False))
+    return tuple(rows.join(hot_keys.lookup, key, how) for how in ("left_anti", "left_semi"))
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"

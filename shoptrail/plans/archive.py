@@ -41,7 +41,8 @@ FROM marked GROUP BY topic, kafka_partition"""
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the archive lags behind each topic partition, in messages, bytes and time."""
-    return offsets.lag_by_partition(Dataset(spark, data_dir).messages(), resume_offsets(spark, data_dir))
+    messages = Dataset(spark, data_dir).messages()
+    return offsets.lag_by_partition(messages, resume_offsets(spark, data_dir))
 
 
 _RANGES = """
@@ -87,7 +88,7 @@ GROUP BY ALL"""
 
 
 def archive_drop_reread_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete re-read batches from a copy of the archive; return rows kept and dropped per folder."""
+    """Delete re-read batches from a copy of the archive; list rows kept and dropped per folder."""
     workspace = Workspace(spark, "archive-repair")
     archive = stored_archive(workspace, Dataset(spark, data_dir).archive_rows())
     dropped = maintenance.drop_reread_batches(archive, discard=workspace.remove)
@@ -100,13 +101,14 @@ ARCHIVE_COMPACTION_SQL = "SELECT *, 1::BIGINT AS folder_files FROM activity_arch
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive in several appends and compact it; return its rows with their folder's files."""
+    """Store the archive in several appends and compact it; return its rows and files per folder."""
     rows = Dataset(spark, data_dir).archive_rows()
     appends = in_loads(rows, by=F.hash(*OFFSET_RANGE))
     archive = stored_archive(Workspace(spark, "archive-compaction"), *appends)
     maintenance.compact(archive)
     sizes = Materialized(maintenance.folder_sizes(archive))
-    return archive.read().join(sizes.lookup, list(ARCHIVE_FOLDER)).select(*rows.columns, "folder_files")
+    compacted = archive.read().join(sizes.lookup, list(ARCHIVE_FOLDER))
+    return compacted.select(*rows.columns, "folder_files")
 
 
 ARCHIVE_RETENTION_SQL = f"""

@@ -152,7 +152,8 @@ FROM clicks GROUP BY topic, kafka_partition"""
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late clicks reach each partition; a guide for the idle timeout and the look-back."""
-    return quality.arrival_delays(ingest.decode_clicks(Dataset(spark, data_dir).messages()), IDLE_MS)
+    clicks = ingest.decode_clicks(Dataset(spark, data_dir).messages())
+    return quality.arrival_delays(clicks, IDLE_MS)
 
 
 LAYER_RECONCILIATION_EXACT_SQL = f"""
@@ -168,4 +169,5 @@ FROM (
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the speed layer's figures, with expiry and estimates, lie from the exact ones."""
-    return quality.compare_layers(ingest.decode_clicks(Dataset(spark, data_dir).messages()), IDLE_MS)
+    clicks = ingest.decode_clicks(Dataset(spark, data_dir).messages())
+    return quality.compare_layers(clicks, IDLE_MS)

@@ -1,8 +1,9 @@
-"""The models, trained on the dataset's clicks up to a cutoff so that later clicks can judge them."""
+"""The models, trained on the dataset's clicks up to a cutoff so that later ones can test them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import DAY_MS
 from shoptrail.models import propensity, segments
 from shoptrail.models.forecast import forecast_day
 from shoptrail.models.recommendations import recommend
@@ -56,9 +57,10 @@ def hourly_views_forecast(
     dataset = Dataset(spark, data_dir)
     listed = hourly_views(with_hour(dataset.clicks())).join(dataset.products(), "product")
     views = Materialized(listed).frame
-    actual = views.where(F.col("timestamp_hour") >= day_start)
+    that_day = views.where(F.col("timestamp_hour").between(day_start, day_start + DAY_MS - 1))
+    actual = that_day.withColumnRenamed("page_view_count", "actual_views")
     return (
         forecast_day(views, dataset.products(), day_start)
-        .join(actual.withColumnRenamed("page_view_count", "actual_views"), list(PRODUCT_HOUR), "left")
+        .join(actual, list(PRODUCT_HOUR), "left")
         .fillna(0, ["actual_views"])
     )

@@ -168,7 +168,7 @@ GROUP BY product HAVING count(*) FILTER (action = 'purchase') = 0"""
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed products that nobody bought in the archived period, with the attention they got."""
+    """The listed products that nobody bought in the archived period, and the attention they got."""
     dataset = Dataset(spark, data_dir)
     return products.never_bought(dataset.archive_rows(), dataset.products())
 
@@ -256,5 +256,5 @@ WHERE basket_count >= 2 AND basket_count * 1000 >= (FROM total)
 
 
 def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules of the form "who picks these products also picks that one", with confidence and lift."""
+    """Rules like "who picks these products also picks that one", with confidence and lift."""
     return baskets.association_rules(_shopping(spark, data_dir))

@@ -17,7 +17,8 @@ WITH active AS (
     FROM click_events WHERE visitor IS NOT NULL
 ),
 members AS (
-    SELECT visitor, min(day_no) AS first_day, count(*) OVER (PARTITION BY min(day_no)) AS cohort_size
+    SELECT visitor, min(day_no) AS first_day,
+        count(*) OVER (PARTITION BY min(day_no)) AS cohort_size
     FROM active GROUP BY visitor
 )
 SELECT first_day * 86400000 AS cohort_day, day_no - first_day AS days_since,

@@ -1,4 +1,4 @@
-"""Column groups and table schemas that the layers share. Every bigint time is epoch milliseconds."""
+"""Column groups and table schemas that the layers share. Bigint times are epoch milliseconds."""
 
 CLICK_TEXT = ("referrer", "action", "prev_page", "visitor", "page", "product")
 CLICK_FIELDS = ("adjusted_timestamp", *CLICK_TEXT)
@@ -16,6 +16,8 @@ CLICK_SCHEMA = (
     "adjusted_timestamp bigint, referrer string, action string, prev_page string, "
     "visitor string, page string, product string"
 )
+SENT_CLICK_SCHEMA = f"file_no bigint, {CLICK_SCHEMA}"
+LOG_LINE_SCHEMA = "log_no bigint, line_no bigint, line_text string"
 POSITION_SCHEMA = "topic string, kafka_partition bigint, msg_offset bigint"
 MESSAGE_SCHEMA = (
     f"{POSITION_SCHEMA}, msg_key binary, msg_value binary, "

@@ -1,4 +1,4 @@
-"""Session settings that the library needs only for the length of one step."""
+"""What kind of session the library runs in, and settings that it needs for one step only."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -6,6 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within a block. A value that the session has set itself always wins."""

@@ -8,24 +8,30 @@ from shoptrail.schemas import ARCHIVE_FOLDER, ARCHIVE_SCHEMA, NEXT_OFFSET_SCHEMA
 from shoptrail.sources import files
 from shoptrail.sources.tables import Table
 
+_ORIGIN_TYPE = "struct<file_path: string, file_size: bigint, row_index: bigint>"
+
 
 class Archive(Table):
     """The input of the batch layer, and the record of how far each topic partition was read."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ARCHIVE_SCHEMA, ARCHIVE_FOLDER)
-        self._saved_positions = Table(
-            spark, f"{self.path}/_saved/positions", f"{NEXT_OFFSET_SCHEMA}, save_no int", ["save_no"]
-        )
+        saves = f"{NEXT_OFFSET_SCHEMA}, save_no int"
+        self._saved_positions = Table(spark, f"{self.path}/_saved/positions", saves, ["save_no"])
 
     def read_with_files(self) -> DataFrame:
-        """All rows, each with the URI (``file``) and size (``file_bytes``) of its data file."""
-        if not files.exists(self.spark, self.path):
-            return self.read().withColumns({"file": F.lit(""), "file_bytes": F.lit(0)})
+        """All rows, each with its data ``file``, that one's ``file_bytes``, and its ``row_no``."""
+        is_written = files.exists(self.spark, self.path)
+        origin = F.col("_metadata") if is_written else F.lit(None).cast(_ORIGIN_TYPE)
         return self.read().withColumns(
-            {"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
+            {"file": origin.file_path, "file_bytes": origin.file_size, "row_no": origin.row_index}
         )
 
+    def data_files(self) -> DataFrame:
+        """One row per data file, with its folder columns, ``file`` and ``file_bytes``."""
+        first_rows = self.read_with_files().where(F.col("row_no") == 0)
+        return first_rows.select(*ARCHIVE_FOLDER, "file", "file_bytes")
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that takes up each file once, oldest first."""
         reader = self.spark.readStream.schema(self.schema)

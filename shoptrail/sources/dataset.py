@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.schemas import ARCHIVE_SCHEMA, CLICK_SCHEMA, MESSAGE_SCHEMA
+from shoptrail.schemas import ARCHIVE_SCHEMA, LOG_LINE_SCHEMA, MESSAGE_SCHEMA, SENT_CLICK_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,7 @@ class Dataset:
 
     def clicks(self) -> DataFrame:
         """Typed clicks as their senders hold them, with the number of the sender's file."""
-        return self._read("click_events", f"file_no bigint, {CLICK_SCHEMA}")
+        return self._read("click_events", SENT_CLICK_SCHEMA)
 
     def messages(self) -> DataFrame:
         """Records as the broker stores them."""
@@ -28,7 +28,7 @@ class Dataset:
 
     def log_lines(self) -> DataFrame:
         """The numbered lines of tab-separated click logs."""
-        return self._read("weblog_lines", "log_no bigint, line_no bigint, line_text string")
+        return self._read("weblog_lines", LOG_LINE_SCHEMA)
 
     def products(self) -> DataFrame:
         """The products that the shop lists, each once."""

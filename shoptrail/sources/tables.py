@@ -96,7 +96,7 @@ class Table:
         ):
             nearby = self.read_partitions(self._partitions_of(given))
             stored = nearby.join(keys.lookup, list(match_on), "left_semi")
-            self.append(given.exceptAll(self._conform(stored)))
+            self.append(given if stored.isEmpty() else given.exceptAll(self._conform(stored)))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the folders they fall in; other folders stay untouched."""

@@ -14,14 +14,20 @@ from pyspark.sql.streaming.listener import (
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.ingest import BATCH_MS
-from shoptrail.settings import default_settings
+from shoptrail.settings import default_settings, is_single_machine
 from shoptrail.sources import files
 from shoptrail.sources.tables import empty_frame
 
 # The arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, str | bool]
 
-UNTIL_STOPPED: Trigger = {"processingTime": f"{BATCH_MS} milliseconds"}
+
+def every(interval_ms: int) -> Trigger:
+    """A trigger that starts a batch at this interval until the query is stopped."""
+    return {"processingTime": f"{interval_ms} milliseconds"}
+
+
+UNTIL_STOPPED: Trigger = every(BATCH_MS)
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _POLL_SECONDS = 1
@@ -50,8 +56,13 @@ def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start a query that picks up from ``checkpoint`` wherever its last run stopped."""
-    for_storage = _MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
-    with default_settings(spark, _QUERY_SETTINGS | for_storage):
+    settings = dict(_QUERY_SETTINGS)
+    if files.is_mounted(spark, checkpoint):
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    if is_single_machine(spark):
+        # Each partition has a state store of its own, and no batch can merge small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -16,7 +16,8 @@ _FIGURES = "session_start bigint, session_end bigint, click_count bigint, purcha
 
 def finished_visits_table(spark: SparkSession, path: str) -> Table:
     """The table that :func:`start_visits` fills, in folders by the day a visit began."""
-    return Table(spark, path, f"visitor string, {_FIGURES}, timestamp_day bigint", ["timestamp_day"])
+    schema = f"visitor string, {_FIGURES}, timestamp_day bigint"
+    return Table(spark, path, schema, ["timestamp_day"])
 
 
 def start_visits(

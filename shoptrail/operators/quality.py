@@ -11,9 +11,11 @@ from shoptrail.schemas import CLICK_FIELDS, INTERNAL_REFERRER, PRODUCT_HOUR, TOP
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
+# What a delay that exceeds 64 bits is reported as.
+LONGEST_DELAY = (1 << 63) - 1
+
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 5000
-_LONGEST_DELAY = (1 << 63) - 1
 
 
 def daily_faults(
@@ -52,7 +54,7 @@ def daily_faults(
 
 def arrival_delays(clicks: DataFrame, timeout_ms: int) -> DataFrame:
     """Per topic partition, quantiles of how long after its own time a decoded click arrived."""
-    delay = F.coalesce(F.try_subtract(arrival_ms(), "adjusted_timestamp"), F.lit(_LONGEST_DELAY))
+    delay = F.coalesce(F.try_subtract(arrival_ms(), "adjusted_timestamp"), F.lit(LONGEST_DELAY))
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), _QUANTILE_ACCURACY)
     return clicks.groupBy(*TOPIC_PARTITION).agg(
         F.count("*").alias("click_count"),

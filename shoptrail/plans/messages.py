@@ -146,7 +146,8 @@ def click_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SORTED_ARRIVAL_DELAYS_SQL = f"""
 WITH {MESSAGE_CLICKS}
-SELECT topic, kafka_partition, list_sort(list(arrival - adjusted_timestamp)) AS delays
+SELECT topic, kafka_partition,
+    list_sort(list(least(arrival::HUGEINT - adjusted_timestamp, {quality.LONGEST_DELAY}))) AS delays
 FROM clicks GROUP BY topic, kafka_partition"""
 
 

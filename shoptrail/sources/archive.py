@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.operators.offsets import highest_positions, resume_positions
 from shoptrail.schemas import ARCHIVE_FOLDER, ARCHIVE_SCHEMA, NEXT_OFFSET_SCHEMA
@@ -33,8 +34,15 @@ class Archive(Table):
         return first_rows.select(*ARCHIVE_FOLDER, "file", "file_bytes")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream that takes up each file once, oldest first."""
-        reader = self.spark.readStream.schema(self.schema)
+        """The rows as a stream that takes up each file once, oldest first.
+
+        Files that compaction or repair writes are new to it, so start over after either.
+        """
+        files.make_folder(self.spark, self.path)
+        # Spark puts folder columns last, also if it finds the first folder only after the start.
+        in_files = [field for field in self.schema if field.name not in ARCHIVE_FOLDER]
+        schema = StructType(in_files + [self.schema[name] for name in ARCHIVE_FOLDER])
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path).select(*self.schema.names)

@@ -37,6 +37,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
 
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in epoch milliseconds."""
+    file_system, located = locate(spark, path)
+    return file_system.getFileStatus(located).getModificationTime()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = locate(spark, folder)
@@ -44,12 +50,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
-def move(spark: SparkSession, source: str, target: str, modified_ms: int | None = None) -> None:
+def move(spark: SparkSession, source: str, target: str, stamp_ms: int | None = None) -> None:
     """Move a file to a name that is still free, optionally with a new modification time."""
     file_system, located = locate(spark, source)
     _, destination = locate(spark, target)
-    if modified_ms is not None:
-        file_system.setTimes(located, modified_ms, -1)
+    if stamp_ms is not None:
+        file_system.setTimes(located, stamp_ms, -1)
     if file_system.exists(destination) or not file_system.rename(located, destination):
         raise OSError(f"could not move {source} to {target}")
 

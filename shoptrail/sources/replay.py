@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched, islice
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -36,22 +37,20 @@ class Replay:
         input_splits = messages.rdd.getNumPartitions()
         per_batch = max(spark.sparkContext.defaultParallelism, math.ceil(input_splits / batches))
         self._workspace = Workspace(spark, "replay")
-        self._waiting = write_message_files(
+        message_files = write_message_files(
             messages.repartitionByRange(batches * per_batch, *order),
             self._workspace.path("waiting"),
         )
+        files_per_batch = max(1, math.ceil(len(message_files) / batches))
+        self._waiting = batched(message_files, files_per_batch)
         self.topic = FolderTopic(
-            spark,
-            self._workspace.path("topic"),
-            start_at=start_at,
-            files_per_batch=max(1, math.ceil(len(self._waiting) / batches)),
+            spark, self._workspace.path("topic"), start_at=start_at, files_per_batch=files_per_batch
         )
 
     def deliver(self, batches: int | None = None) -> None:
         """Let the next ``batches`` arrive in the topic, or all that remain."""
-        count = len(self._waiting) if batches is None else batches * self.topic.files_per_batch
-        self.topic.admit(self._waiting[:count])
-        del self._waiting[:count]
+        for message_files in islice(self._waiting, batches):
+            self.topic.admit(message_files)
 
     def __enter__(self) -> Self:
         return self

@@ -23,6 +23,9 @@ StartAt = Literal["earliest", "latest"]
 # What Spark's Kafka source takes in place of an offset.
 _KAFKA_OFFSET_CODES = {"earliest": -2, "latest": -1}
 
+# Object stores stamp files themselves, this coarsely. Waiting a tick keeps admissions apart.
+_STORE_CLOCK_TICK_SECONDS = 1
+
 
 def collect_offsets(positions: DataFrame) -> Offsets:
     """Fetch positions, one number per topic partition, to start a reader with."""
@@ -176,16 +179,23 @@ class FolderTopic:
             self.admit(write_message_files(records, incoming.path("messages")))
 
     def admit(self, message_files: Iterable[str]) -> None:
-        """Move finished message files into the topic, one after the other.
+        """Move finished message files into the topic, behind all that were admitted before.
 
         Spark's file source goes by modification time, so each file gets a later one than the
         file before it, and a name that sorts the same way.
         """
+        # A move into a missing folder would be carried out as a copy, which resets the time.
+        files.make_folder(self.spark, self.path)
         stems = (name.partition(".")[0] for name in files.names_in(self.spark, self.path))
         latest = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         first = max(latest + 1, time.time_ns() // 1_000_000)
+        keeps_times = True
         for stamp, file in enumerate(message_files, start=first):
-            files.move(self.spark, file, f"{self.path}/{stamp:015d}.parquet", modified_ms=stamp)
+            admitted = f"{self.path}/{stamp:015d}.parquet"
+            files.move(self.spark, file, admitted, stamp_ms=stamp)
+            keeps_times = keeps_times and files.modified_ms(self.spark, admitted) == stamp
+        if not keeps_times:
+            time.sleep(_STORE_CLOCK_TICK_SECONDS)
 
 
 def write_message_files(messages: DataFrame, folder: str) -> list[str]:

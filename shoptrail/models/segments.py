@@ -1,11 +1,14 @@
 """Segments of visitors by how much they view, put in the cart and buy: k-means on log counts."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import json
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import COUNT_COLUMNS, action_counts
+from shoptrail.sources import files
 from shoptrail.sources.workspace import Materialized
 
 SEGMENTS = 5
@@ -21,23 +24,37 @@ def visitor_habits(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _with_point(habits: DataFrame) -> DataFrame:
-    return habits.withColumn("features", array_to_vector(F.array(*map(F.log1p, HABITS))))
+def _point() -> Column:
+    return F.array(*map(F.log1p, HABITS))
+
+
+def _find_centres(points: Materialized, segments: int, seed: int) -> list[list[float]]:
+    if points.rows <= segments:
+        return sorted(row.point for row in points.frame.take(segments))
+    k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-3, seed=seed)
+    model = k_means.fit(points.frame.withColumn("features", array_to_vector("point")))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def train(habits: DataFrame, model_path: str, segments: int = SEGMENTS, seed: int = 1) -> None:
-    """Find the segment centres for at least one visitor, and save them to a new folder.
+    """Find the segment centres and save them in a new JSON file, from fewest to most purchases.
 
     Most visitors share their counts with many others. The fit runs on the distinct points,
     weighted by their visitors, which gives the same centres from a fraction of the rows.
     """
-    with Materialized(habits.groupBy(*HABITS).count()) as points:
-        k_means = KMeans(
-            k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=1e-3, seed=seed
-        )
-        k_means.fit(_with_point(points.frame)).save(model_path)
+    distinct = habits.groupBy(*HABITS).count().select(_point().alias("point"), "count")
+    with Materialized(distinct) as points:
+        centres = _find_centres(points, segments, seed)
+    files.write_text(habits.sparkSession, model_path, json.dumps(centres))
 
 
 def assign(habits: DataFrame, model_path: str) -> DataFrame:
     """Add the ``segment`` with the nearest saved centre, for known and new visitors alike."""
-    return KMeansModel.load(model_path).transform(_with_point(habits)).drop("features")
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.log1p(habit) - at) ** 2 for habit, at in zip(HABITS, centre))
+
+    centres = json.loads(files.read_text(habits.sparkSession, model_path))
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return habits.withColumn("segment", nearest.cast("int"))

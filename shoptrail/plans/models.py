@@ -42,12 +42,10 @@ def product_recommendations(
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster visitors into five segments by how much they view, put in the cart and buy."""
-    habits = Materialized(segments.visitor_habits(Dataset(spark, data_dir).clicks()))
-    if not habits.rows:
-        return habits.frame.withColumn("segment", F.lit(0))
-    model_path = Workspace(spark, "segments").path("model")
-    segments.train(habits.frame, model_path)
-    return segments.assign(habits.frame, model_path)
+    habits = Materialized(segments.visitor_habits(Dataset(spark, data_dir).clicks())).frame
+    model_path = Workspace(spark, "segments").path("centres.json")
+    segments.train(habits, model_path)
+    return segments.assign(habits, model_path)
 
 
 def hourly_views_forecast(

@@ -1,7 +1,7 @@
 """Running totals whose idle time is measured on the broker's clock.
 
 Unlike on the wall clock, a replay or a catch-up then gives the same results as the live run.
-Messages without a click form one extra key with a null hour, which only tells the time.
+Behind the views, messages without a click form one extra key with a null hour, to tell the time.
 """
 
 from functools import partial

@@ -102,6 +102,13 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     maintenance.drop_reread_batches(Archive(spark, args.archive), discard=print)
 
 
+def refill(spark: SparkSession, args: Namespace) -> None:
+    """Append the clicks that the archive skipped, as far as the topic still holds them."""
+    messages = open_topic(spark, args.source, args.topic).read()
+    recovered = maintenance.refill_gaps(Archive(spark, args.archive), messages)
+    print(f"recovered {recovered.count()} clicks")
+
+
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Save the figures of old hours, and print the folders that are left for you to delete."""
     summary = maintenance.ExpiredHours(spark, args.summary)
@@ -137,15 +144,16 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option}", required=True, help=meaning)
         return options.add_argument
 
+    kafka_topics = {
+        "action": "append",
+        "default": [],
+        "type": _topic_and_partitions,
+        "metavar": "NAME=PARTITIONS",
+        "help": "a Kafka topic to read; may be repeated",
+    }
+
     add = command(speed_layer, source=_TOPIC_LOCATION, archive=_ARCHIVE, checkpoint="a folder")
-    add(
-        "--topic",
-        action="append",
-        default=[],
-        type=_topic_and_partitions,
-        metavar="NAME=PARTITIONS",
-        help="a Kafka topic to follow; may be repeated",
-    )
+    add("--topic", **kafka_topics)
     add("--start-at", choices=["earliest", "latest"], default="latest", help="if not archived yet")
     add("--quarantine", help="a folder for the messages that hold no click")
     add("--batch-seconds", type=int, default=BATCH_MS // SECOND_MS)
@@ -169,6 +177,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(repair, archive=_ARCHIVE)
 
+    add = command(refill, archive=_ARCHIVE, source=_TOPIC_LOCATION)
+    add("--topic", **kafka_topics)
+
     add = command(expire, archive=_ARCHIVE, summary="the folder for the expired hours' figures")
     add("--before-hour", type=int, required=True, help=_HOUR)
 

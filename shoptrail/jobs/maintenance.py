@@ -1,4 +1,4 @@
-"""Care of the archive: compaction, repair and retention.
+"""Care of the archive: compaction, repairs and retention.
 
 Run these while nothing appends to the hours they touch. They never delete a folder themselves:
 once one is no longer needed they pass its path to ``discard``, which the archive's owner supplies.
@@ -10,8 +10,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.metrics import count_actions_and_visitors
-from shoptrail.operators.offsets import contained_ranges, with_numeric_range
+from shoptrail.operators.ingest import activity_in_timed_batches, flatten_input_props
+from shoptrail.operators.metrics import count_actions_and_visitors, count_rows
+from shoptrail.operators.offsets import contained_ranges, skipped_messages, with_numeric_range
 from shoptrail.schemas import ARCHIVE_FOLDER, HOURLY_COUNTS_SCHEMA, OFFSET_RANGE
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.tables import Table
@@ -38,10 +39,8 @@ def folder_sizes(archive: Archive) -> DataFrame:
 
 
 def _require_same_row_counts(original: DataFrame, copy: DataFrame) -> None:
-    def row_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*_FOLDER).agg(F.count("*").alias(name))
-
-    both = row_counts(original, "stored").join(row_counts(copy, "copied"), _FOLDER, "full")
+    stored, copied = count_rows(original, _FOLDER, "stored"), count_rows(copy, _FOLDER, "copied")
+    both = stored.join(copied, _FOLDER, "full")
     if example := both.where(~F.col("stored").eqNullSafe(F.col("copied"))).first():
         raise RowCountMismatch(f"the compacted copy differs from the archive: {example.asDict()}")
 
@@ -122,6 +121,20 @@ def drop_reread_batches(archive: Archive, discard: Discard) -> DataFrame:
     return touched.frame.select(*_FOLDER, "rows_dropped")
 
 
+def refill_gaps(archive: Archive, messages: DataFrame) -> DataFrame:
+    """Append the clicks among ``messages`` that lost batches or skipped offsets left out.
+
+    Their ranges stay within the gaps, so a second run adds nothing. Expired rows leave gaps too:
+    pass only messages of hours that the archive still keeps. Returns the appended rows.
+    """
+    archive.recover()
+    with Materialized(skipped_messages(messages, archive.read())) as skipped:
+        activity = activity_in_timed_batches(skipped.frame, apart_by=["gap_end"])
+        recovered = Materialized(flatten_input_props(activity)).frame
+    archive.append(recovered)
+    return recovered
+
+
 class ExpiredHours:
     """What remains of hours that left the archive: their figures, and the files they came from.
 

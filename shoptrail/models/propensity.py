@@ -55,11 +55,10 @@ def train(clicks: DataFrame, cutoff: int, model_path: str, horizon_ms: int = HOR
     """
     rehearsal = visitor_histories(clicks, cutoff - horizon_ms, horizon_ms)
     examples = rehearsal.select(*_FEATURES, F.col("bought").cast("bigint").alias("label"))
-    # Add-one smoothing: one featureless example of each outcome keeps the fit defined for a
-    # history that is empty or has no buyers.
-    smoothing = clicks.sparkSession.range(2, numPartitions=1).toDF("label")
-    smoothed = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0)
-    with Materialized(smoothed) as stored:
+    # Add-one smoothing: an idle visitor who did not buy and an active one who did keep the fit
+    # defined for a history that is empty or has no buyers.
+    smoothing = clicks.sparkSession.range(2, numPartitions=1).select(["id"] * len(examples.columns))
+    with Materialized(examples.union(smoothing)) as stored:
         regression = LogisticRegression(family="binomial", regParam=1 / stored.rows, tol=1e-5)
         regression.fit(_with_feature_vector(stored.frame)).save(model_path)
 

@@ -1,7 +1,5 @@
 """Item-to-item recommendations: each product that a visitor met votes for its companions."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ COMPANIONS = 20
 
 # Added to a product's visitors, so that a few chance meetings do not make a strong vote.
 _SHRINKAGE = 5
-# The most that popularity adds to a score: it only orders products that got no vote.
-_POPULARITY_WEIGHT = 1e-9
+# Votes are whole points, so their sums and ties do not depend on the order of addition.
+_POINTS_PER_FULL_VOTE = 10**12
+_VETO_POINTS = -(2**62)
 
 
 def _companion_votes(baskets: Baskets, companions: int) -> DataFrame:
@@ -24,16 +23,17 @@ def _companion_votes(baskets: Baskets, companions: int) -> DataFrame:
     pairs = in_both_directions(baskets.overlaps())
     closest = top_per_key(pairs, ["item"], [F.desc("together"), "other_item"], companions)
     share = F.col("together") / (F.col("baskets") + _SHRINKAGE)
-    return baskets.describe(closest, "").select("item", "other_item", share)
+    points = F.ceil(share * _POINTS_PER_FULL_VOTE)
+    return baskets.describe(closest, "").select("item", "other_item", points)
 
 
 def _vetoes(baskets: Baskets) -> DataFrame:
     """Each item rules itself out for the visitors who have met it."""
-    return baskets.catalogue.frame.select("item", "item", F.lit(-math.inf))
+    return baskets.catalogue.frame.select("item", "item", F.lit(_VETO_POINTS))
 
 
 def _popularity_votes(baskets: Baskets) -> DataFrame:
-    """Voter -n gives a faint vote to the n-th most popular item."""
+    """Voter -n gives the n-th most popular item a few points, one more than the next one gets."""
     ranked = with_preceding(
         baskets.catalogue.frame,
         keys=[],
@@ -43,22 +43,22 @@ def _popularity_votes(baskets: Baskets) -> DataFrame:
         more_popular=F.lit(1),
     )
     rank = F.coalesce("more_popular", F.lit(0)) + 1
-    return ranked.select(-rank, "item", _POPULARITY_WEIGHT / rank)
+    return ranked.select(-rank, "item", baskets.catalogue.rows + 1 - rank)
 
 
 def recommend(history: DataFrame, places: int = PLACES, companions: int = COMPANIONS) -> DataFrame:
     """For every visitor the best ``places`` products of the history that they have not met.
 
-    The model is each product's exact top list of ``companions``. All other products rank behind
-    those by popularity: as many are tried as the visitor has met plus ``places``, which gives the
-    same result as scoring the whole catalogue.
+    The model is each product's exact top list of ``companions``. Products without a vote follow
+    by popularity: as many are tried as the visitor has met plus ``places``, so none that could
+    earn a place is left out.
     """
     baskets = Baskets(history)
     votes = (
         _companion_votes(baskets, companions)
         .union(_vetoes(baskets))
         .union(_popularity_votes(baskets))
-        .toDF("voter", "item", "score")
+        .toDF("voter", "item", "points")
     )
     voters = F.concat("items", F.sequence(F.lit(-1), -(F.size("items") + places)))
     candidates = (
@@ -66,7 +66,7 @@ def recommend(history: DataFrame, places: int = PLACES, companions: int = COMPAN
         .select("visitor", F.explode(voters).alias("voter"))
         .join(Materialized(votes).lookup, "voter")
         .groupBy("visitor", "item")
-        .agg(F.sum("score").alias("score"))
+        .agg((F.sum("points") / _POINTS_PER_FULL_VOTE).alias("score"))
         .where(F.col("score") > 0)
     )
     best = top_per_key(candidates, ["visitor"], [F.desc("score"), "item"], places)

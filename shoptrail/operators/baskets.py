@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import int_div
 from shoptrail.operators.graphs import component_roots
 from shoptrail.operators.kernels import CELL_SCHEMA, upper_product_cells
-from shoptrail.operators.skew import top_per_key, with_total
+from shoptrail.operators.skew import aggregate_by_sorting, top_per_key, with_total
 from shoptrail.sources.workspace import Materialized
 
 BLOCK_ITEMS = 4096
@@ -33,11 +33,10 @@ class Baskets:
             .orderBy("product")
             .select(F.monotonically_increasing_id().alias("item"), "product", "baskets")
         )
-        self.blocks = Materialized(
-            picks.join(self.catalogue.lookup, "product")
-            .groupBy("visitor", int_div("item", block_items).alias("block"))
-            .agg(F.collect_set("item").alias("items"))
-        ).frame
+        numbered = picks.join(self.catalogue.lookup, "product")
+        piece = ("visitor", int_div("item", block_items).alias("block"))
+        items = F.collect_set("item").alias("items")
+        self.blocks = Materialized(aggregate_by_sorting(numbered, piece, items)).frame
 
     def whole(self) -> DataFrame:
         """Each visitor's ``items`` in one list, which is at most as long as the catalogue."""

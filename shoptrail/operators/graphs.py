@@ -17,6 +17,7 @@ DAMPING = 0.85
 RANK_ITERATIONS = 20
 
 _ITERATIONS_PER_SAVE = 5
+_POOL = -1
 
 
 def _one_row(spark: SparkSession, **values: object) -> DataFrame:
@@ -29,53 +30,62 @@ def _follow(nodes: DataFrame, links: Materialized, on: Column, how: str = "inner
     return (nodes if links.is_small else nodes.hint("rebalance")).join(links.lookup, on, how)
 
 
+def _numbered_nodes(edges: DataFrame, damping: float) -> Materialized:
+    """Each node's ``id``, its ``outgoing`` weight, and the ``withheld`` part of its score."""
+    ends = F.expr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    withheld = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
+    return Materialized(
+        edges.select(ends)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"))
+        .withColumns({"id": F.monotonically_increasing_id(), "withheld": withheld}),
+        pool=F.avg("withheld"),
+    )
+
+
 def _ranking_links(edges: DataFrame, nodes: Materialized, damping: float) -> DataFrame:
     """The ``share`` of its score that each node hands on along each link in one iteration.
 
     Whatever is not handed on, through random jumps or at dead ends, is spread over all nodes. An
-    extra node, null, holds that amount one iteration ahead, so that an iteration needs no sum over
-    the whole graph and is only a join and an aggregate.
+    extra node, the pool, holds that amount one iteration ahead, so that an iteration needs no sum
+    over the whole graph and is only a join and an aggregate.
     """
-    source, target = F.col("source"), F.col("target")
-    pool = F.lit(None).cast(edges.schema["source"].dataType)
-    share = damping * F.col("weight") / F.col("outgoing")
-    along_edges = edges.join(nodes.lookup.selectExpr("node AS source", "outgoing"), "source")
-    from_pool = nodes.frame.select(pool, "node", F.lit(1 / nodes.rows))
-    to_nodes = along_edges.select(source, target, share.alias("share")).union(from_pool)
-    to_pool = (
-        to_nodes.join(nodes.lookup.selectExpr("node AS target", "withheld"), "target")
-        .groupBy(source, pool.alias("target"))
-        .agg(F.sum(F.col("share") * F.col("withheld")))
+    pool, share = F.lit(_POOL), damping * F.col("weight") / F.col("outgoing")
+    along_edges = (
+        edges.join(nodes.lookup.selectExpr("node AS source", "id AS from_id", "outgoing"), "source")
+        .join(nodes.lookup.selectExpr("node AS target", "id AS to_id", "withheld"), "target")
+        .select("from_id", "to_id", share.alias("share"), "withheld")
     )
-    return to_nodes.union(to_pool)
+    to_nodes = along_edges.union(nodes.frame.select(pool, "id", F.lit(1 / nodes.rows), "withheld"))
+    to_pool = to_nodes.groupBy("from_id").agg(pool, F.sum(F.col("share") * F.col("withheld")))
+    return to_nodes.drop("withheld").union(to_pool)
 
 
 def rank_nodes(
     edges: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """The PageRank ``score`` of each ``node`` of a graph whose edges have a ``weight``."""
-    ends = F.expr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    withheld = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
+    """The PageRank ``score`` of each ``node`` of a graph whose edges have a ``weight``.
+
+    The iterations work on numbers in place of names, which may be long.
+    """
     with Materialized(edges) as weighted:
-        degrees = weighted.frame.select(ends).groupBy("node").agg(F.sum("weight").alias("outgoing"))
-        nodes = Materialized(degrees.withColumn("withheld", withheld), pool=F.avg("withheld"))
+        nodes = _numbered_nodes(weighted.frame, damping)
         if not nodes.rows:
             return nodes.frame.select("node", F.lit(0.0).alias("score"))
         links = Materialized(_ranking_links(weighted.frame, nodes, damping))
 
-    pool = _one_row(edges.sparkSession, score=nodes.metrics["pool"])
-    scores = nodes.frame.select("node", F.lit(1 / nodes.rows).alias("score"))
-    scores, saved = scores.unionByName(pool, allowMissingColumns=True), nodes
-    leaves_node, received = F.expr("node <=> source"), F.expr("sum(score * share) AS score")
+    pool = _one_row(edges.sparkSession, id=_POOL, score=nodes.metrics["pool"])
+    saved = Materialized(pool.union(nodes.frame.select("id", F.lit(1 / nodes.rows))))
+    leaves_node, received = F.expr("id = from_id"), F.expr("sum(score * share) AS score")
     with links:
         for stretch in batched(range(iterations), _ITERATIONS_PER_SAVE):
+            scores = saved.frame
             for _ in stretch:
                 handed_on = _follow(scores, links, leaves_node)
-                scores = handed_on.groupBy(F.expr("target AS node")).agg(received)
+                scores = handed_on.groupBy(F.expr("to_id AS id")).agg(received)
             with saved:
                 saved = Materialized(scores)
-            scores = saved.frame
-    return scores.where(F.isnotnull("node"))
+    return saved.frame.join(nodes.lookup, "id").select("node", "score")
 
 
 def distances_from(edges: DataFrame, origin: str) -> DataFrame:

@@ -66,24 +66,24 @@ def encode_messages(clicks: DataFrame, topic: str) -> DataFrame:
 
 
 def offset_ranges(messages: DataFrame, batch_keys: Sequence[str] = TOPIC_PARTITION) -> DataFrame:
-    """The offsets that each batch spans; ``until_offset`` is exclusive.
+    """Each batch's topic, partition and offsets in the text map ``input_props``.
 
-    Pass all messages, also those without a click, or a restart would read these again.
+    ``untilOffset`` is exclusive. Pass all messages, also those without a click, or a restart would
+    read these again.
     """
-    return messages.groupBy(*batch_keys).agg(
+    entries = ((F.lit(key), F.col(name).cast("string")) for name, key in INPUT_PROPS.items())
+    spans = messages.groupBy(*batch_keys).agg(
         F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset")
     )
+    return spans.select(*batch_keys, F.create_map(*chain(*entries)).alias("input_props"))
 
 
 def to_activity(
     clicks: DataFrame, ranges: DataFrame, batch_keys: Sequence[str] = TOPIC_PARTITION
 ) -> DataFrame:
-    """Hourly activity rows that say in the text map ``input_props`` where they were read."""
-    entries = ((F.lit(key), F.col(name).cast("string")) for name, key in INPUT_PROPS.items())
-    props = F.create_map(*chain.from_iterable(entries))
-    return clicks.join(ranges, list(batch_keys)).select(
-        "msg_offset", "timestamp_hour", *CLICK_TEXT, props.alias("input_props")
-    )
+    """Hourly activity rows with the ``input_props`` of their batch in :func:`offset_ranges`."""
+    tagged = clicks.join(ranges, list(batch_keys))
+    return tagged.select("msg_offset", "timestamp_hour", *CLICK_TEXT, "input_props")
 
 
 def flatten_input_props(activity: DataFrame) -> DataFrame:
@@ -93,9 +93,14 @@ def flatten_input_props(activity: DataFrame) -> DataFrame:
     return activity.withColumns(columns).drop("input_props")
 
 
-def activity_in_timed_batches(messages: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
-    """The activity rows that a stream with batches of ``batch_ms`` makes of stored messages."""
-    batch_keys = (*TOPIC_PARTITION, "batch_no")
+def activity_in_timed_batches(
+    messages: DataFrame, batch_ms: int = BATCH_MS, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """The activity rows that a stream with batches of ``batch_ms`` makes of stored messages.
+
+    Messages that differ in a column of ``apart_by`` never share a batch.
+    """
+    batch_keys = (*TOPIC_PARTITION, "batch_no", *apart_by)
     batched = messages.withColumn("batch_no", slot_number(arrival_ms(), batch_ms))
     ranges = Materialized(offset_ranges(batched, batch_keys))
     return to_activity(decode_clicks(batched), ranges.lookup, batch_keys)

@@ -14,6 +14,8 @@ CELL_SCHEMA = "item bigint, other_item bigint, together bigint"
 STAR_SCHEMA = "high bigint, low bigint"
 
 _SLAB_BYTES = 32 << 20
+# Sorting one value takes about as long as scanning this many counters.
+_SORTING_COST = 16
 
 
 def _bundles(batches: Iterable[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -29,24 +31,40 @@ def _bundles(batches: Iterable[pa.RecordBatch], limit_bytes: int) -> Iterator[pa
         yield pa.concat_batches(held)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def _tally(codes: np.ndarray, code_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur, and how often. Sorting is quicker only if there are few."""
+    if len(codes) * _SORTING_COST < code_count:
+        return np.unique(codes, return_counts=True)
+    counts = np.bincount(codes)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
 def _product_rows(slab: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each item, add up the right-hand sets of the rows whose left-hand set holds it."""
+    """For each item, tally the higher right-hand items of the rows that have it on the left."""
     left, right = slab.columns
-    right_items, right_sizes = right.flatten().to_numpy(), right.value_lengths().to_numpy()
-    right_ends = np.cumsum(right_sizes)
+    others, codes = np.unique(right.flatten().to_numpy(), return_inverse=True)
+    width = len(others)
+    right_cells = np.sort(right.value_parent_indices().to_numpy() * width + codes)
+    right_codes = right_cells % width
 
     left_items = left.flatten().to_numpy()
+    row_starts = left.value_parent_indices().to_numpy() * width
+    starts = right_cells.searchsorted(row_starts + others.searchsorted(left_items, "right"))
+    ends = right_cells.searchsorted(row_starts + width)
+
     by_item = np.argsort(left_items)
     items, firsts = np.unique(left_items[by_item], return_index=True)
-    holders = np.split(left.value_parent_indices().to_numpy()[by_item], firsts[1:])
-
-    for item, rows in zip(items, holders):
-        sizes = right_sizes[rows]
-        places = np.repeat(right_ends[rows] - np.cumsum(sizes), sizes)
-        partners = right_items[places + np.arange(len(places))]
-        others, together = np.unique(partners[partners > item], return_counts=True)
-        cells = {"item": np.full_like(others, item), "other_item": others, "together": together}
-        yield pa.record_batch(cells)
+    for item, places in zip(items, np.split(by_item, firsts[1:])):
+        found, together = _tally(right_codes[_ranges(starts[places], ends[places])], width)
+        cells = [np.full_like(found, item), others[found], together]
+        yield pa.record_batch(cells, names=["item", "other_item", "together"])
 
 
 def upper_product_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

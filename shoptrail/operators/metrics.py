@@ -38,6 +38,11 @@ def exact_visitors() -> Column:
     return F.count_distinct("visitor").alias("unique_visitors")
 
 
+def count_rows(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+    """The number of rows per key, in the column ``name``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def count_actions(activity: DataFrame, keys: Sequence[str] = PRODUCT_HOUR) -> DataFrame:
     """Purchases, cart additions and page views per key."""
     return activity.groupBy(*keys).agg(*action_counts())

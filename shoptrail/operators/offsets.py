@@ -103,6 +103,31 @@ def range_breaks(archive_rows: DataFrame) -> DataFrame:
     )
 
 
+def skipped_messages(messages: DataFrame, archive_rows: DataFrame) -> DataFrame:
+    """The messages in a gap between two archived ranges, each with the ``gap_end`` of its gap.
+
+    Gaps and messages are merged in offset order, so no message is compared with many gaps.
+    """
+    gaps = Materialized(
+        range_breaks(archive_rows)
+        .where(F.col("kind") == "gap")
+        .selectExpr(*TOPIC_PARTITION, "covered_until AS msg_offset", "from_offset AS _opens_until")
+    ).frame
+    offset, opens_until = F.col("msg_offset"), F.col("_opens_until")
+    last_gaps = Materialized(_positions(gaps, opens_until))
+    candidates = messages.join(last_gaps.lookup, list(TOPIC_PARTITION)).where(~_is_unread())
+    merged = with_preceding(
+        candidates.unionByName(gaps, allowMissingColumns=True),
+        keys=TOPIC_PARTITION,
+        chunk=int_div(offset, _OFFSETS_PER_CHUNK),
+        order=[offset, opens_until.asc_nulls_last()],
+        aggregate=F.max,
+        gap_end=opens_until,
+    )
+    in_gap = opens_until.isNull() & (offset < F.col("gap_end"))
+    return merged.where(in_gap).select(*messages.columns, "gap_end")
+
+
 def contained_ranges(archive_rows: DataFrame) -> DataFrame:
     """The ranges, as numbers, that lie wholly within a wider range of their partition."""
     return (

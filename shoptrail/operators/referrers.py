@@ -8,7 +8,7 @@ from shoptrail.functions.actions import PURCHASE, action_counts, action_is
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, day_of, gap_exceeds, slot_number
 from shoptrail.operators.kernels import absorption_chances
 from shoptrail.operators.metrics import exact_visitors
-from shoptrail.operators.skew import join_per_key, with_preceding
+from shoptrail.operators.skew import join_per_key, mark_hot_keys, with_preceding
 from shoptrail.schemas import INTERNAL_REFERRER
 from shoptrail.sources.workspace import Materialized
 
@@ -31,6 +31,10 @@ def traffic_by_referrer(clicks: DataFrame) -> DataFrame:
     return join_per_key(traffic, days, ["timestamp_day"]).select(*traffic.columns, share)
 
 
+def _minute_if_hot(time: Column) -> Column:
+    return F.when(F.col("is_hot"), slot_number(time, MINUTE_MS))
+
+
 def last_touch_purchases(clicks: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_MS) -> DataFrame:
     """Purchases per product and the outside referrer that last brought their visitor.
 
@@ -40,9 +44,10 @@ def last_touch_purchases(clicks: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_
     referrer, touch, time = F.col("referrer"), F.col("touch"), F.col("time")
     is_touch = F.col("visitor").isNotNull() & ~referrer.isin("", INTERNAL_REFERRER)
     events = (
-        clicks.where(is_touch | action_is(PURCHASE))
+        mark_hot_keys(clicks.where(is_touch | action_is(PURCHASE)), "visitor")
         .groupBy(
             "visitor",
+            "is_hot",
             F.col("adjusted_timestamp").alias("time"),
             F.when(is_touch, referrer).alias("touch"),
             F.when(action_is(PURCHASE), F.col("product")).alias("product"),
@@ -54,7 +59,7 @@ def last_touch_purchases(clicks: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_
     with_earlier = with_preceding(
         events,
         keys=["visitor"],
-        chunk=slot_number(time, MINUTE_MS),
+        chunk=_minute_if_hot(time),
         order=[time, touch.asc_nulls_last()],
         aggregate=F.min,
         earlier_touch=ranked,
@@ -111,20 +116,22 @@ def _journey_steps(clicks: DataFrame, names: list[str]) -> DataFrame:
     state, time = F.col("state"), F.col("adjusted_timestamp")
     touched = F.array_position(F.lit(names).cast("array<string>"), F.col("referrer"))
     states = F.explode(F.array(touched, F.when(action_is(PURCHASE), bought))).alias("state")
-    events = clicks.where(F.col("visitor").isNotNull()).select("visitor", time, states)
+    matters = F.isnotnull("visitor") & (F.col("referrer").isin(names) | action_is(PURCHASE))
+    marked = mark_hot_keys(clicks.where(matters), "visitor")
+    events = marked.select("visitor", "is_hot", time, states)
 
     # Once there is a purchase it stays the greatest of these; before that, the latest touch is.
     progress = F.struct((state == bought).alias("has_bought"), time, state)
     with_earlier = with_preceding(
         events.where(state > 0).distinct(),
         keys=["visitor"],
-        chunk=slot_number(time, MINUTE_MS),
+        chunk=_minute_if_hot(time),
         order=[time, state],
         aggregate=F.max,
         earlier=progress,
     )
     from_state = F.coalesce(F.col("earlier.state"), F.lit(0))
-    is_journey: Column = (from_state != bought) & ((from_state != 0) | (state != bought))
+    is_journey = (from_state != bought) & ((from_state != 0) | (state != bought))
     return with_earlier.where(is_journey).select("visitor", from_state.alias("from_state"), state)
 
 

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import COUNT_COLUMNS, PURCHASE, action_counts, summed
+from shoptrail.functions.actions import PURCHASE, action_counts, summed
 from shoptrail.functions.times import MINUTE_MS, gap_exceeds, slot_number
-from shoptrail.operators.skew import LIGHT_KEY_ROWS, split_off_hot_keys
+from shoptrail.operators.skew import aggregate_by_sorting, join_per_key, mark_hot_keys
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 TOP_PATHS = 100
@@ -24,9 +24,9 @@ def summarise_slots(
 
     A slot is as wide as the gap, so no session can end inside it.
     """
-    return rows.groupBy(*keys, slot_number(time, gap_ms).alias("slot")).agg(
-        F.min(time).alias("first_time"), F.max(time).alias("last_time"), *aggregates
-    )
+    slot = slot_number(time, gap_ms).alias("slot")
+    span = (F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+    return aggregate_by_sorting(rows, [*keys, slot], *span, *aggregates)
 
 
 def time_span() -> list[Column]:
@@ -49,30 +49,45 @@ def _with_visitor(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("visitor").isNotNull())
 
 
-def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row per visit, with its start, end, action counts and number of different products."""
-    counts = ("click_count", *COUNT_COLUMNS)
-    slots = summarise_slots(
-        _with_visitor(clicks),
-        ["visitor", "product"],
-        "adjusted_timestamp",
-        gap_ms,
-        F.count("*").alias("click_count"),
-        *action_counts(),
-    )
+def _as_summaries(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"first_time": F.col(time), "last_time": F.col(time)})
+
+
+def _light_and_hot_visitors(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    marked = mark_hot_keys(_with_visitor(clicks), "visitor")
+    return marked.where("NOT is_hot").drop("is_hot"), marked.where("is_hot").drop("is_hot")
+
+
+def _visit_figures(numbered_clicks: DataFrame) -> DataFrame:
     return (
-        number_sessions(slots, ["visitor"], gap_ms)
-        .groupBy("visitor", "session_no")
+        numbered_clicks.groupBy("visitor", "session_no")
         .agg(
-            F.min("first_time").alias("session_start"),
-            F.max("last_time").alias("session_end"),
-            *summed(counts),
+            F.min("adjusted_timestamp").alias("session_start"),
+            F.max("adjusted_timestamp").alias("session_end"),
+            F.count("*").alias("click_count"),
+            *action_counts(),
             F.count_distinct("product").alias("product_count"),
         )
         .drop("session_no")
     )
 
 
+def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One row per visit, with its start, end, action counts and number of different products.
+
+    Most visitors' clicks are shuffled once. Those of a hot visitor learn their visit from their
+    slot's summary, and are then spread by product.
+    """
+    time = "adjusted_timestamp"
+    light, hot = _light_and_hot_visitors(clicks)
+    numbered_light = number_sessions(_as_summaries(light, time), ["visitor"], gap_ms)
+    slots = number_sessions(summarise_slots(hot, ["visitor"], time, gap_ms), ["visitor"], gap_ms)
+    numbered_hot = join_per_key(
+        hot.withColumn("slot", slot_number(time, gap_ms)), slots, ["visitor", "slot"]
+    )
+    return _visit_figures(numbered_light).union(_visit_figures(numbered_hot))
+
+
 def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per landing page, the visits that start there, that end at once, and that buy.
 
@@ -141,22 +156,20 @@ def _steps_within_visits(steps: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def page_paths(
-    clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, light_rows: int = LIGHT_KEY_ROWS
-) -> DataFrame:
+def page_paths(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row for every three consecutive pages of a visit; reloads of a page count once.
 
-    The paths of a visitor with more than ``light_rows`` clicks are found minute by minute. Only
-    the first and last page of each minute join the other visitors' clicks in the window over the
-    visitor, where the paths across minutes are completed.
+    The paths of a hot visitor are found minute by minute. Only the first and last page of each
+    minute join the other visitors' clicks in the window over the visitor, where the paths across
+    minutes are completed.
     """
-    steps = _with_visitor(clicks).select(
+    steps = clicks.select(
         "visitor",
         F.col("adjusted_timestamp").alias("time"),
         F.nullif("page", F.lit("")).alias("page"),
     )
-    light, hot = split_off_hot_keys(steps, "visitor", light_rows)
-    single_clicks = light.withColumns({"first_time": F.col("time"), "last_time": F.col("time")})
+    light, hot = _light_and_hot_visitors(steps)
+    single_clicks = _as_summaries(light, "time")
     in_minutes = _steps_within_slots(hot, min(MINUTE_MS, gap_ms))
 
     is_enclosed = F.isnotnull("before") & F.isnotnull("after")

@@ -7,22 +7,38 @@ from pyspark.sql import functions as F
 
 from shoptrail.sources.workspace import Materialized
 
-# A key with up to this many rows is no burden to the one task that sorts it.
-LIGHT_KEY_ROWS = 100_000
+HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 
-def split_off_hot_keys(
-    rows: DataFrame, key: str, light_rows: int = LIGHT_KEY_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """Divide rows into those of keys with at most ``light_rows`` rows, and all the others.
+def mark_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``is_hot``: whether the row's key has too many rows for one task. Null is a key.
 
-    Only the second part needs a plan that splits keys, and usually it is known to be empty.
-    ``key`` must not be null.
+    Only hot keys need a plan that splits them. Without any, the column is a constant, and the
+    optimizer drops that plan.
     """
-    hot_keys = Materialized(rows.groupBy(key).count().where(F.col("count") > light_rows))
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
+    counts = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.count("*").alias("_hot_rows"))
+    hot_keys = Materialized(counts.where(F.col("_hot_rows") > limit))
     if not hot_keys.rows:
-        return rows, rows.where(F.lit(False))
-    return tuple(rows.join(hot_keys.lookup, key, how) for how in ("left_anti", "left_semi"))
+        hot_keys.release()
+        return rows.withColumn("is_hot", F.lit(False))
+    return (
+        rows.join(hot_keys.lookup, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        .withColumn("is_hot", F.isnotnull("_hot_rows"))
+        .drop(*counts.columns)
+    )
+
+
+def aggregate_by_sorting(
+    rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """A ``groupBy`` for the aggregates that Spark computes by sorting: those of structs and sets.
+
+    Its sort is quick only where keys differ in their first eight bytes, which names such as
+    ``Visitor-17`` do not. A hash of the keys in front of them does.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
 def join_per_key(
@@ -66,7 +82,9 @@ def with_preceding(
     This equals a window over all preceding rows, but no task sees a whole key. The rows are cut
     into chunks by ``chunk``, which must not fall along ``order``. Each chunk is summarised in one
     row, the running aggregate is taken over those summaries, and the result is handed to each
-    chunk as an extra first row. ``aggregate`` is ``F.min``, ``F.max`` or ``F.sum``.
+    chunk as an extra first row. A key whose ``chunk`` is always null stays in one piece.
+
+    ``aggregate`` is ``F.min``, ``F.max`` or ``F.sum``.
     """
 
     def over_earlier_rows(partition: Sequence[str], *by: Column | str) -> dict[str, Column]:
@@ -76,7 +94,8 @@ def with_preceding(
 
     chunked = rows.withColumns({**values, "_chunk": chunk, "_is_row": F.lit(True)})
     carried_in = (
-        chunked.groupBy(*keys, "_chunk")
+        chunked.where(F.isnotnull("_chunk"))
+        .groupBy(*keys, "_chunk")
         .agg(*(aggregate(name).alias(name) for name in values))
         .withColumns({**over_earlier_rows(keys, "_chunk"), "_is_row": F.lit(False)})
         .dropna("all", subset=list(values))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import COUNT_COLUMNS, action_counts, summed
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, bucket, hour_of, int_div
+from shoptrail.operators.skew import aggregate_by_sorting
 
 HUMAN_CLICKS_PER_MINUTE = 20
 
@@ -61,16 +62,14 @@ def _latest_product(time: str, product: str) -> list[Column]:
 
 def profiles(clicks: DataFrame) -> DataFrame:
     """One profile per visitor: first and last click, counts, and the latest product."""
-    return (
-        clicks.where(F.col("visitor").isNotNull())
-        .groupBy("visitor")
-        .agg(
-            F.min("adjusted_timestamp").alias("first_seen"),
-            F.max("adjusted_timestamp").alias("last_seen"),
-            F.count("*").alias("click_count"),
-            *action_counts(),
-            *_latest_product("adjusted_timestamp", "product"),
-        )
+    return aggregate_by_sorting(
+        clicks.where(F.col("visitor").isNotNull()),
+        ["visitor"],
+        F.min("adjusted_timestamp").alias("first_seen"),
+        F.max("adjusted_timestamp").alias("last_seen"),
+        F.count("*").alias("click_count"),
+        *action_counts(),
+        *_latest_product("adjusted_timestamp", "product"),
     )
 
 

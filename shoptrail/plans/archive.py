@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY_MS, SECOND_MS
 from shoptrail.jobs import maintenance
 from shoptrail.operators import offsets
+from shoptrail.operators.metrics import count_rows
 from shoptrail.plans.batch_layer import NOON
-from shoptrail.plans.sql_parts import POSITIONS
+from shoptrail.plans.sql_parts import MESSAGE_CLICKS, POSITIONS
 from shoptrail.plans.staging import in_loads, stored_archive
 from shoptrail.schemas import ARCHIVE_FOLDER, OFFSET_RANGE, TOPIC_PARTITION
 from shoptrail.sources.dataset import Dataset
@@ -92,10 +93,37 @@ def archive_drop_reread_batches(spark: SparkSession, data_dir: str) -> DataFrame
     workspace = Workspace(spark, "archive-repair")
     archive = stored_archive(workspace, Dataset(spark, data_dir).archive_rows())
     dropped = maintenance.drop_reread_batches(archive, discard=workspace.remove)
-    kept = archive.read().groupBy(*ARCHIVE_FOLDER).agg(F.count("*").alias("rows_kept"))
+    kept = count_rows(archive.read(), ARCHIVE_FOLDER, "rows_kept")
     return kept.join(dropped, list(ARCHIVE_FOLDER), "full").fillna(0, ["rows_kept", "rows_dropped"])
 
 
+ARCHIVE_GAP_REFILL_SQL = f"""
+WITH {MESSAGE_CLICKS},
+gaps AS (FROM ({ARCHIVE_OFFSET_AUDIT_SQL}) WHERE kind = 'gap'),
+skipped AS (
+    SELECT topic, kafka_partition FROM clicks JOIN gaps USING (topic, kafka_partition)
+    WHERE msg_offset >= covered_until AND msg_offset < from_offset
+)
+SELECT topic, kafka_partition, count(*) FILTER (added) AS rows_added, count(*) AS rows_after
+FROM (
+    SELECT topic, kafka_partition, false AS added FROM activity_archive
+    UNION ALL SELECT *, true FROM skipped
+) GROUP BY ALL"""
+
+
+def archive_gap_refill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps in a copy of the archive with the clicks that the topic still holds.
+
+    Returns the rows added to each topic partition, and the rows that it has afterwards.
+    """
+    dataset = Dataset(spark, data_dir)
+    archive = stored_archive(Workspace(spark, "archive-refill"), dataset.archive_rows())
+    recovered = maintenance.refill_gaps(archive, dataset.messages())
+    added = count_rows(recovered, TOPIC_PARTITION, "rows_added")
+    after = count_rows(archive.read(), TOPIC_PARTITION, "rows_after")
+    return added.join(after, list(TOPIC_PARTITION), "right").fillna(0, ["rows_added"])
+
+
 # Holds as long as no folder exceeds the target file size.
 ARCHIVE_COMPACTION_SQL = "SELECT *, 1::BIGINT AS folder_files FROM activity_archive"
 

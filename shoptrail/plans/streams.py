@@ -16,6 +16,7 @@ from shoptrail.plans.sql_parts import (
 from shoptrail.schemas import CLICK_FIELDS
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.replay import BY_ARRIVAL, replayed
+from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Workspace
 from shoptrail.streaming import archiving, carts, expiry, serving, visits
 from shoptrail.streaming.closed_hours import ClosedHours
@@ -50,6 +51,30 @@ def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+_REFERRER_HOURS = f"""
+SELECT referrer, timestamp_hour, count(*) AS click_count,
+    count_if(action = 'purchase') AS purchase_count
+FROM {serving.STREAM_VIEW} GROUP BY referrer, timestamp_hour"""
+
+STREAM_REFERRER_HOURS_SQL = f"""
+WITH {MESSAGE_CLICKS}
+SELECT referrer, timestamp_hour, count(*) AS click_count,
+    count(*) FILTER (action = 'purchase') AS purchase_count
+FROM clicks GROUP BY ALL"""
+
+
+def stream_referrer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep clicks and purchases per referrer and hour current, with plain SQL on the stream."""
+    path, checkpoint = _output_and_checkpoint(spark, "referrer-hours")
+    schema = "referrer string, timestamp_hour bigint, click_count bigint, purchase_count bigint"
+    table, keys = Table(spark, path, schema, ["timestamp_hour"]), ["referrer", "timestamp_hour"]
+    with _arriving(spark, data_dir) as messages:
+        serving.offer_activity(messages)
+        totals = spark.sql(_REFERRER_HOURS)
+        await_all(serving.start_upserting(totals, keys, table, checkpoint, UNTIL_CAUGHT_UP))
+    return table.read()
+
+
 _LIVES = f"""{LIFE_CLICKS},
 lives AS (
     SELECT product, timestamp_hour, min(arrival) AS first_arrival, max(arrival) AS last_arrival,

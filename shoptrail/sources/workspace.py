@@ -8,15 +8,16 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from shoptrail.settings import is_single_machine
+from shoptrail.settings import default_settings, is_single_machine
 from shoptrail.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.shoptrail.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 _WORD_BYTES = 8
 
 
@@ -132,6 +133,9 @@ class Materialized:
 
 def _size_in_memory(value: str, data_type: DataType) -> str:
     """SQL for a value's uncompressed bytes. File sizes would understate what a broadcast costs."""
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _size_in_memory(f"map_entries({value})", ArrayType(entry))
     if isinstance(data_type, StructType):
         content = " + ".join(_size_in_memory(f"{value}.`{f.name}`", f.dataType) for f in data_type)
     elif isinstance(data_type, ArrayType):
@@ -147,8 +151,10 @@ def _size_in_memory(value: str, data_type: DataType) -> str:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for the length of a block that uses it several times."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+    # For so short a time, compressing the rows costs more than computing them again would.
+    with default_settings(frame.sparkSession, {_COMPRESS_CACHE: "false"}):
+        frame.persist()
+        try:
+            yield frame
+        finally:
+            frame.unpersist()

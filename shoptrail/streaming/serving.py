@@ -1,5 +1,6 @@
 """Streams that keep a stored table current, for readers outside the streaming application."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,22 +37,33 @@ def running_counts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{HOURLY_COUNTS_SCHEMA}, under_exposed bigint", ["timestamp_hour"])
 
 
-def start_upserting_counts(
-    messages: DataFrame, output: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
+def start_upserting(
+    totals: DataFrame,
+    keys: Sequence[str],
+    output: Table,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_STOPPED,
 ) -> StreamingQuery:
-    """Upsert the running counts and under-exposure ratio of the keys that each batch changes.
+    """Upsert the rows that each batch changes in a streaming aggregate by ``keys``.
 
-    No key expires. A batch carries totals, not increments, so applying it twice changes nothing.
+    A batch carries totals, not increments, so applying it twice changes nothing.
     """
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        output.merge(changed, partial(upsert, keys=PRODUCT_HOUR))
+        output.merge(changed, partial(upsert, keys=keys))
 
-    counts = count_actions(offer_activity(messages)).select("*", under_exposure())
-    writer = counts.writeStream.outputMode("update").foreachBatch(store)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return start_query(output.spark, writer, checkpoint, trigger)
 
 
+def start_upserting_counts(
+    messages: DataFrame, output: Table, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
+) -> StreamingQuery:
+    """Keep running counts and the under-exposure ratio per product and hour. No key expires."""
+    counts = count_actions(offer_activity(messages)).select("*", under_exposure())
+    return start_upserting(counts, PRODUCT_HOUR, output, checkpoint, trigger)
+
+
 def trending_table(spark: SparkSession, path: str) -> Table:
     """The table that :func:`start_trending` keeps current, in folders by day of the window."""
     schema = (

@@ -48,6 +48,7 @@ def test_clicks_go_through_both_layers_and_the_archive_is_kept_tidy(spark, run,
 
     assert run("compact", archive=archive) == "compacted 2 folders\n"
     assert run("repair", archive=archive) == ""
+    assert run("refill", archive=archive, source=place("topic")) == "recovered 0 clicks\n"
     obsolete = run("expire", archive=archive, summary=place("summary"), before_hour=NOON)
     assert obsolete == f"file:{archive}/topic=shop/{obsolete.split('/')[-2]}/timestamp_hour=0\n"
     assert Archive(spark, archive).read().count() == 6, "deleting is left to the archive's owner"

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import slot_number
 from shoptrail.operators import sessions, skew
 from shoptrail.operators.baskets import Baskets
-from shoptrail.plans.referrers import referrer_removal_effect
+from shoptrail.plans import products, referrers, visitors
+from shoptrail.settings import default_settings
 from shoptrail.sources.dataset import Dataset
-from tests.support.results import assert_rows, run_sql
+from shoptrail.sources.workspace import BROADCAST_LIMIT_SETTING
+from tests.support.results import assert_rows, assert_same_records, records, run_sql
 from tests.support.rows import CLICKS, MINUTE, SECOND, click, frame
 
 
@@ -25,6 +27,39 @@ def by_visitor(clicks):
     return grouped.values()
 
 
+@pytest.fixture
+def as_if_huge(spark):
+    """Makes most visitors hot, the null one among them, and nothing small enough to broadcast."""
+    settings = {
+        skew.HOT_KEY_SETTING: "5",
+        BROADCAST_LIMIT_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with default_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_keys_above_the_limit_are_hot_and_null_is_one_of_them(spark):
+    expected = [(None, True)] * 6 + [("", False)] * 5 + [("busy", True)] * 6
+    rows = spark.createDataFrame([key for key, _ in expected], "string")
+    assert_rows(skew.mark_hot_keys(rows, "value"), expected)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    "plan, sql",
+    [
+        (visitors.visitor_sessions, visitors.VISITOR_SESSIONS_SQL),
+        (referrers.purchase_attribution, referrers.PURCHASE_ATTRIBUTION_SQL),
+        (products.basket_rules, products.BASKET_RULES_SQL),
+    ],
+    ids=["sessions", "attribution", "rules"],
+)
+def test_the_plans_for_huge_data_equal_the_sql_too(spark, awkward_shop, plan, sql):
+    assert_same_records(records(plan(spark, awkward_shop)), run_sql(sql, awkward_shop))
+
+
 def test_a_running_sum_carries_over_from_chunk_to_chunk(spark):
     rows = spark.range(-20, 20).withColumn("key", F.when(F.col("id") % 2 == 0, "even"))
     running = skew.with_preceding(
@@ -48,8 +83,8 @@ def plain_paths(clicks):
             yield from zip(pages, pages[1:], pages[2:])
 
 
-@pytest.mark.parametrize("light_rows", [0, 600, 10_000], ids=["all hot", "one hot", "none hot"])
-def test_paths_do_not_depend_on_who_counts_as_hot(spark, light_rows):
+@pytest.mark.parametrize("limit", [0, 600, 10_000], ids=["all hot", "one hot", "none hot"])
+def test_paths_do_not_depend_on_who_counts_as_hot(spark, limit):
     random = Random(2)
     pauses = [0, 0, SECOND, 5 * SECOND, 9 * SECOND, 20 * SECOND, MINUTE, 15 * MINUTE]
     clicks = [
@@ -60,8 +95,8 @@ def test_paths_do_not_depend_on_who_counts_as_hot(spark, light_rows):
         )
         for time in accumulate(random.choices(pauses, k=2000), initial=-600 * MINUTE)
     ]
-    paths = sessions.page_paths(frame(spark, CLICKS, clicks), light_rows=light_rows)
-    assert_rows(paths, plain_paths(clicks))
+    with default_settings(spark, {skew.HOT_KEY_SETTING: str(limit)}):
+        assert_rows(sessions.page_paths(frame(spark, CLICKS, clicks)), plain_paths(clicks))
 
 
 def test_overlaps_of_baskets_cut_into_blocks_equal_a_count_of_all_pairs(spark, awkward_shop):
@@ -78,14 +113,14 @@ def test_overlaps_of_baskets_cut_into_blocks_equal_a_count_of_all_pairs(spark, a
     )
 
 
-def plain_journeys(clicks, referrers):
+def plain_journeys(clicks, listed):
     for own in by_visitor(clicks):
         bought = [row["adjusted_timestamp"] for row in own if row["action"] == "purchase"]
         touches = {(row["adjusted_timestamp"], row["referrer"]) for row in own}
         kept = sorted(
             (time, referrer)
             for time, referrer in touches
-            if referrer in referrers and time <= min(bought, default=time)
+            if referrer in listed and time <= min(bought, default=time)
         )
         if kept:
             yield ["<start>", *(name for _, name in kept), "<bought>" if bought else "<lost>"]
@@ -109,7 +144,8 @@ def test_removal_effects_equal_those_of_a_chain_built_journey_by_journey(spark,
     journeys = list(plain_journeys(run_sql("FROM click_events", data_dir), listed))
     journey_counts = Counter(name for journey in journeys for name in set(journey[1:-1]))
 
-    effects = referrer_removal_effect(spark, data_dir).collect()
+    with default_settings(spark, {skew.HOT_KEY_SETTING: "8"}):
+        effects = referrers.referrer_removal_effect(spark, data_dir).collect()
     assert {row.referrer: row.journey_count for row in effects} == journey_counts
     for row in effects:
         assert row.conversion == pytest.approx(plain_conversion(journeys))

@@ -9,7 +9,7 @@ from shoptrail.jobs import maintenance
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.workspace import Workspace
 from tests.support.results import assert_rows, bag
-from tests.support.rows import ARCHIVE_ROWS, HOUR, NOON, archived, frame
+from tests.support.rows import ARCHIVE_ROWS, HOUR, MESSAGES, NOON, archived, click, frame, message
 from tests.support.storage import Crash, crash_while_swapping, data_files
 
 
@@ -90,6 +90,22 @@ def test_repair_drops_only_ranges_within_a_wider_one(spark, archive, workspace):
     assert_rows(maintenance.drop_reread_batches(archive, workspace.remove), [])
 
 
+def test_a_refill_takes_only_what_lies_in_a_gap_and_only_once(spark, archive):
+    far = 2**33
+    stored = [(5, 10), (6, 7), (12, 13), (far, far + 1)]
+    archive.append(frame(spark, ARCHIVE_ROWS, (archived(offsets=offsets) for offsets in stored)))
+    offsets = [4, 8, 10, 11, 12, 13, far - 1, far, far + 1]
+    messages = frame(spark, MESSAGES, (message(click(), offset) for offset in offsets))
+
+    recovered = maintenance.refill_gaps(archive, messages)
+    assert_rows(
+        recovered.select("msg_offset", "from_offset", "until_offset"),
+        [(10, "10", "12"), (11, "10", "12"), (13, "13", str(far)), (far - 1, "13", str(far))],
+    )
+    assert_rows(maintenance.refill_gaps(archive, messages), [])
+    assert archive.read().count() == 8
+
+
 def test_figures_and_positions_outlive_expired_hours(spark, archive, workspace):
     retired = archived(0, (9, 10), topic="retired", visitor="v2")
     archive.append(frame(spark, ARCHIVE_ROWS, [archived(0, (1, 2)), retired, archived(NOON)]))

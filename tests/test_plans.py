@@ -62,6 +62,7 @@ REPORTS = {
 JOBS = {
     archive.archive_compaction: archive.ARCHIVE_COMPACTION_SQL,
     archive.archive_drop_reread_batches: archive.ARCHIVE_DROP_REREAD_BATCHES_SQL,
+    archive.archive_gap_refill: archive.ARCHIVE_GAP_REFILL_SQL,
     archive.archive_retention: archive.ARCHIVE_RETENTION_SQL,
     batch_layer.batch_layer_append_runs: batch_layer.BATCH_LAYER_APPEND_RUNS_SQL,
     batch_layer.batch_layer_job: batch_layer.BATCH_LAYER_JOB_SQL,
@@ -74,6 +75,7 @@ JOBS = {
     streams.stream_closed_hours: streams.STREAM_CLOSED_HOURS_SQL,
     streams.stream_drop_resent_clicks: streams.STREAM_DROP_RESENT_CLICKS_SQL,
     streams.stream_idle_expiry: streams.STREAM_IDLE_EXPIRY_SQL,
+    streams.stream_referrer_hours: streams.STREAM_REFERRER_HOURS_SQL,
     streams.stream_sessions: streams.STREAM_SESSIONS_SQL,
     streams.stream_snapshot_window: streams.STREAM_SNAPSHOT_WINDOW_SQL,
     streams.stream_trending_products: streams.STREAM_TRENDING_PRODUCTS_SQL,

@@ -105,7 +105,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 def refill(spark: SparkSession, args: Namespace) -> None:
     """Append the clicks that the archive skipped, as far as the topic still holds them."""
     messages = open_topic(spark, args.source, args.topic).read()
-    recovered = maintenance.refill_gaps(Archive(spark, args.archive), messages)
+    recovered = maintenance.refill_gaps(Archive(spark, args.archive), messages, args.from_hour)
     print(f"recovered {recovered.count()} clicks")
 
 
@@ -179,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(refill, archive=_ARCHIVE, source=_TOPIC_LOCATION)
     add("--topic", **kafka_topics)
+    add("--from-hour", type=int, help=f"the oldest one that has not expired: {_HOUR}")
 
     add = command(expire, archive=_ARCHIVE, summary="the folder for the expired hours' figures")
     add("--before-hour", type=int, required=True, help=_HOUR)

@@ -121,18 +121,21 @@ def drop_reread_batches(archive: Archive, discard: Discard) -> DataFrame:
     return touched.frame.select(*_FOLDER, "rows_dropped")
 
 
-def refill_gaps(archive: Archive, messages: DataFrame) -> DataFrame:
+def refill_gaps(archive: Archive, messages: DataFrame, from_hour: int | None = None) -> DataFrame:
     """Append the clicks among ``messages`` that lost batches or skipped offsets left out.
 
-    Their ranges stay within the gaps, so a second run adds nothing. Expired rows leave gaps too:
-    pass only messages of hours that the archive still keeps. Returns the appended rows.
+    Their ranges stay within the gaps, so a second run adds nothing. Expired hours leave gaps too;
+    pass the oldest hour that is kept as ``from_hour`` to leave those. Returns the appended rows.
     """
     archive.recover()
     with Materialized(skipped_messages(messages, archive.read())) as skipped:
         activity = activity_in_timed_batches(skipped.frame, apart_by=["gap_end"])
-        recovered = Materialized(flatten_input_props(activity)).frame
-    archive.append(recovered)
-    return recovered
+        if from_hour is not None:
+            activity = activity.where(F.col("timestamp_hour") >= from_hour)
+        recovered = Materialized(flatten_input_props(activity))
+    if recovered.rows:
+        archive.append_recoverably(recovered.frame)
+    return recovered.frame
 
 
 class ExpiredHours:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import day_of
 from shoptrail.operators.metrics import exact_visitors
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.skew import with_total
 from shoptrail.schemas import INTERNAL_REFERRER
 
 # A frequent-items sketch that tracks n items errs by less than this factor over n, per row seen.
@@ -28,13 +28,10 @@ def page_graph(clicks: DataFrame) -> DataFrame:
 
 def transitions(clicks: DataFrame) -> DataFrame:
     """How often, by how many visitors and with what probability one page leads to another."""
-    made = moves(clicks)
-    edges = made.groupBy("prev_page", "page").agg(
-        F.count("*").alias("move_count"), exact_visitors()
-    )
-    departures = made.groupBy("prev_page").agg(F.count("*").alias("departures"))
+    by_edge = moves(clicks).groupBy("prev_page", "page")
+    edges = by_edge.agg(F.count("*").alias("move_count"), exact_visitors())
     return (
-        join_per_key(edges, departures, ["prev_page"])
+        with_total(edges, ["prev_page"], "move_count", "departures")
         .withColumn("probability", F.col("move_count") / F.col("departures"))
         .drop("departures")
     )

@@ -87,7 +87,7 @@ def with_numeric_range(archive_rows: DataFrame) -> DataFrame:
 
 
 def _distinct_ranges(archive_rows: DataFrame) -> DataFrame:
-    return with_numeric_range(archive_rows).select(*OFFSET_RANGE).distinct()
+    return Materialized(with_numeric_range(archive_rows).select(*OFFSET_RANGE).distinct()).frame
 
 
 def range_breaks(archive_rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from shoptrail.functions.times import HOUR_MS, day_of, int_div
 from shoptrail.operators.metrics import count_actions, exact_visitors
 from shoptrail.operators.skew import join_per_key, top_per_key
 from shoptrail.schemas import PRODUCT_HOUR
+from shoptrail.sources.workspace import Materialized
 
 TOP_PRODUCTS = 10
 
@@ -27,12 +28,12 @@ def _with_product(rows: DataFrame) -> DataFrame:
 
 def best_sellers(activity: DataFrame, places: int = TOP_PRODUCTS) -> DataFrame:
     """Each hour's top products by purchases, carts and views, with their share of its purchases."""
-    rows = _with_product(activity)
+    counts = Materialized(count_actions(_with_product(activity))).frame
     order = [*(F.desc(name) for name in COUNT_COLUMNS), "product"]
-    hours = rows.groupBy("timestamp_hour").agg(F.count_if(action_is(PURCHASE)).alias("purchases"))
+    hours = counts.groupBy("timestamp_hour").agg(F.sum("purchase_count").alias("purchases"))
     share = F.try_divide("purchase_count", "purchases").alias("purchase_share")
     return (
-        top_per_key(count_actions(rows), ["timestamp_hour"], order, places)
+        top_per_key(counts, ["timestamp_hour"], order, places)
         .join(hours, "timestamp_hour")
         .select("timestamp_hour", "place", "product", *COUNT_COLUMNS, share)
     )
@@ -89,7 +90,7 @@ def funnel(clicks: DataFrame) -> DataFrame:
     """
     shopper = ["product", "visitor"]
     time = F.col("adjusted_timestamp")
-    steps = clicks.dropna(subset=shopper).where(action_is(*ACTIONS))
+    steps = _with_product(clicks).where(F.col("visitor").isNotNull() & action_is(*ACTIONS))
 
     def time_of(action: str) -> Column:
         return F.when(action_is(action), time)

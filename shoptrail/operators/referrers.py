@@ -8,7 +8,7 @@ from shoptrail.functions.actions import PURCHASE, action_counts, action_is
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, day_of, gap_exceeds, slot_number
 from shoptrail.operators.kernels import absorption_chances
 from shoptrail.operators.metrics import exact_visitors
-from shoptrail.operators.skew import join_per_key, mark_hot_keys, with_preceding
+from shoptrail.operators.skew import mark_hot_keys, with_preceding, with_total
 from shoptrail.schemas import INTERNAL_REFERRER
 from shoptrail.sources.workspace import Materialized
 
@@ -26,9 +26,9 @@ def traffic_by_referrer(clicks: DataFrame) -> DataFrame:
     traffic = clicks.groupBy("referrer", day_of()).agg(
         F.count("*").alias("click_count"), *action_counts(), exact_visitors()
     )
-    days = clicks.groupBy(day_of()).agg(F.count("*").alias("day_clicks"))
     share = (F.col("click_count") / F.col("day_clicks")).alias("click_share")
-    return join_per_key(traffic, days, ["timestamp_day"]).select(*traffic.columns, share)
+    with_days = with_total(traffic, ["timestamp_day"], "click_count", "day_clicks")
+    return with_days.select(*traffic.columns, share)
 
 
 def _minute_if_hot(time: Column) -> Column:

@@ -54,8 +54,13 @@ def join_per_key(
 
 
 def with_total(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over each row's key, without gathering a key in one task."""
-    return join_per_key(rows, rows.groupBy(*keys).agg(F.sum(column).alias(name)), keys)
+    """Add the sum of ``column`` over each row's key, without gathering a key in one task.
+
+    The rows are needed twice, so they are stored in place of being computed again.
+    """
+    stored = Materialized(rows).frame
+    totals = stored.groupBy(*keys).agg(F.sum(column).alias(name))
+    return join_per_key(stored, totals, keys).select(*rows.columns, name)
 
 
 def top_per_key(

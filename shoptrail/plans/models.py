@@ -9,6 +9,7 @@ from shoptrail.models.forecast import forecast_day
 from shoptrail.models.recommendations import recommend
 from shoptrail.operators.metrics import with_hour
 from shoptrail.operators.products import hourly_views
+from shoptrail.plans.sql_parts import COUNTS, HOUR
 from shoptrail.schemas import PRODUCT_HOUR
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.workspace import Materialized, Workspace
@@ -17,6 +18,12 @@ from shoptrail.sources.workspace import Materialized, Workspace
 TRAINING_CUTOFF = 1_710_115_200_000
 FORECAST_DAY = 1_710_374_400_000
 
+PURCHASE_OUTCOMES_SQL = f"""
+SELECT visitor, count(*) FILTER (adjusted_timestamp < {TRAINING_CUTOFF}) AS past_clicks,
+    count(*) FILTER (action = 'purchase' AND adjusted_timestamp
+        BETWEEN {TRAINING_CUTOFF} AND {TRAINING_CUTOFF + 4 * DAY_MS - 1}) > 0 AS bought
+FROM click_events WHERE visitor IS NOT NULL GROUP BY visitor HAVING past_clicks > 0"""
+
 
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF
@@ -28,6 +35,12 @@ def purchase_propensity(
     return propensity.score(clicks, cutoff, model_path)
 
 
+PRODUCTS_MET_SQL = f"""
+SELECT visitor, product, min(adjusted_timestamp) < {TRAINING_CUTOFF} AS in_history
+FROM click_events WHERE visitor IS NOT NULL AND product IN (SELECT product FROM product_list)
+GROUP BY ALL"""
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -40,6 +53,11 @@ def product_recommendations(
     return spark.read.schema(recommendations.schema).parquet(path)
 
 
+VISITOR_HABITS_SQL = f"""
+SELECT visitor, {COUNTS}, count(DISTINCT product) AS product_count
+FROM click_events WHERE visitor IS NOT NULL GROUP BY visitor"""
+
+
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster visitors into five segments by how much they view, put in the cart and buy."""
     habits = Materialized(segments.visitor_habits(Dataset(spark, data_dir).clicks())).frame
@@ -48,6 +66,11 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.assign(habits, model_path)
 
 
+HOURLY_VIEWS_SQL = f"""
+SELECT product, {HOUR}, count(*) AS views
+FROM click_events WHERE action = 'page_view' GROUP BY ALL"""
+
+
 def hourly_views_forecast(
     spark: SparkSession, data_dir: str, day_start: int = FORECAST_DAY
 ) -> DataFrame:

@@ -21,7 +21,5 @@ def in_loads(rows: DataFrame, by: Column, loads: int = 3) -> list[DataFrame]:
     """Divide all rows into loads of similar size, in the order of a non-null integer ``by``."""
     fractions = [load / loads for load in range(1, loads)]
     cuts = rows.agg(F.percentile_approx(by, fractions, 100)).first()[0] or []
-    return [
-        rows.where(F.coalesce(by > low, F.lit(True)) & F.coalesce(by <= high, F.lit(True)))
-        for low, high in pairwise([None, *cuts, None])
-    ]
+    beyond = [F.lit(True), *(by > cut for cut in cuts), F.lit(False)]
+    return [rows.where(past_start & ~past_end) for past_start, past_end in pairwise(beyond)]

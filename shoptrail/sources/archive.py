@@ -47,6 +47,11 @@ class Archive(Table):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path).select(*self.schema.names)
 
+    def append_recoverably(self, rows: DataFrame) -> None:
+        """Append rows that no checkpoint would bring back; :meth:`recover` completes the write."""
+        with self._backed_up(rows) as saved:
+            self.append(saved)
+
     def positions(self) -> DataFrame:
         """The next offset to read in every topic partition that was ever archived.
 

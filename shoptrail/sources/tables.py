@@ -3,7 +3,8 @@
 The tables are plain folders that any Parquet reader can open. Each has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,19 +129,8 @@ class Table:
         that copy by raising, before any stored file is touched. ``arrange`` spreads it over the
         writing tasks, which decides the number of files.
         """
-        backup = Workspace(self.spark, "rewrite", parent=f"{self.path}/{_REWRITES}")
-        try:
-            self._conform(rows).write.parquet(backup.path("rows"))
-            saved = self.spark.read.schema(self.schema).parquet(backup.path("rows"))
-            if verify:
-                verify(saved)
-        except Exception:
-            backup.release()
-            raise
-        files.write_text(self.spark, backup.path(_VERIFIED), "")
-        self._write((arrange or self._balance)(saved), "overwrite")
-        backup.remove(backup.path(_VERIFIED))
-        backup.release()
+        with self._backed_up(rows, verify) as saved:
+            self._write((arrange or self._balance)(saved), "overwrite")
 
     def recover(self) -> None:
         """Put back the rows that an interrupted :meth:`rewrite` lost, if there was one."""
@@ -156,6 +146,25 @@ class Table:
         writer = self._conform(rows).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
+    @contextmanager
+    def _backed_up(
+        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+    ) -> Iterator[DataFrame]:
+        """A saved copy of ``rows`` that is left for :meth:`recover` unless the block completes."""
+        backup = Workspace(self.spark, "rewrite", parent=f"{self.path}/{_REWRITES}")
+        try:
+            self._conform(rows).write.parquet(backup.path("rows"))
+            saved = self.spark.read.schema(self.schema).parquet(backup.path("rows"))
+            if verify:
+                verify(saved)
+        except Exception:
+            backup.release()
+            raise
+        files.write_text(self.spark, backup.path(_VERIFIED), "")
+        yield saved
+        backup.remove(backup.path(_VERIFIED))
+        backup.release()
+
     def _restore(self, saved: DataFrame) -> None:
         present = self.read().select(*self.partition_by).distinct()
         with Materialized(present) as folders:

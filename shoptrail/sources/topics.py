@@ -3,18 +3,19 @@
 import json
 import time
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.offsets import end_positions, unread_messages
-from shoptrail.schemas import MESSAGE_SCHEMA, NEXT_OFFSET_SCHEMA, TOPIC_PARTITION
+from shoptrail.schemas import MESSAGE_SCHEMA, TOPIC_PARTITION
 from shoptrail.sources import files
 from shoptrail.sources.tables import empty_frame
-from shoptrail.sources.workspace import Materialized, Workspace
+from shoptrail.sources.workspace import Workspace
 
 # The next offset to read, by topic name and partition number.
 Offsets = dict[tuple[str, int], int]
@@ -110,6 +111,8 @@ class KafkaTopic:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
     def _subscription(self) -> dict[str, str]:
+        if not self.partitions:
+            raise ValueError("name at least one topic to read, with its number of partitions")
         return {**self._connection(), "subscribe": ",".join(self.partitions)}
 
     @staticmethod
@@ -156,9 +159,10 @@ class FolderTopic:
         offsets = self.default_offsets() if offsets is None else offsets
         if not offsets:
             return messages
-        rows = [(*partition, offset) for partition, offset in offsets.items()]
-        positions = self.spark.createDataFrame(rows, NEXT_OFFSET_SCHEMA)
-        return unread_messages(messages, Materialized(positions).lookup)
+        columns = [*zip(*offsets), list(offsets.values())]
+        positions = pa.table(columns, names=[*TOPIC_PARTITION, "next_offset"])
+        # One row per topic partition, which the caller already holds in memory.
+        return unread_messages(messages, F.broadcast(self.spark.createDataFrame(positions)))
 
     def publish(self, messages: DataFrame) -> None:
         """Store messages as a broker would: equal keys share a partition, and offsets only rise.
@@ -178,7 +182,7 @@ class FolderTopic:
         with Workspace(self.spark, "publish", parent=f"{self.path}/_incoming") as incoming:
             self.admit(write_message_files(records, incoming.path("messages")))
 
-    def admit(self, message_files: Iterable[str]) -> None:
+    def admit(self, message_files: Sequence[str]) -> None:
         """Move finished message files into the topic, behind all that were admitted before.
 
         Spark's file source goes by modification time, so each file gets a later one than the
@@ -189,12 +193,10 @@ class FolderTopic:
         stems = (name.partition(".")[0] for name in files.names_in(self.spark, self.path))
         latest = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         first = max(latest + 1, time.time_ns() // 1_000_000)
-        keeps_times = True
         for stamp, file in enumerate(message_files, start=first):
             admitted = f"{self.path}/{stamp:015d}.parquet"
             files.move(self.spark, file, admitted, stamp_ms=stamp)
-            keeps_times = keeps_times and files.modified_ms(self.spark, admitted) == stamp
-        if not keeps_times:
+        if message_files and files.modified_ms(self.spark, admitted) != stamp:
             time.sleep(_STORE_CLOCK_TICK_SECONDS)
 
 

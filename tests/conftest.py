@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward_shop import write_awkward_shop
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Queries this short are over before the JVM's optimising compiler pays off.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the time zone, so the tests run in one that is off the hour.

@@ -7,15 +7,11 @@ from random import Random
 import pytest
 
 from shoptrail.operators import graphs
-from shoptrail.plans.pages import page_rank
+from shoptrail.plans.pages import PAGE_TRANSITIONS_SQL, page_rank
 from shoptrail.settings import default_settings
 from shoptrail.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.support.results import assert_rows, run_sql
 
-MOVES_SQL = """
-SELECT prev_page, page FROM click_events
-WHERE referrer = 'Internal' AND prev_page <> '' AND page <> ''"""
-
 
 def plain_page_rank(moves, iterations=20):
     nodes = {node for move in moves for node in move}
@@ -31,7 +27,8 @@ def plain_page_rank(moves, iterations=20):
 
 
 def test_page_rank_equals_the_plain_iteration(spark, small_shop):
-    moves = [tuple(row.values()) for row in run_sql(MOVES_SQL, small_shop)]
+    edges = run_sql(PAGE_TRANSITIONS_SQL, small_shop)
+    moves = [(edge["prev_page"], edge["page"]) for edge in edges for _ in range(edge["move_count"])]
     scores = dict(page_rank(spark, small_shop).collect())
     assert scores == pytest.approx(plain_page_rank(moves), rel=1e-9)
 

@@ -106,6 +106,21 @@ def test_a_refill_takes_only_what_lies_in_a_gap_and_only_once(spark, archive):
     assert archive.read().count() == 8
 
 
+def test_a_refill_that_died_midway_is_completed_and_leaves_expired_hours_out(spark, archive):
+    archive.append(frame(spark, ARCHIVE_ROWS, [archived(offsets=(0, 1)), archived(offsets=(4, 5))]))
+    skipped = [message(click(hours * HOUR), offset=hours) for hours in (1, 2, 3)]
+    messages = frame(spark, MESSAGES, skipped)
+
+    def append_one_and_crash(rows):
+        Archive.append(archive, rows.limit(1))
+        raise Crash
+
+    with patch.object(archive, "append", append_one_and_crash), pytest.raises(Crash):
+        maintenance.refill_gaps(archive, messages, from_hour=2 * HOUR)
+    maintenance.refill_gaps(archive, messages, from_hour=2 * HOUR)
+    assert bag(archive.read(), "timestamp_hour") == {(NOON,): 2, (2 * HOUR,): 1, (3 * HOUR,): 1}
+
+
 def test_figures_and_positions_outlive_expired_hours(spark, archive, workspace):
     retired = archived(0, (9, 10), topic="retired", visitor="v2")
     archive.append(frame(spark, ARCHIVE_ROWS, [archived(0, (1, 2)), retired, archived(NOON)]))

@@ -11,29 +11,14 @@ from shoptrail.models.forecast import forecast_day
 from shoptrail.plans import models
 from shoptrail.plans.models import FORECAST_DAY, TRAINING_CUTOFF
 from shoptrail.sources.dataset import Dataset
-from tests.support.results import run_sql
+from tests.support.results import assert_same_records, run_sql
 from tests.support.rows import CLICKS, DAY, HOUR, click, frame
 
-MEETINGS_SQL = f"""
-SELECT visitor, product, min(adjusted_timestamp) < {TRAINING_CUTOFF} AS in_history
-FROM click_events WHERE visitor IS NOT NULL AND product IN (SELECT product FROM product_list)
-GROUP BY ALL"""
-
-HOURLY_VIEWS_SQL = """
-SELECT product, adjusted_timestamp // 3600000 * 3600000 AS hour, count(*) AS views
-FROM click_events WHERE action = 'page_view' GROUP BY ALL"""
-
-OUTCOMES_SQL = f"""
-SELECT visitor, count(*) FILTER (adjusted_timestamp < {TRAINING_CUTOFF}) AS past_clicks,
-    count(*) FILTER (action = 'purchase' AND adjusted_timestamp
-        BETWEEN {TRAINING_CUTOFF} AND {TRAINING_CUTOFF + 4 * DAY - 1}) > 0 AS bought
-FROM click_events WHERE visitor IS NOT NULL GROUP BY visitor HAVING past_clicks > 0"""
-
 
 def test_buyers_outscore_other_visitors(spark, medium_shop):
     scored = models.purchase_propensity(spark, medium_shop).toPandas()
-    outcomes = scored.drop(columns="score").sort_values("visitor").to_dict("records")
-    assert outcomes == run_sql(f"{OUTCOMES_SQL} ORDER BY visitor", medium_shop)
+    outcomes = scored.drop(columns="score").to_dict("records")
+    assert_same_records(outcomes, run_sql(models.PURCHASE_OUTCOMES_SQL, medium_shop))
 
     buyers, others = scored.bought.sum(), (~scored.bought).sum()
     wins = scored.score.rank()[scored.bought].sum() - buyers * (buyers + 1) / 2
@@ -57,7 +42,7 @@ def test_clicks_after_the_cutoff_do_not_move_a_score(spark, awkward_shop, place)
 def products_by_visitor(data_dir):
     """What each visitor met in the history, and what they first met after it."""
     met, met_later = defaultdict(set), defaultdict(set)
-    for row in run_sql(MEETINGS_SQL, data_dir):
+    for row in run_sql(models.PRODUCTS_MET_SQL, data_dir):
         (met if row["in_history"] else met_later)[row["visitor"]].add(row["product"])
     return met, met_later
 
@@ -96,6 +81,8 @@ def test_every_list_is_as_full_as_the_unmet_products_allow(spark, awkward_shop):
 
 def test_segments_are_tight_and_visitors_lie_nearest_their_own(spark, medium_shop):
     visitors = models.visitor_segments(spark, medium_shop).toPandas()
+    habits = visitors.drop(columns="segment").to_dict("records")
+    assert_same_records(habits, run_sql(models.VISITOR_HABITS_SQL, medium_shop))
     points, own = np.log1p(visitors[list(segments.HABITS)].to_numpy()), visitors.segment.to_numpy()
     assert set(own) == set(range(5))
 
@@ -117,8 +104,8 @@ def test_saved_centres_place_new_visitors(spark, place):
 
 
 def test_the_forecast_beats_zeros_and_yesterday(spark, medium_shop):
-    counted = run_sql(HOURLY_VIEWS_SQL, medium_shop)
-    views = Counter({(row["product"], row["hour"]): row["views"] for row in counted})
+    counted = run_sql(models.HOURLY_VIEWS_SQL, medium_shop)
+    views = Counter({(row["product"], row["timestamp_hour"]): row["views"] for row in counted})
     listed = {row["product"] for row in run_sql("FROM product_list", medium_shop)}
     result = models.hourly_views_forecast(spark, medium_shop).toPandas()
     keys = list(zip(result["product"], result.timestamp_hour))

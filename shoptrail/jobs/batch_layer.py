@@ -1,12 +1,14 @@
 """The batch layer: exact figures for the last hours, computed from the archive."""
 
+import time
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.actions import COUNT_COLUMNS
-from shoptrail.operators.metrics import LOOK_BACK_HOURS, count_actions_and_visitors, recent
+from shoptrail.functions.times import HOUR_MS, SECOND_MS
+from shoptrail.operators.metrics import LOOK_BACK_HOURS, count_actions_and_visitors
 from shoptrail.schemas import HOURLY_COUNTS_SCHEMA, PRODUCT_HOUR
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.tables import Table
@@ -46,11 +48,14 @@ def run_batch_layer(
 ) -> BatchResult:
     """Count the archive's recent hours and store the action counts in ``output``.
 
-    ``as_of`` is in epoch seconds and defaults to now. Mode ``append`` keeps the rows of every
-    run; ``replace`` keeps only the newest rows for each hour, so runs can overlap and repeat.
+    An hour is recent if it began at most ``look_back_hours`` before ``as_of``, or later. ``as_of``
+    is in epoch seconds and defaults to now. Mode ``append`` keeps the rows of every run;
+    ``replace`` keeps only the newest rows for each hour, so runs can overlap and repeat.
     """
     store = {"append": output.append, "replace": output.replace_partitions}[mode]
-    figures = count_actions_and_visitors(recent(archive.read(), as_of, look_back_hours))
+    as_of = int(time.time()) if as_of is None else as_of
+    recent = archive.read_from(as_of * SECOND_MS - look_back_hours * HOUR_MS)
+    figures = count_actions_and_visitors(recent)
     result = BatchResult(Materialized(figures).frame)
     store(result.activity)
     return result

@@ -15,6 +15,8 @@ from shoptrail.sources.workspace import Materialized
 BLOCK_ITEMS = 4096
 MIN_SHARED = 2
 
+_BLOCK_BYTES_PER_TASK = 16 << 20
+
 
 class Baskets:
     """The set of products of each visitor, as a sparse 0/1 matrix of visitors by products.
@@ -36,7 +38,10 @@ class Baskets:
         numbered = picks.join(self.catalogue.lookup, "product")
         piece = ("visitor", int_div("item", block_items).alias("block"))
         items = F.collect_set("item").alias("items")
-        self.blocks = Materialized(aggregate_by_sorting(numbered, piece, items)).frame
+        blocks = Materialized(aggregate_by_sorting(numbered, piece, items))
+        self.blocks = blocks.frame
+        cores = clicks.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, blocks.bytes // _BLOCK_BYTES_PER_TASK)
 
     def whole(self) -> DataFrame:
         """Each visitor's ``items`` in one list, which is at most as long as the catalogue."""
@@ -49,11 +54,10 @@ class Baskets:
         and sends on summed cells only; a large basket's blocks are spread over many tasks.
         """
         right = self.blocks.toDF("visitor", "other_block", "other_items")
-        tasks = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             self.blocks.join(right.hint("shuffle_hash"), "visitor")
             .where(F.col("block") <= F.col("other_block"))
-            .repartition(tasks, "visitor", "block", "other_block")
+            .repartition(self._tasks, "visitor", "block", "other_block")
             .select("items", "other_items")
             .mapInArrow(upper_product_cells, CELL_SCHEMA)
             .groupBy("item", "other_item")
@@ -99,9 +103,9 @@ def families(
         .where(_at_least(F.col("together"), min_similarity, of=_in_either_basket()))
         .select(F.col("item").alias("source"), F.col("other_item").alias("target"))
     )
-    members = (
-        baskets.catalogue.frame.join(component_roots(links), F.col("item") == F.col("node"), "left")
-        .select("product", F.coalesce("root", "item").alias("family_item"), F.lit(1).alias("one"))
+    roots = component_roots(links).withColumnRenamed("node", "item")
+    members = baskets.catalogue.frame.join(roots, "item", "left").select(
+        "product", F.coalesce("root", "item").alias("family_item"), F.lit(1).alias("one")
     )
     sized = with_total(members, ["family_item"], "one", "family_size")
     return baskets.describe(sized, "family_").select(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.kernels import STAR_SCHEMA, contract_to_stars
+from shoptrail.operators.merges import union_all
 from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.workspace import Materialized
 
@@ -88,29 +89,36 @@ def rank_nodes(
     return saved.frame.join(nodes.lookup, "id").select("node", "score")
 
 
+def _nearest(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("node").agg(F.min("depth").alias("depth"))
+
+
+def _search_level(reached: DataFrame, links: Materialized, level: int) -> DataFrame:
+    """Add the nodes that the deepest of ``reached`` lead to, at depth ``level``."""
+    leaves_frontier = F.expr(f"node = source AND depth = {level - 1}")
+    both_ends = F.expr(f"stack(2, node, depth, target, {level}) AS (node, depth)")
+    onward = _follow(reached, links, leaves_frontier, "left").select(both_ends)
+    return _nearest(onward.where(F.isnotnull("node")))
+
+
 def distances_from(edges: DataFrame, origin: str) -> DataFrame:
     """The least number of edges (``depth``) from ``origin`` to each ``node``; null without a path.
 
-    The search goes breadth first until a level finds nothing new.
+    The search goes breadth first until a level finds nothing new. Every few levels it sets aside
+    the nodes it has reached and the links into them, so a long tail costs only its own size.
     """
-
-    def nearest(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy("node").agg(F.min("depth").alias("depth"))
-
     links = Materialized(edges.select("source", "target"))
-    saved = Materialized(_one_row(edges.sparkSession, node=origin, depth=0))
+    all_nodes = links.frame.select(F.explode(F.array("source", "target")), F.lit(None))
+    frontier, found = _one_row(edges.sparkSession, node=origin, depth=0), []
     for levels in batched(count(1), _ITERATIONS_PER_SAVE):
-        reached = saved.frame
         for level in levels:
-            leaves_frontier = F.expr(f"node = source AND depth = {level - 1}")
-            both_ends = F.expr(f"stack(2, node, depth, target, {level}) AS (node, depth)")
-            onward = _follow(reached, links, leaves_frontier, "left").select(both_ends)
-            reached = nearest(onward.where(F.isnotnull("node")))
-        with saved:
-            saved = Materialized(reached, deepest=F.max("depth"))
-        if saved.metrics["deepest"] < levels[-1]:
-            all_nodes = links.frame.select(F.explode(F.array("source", "target")).alias("node"))
-            return nearest(saved.frame.unionByName(all_nodes, allowMissingColumns=True))
+            frontier = _search_level(frontier, links, level)
+        reached = Materialized(frontier, deepest=F.max("depth"))
+        found.append(reached.frame)
+        if reached.metrics["deepest"] < levels[-1]:
+            return _nearest(union_all([*found, all_nodes]))
+        frontier = reached.frame.where(F.col("depth") == levels[-1])
+        links = Materialized(links.frame.join(reached.lookup, F.expr("target = node"), "left_anti"))
 
 
 def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:

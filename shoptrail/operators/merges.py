@@ -1,11 +1,17 @@
-"""Ways to combine stored rows with changes, for use with ``Table.merge``. All can be repeated."""
+"""Ways to combine frames. Those for stored rows and changes are safe to repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, whose columns are matched by position."""
+    return reduce(lambda left, right: left.union(right), frames)
+
+
 def _without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     other_keys = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]

@@ -3,14 +3,13 @@
 An *activity* frame has at least ``timestamp_hour``, ``product``, ``action`` and ``visitor``.
 """
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_counts
-from shoptrail.functions.times import HOUR_MS, SECOND_MS, hour_of
+from shoptrail.functions.times import hour_of
 from shoptrail.schemas import PRODUCT_HOUR
 
 LOOK_BACK_HOURS = 6
@@ -21,18 +20,6 @@ def with_hour(clicks: DataFrame) -> DataFrame:
     return clicks.select("*", hour_of())
 
 
-def recent(
-    activity: DataFrame, as_of: int | None = None, look_back_hours: int = LOOK_BACK_HOURS
-) -> DataFrame:
-    """The hours that began at most ``look_back_hours`` before ``as_of``, future ones included.
-
-    ``as_of`` is in epoch seconds and defaults to now. The filter is a plain comparison on the
-    hour, so a table partitioned by hour leaves the older folders unread.
-    """
-    as_of = int(time.time()) if as_of is None else as_of
-    return activity.where(F.col("timestamp_hour") >= as_of * SECOND_MS - look_back_hours * HOUR_MS)
-
-
 def exact_visitors() -> Column:
     """The aggregate ``unique_visitors``. Spark spreads it by visitor, so a hot key is harmless."""
     return F.count_distinct("visitor").alias("unique_visitors")

@@ -3,12 +3,11 @@
 A frame of *positions* has the ``next_offset`` to read for each topic and partition.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import arrival_ms, int_div
+from shoptrail.operators.merges import union_all
 from shoptrail.operators.skew import with_preceding
 from shoptrail.schemas import OFFSET_RANGE, TOPIC_PARTITION
 from shoptrail.sources.workspace import Materialized
@@ -33,7 +32,7 @@ def end_positions(messages: DataFrame) -> DataFrame:
 def highest_positions(*positions: DataFrame) -> DataFrame:
     """The furthest of several positions in each topic partition."""
     parts = (part.select(*TOPIC_PARTITION, "next_offset") for part in positions)
-    return _positions(reduce(lambda left, right: left.union(right), parts), F.col("next_offset"))
+    return _positions(union_all(parts), F.col("next_offset"))
 
 
 def _is_unread() -> Column:

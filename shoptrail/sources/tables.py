@@ -33,6 +33,16 @@ def _cast(expression: str, field: StructField) -> str:
     return f"CAST({expression} AS {field.dataType.simpleString()}) AS {field.name}"
 
 
+def _globs_from(lowest: int) -> Iterator[str]:
+    """Globs for the numbers from ``lowest`` on: for 38 they are 38, [4-9]?, 3[9-9] and [1-9]??*."""
+    digits = str(lowest)
+    yield digits
+    for place, digit in enumerate(digits):
+        if digit != "9":
+            yield f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+    yield f"[1-9]{'?' * len(digits)}*"
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer can drop from any plan."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -59,13 +69,15 @@ class Table:
 
     def read_partitions(self, values: Iterable[int]) -> DataFrame:
         """The rows whose last partition column has one of ``values``; no other file is listed."""
-        *outer, last = self.partition_by
-        levels = [*(f"{name}=*" for name in outer), f"{last}={{{','.join(map(str, values))}}}"]
-        pattern = "/".join([self.path, *levels])
-        if not files.count_matches(self.spark, pattern):
-            return empty_frame(self.spark, self.schema)
-        with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY):
-            return self._scan(pattern)
+        return self._read_matching(map(str, values))
+
+    def read_from(self, lowest: int) -> DataFrame:
+        """The rows whose last partition column is at least ``lowest``.
+
+        A filter alone would skip the other files only after Spark has listed them all.
+        """
+        rows = self._read_matching(_globs_from(lowest)) if lowest >= 0 else self.read()
+        return rows.where(rows[self.partition_by[-1]] >= lowest)
 
     def read_folders(self, folders: Materialized) -> DataFrame:
         """The rows in the folders that the partition columns of ``folders`` name."""
@@ -170,6 +182,15 @@ class Table:
         with Materialized(present) as folders:
             self.replace_partitions(saved.join(folders.lookup, self.partition_by, "left_anti"))
 
+    def _read_matching(self, globs: Iterable[str]) -> DataFrame:
+        *outer, last = self.partition_by
+        levels = [*(f"{name}=*" for name in outer), f"{last}={{{','.join(globs)}}}"]
+        pattern = "/".join([self.path, *levels])
+        if not files.count_matches(self.spark, pattern):
+            return empty_frame(self.spark, self.schema)
+        with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY):
+            return self._scan(pattern)
+
     def _scan(self, pattern: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(pattern).selectExpr(*self.schema.names)

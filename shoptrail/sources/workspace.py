@@ -17,7 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.shoptrail.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+_SHORT_LIVED_CACHE = {
+    # For so short a time, compressing the rows costs nearly as much as computing them again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets adaptive execution merge the small partitions of a cached aggregate.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _WORD_BYTES = 8
 
 
@@ -151,8 +156,7 @@ def _size_in_memory(value: str, data_type: DataType) -> str:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for the length of a block that uses it several times."""
-    # For so short a time, compressing the rows costs more than computing them again would.
-    with default_settings(frame.sparkSession, {_COMPRESS_CACHE: "false"}):
+    with default_settings(frame.sparkSession, _SHORT_LIVED_CACHE):
         frame.persist()
         try:
             yield frame

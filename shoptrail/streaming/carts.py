@@ -24,7 +24,13 @@ from shoptrail.streaming.clocks import (
     on_arrival_clock,
     window_until,
 )
-from shoptrail.streaming.runtime import UNTIL_STOPPED, Trigger, read_session_state, start_query
+from shoptrail.streaming.runtime import (
+    UNTIL_STOPPED,
+    Trigger,
+    for_each_batch,
+    read_session_state,
+    start_query,
+)
 
 PATIENCE_MS = HOUR_MS
 
@@ -108,5 +114,5 @@ def start_abandoned_carts(
                 state = read_session_state(spark, checkpoint, _STATE_SCHEMA, batch_id - 1)
                 appender.append(_unsettled(additions.frame, state.where(~is_addition), patience_ms))
 
-    writer = _held_until_certain(messages, patience_ms, grace_ms).writeStream.foreachBatch(store)
+    writer = for_each_batch(_held_until_certain(messages, patience_ms, grace_ms), store)
     return start_query(spark, writer, checkpoint, trigger)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.listener import (
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.ingest import BATCH_MS
-from shoptrail.settings import default_settings, is_single_machine
+from shoptrail.settings import changed_settings, default_settings, is_single_machine
 from shoptrail.sources import files
 from shoptrail.sources.tables import empty_frame
 
@@ -32,6 +32,7 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _POLL_SECONDS = 1
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # A query copies the session's settings when it starts, so these are needed only till then.
@@ -66,6 +67,21 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch and its number to ``store``.
+
+    Spark turns adaptive execution off for a query with state, and with it the splitting of hot
+    keys and large folders. What ``store`` does has no state, so it gets the session's setting back.
+    """
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+
+    def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with changed_settings(batch.sparkSession, adaptive):
+            store(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(store_adaptively)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     try:
@@ -111,6 +127,8 @@ class LiveViews(StreamingQueryListener):
         self._define = define
         self._lock = threading.Lock()
         spark.streams.addListener(self)
+        if not query.isActive:
+            spark.streams.removeListener(self)
         self.refresh()
 
     def refresh(self) -> None:

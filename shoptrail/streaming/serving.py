@@ -17,7 +17,7 @@ from shoptrail.operators.skew import top_per_key
 from shoptrail.schemas import CLICK_TEXT, HOURLY_COUNTS_SCHEMA, PRODUCT_HOUR
 from shoptrail.sources.tables import Table
 from shoptrail.streaming.clocks import duration, on_click_clock
-from shoptrail.streaming.runtime import UNTIL_STOPPED, Trigger, start_query
+from shoptrail.streaming.runtime import UNTIL_STOPPED, Trigger, for_each_batch, start_query
 
 STREAM_VIEW = "activity"
 
@@ -52,7 +52,7 @@ def start_upserting(
     def store(changed: DataFrame, _batch_id: int) -> None:
         output.merge(changed, partial(upsert, keys=keys))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    writer = for_each_batch(totals, store).outputMode("update")
     return start_query(output.spark, writer, checkpoint, trigger)
 
 
@@ -104,5 +104,5 @@ def start_trending(
         .agg(F.count("*").alias("page_view_count"))
         .select(start.alias("window_start"), "product", "page_view_count", day_of(start))
     )
-    writer = views.writeStream.outputMode("update").foreachBatch(store)
+    writer = for_each_batch(views, store).outputMode("update")
     return start_query(output.spark, writer, checkpoint, trigger)

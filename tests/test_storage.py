@@ -78,6 +78,15 @@ def test_a_table_that_was_never_written_is_empty_and_typed(table):
     assert Materialized(table.read()).rows == 0
 
 
+def test_reading_from_a_partition_on_lists_no_file_before_it(table, given):
+    hours = [-400, -5, 0, 4, 9, 37, 38, 39, 40, 99, 100, 2**63 - 1]
+    table.append(given(*(("a", 1, hour) for hour in hours)))
+    assert_rows(table.read_from(-5).select("hour"), [(hour,) for hour in hours[1:]])
+    for lowest in (0, 5, 38, 99, 101):
+        listed = [file.split("/")[-2] for file in table.read_from(lowest).inputFiles()]
+        assert sorted(listed) == sorted(f"hour={hour}" for hour in hours if hour >= lowest)
+
+
 def test_append_missing_completes_a_half_finished_write(table, given):
     rows = [("a", 1, 0)] * 3 + [(None, None, 0), ("b", 1, -1)]
     table.append(given(rows[0], rows[3], ("other", 1, 0)))

@@ -6,7 +6,13 @@ import pytest
 
 from shoptrail.streaming import archiving, carts, expiry, serving, visits
 from shoptrail.streaming.closed_hours import ClosedHours
-from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, await_all, every
+from shoptrail.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    await_all,
+    every,
+    for_each_batch,
+    start_query,
+)
 from shoptrail.streaming.totals import ACTIVITY_VIEW, VISITORS_VIEW
 from tests.support.feed import Feed
 from tests.support.results import assert_rows, bag
@@ -43,6 +49,19 @@ def keys_in_state(query):
     return query.lastProgress.stateOperators[0].numRowsTotal
 
 
+def test_batches_of_a_stateful_query_are_stored_with_adaptive_execution(spark, feed, checkpoint):
+    seen = []
+
+    def store(batch, _batch_id):
+        seen.append((batch.sparkSession.conf.get("spark.sql.adaptive.enabled"), bag(batch)))
+
+    feed.arrive(NOON, TICK)
+    feed.arrive(NOON, TICK)
+    writer = for_each_batch(feed.stream().groupBy("topic").count(), store).outputMode("update")
+    await_all(start_query(spark, writer, checkpoint, UNTIL_CAUGHT_UP))
+    assert seen == [("true", {("shop", 1): 1}), ("true", {("shop", 2): 1})]
+
+
 def test_a_life_ends_only_after_more_than_the_idle_time(spark, place, feed, checkpoint, catch_up):
     expired = expiry.expired_lives_table(spark, place("expired"))
     feed.arrive(NOON, click())

@@ -26,6 +26,11 @@ def action_counts(actions: Iterable[str] = ACTIONS) -> list[Column]:
     return [F.count_if(action_is(action)).alias(f"{action}_count") for action in actions]
 
 
+def action_flags() -> dict[str, Column]:
+    """The counts of a single click: 1 for its action and 0 for the others."""
+    return {f"{action}_count": F.when(action_is(action), 1).otherwise(0) for action in ACTIONS}
+
+
 def summed(columns: Iterable[str] = COUNT_COLUMNS) -> list[Column]:
     """Aggregates that add up partial counts and keep their names."""
     return [F.sum(name).alias(name) for name in columns]

@@ -1 +1,5 @@
-"""Transformations from frames to frames. None of them knows where its input is stored."""
+"""Transformations from frames to frames.
+
+An operator that needs an intermediate result twice, or must know its size, computes it at once and
+keeps it in the shared folder until the application ends. All others only build a plan.
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.kernels import STAR_SCHEMA, contract_to_stars
 from shoptrail.operators.merges import union_all
 from shoptrail.operators.skew import join_per_key
+from shoptrail.settings import default_settings
 from shoptrail.sources.workspace import Materialized
 
 DAMPING = 0.85
@@ -19,6 +20,8 @@ RANK_ITERATIONS = 20
 
 _ITERATIONS_PER_SAVE = 5
 _POOL = -1
+# A few scores lead to many links, so their bytes understate the work of the next iteration.
+_SPREAD_SMALL_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 def _one_row(spark: SparkSession, **values: object) -> DataFrame:
@@ -78,7 +81,7 @@ def rank_nodes(
     pool = _one_row(edges.sparkSession, id=_POOL, score=nodes.metrics["pool"])
     saved = Materialized(pool.union(nodes.frame.select("id", F.lit(1 / nodes.rows))))
     leaves_node, received = F.expr("id = from_id"), F.expr("sum(score * share) AS score")
-    with links:
+    with links, default_settings(edges.sparkSession, _SPREAD_SMALL_SHUFFLES):
         for stretch in batched(range(iterations), _ITERATIONS_PER_SAVE):
             scores = saved.frame
             for _ in stretch:

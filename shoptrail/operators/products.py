@@ -116,8 +116,9 @@ def funnel(clicks: DataFrame) -> DataFrame:
         F.count_if(leads_to_purchase(first_cart) | leads_to_purchase(last_cart)).alias("buyers"),
     )
     undecided = viewers.where((first_cart < first_view) & (last_purchase < last_cart))
+    additions = steps.where(action_is(ADD_TO_CART)).select(*shopper, time).distinct()
     further_buyers = (
-        join_per_key(steps.where(action_is(ADD_TO_CART)), undecided, shopper)
+        join_per_key(additions, undecided, shopper)
         .where(leads_to_purchase(time))
         .groupBy("product")
         .agg(F.count_distinct("visitor").alias("buyers"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import PURCHASE, action_counts, summed
+from shoptrail.functions.actions import COUNT_COLUMNS, PURCHASE, action_counts, action_flags, summed
 from shoptrail.functions.times import MINUTE_MS, gap_exceeds, slot_number
 from shoptrail.operators.skew import aggregate_by_sorting, join_per_key, mark_hot_keys
 
@@ -58,34 +58,41 @@ def _light_and_hot_visitors(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("NOT is_hot").drop("is_hot"), marked.where("is_hot").drop("is_hot")
 
 
-def _visit_figures(numbered_clicks: DataFrame) -> DataFrame:
+def _visit_figures(numbered: DataFrame) -> DataFrame:
     return (
-        numbered_clicks.groupBy("visitor", "session_no")
+        numbered.groupBy("visitor", "session_no")
         .agg(
-            F.min("adjusted_timestamp").alias("session_start"),
-            F.max("adjusted_timestamp").alias("session_end"),
-            F.count("*").alias("click_count"),
-            *action_counts(),
+            F.min("first_time").alias("session_start"),
+            F.max("last_time").alias("session_end"),
+            *summed(["click_count", *COUNT_COLUMNS]),
             F.count_distinct("product").alias("product_count"),
         )
         .drop("session_no")
     )
 
 
+def _light_sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
+    counted = clicks.withColumns({"click_count": F.lit(1), **action_flags()})
+    summaries = _as_summaries(counted, "adjusted_timestamp")
+    return _visit_figures(number_sessions(summaries, ["visitor"], gap_ms))
+
+
+def _hot_sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
+    time, counts = "adjusted_timestamp", (F.count("*").alias("click_count"), *action_counts())
+    per_product = summarise_slots(clicks, ["visitor", "product"], time, gap_ms, *counts)
+    slots = number_sessions(summarise_slots(clicks, ["visitor"], time, gap_ms), ["visitor"], gap_ms)
+    visit_of_slot = slots.select("visitor", "slot", "session_no")
+    return _visit_figures(join_per_key(per_product, visit_of_slot, ["visitor", "slot"]))
+
+
 def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row per visit, with its start, end, action counts and number of different products.
 
-    Most visitors' clicks are shuffled once. Those of a hot visitor learn their visit from their
-    slot's summary, and are then spread by product.
+    Most visitors' clicks are shuffled once. Those of a hot visitor are summed per slot and product,
+    and learn their visit from one summary per slot.
     """
-    time = "adjusted_timestamp"
     light, hot = _light_and_hot_visitors(clicks)
-    numbered_light = number_sessions(_as_summaries(light, time), ["visitor"], gap_ms)
-    slots = number_sessions(summarise_slots(hot, ["visitor"], time, gap_ms), ["visitor"], gap_ms)
-    numbered_hot = join_per_key(
-        hot.withColumn("slot", slot_number(time, gap_ms)), slots, ["visitor", "slot"]
-    )
-    return _visit_figures(numbered_light).union(_visit_figures(numbered_hot))
+    return _light_sessions(light, gap_ms).union(_hot_sessions(hot, gap_ms))
 
 
 def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -104,6 +104,8 @@ def read_session_state(
     """
     if not any(name.isdigit() for name in files.names_in(spark, f"{checkpoint}/commits")):
         return empty_frame(spark, schema)
+    # Reading needs the state coordinator, which starts with the first use of the query manager.
+    _ = spark.streams
     reader = spark.read.format("statestore")
     if batch_id is not None:
         reader = reader.option("batchId", batch_id)

@@ -1,5 +1,7 @@
 """The command line, from publishing clicks to expiring their hours."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -22,6 +24,11 @@ def run(spark, capsys):
     return command
 
 
+def run_as_new_application(*words):
+    command = [sys.executable, "-m", "shoptrail", *words]
+    return subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=300)
+
+
 def table_lines(printed):
     return [line.replace(" ", "") for line in printed.splitlines() if line.startswith("|")]
 
@@ -42,7 +49,8 @@ def test_clicks_go_through_both_layers_and_the_archive_is_kept_tidy(spark, run,
         )
 
     sql = "SELECT sum(page_view_count) AS views FROM ActivityByProduct"
-    assert table_lines(run("query", checkpoint=checkpoint, sql=sql)) == ["|views|", "|4|"]
+    answer = run_as_new_application("query", f"--checkpoint={checkpoint}", f"--sql={sql}")
+    assert table_lines(answer) == ["|views|", "|4|"]
     printed = run("batch-layer", archive=archive, output=place("batch"), as_of=NOON // SECOND)
     assert table_lines(printed)[1::2] == [f"|mug|{NOON}|1|", f"|mug|{NOON}|2|0|2|"]
 

@@ -65,9 +65,9 @@ class Archive(Table):
         save_no = self._saved_positions.last_partition() + 1
         self._saved_positions.append(self.positions().withColumn("save_no", F.lit(save_no)))
 
-    def _scan(self, pattern: str) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         # A folder name cannot tell an empty topic from a null one, and topics are never null.
-        return super()._scan(pattern).fillna({"topic": ""})
+        return super()._scan(*folders).fillna({"topic": ""})
 
     def _restore(self, saved: DataFrame) -> None:
         # Ingestion may have appended to a lost folder since, so rows are compared, not folders.

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,10 +26,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, located = locate(spark, pattern)
+    return file_system.globStatus(located) or ()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that match a glob pattern."""
-    file_system, located = locate(spark, pattern)
-    return len(file_system.globStatus(located) or ())
+    return len(_glob(spark, pattern))
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, escaped so that a reader takes them literally."""
+    paths = (entry.getPath().toString() for entry in _glob(spark, pattern))
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

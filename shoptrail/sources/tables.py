@@ -97,19 +97,14 @@ class Table:
     def append_missing(self, rows: DataFrame, match_on: Sequence[str]) -> None:
         """Add those of ``rows`` that an earlier, perhaps half-finished, attempt did not store.
 
-        A row that is given three times and stored once is added twice. Only stored rows that
-        share a folder and the ``match_on`` values with a given row are compared.
+        A row that is given three times and stored once is added twice. Whole rows are compared
+        only where given and stored ones agree in ``match_on``, columns that are never null.
         """
         if not files.exists(self.spark, self.path):
             self.append(rows)
             return
-        with (
-            cached(self._conform(rows)) as given,
-            Materialized(given.select(*match_on).distinct()) as keys,
-        ):
-            nearby = self.read_partitions(self._partitions_of(given))
-            stored = nearby.join(keys.lookup, list(match_on), "left_semi")
-            self.append(given if stored.isEmpty() else given.exceptAll(self._conform(stored)))
+        with cached(self._conform(rows)) as given, self._stored_like(given, match_on) as stored:
+            self.append(self._without(given, stored, match_on) if stored.rows else given)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the folders they fall in; other folders stay untouched."""
@@ -158,6 +153,15 @@ class Table:
         writer = self._conform(rows).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
+    def _stored_like(self, given: DataFrame, match_on: Sequence[str]) -> Materialized:
+        nearby = self.read_partitions(self._partitions_of(given))
+        with Materialized(given.select(*match_on).distinct()) as keys:
+            return Materialized(self._conform(nearby.join(keys.lookup, [*match_on], "left_semi")))
+
+    def _without(self, given: DataFrame, stored: Materialized, on: Sequence[str]) -> DataFrame:
+        new, doubtful = (given.join(stored.lookup, [*on], how) for how in ("anti", "semi"))
+        return new.unionByName(self._conform(doubtful).exceptAll(stored.frame))
+
     @contextmanager
     def _backed_up(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
@@ -185,15 +189,15 @@ class Table:
     def _read_matching(self, globs: Iterable[str]) -> DataFrame:
         *outer, last = self.partition_by
         levels = [*(f"{name}=*" for name in outer), f"{last}={{{','.join(globs)}}}"]
-        pattern = "/".join([self.path, *levels])
-        if not files.count_matches(self.spark, pattern):
+        folders = files.matches(self.spark, "/".join([self.path, *levels]))
+        if not folders:
             return empty_frame(self.spark, self.schema)
         with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY):
-            return self._scan(pattern)
+            return self._scan(*folders)
 
-    def _scan(self, pattern: str) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(pattern).selectExpr(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         """One value per folder, so never more than a write to those folders keeps track of."""

@@ -53,13 +53,15 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 }
 
 
+def _storage_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    return _MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted(spark, checkpoint) else {}
+
+
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start a query that picks up from ``checkpoint`` wherever its last run stopped."""
-    settings = dict(_QUERY_SETTINGS)
-    if files.is_mounted(spark, checkpoint):
-        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    settings = _QUERY_SETTINGS | _storage_settings(spark, checkpoint)
     if is_single_machine(spark):
         # Each partition has a state store of its own, and no batch can merge small ones.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -111,7 +113,8 @@ def read_session_state(
         reader = reader.option("batchId", batch_id)
     # Buffers are named after their function, so names repeat; a cast renames them by position.
     named = F.col("value").cast(StructType.fromDDL(schema))
-    return reader.load(checkpoint).select(F.inline(F.array(named)))
+    with default_settings(spark, _storage_settings(spark, checkpoint)):
+        return reader.load(checkpoint).select(F.inline(F.array(named)))
 
 
 class LiveViews(StreamingQueryListener):

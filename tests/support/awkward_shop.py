@@ -21,7 +21,7 @@ PAGES = [f"Page-{n}" for n in range(6)] + ODD_TEXTS
 REFERRERS = ["search", "mail", "Mail", "internal", *["Internal"] * 6, *ODD_TEXTS]
 ACTIONS = [*["page_view"] * 6, *["add_to_cart"] * 3, "purchase", "purchase", "Purchase", "", None]
 WRONG_CLOCKS = [0, -1, -HOUR, -DAY - 1, 2**31 * SECOND, 2**63 - 1, -(2**63)]
-PARTITIONS = [("shop", 0), ("shop", 1), ("a/b=c %20*", 0), ("007", 2**40)]
+PARTITIONS = [("shop", 0), ("shop", 1), ("a/b=c %20*}", 0), ("007", 2**40)]
 NO_CLICKS = [
     None,
     b"",

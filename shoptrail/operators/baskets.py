@@ -15,6 +15,7 @@ from shoptrail.sources.workspace import Materialized
 BLOCK_ITEMS = 4096
 MIN_SHARED = 2
 
+# Baskets are small for the work they cause, so adaptive execution would give them too few tasks.
 _BLOCK_BYTES_PER_TASK = 16 << 20
 
 
@@ -45,7 +46,8 @@ class Baskets:
 
     def whole(self) -> DataFrame:
         """Each visitor's ``items`` in one list, which is at most as long as the catalogue."""
-        return self.blocks.groupBy("visitor").agg(F.flatten(F.collect_list("items")).alias("items"))
+        by_visitor = self.blocks.repartition(self._tasks, "visitor").groupBy("visitor")
+        return by_visitor.agg(F.flatten(F.collect_list("items")).alias("items"))
 
     def overlaps(self, min_together: int = MIN_SHARED) -> DataFrame:
         """The exact number of baskets that hold ``item`` and a higher ``other_item`` ``together``.

@@ -97,10 +97,12 @@ def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     return map(_as_stars, _bundles(batches, _SLAB_BYTES))
 
 
-def absorption_chances(steps: np.ndarray, wins: np.ndarray, visits: np.ndarray) -> np.ndarray:
-    """The chance to win from each state of an absorbing Markov chain.
+def absorption_chance(steps: np.ndarray, without: int | None = None) -> np.float64:
+    """The chance that a Markov chain gets from its first state to its last one.
 
-    Of the ``visits[i]`` times that state i was left, ``steps[i, j]`` led to state j and
-    ``wins[i]`` to the winning end; the rest lost.
+    ``steps[i, j]`` walks went from state i to j. A walk that entered a state and never left it is
+    lost, and so is every walk into the state ``without``.
     """
-    return np.linalg.solve(np.diag(visits) - steps, wins)
+    visits = np.maximum(steps.sum(axis=0), steps.sum(axis=1)).clip(min=1)
+    kept = steps * (np.arange(len(steps)) != without)
+    return np.linalg.solve(np.diag(visits[:-1]) - kept[:-1, :-1], kept[:-1, -1])[0]

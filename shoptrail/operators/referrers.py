@@ -1,12 +1,13 @@
 """Where visitors come from, and what each source is worth."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import PURCHASE, action_counts, action_is
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, day_of, gap_exceeds, slot_number
-from shoptrail.operators.kernels import absorption_chances
+from shoptrail.operators.kernels import absorption_chance
 from shoptrail.operators.metrics import exact_visitors
 from shoptrail.operators.skew import mark_hot_keys, with_preceding, with_total
 from shoptrail.schemas import INTERNAL_REFERRER
@@ -149,27 +150,14 @@ def removal_effects(clicks: DataFrame, known_referrers: DataFrame) -> DataFrame:
     )
 
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        bought = len(names) + 1
-        entered = chain[chain.from_state.isna() & (chain.state != bought)].set_index("state")
-        if entered.empty:
-            return pd.DataFrame()
-        states = [0, *entered.index]
-        steps = chain.pivot_table("steps", "from_state", "state").reindex(
-            index=states, columns=[*states, bought]
+        counted, steps = chain.dropna(), np.zeros((len(names) + 2, len(names) + 2))
+        steps[counted.from_state.astype(int), counted.state] = counted.steps
+        overall = absorption_chance(steps)
+        touched = chain[chain.from_state.isna() & (chain.state <= len(names))]
+        return pd.DataFrame(
+            (names[state - 1], journeys, overall, absorption_chance(steps, state).clip(0, overall))
+            for state, journeys in zip(touched.state, touched.journeys)
         )
-        steps = steps.fillna(0)
-        visits = entered.steps.reindex(states).fillna(steps.loc[0].sum())
-
-        def conversion(kept: list[int]) -> float:
-            parts = (steps.loc[kept, kept], steps.loc[kept, bought], visits[kept])
-            return absorption_chances(*(part.to_numpy() for part in parts))[0]
-
-        overall = conversion(states)
-        rows = []
-        for removed, journeys in entered.journeys.items():
-            without = conversion([state for state in states if state != removed])
-            rows.append((names[removed - 1], journeys, overall, min(without, overall)))
-        return pd.DataFrame(rows)
 
     schema = "referrer string, journey_count bigint, conversion double, conversion_without double"
     return counts.groupBy().applyInPandas(solve, schema)

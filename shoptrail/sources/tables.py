@@ -43,6 +43,14 @@ def _globs_from(lowest: int) -> Iterator[str]:
     yield f"[1-9]{'?' * len(digits)}*"
 
 
+def _without(given: DataFrame, stored: Materialized, match_on: Sequence[str]) -> DataFrame:
+    """``exceptAll`` that shuffles only the rows which agree with a stored one in ``match_on``."""
+    if not stored.rows:
+        return given
+    new, doubtful = (given.join(stored.lookup, list(match_on), how) for how in ("anti", "semi"))
+    return new.unionByName(doubtful.select(stored.frame.columns).exceptAll(stored.frame))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer can drop from any plan."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -104,7 +112,7 @@ class Table:
             self.append(rows)
             return
         with cached(self._conform(rows)) as given, self._stored_like(given, match_on) as stored:
-            self.append(self._without(given, stored, match_on) if stored.rows else given)
+            self.append(_without(given, stored, match_on))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the folders they fall in; other folders stay untouched."""
@@ -140,7 +148,7 @@ class Table:
             self._write((arrange or self._balance)(saved), "overwrite")
 
     def recover(self) -> None:
-        """Put back the rows that an interrupted :meth:`rewrite` lost, if there was one."""
+        """Complete a write that was interrupted after its copy was saved, if there was one."""
         for name in files.names_in(self.spark, f"{self.path}/{_REWRITES}"):
             backup = f"{self.path}/{_REWRITES}/{name}"
             markers = files.names_in(self.spark, backup)
@@ -156,11 +164,7 @@ class Table:
     def _stored_like(self, given: DataFrame, match_on: Sequence[str]) -> Materialized:
         nearby = self.read_partitions(self._partitions_of(given))
         with Materialized(given.select(*match_on).distinct()) as keys:
-            return Materialized(self._conform(nearby.join(keys.lookup, [*match_on], "left_semi")))
-
-    def _without(self, given: DataFrame, stored: Materialized, on: Sequence[str]) -> DataFrame:
-        new, doubtful = (given.join(stored.lookup, [*on], how) for how in ("anti", "semi"))
-        return new.unionByName(self._conform(doubtful).exceptAll(stored.frame))
+            return Materialized(nearby.join(keys.lookup, list(match_on), "left_semi"))
 
     @contextmanager
     def _backed_up(
@@ -182,9 +186,7 @@ class Table:
         backup.release()
 
     def _restore(self, saved: DataFrame) -> None:
-        present = self.read().select(*self.partition_by).distinct()
-        with Materialized(present) as folders:
-            self.replace_partitions(saved.join(folders.lookup, self.partition_by, "left_anti"))
+        self.replace_partitions(saved)
 
     def _read_matching(self, globs: Iterable[str]) -> DataFrame:
         *outer, last = self.partition_by

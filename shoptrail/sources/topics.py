@@ -27,6 +27,9 @@ _KAFKA_OFFSET_CODES = {"earliest": -2, "latest": -1}
 # Object stores stamp files themselves, this coarsely. Waiting a tick keeps admissions apart.
 _STORE_CLOCK_TICK_SECONDS = 1
 
+# Decoding costs far more than reading, so a message file should divide among many tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def collect_offsets(positions: DataFrame) -> Offsets:
     """Fetch positions, one number per topic partition, to start a reader with."""
@@ -202,6 +205,6 @@ class FolderTopic:
 
 def write_message_files(messages: DataFrame, folder: str) -> list[str]:
     """Write messages to a new folder and list the files in the order of the frame's partitions."""
-    messages.write.parquet(folder)
+    messages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     names = [n for n in files.names_in(messages.sparkSession, folder) if n.startswith("part-")]
     return [f"{folder}/{name}" for name in sorted(names, key=lambda n: int(n.split("-")[1]))]

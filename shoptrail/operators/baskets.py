@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import int_div
 from shoptrail.operators.graphs import component_roots
 from shoptrail.operators.kernels import CELL_SCHEMA, upper_product_cells
+from shoptrail.operators.metrics import count_rows
 from shoptrail.operators.skew import aggregate_by_sorting, top_per_key, with_total
 from shoptrail.sources.workspace import Materialized
 
@@ -19,27 +20,32 @@ MIN_SHARED = 2
 _BLOCK_BYTES_PER_TASK = 16 << 20
 
 
+def _picks(clicks: DataFrame) -> DataFrame:
+    return clicks.select("visitor", "product").dropna()
+
+
 class Baskets:
     """The set of products of each visitor, as a sparse 0/1 matrix of visitors by products.
 
-    ``catalogue`` gives each product that is in at least ``min_baskets`` baskets an ``item``
-    number, rising with its name, and its number of ``baskets``. ``blocks`` holds the baskets, cut
-    into pieces of at most ``block_items`` items, so that no row grows with a crawler's appetite.
+    ``catalogue`` gives each product an ``item`` number, rising with its name, and its number of
+    ``baskets``. ``blocks`` holds the baskets, cut into pieces of at most ``block_items`` items, so
+    that no row grows with a crawler's appetite.
     """
 
-    def __init__(self, clicks: DataFrame, min_baskets: int = 1, block_items: int = BLOCK_ITEMS):
-        picks = clicks.select("visitor", "product").dropna()
-        self.catalogue = Materialized(
-            picks.groupBy("product")
-            .agg(F.count_distinct("visitor").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-            .orderBy("product")
-            .select(F.monotonically_increasing_id().alias("item"), "product", "baskets")
-        )
-        numbered = picks.join(self.catalogue.lookup, "product")
-        piece = ("visitor", int_div("item", block_items).alias("block"))
-        items = F.collect_set("item").alias("items")
-        blocks = Materialized(aggregate_by_sorting(numbered, piece, items))
+    def __init__(self, clicks: DataFrame, block_items: int = BLOCK_ITEMS):
+        picks = _picks(clicks)
+        by_name = picks.select("product").distinct().orderBy("product")
+        with Materialized(by_name.withColumn("item", F.monotonically_increasing_id())) as numbers:
+            blocks = Materialized(
+                aggregate_by_sorting(
+                    picks.join(numbers.lookup, "product"),
+                    ["visitor", int_div("item", block_items).alias("block")],
+                    F.collect_set("item").alias("items"),
+                )
+            )
+            held = blocks.frame.select(F.explode("items").alias("item"))
+            sizes = count_rows(held, ["item"], "baskets")
+            self.catalogue = Materialized(numbers.lookup.join(sizes, "item"))
         self.blocks = blocks.frame
         cores = clicks.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(cores, blocks.bytes // _BLOCK_BYTES_PER_TASK)
@@ -155,9 +161,12 @@ def association_rules(
 
     A rule must hold in two baskets at least and in ``min_support`` of all baskets.
     """
-    basket_total = clicks.select("visitor", "product").dropna().select("visitor").distinct().count()
-    min_together = max(MIN_SHARED, math.ceil(basket_total * min_support))
-    baskets = Baskets(clicks, min_baskets=min_together)
+    with Materialized(_picks(clicks).distinct()) as picks:
+        basket_total = picks.frame.select("visitor").distinct().count()
+        min_together = max(MIN_SHARED, math.ceil(basket_total * min_support))
+        sizes = count_rows(picks.frame, ["product"], "baskets")
+        with Materialized(sizes.where(F.col("baskets") >= min_together)) as frequent:
+            baskets = Baskets(picks.frame.join(frequent.lookup, "product", "left_semi"))
     pairs = Materialized(baskets.overlaps(min_together))
 
     from_one = in_both_directions(pairs.frame).toDF("if_item", "then_item", "together")

@@ -4,8 +4,10 @@ Everything here is a built-in column expression. Documents are judged where they
 counts that make up the references are shuffled.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ _LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}。、，")
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WINDOW = 5
+_START_BITS = 31
 _SHARE_DIGITS = 3
 
 
@@ -28,16 +31,16 @@ class QualityRules:
     """The limits that a document must meet.
 
     The two ``max_*_distance`` are Jensen-Shannon distances, from 0 to 1. A short text strays from
-    its language by chance, so the limits widen by ``noise_allowance`` times the divergence that
-    chance explains. Below ``min_chars`` or ``min_tested_words`` a histogram is not judged at all.
+    its language by chance, so the limits widen by ``noise_allowance`` times the divergence that so
+    few words explain. A histogram of less than its ``min_tested_*`` is not judged at all.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.18
-    max_word_distance: float = 0.3
-    noise_allowance: float = 3.0
-    min_chars: int = 100
+    max_char_distance: float = 0.2
+    max_word_distance: float = 0.2
+    noise_allowance: float = 2.0
+    min_tested_chars: int = 200
     min_tested_words: int = 50
 
 
@@ -98,31 +101,45 @@ def _duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key`` another has too. Values must sort by their key first."""
+
+    def twinned(ranked: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return key(value).isin(key(F.get(ranked, i - 1)), key(F.get(ranked, i + 1)))
+
+        return F.filter(ranked, has_twin)
+
+    return _let(F.sort_array(values), twinned)
+
+
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur more than once. Sorting brings those together."""
+    """The number of words in windows that occur more than once.
+
+    Each window is first one number, its hash above its start. Only those whose hash recurs are
+    compared word by word.
+    """
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            return one["words"].isin(F.get(ranked, i - 1)["words"], F.get(ranked, i + 1)["words"])
+    def window(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         width = F.lit(_REPEAT_WINDOW)
         return _total(F.transform(starts, lambda at, i: F.least(width, at - F.get(starts, i - 1))))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, i: F.struct(one.alias("words"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(
-            _let(_let(F.sort_array(placed), repeated_starts), covered)
-        )
-
-    windows = F.transform(
+    hashed = F.transform(
         F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW),
-        lambda at: F.concat_ws(" ", *(words[at + shift] for shift in range(_REPEAT_WINDOW))),
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start,
+    )
+    suspects = F.transform(
+        _with_twin(hashed, lambda number: F.shiftright(number, _START_BITS)),
+        lambda number: _let(number.bitwiseAND((1 << _START_BITS) - 1).cast("int"), spelled),
     )
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    starts = F.sort_array(_with_twin(suspects, lambda suspect: suspect["words"])["start"])
+    return F.when(F.size(words) > _REPEAT_WINDOW, _let(starts, covered)).otherwise(0)
 
 
 def _measures(text: Column, reference: Column) -> Column:
@@ -144,28 +161,29 @@ def _measures(text: Column, reference: Column) -> Column:
             *(jensen_shannon_distance(*pair).alias(name) for name, pair in histograms.items()),
         )
 
-    return _let(
-        words_of(text), lambda words: _let(_rare_characters(text), lambda rare: measure(words, rare))
-    )
+    rare_characters = _rare_characters(text)
+    return _let(words_of(text), lambda words: _let(rare_characters, partial(measure, words)))
 
 
-def _with_verdict(measures: Column, text: Column, reference: Column, rules: QualityRules) -> Column:
-    def strays(distance: str, shares: str, limit: float, drawn: Column, least: int) -> Column:
-        by_chance = F.try_divide(F.size(reference[shares]) - 1, 8 * F.ln(F.lit(2)) * drawn)
+def _with_verdict(measures: Column, reference: Column, rules: QualityRules) -> Column:
+    words = measures["n_words"]
+
+    def strays(distance: str, shares: str, limit: float) -> Column:
+        # The divergence to expect of a sample. Characters come in words, so words are the draws.
+        by_chance = F.try_divide(F.size(reference[shares]) - 1, 8 * math.log(2) * words)
         too_far = measures[distance] ** 2 > limit**2 + rules.noise_allowance * by_chance
-        return F.coalesce((drawn >= least) & too_far, F.lit(False))
+        return F.coalesce(too_far, F.lit(False))
 
-    words = measures["n_words"]
     repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * words
     base_failed = (words < rules.min_words) | repetitive
-    odd_characters = strays(
-        "char_distance", "class_shares", rules.max_char_distance, F.length(text), rules.min_chars
-    )
-    odd_words = strays(
-        "word_distance", "word_shares", rules.max_word_distance, words, rules.min_tested_words
+    odd_characters = strays("char_distance", "class_shares", rules.max_char_distance)
+    odd_words = strays("word_distance", "word_shares", rules.max_word_distance)
+    rejected = (
+        base_failed
+        | (odd_characters & (measures["word_chars"] >= rules.min_tested_chars))
+        | (odd_words & (words >= rules.min_tested_words))
     )
-    kept = ~(base_failed | odd_characters | odd_words)
-    return measures.withField("base_failed", base_failed).withField("kept", kept)
+    return measures.withField("base_failed", base_failed).withField("kept", ~rejected)
 
 
 def _typical_classes(texts: DataFrame) -> DataFrame:
@@ -255,8 +273,8 @@ def judge_quality(
     lookup = known.lookup.select(F.col("lang").alias(language), fields.alias(reference))
     fallback = known.frame.where(F.isnull("lang")).select(F.first(fields)).scalar()
 
-    text, own = whole_text(), F.col(reference)
-    verdict = _let(_measures(text, own), lambda measures: _with_verdict(measures, text, own, rules))
+    own = F.col(reference)
+    verdict = _let(_measures(whole_text(), own), partial(_with_verdict, reference=own, rules=rules))
     # As the output of a generator, the verdict is computed once however its fields are used.
     judged = (
         docs.join(lookup, F.col("lang").cast("string") == F.col(language), "left")

@@ -1,5 +1,7 @@
 """The wire form of a click: one UTF-8 JSON object per message."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ _CLICK_MEMBERS = ", ".join(
     f"{member} {'bigint' if member == _TIME_MEMBER else 'string'}"
     for member in MEMBER_NAMES.values()
 )
-_END_MARK = "shoptrail_end_mark"
-_FAULT = "shoptrail_fault"
+# Each application draws these names anew, so no sender can put them into a message.
+_END_MARK = f"end_{secrets.token_hex(12)}"
+_FAULT = f"fault_{secrets.token_hex(12)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,7 +42,7 @@ def parse_value(value: Column, members: str = _CLICK_MEMBERS) -> Column:
     """Parse a message value without ever failing. :func:`click_in` reads the outcome.
 
     ``from_json`` stops at the end of the first object and would accept anything after it. So a
-    marker member is put before the text's last brace: the parser meets it only if that brace is
+    secret member is put before the text's last brace: the parser meets it only if that brace is
     the one that closes the object.
     """
     text = value.cast("string")

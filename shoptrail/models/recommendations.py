@@ -1,73 +1,64 @@
-"""Item-to-item recommendations: each product that a visitor met votes for its companions."""
+"""Item-to-item recommendations: each product that a visitor met votes for all its companions.
+
+The votes form a matrix of products by products, which is cut by candidate into dense tiles of
+bounded size. A task scores a crowd of visitors against a tile and passes on only the best of each,
+so no visitor's votes are ever shuffled.
+"""
+
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import int_div
-from shoptrail.operators.baskets import BLOCK_ITEMS, Baskets, in_both_directions
-from shoptrail.operators.skew import top_per_key, with_preceding
+from shoptrail.operators.baskets import Baskets, in_both_directions
+from shoptrail.operators.kernels import TILE_SCHEMA, as_crowds, as_tile, best_in_tiles
+from shoptrail.operators.skew import top_per_key
 from shoptrail.sources.workspace import Materialized
 
 PLACES = 10
-COMPANIONS = 20
+TILE_CELLS = 1 << 20
 
 # Added to a product's visitors, so that a few chance meetings do not make a strong vote.
 _SHRINKAGE = 5
 # Votes are whole points, so their sums and ties do not depend on the order of addition.
 _POINTS_PER_FULL_VOTE = 10**12
 _VETO_POINTS = -(2**62)
+# Votes for everybody, with a point for each visitor of a product: enough only to settle ties.
+_POPULARITY = -1
 
+_CROWD_SCHEMA = "crowd array<struct<visitor: string, voters: array<bigint>>>"
+_SCORED_SCHEMA = "visitor string, item bigint, points bigint"
 
-def _companion_votes(baskets: Baskets, companions: int) -> DataFrame:
-    """Each item votes for its companions with the share of its visitors that met them too."""
-    pairs = in_both_directions(baskets.overlaps())
-    closest = top_per_key(pairs, ["item"], [F.desc("together"), "other_item"], companions)
-    share = F.col("together") / (F.col("baskets") + _SHRINKAGE)
-    points = F.ceil(share * _POINTS_PER_FULL_VOTE)
-    return baskets.describe(closest, "").select("item", "other_item", points)
-
-
-def _vetoes(baskets: Baskets) -> DataFrame:
-    """Each item rules itself out for the visitors who have met it."""
-    return baskets.catalogue.frame.select("item", "item", F.lit(_VETO_POINTS))
 
-
-def _popularity_votes(baskets: Baskets) -> DataFrame:
-    """Voter -n gives the n-th most popular item a few points, one more than the next one gets."""
-    ranked = with_preceding(
-        baskets.catalogue.frame,
-        keys=[],
-        chunk=F.struct(-F.col("baskets"), int_div("item", BLOCK_ITEMS)),
-        order=["item"],
-        aggregate=F.sum,
-        more_popular=F.lit(1),
-    )
-    rank = F.coalesce("more_popular", F.lit(0)) + 1
-    return ranked.select(-rank, "item", baskets.catalogue.rows + 1 - rank)
+def _votes(baskets: Baskets) -> DataFrame:
+    """An item votes for others with the share of its visitors that met them, and vetoes itself."""
+    pairs = baskets.describe(in_both_directions(baskets.overlaps(min_together=1)), "")
+    share = F.col("together") / (F.col("baskets") + _SHRINKAGE)
+    companions = pairs.select("item", "other_item", F.ceil(share * _POINTS_PER_FULL_VOTE))
+    vetoes = baskets.catalogue.frame.select("item", "item", F.lit(_VETO_POINTS))
+    popularity = baskets.catalogue.frame.select(F.lit(_POPULARITY), "item", "baskets")
+    return companions.union(vetoes).union(popularity).toDF("voter", "item", "points")
 
 
-def recommend(history: DataFrame, places: int = PLACES, companions: int = COMPANIONS) -> DataFrame:
+def recommend(history: DataFrame, places: int = PLACES, tile_cells: int = TILE_CELLS) -> DataFrame:
     """For every visitor the best ``places`` products of the history that they have not met.
 
-    The model is each product's exact top list of ``companions``. Products without a vote follow
-    by popularity: as many are tried as the visitor has met plus ``places``, so none that could
-    earn a place is left out.
+    Every co-occurrence counts, and products without a vote follow by popularity. ``tile_cells``
+    bounds a task's memory, at eight bytes for each, and does not alter the result.
     """
     baskets = Baskets(history)
-    votes = (
-        _companion_votes(baskets, companions)
-        .union(_vetoes(baskets))
-        .union(_popularity_votes(baskets))
-        .toDF("voter", "item", "points")
-    )
-    voters = F.concat("items", F.sequence(F.lit(-1), -(F.size("items") + places)))
-    candidates = (
+    tile_count = math.ceil(baskets.catalogue.rows**2 / tile_cells) or 1
+    by_tile = _votes(baskets).withColumn("tile", F.pmod(F.xxhash64("item"), tile_count))
+    tiles = Materialized(by_tile.groupBy("tile").applyInArrow(as_tile, TILE_SCHEMA))
+    contenders = (
         baskets.whole()
-        .select("visitor", F.explode(voters).alias("voter"))
-        .join(Materialized(votes).lookup, "voter")
-        .groupBy("visitor", "item")
-        .agg((F.sum("points") / _POINTS_PER_FULL_VOTE).alias("score"))
-        .where(F.col("score") > 0)
+        .select("visitor", F.array_append("items", F.lit(_POPULARITY)).alias("voters"))
+        .mapInArrow(as_crowds, _CROWD_SCHEMA)
+        .withColumn("tile", F.explode(F.expr(f"sequence(0L, {tile_count - 1})")))
+        .join(tiles.lookup, "tile")
+        .mapInArrow(partial(best_in_tiles, places=places), _SCORED_SCHEMA)
     )
-    best = top_per_key(candidates, ["visitor"], [F.desc("score"), "item"], places)
-    return baskets.describe(best, "").select("visitor", "place", "product", "score")
+    best = top_per_key(contenders, ["visitor"], [F.desc("points"), "item"], places)
+    score = (F.col("points") / _POINTS_PER_FULL_VOTE).alias("score")
+    return baskets.describe(best, "").select("visitor", "place", "product", score)

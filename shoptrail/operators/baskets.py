@@ -29,7 +29,7 @@ class Baskets:
 
     ``catalogue`` gives each product an ``item`` number, rising with its name, and its number of
     ``baskets``. ``blocks`` holds the baskets, cut into pieces of at most ``block_items`` items, so
-    that no row grows with a crawler's appetite.
+    that no row grows with a crawler's appetite. ``tasks`` is how many should share work on them.
     """
 
     def __init__(self, clicks: DataFrame, block_items: int = BLOCK_ITEMS):
@@ -41,32 +41,36 @@ class Baskets:
                     picks.join(numbers.lookup, "product"),
                     ["visitor", int_div("item", block_items).alias("block")],
                     F.collect_set("item").alias("items"),
-                )
+                ),
+                last_block=F.max("block"),
             )
             held = blocks.frame.select(F.explode("items").alias("item"))
             sizes = count_rows(held, ["item"], "baskets")
             self.catalogue = Materialized(numbers.lookup.join(sizes, "item"))
         self.blocks = blocks.frame
+        self._has_several_blocks = bool(blocks.metrics["last_block"])
         cores = clicks.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(cores, blocks.bytes // _BLOCK_BYTES_PER_TASK)
+        self.tasks = max(cores, blocks.bytes // _BLOCK_BYTES_PER_TASK)
 
     def whole(self) -> DataFrame:
         """Each visitor's ``items`` in one list, which is at most as long as the catalogue."""
-        by_visitor = self.blocks.repartition(self._tasks, "visitor").groupBy("visitor")
+        by_visitor = self.blocks.repartition(self.tasks, "visitor").groupBy("visitor")
         return by_visitor.agg(F.flatten(F.collect_list("items")).alias("items"))
 
     def overlaps(self, min_together: int = MIN_SHARED) -> DataFrame:
         """The exact number of baskets that hold ``item`` and a higher ``other_item`` ``together``.
 
         This is the matrix multiplied with itself. Each task multiplies its share of the blocks
-        and sends on summed cells only; a large basket's blocks are spread over many tasks.
+        and sends on summed cells only. A block is multiplied with itself as it is; only different
+        blocks of one basket have to be joined, and their pairs are spread over many tasks.
         """
-        right = self.blocks.toDF("visitor", "other_block", "other_items")
+        factors = self.blocks.selectExpr("items", "items AS other_items")
+        if self._has_several_blocks:
+            right = self.blocks.toDF("visitor", "other_block", "other_items")
+            unlike = self.blocks.join(right, "visitor").where("block < other_block")
+            factors = factors.union(unlike.select("items", "other_items"))
         return (
-            self.blocks.join(right.hint("shuffle_hash"), "visitor")
-            .where(F.col("block") <= F.col("other_block"))
-            .repartition(self._tasks, "visitor", "block", "other_block")
-            .select("items", "other_items")
+            factors.repartition(self.tasks)
             .mapInArrow(upper_product_cells, CELL_SCHEMA)
             .groupBy("item", "other_item")
             .agg(F.sum("together").alias("together"))
@@ -131,6 +135,7 @@ def _frequent_triples(baskets: Baskets, pairs: DataFrame, min_together: int) ->
 
     A basket is followed only along frequent ``pairs``, so it yields just the triples that can
     still be frequent. Only frequent items are left in it, and the support threshold bounds those.
+    The work is dealt by visitor and first item, so a large basket's triples span many tasks.
     """
     partners = Materialized(pairs.groupBy("item").agg(F.collect_list("other_item").alias("higher")))
 
@@ -143,8 +148,9 @@ def _frequent_triples(baskets: Baskets, pairs: DataFrame, min_together: int) ->
             .drop("higher")
         )
 
+    begun = pick(baskets.whole(), "a", still_needed=2).repartition(baskets.tasks, "visitor", "a")
     return (
-        pick(pick(baskets.whole(), "a", still_needed=2), "b", still_needed=1)
+        pick(begun, "b", still_needed=1)
         .select("a", "b", F.explode("items").alias("c"))
         .groupBy("a", "b", "c")
         .agg(F.count("*").alias("together"))

@@ -4,6 +4,8 @@ Progress is written to shared storage every few iterations, so plans stay short
 executor costs little.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from itertools import batched, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.kernels import STAR_SCHEMA, contract_to_stars
 from shoptrail.operators.merges import union_all
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.skew import hot_key_rows, join_per_key
 from shoptrail.settings import default_settings
 from shoptrail.sources.workspace import Materialized
 
@@ -20,6 +22,7 @@ RANK_ITERATIONS = 20
 
 _ITERATIONS_PER_SAVE = 5
 _POOL = -1
+_SLICE = ["from_id", "slice"]
 # A few scores lead to many links, so their bytes understate the work of the next iteration.
 _SPREAD_SMALL_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
@@ -34,14 +37,19 @@ def _follow(nodes: DataFrame, links: Materialized, on: Column, how: str = "inner
     return (nodes if links.is_small else nodes.hint("rebalance")).join(links.lookup, on, how)
 
 
+def _slices(links: Column, spark: SparkSession) -> Column:
+    """Into how many ``slices`` a node's links are cut, so that no join key holds too many."""
+    return (F.floor(links / max(1, hot_key_rows(spark))) + 1).alias("slices")
+
+
 def _numbered_nodes(edges: DataFrame, damping: float) -> Materialized:
-    """Each node's ``id``, its ``outgoing`` weight, and the ``withheld`` part of its score."""
+    """Each node's ``id``, ``outgoing`` weight, ``withheld`` part of its score, and ``slices``."""
     ends = F.expr("stack(2, source, weight, target, NULL) AS (node, weight)")
     withheld = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
     return Materialized(
         edges.select(ends)
         .groupBy("node")
-        .agg(F.sum("weight").alias("outgoing"))
+        .agg(F.sum("weight").alias("outgoing"), _slices(F.count("weight"), edges.sparkSession))
         .withColumns({"id": F.monotonically_increasing_id(), "withheld": withheld}),
         pool=F.avg("withheld"),
     )
@@ -54,15 +62,45 @@ def _ranking_links(edges: DataFrame, nodes: Materialized, damping: float) -> Dat
     extra node, the pool, holds that amount one iteration ahead, so that an iteration needs no sum
     over the whole graph and is only a join and an aggregate.
     """
-    pool, share = F.lit(_POOL), damping * F.col("weight") / F.col("outgoing")
-    along_edges = (
-        edges.join(nodes.lookup.selectExpr("node AS source", "id AS from_id", "outgoing"), "source")
-        .join(nodes.lookup.selectExpr("node AS target", "id AS to_id", "withheld"), "target")
-        .select("from_id", "to_id", share.alias("share"), "withheld")
+    pool, pool_slices = F.lit(_POOL), _slices(F.lit(nodes.rows), edges.sparkSession)
+    sources = nodes.lookup.selectExpr("node source", "id from_id", "slices cut", "outgoing")
+    targets = nodes.lookup.selectExpr("node target", "id to_id", "slices", "withheld")
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    even_share = F.lit(1 / nodes.rows)
+    from_pool = nodes.frame.select(pool, pool_slices, "id", "slices", even_share, "withheld")
+    to_nodes = (
+        edges.join(sources, "source")
+        .join(targets, "target")
+        .select("from_id", "cut", "to_id", "slices", share, "withheld")
+        .union(from_pool)
+        .withColumn("slice", F.pmod(F.hash("to_id"), "cut"))
     )
-    to_nodes = along_edges.union(nodes.frame.select(pool, "id", F.lit(1 / nodes.rows), "withheld"))
-    to_pool = to_nodes.groupBy("from_id").agg(pool, F.sum(F.col("share") * F.col("withheld")))
-    return to_nodes.drop("withheld").union(to_pool)
+    withheld = F.sum(F.col("share") * F.col("withheld"))
+    to_pool = to_nodes.groupBy(*_SLICE).agg(pool, pool_slices, withheld)
+    return to_nodes.select(*_SLICE, "to_id", "slices", "share").union(to_pool)
+
+
+@contextmanager
+def _kept_in_place(links: Materialized) -> Iterator[DataFrame]:
+    """The links for many joins on their slice: broadcast, or else shuffled and sorted only once."""
+    if links.is_small:
+        yield links.lookup
+        return
+    tasks = int(links.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = links.frame.repartition(tasks, *_SLICE).sortWithinPartitions(*_SLICE).persist()
+    try:
+        # Later plans learn how the cache is partitioned only once it is filled.
+        arranged.count()
+        yield arranged.hint("merge")
+    finally:
+        arranged.unpersist()
+
+
+def _hand_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """One iteration: each score goes to every slice of its node's links, and from there onward."""
+    sent = scores.selectExpr("id AS from_id", "explode(sequence(0, slices - 1)) AS slice", "score")
+    received = sent.join(links, _SLICE).groupBy(F.expr("to_id AS id"), "slices")
+    return received.agg(F.expr("sum(score * share) AS score"))
 
 
 def rank_nodes(
@@ -70,23 +108,27 @@ def rank_nodes(
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node`` of a graph whose edges have a ``weight``.
 
-    The iterations work on numbers in place of names, which may be long.
+    The iterations work on numbers in place of names, which may be long, and move only the scores.
     """
+    spark = edges.sparkSession
     with Materialized(edges) as weighted:
         nodes = _numbered_nodes(weighted.frame, damping)
         if not nodes.rows:
             return nodes.frame.select("node", F.lit(0.0).alias("score"))
-        links = Materialized(_ranking_links(weighted.frame, nodes, damping))
-
-    pool = _one_row(edges.sparkSession, id=_POOL, score=nodes.metrics["pool"])
-    saved = Materialized(pool.union(nodes.frame.select("id", F.lit(1 / nodes.rows))))
-    leaves_node, received = F.expr("id = from_id"), F.expr("sum(score * share) AS score")
-    with links, default_settings(edges.sparkSession, _SPREAD_SMALL_SHUFFLES):
+        stored_links = Materialized(_ranking_links(weighted.frame, nodes, damping))
+
+    pool_slices = _slices(F.lit(nodes.rows), spark)
+    pool = _one_row(spark, id=_POOL, slices=pool_slices, score=nodes.metrics["pool"])
+    saved = Materialized(pool.union(nodes.frame.select("id", "slices", F.lit(1 / nodes.rows))))
+    with (
+        stored_links,
+        _kept_in_place(stored_links) as links,
+        default_settings(spark, _SPREAD_SMALL_SHUFFLES),
+    ):
         for stretch in batched(range(iterations), _ITERATIONS_PER_SAVE):
             scores = saved.frame
             for _ in stretch:
-                handed_on = _follow(scores, links, leaves_node)
-                scores = handed_on.groupBy(F.expr("to_id AS id")).agg(received)
+                scores = _hand_on(scores, links)
             with saved:
                 saved = Materialized(scores)
     return saved.frame.join(nodes.lookup, "id").select("node", "score")
@@ -110,18 +152,20 @@ def distances_from(edges: DataFrame, origin: str) -> DataFrame:
     The search goes breadth first until a level finds nothing new. Every few levels it sets aside
     the nodes it has reached and the links into them, so a long tail costs only its own size.
     """
-    links = Materialized(edges.select("source", "target"))
-    all_nodes = links.frame.select(F.explode(F.array("source", "target")), F.lit(None))
+    links = all_links = Materialized(edges.select("source", "target"))
+    all_nodes = all_links.frame.select(F.explode(F.array("source", "target")), F.lit(None))
     frontier, found = _one_row(edges.sparkSession, node=origin, depth=0), []
     for levels in batched(count(1), _ITERATIONS_PER_SAVE):
-        for level in levels:
-            frontier = _search_level(frontier, links, level)
-        reached = Materialized(frontier, deepest=F.max("depth"))
-        found.append(reached.frame)
-        if reached.metrics["deepest"] < levels[-1]:
-            return _nearest(union_all([*found, all_nodes]))
-        frontier = reached.frame.where(F.col("depth") == levels[-1])
-        links = Materialized(links.frame.join(reached.lookup, F.expr("target = node"), "left_anti"))
+        with nullcontext() if links is all_links else links:
+            for level in levels:
+                frontier = _search_level(frontier, links, level)
+            reached = Materialized(frontier, deepest=F.max("depth"))
+            found.append(reached.frame)
+            if reached.metrics["deepest"] < levels[-1]:
+                return _nearest(union_all([*found, all_nodes]))
+            frontier = reached.frame.where(F.col("depth") == levels[-1])
+            onward = links.frame.join(reached.lookup, F.expr("target = node"), "left_anti")
+            links = Materialized(onward)
 
 
 def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:

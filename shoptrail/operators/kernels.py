@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SCHEMA = "item bigint, other_item bigint, together bigint"
 STAR_SCHEMA = "high bigint, low bigint"
+TILE_SCHEMA = "tile bigint, voters array<bigint>, candidates array<bigint>, points binary"
+CHANCE_SCHEMA = "state bigint, conversion double, conversion_without double"
 
 _SLAB_BYTES = 32 << 20
 # Sorting one value takes about as long as scanning this many counters.
@@ -97,12 +100,68 @@ def contract_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     return map(_as_stars, _bundles(batches, _SLAB_BYTES))
 
 
-def absorption_chance(steps: np.ndarray, without: int | None = None) -> np.float64:
-    """The chance that a Markov chain gets from its first state to its last one.
+def as_tile(cells: pa.Table) -> pa.Table:
+    """Some columns of a sparse matrix, given as ``voter``, ``item`` and ``points``, in one row.
 
-    ``steps[i, j]`` walks went from state i to j. A walk that entered a state and never left it is
-    lost, and so is every walk into the state ``without``.
+    The row has the sorted ``voters`` and ``candidates``, and their dense matrix of ``points``.
     """
-    visits = np.maximum(steps.sum(axis=0), steps.sum(axis=1)).clip(min=1)
-    kept = steps * (np.arange(len(steps)) != without)
-    return np.linalg.solve(np.diag(visits[:-1]) - kept[:-1, :-1], kept[:-1, -1])[0]
+    voters, rows = np.unique(cells["voter"].to_numpy(), return_inverse=True)
+    candidates, columns = np.unique(cells["item"].to_numpy(), return_inverse=True)
+    points = np.zeros((len(voters), len(candidates)), np.int64)
+    points[rows, columns] = cells["points"].to_numpy()
+    tile = {"voters": [voters], "candidates": [candidates], "points": [points.tobytes()]}
+    return pa.table({"tile": cells["tile"][:1], **tile})
+
+
+def as_crowds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slab of rows as one row, with the list ``crowd``."""
+    for slab in _bundles(batches, _SLAB_BYTES):
+        crowd = pa.ListArray.from_arrays([0, len(slab)], slab.to_struct_array())
+        yield pa.record_batch({"crowd": crowd})
+
+
+def _highest_positive(scores: np.ndarray, places: int) -> np.ndarray:
+    """The positions of the highest scores above zero; of equal ones, the first."""
+    least = np.partition(scores, -places)[-places] if len(scores) > places else 0
+    contenders = np.flatnonzero(scores >= max(least, 1))
+    return contenders[np.argsort(-scores[contenders], kind="stable")[:places]]
+
+
+def best_in_tiles(batches: Iterable[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    """For each ``visitor`` of a crowd, the tile's candidates that their ``voters`` like best."""
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        voters, candidates = (row[name].values.to_numpy() for name in ("voters", "candidates"))
+        points = np.frombuffer(row["points"].as_buffer(), np.int64).reshape(len(voters), -1)
+        visitors, own_voters = row["crowd"].values.flatten()
+        wanted = own_voters.flatten().to_numpy()
+        found = voters.searchsorted(wanted).clip(max=len(voters) - 1)
+        is_voter, ends = voters[found] == wanted, np.cumsum(own_voters.value_lengths())
+
+        best, totals = [], []
+        for start, end in pairwise([0, *ends.tolist()]):
+            scores = points[found[start:end][is_voter[start:end]]].sum(axis=0)
+            best.append(_highest_positive(scores, places))
+            totals.append(scores[best[-1]])
+        owners = visitors.take(np.repeat(np.arange(len(best)), list(map(len, best))))
+        columns = [owners, candidates[np.concatenate(best)], np.concatenate(totals)]
+        yield pa.record_batch(columns, names=["visitor", "item", "points"])
+
+
+def absorption_chances(chain: pa.Table) -> pa.Table:
+    """A Markov chain's chance to get from its lowest state to the goal, also without each state.
+
+    So many ``steps`` went ``from_state`` to ``state``, which is null for the goal. A walk that
+    entered a state and never left it is lost. One inverse gives the expected visits between all
+    states, and from those follows the share of the successes that passed through each.
+    """
+    states = np.union1d(chain["from_state"], chain["state"].drop_null())
+    entered = states.searchsorted(chain["state"].fill_null(states[-1] + 1))
+    steps = np.zeros((len(states), len(states) + 1))
+    steps[states.searchsorted(chain["from_state"]), entered] = chain["steps"]
+    steps /= np.maximum(steps.sum(axis=0)[:-1], steps.sum(axis=1))[:, None]
+
+    visits = np.linalg.inv(np.eye(len(states)) - steps[:, :-1])
+    success = visits @ steps[:, -1]
+    without = (success[0] - visits[0] / visits.diagonal() * success).clip(0, success[0])
+    overall = np.full(len(states), success[0])
+    return pa.table({"state": states, "conversion": overall, "conversion_without": without})

@@ -1,22 +1,21 @@
 """Where visitors come from, and what each source is worth."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import PURCHASE, action_counts, action_is
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, day_of, gap_exceeds, slot_number
-from shoptrail.operators.kernels import absorption_chance
+from shoptrail.operators.kernels import CHANCE_SCHEMA, absorption_chances
 from shoptrail.operators.metrics import exact_visitors
-from shoptrail.operators.skew import mark_hot_keys, with_preceding, with_total
+from shoptrail.operators.skew import mark_hot_keys, numbered, with_preceding, with_total
 from shoptrail.schemas import INTERNAL_REFERRER
 from shoptrail.sources.workspace import Materialized
 
 ATTRIBUTION_WINDOW_MS = 7 * DAY_MS
 
-# Reports that relate every listed referrer to every other refuse lists longer than this.
-MAX_LISTED_REFERRERS = 1000
+# The states of a journey besides the numbered referrers. A purchase follows a touch at its time.
+_START = 0
+_BOUGHT = 2**63 - 1
 
 # 65,536 entries: a standard error of 0.4 % of the union.
 _THETA_BITS = 16
@@ -74,13 +73,10 @@ def last_touch_purchases(clicks: DataFrame, window_ms: int = ATTRIBUTION_WINDOW_
     )
 
 
-def _outside_referrers(known_referrers: DataFrame) -> list[str]:
-    """The listed names other than the shop's own, sorted by code point."""
+def _outside_referrers(known_referrers: DataFrame) -> Materialized:
+    """The listed names other than the shop's own, each with its ``number`` by code point."""
     outside = known_referrers.select("referrer").where(F.col("referrer") != INTERNAL_REFERRER)
-    names = [name for (name,) in outside.distinct().take(MAX_LISTED_REFERRERS + 1)]
-    if len(names) > MAX_LISTED_REFERRERS:
-        raise ValueError(f"more than {MAX_LISTED_REFERRERS} referrers are listed")
-    return sorted(names)
+    return numbered(outside.distinct(), "referrer")
 
 
 def audience_overlaps(clicks: DataFrame, known_referrers: DataFrame) -> DataFrame:
@@ -88,51 +84,49 @@ def audience_overlaps(clicks: DataFrame, known_referrers: DataFrame) -> DataFram
 
     The clicks are reduced to one theta sketch per referrer; only those sketches are compared.
     """
-    names = _outside_referrers(known_referrers)
+    listed = _outside_referrers(known_referrers)
     audiences = Materialized(
-        clicks.where(F.col("referrer").isin(names) & F.col("visitor").isNotNull())
-        .groupBy("referrer")
+        clicks.where(F.col("visitor").isNotNull())
+        .join(listed.lookup, "referrer")
+        .groupBy("number", "referrer")
         .agg(F.theta_sketch_agg(F.xxhash64("visitor"), _THETA_BITS).alias("audience"))
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", _THETA_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (
-        audiences.frame.toDF("referrer_a", "audience_a")
-        .withColumn("referrer_b", F.explode(F.lit(names).cast("array<string>")))
-        .where(F.col("referrer_a") < F.col("referrer_b"))
-        .join(audiences.lookup.toDF("referrer_b", "audience_b"), "referrer_b")
+        audiences.frame.where("number > 1")
+        .toDF("number_b", "referrer_b", "audience_b")
+        .withColumn("number_a", F.explode(F.expr("sequence(1, number_b - 1)")))
+        .join(audiences.lookup.toDF("number_a", "referrer_a", "audience_a"), "number_a")
         .withColumn("either_visitors", either)
         .withColumn("shared_visitors", F.least(shared, "either_visitors"))
         .select("referrer_a", "referrer_b", "either_visitors", "shared_visitors")
     )
 
 
-def _journey_steps(clicks: DataFrame, names: list[str]) -> DataFrame:
+def _journey_steps(clicks: DataFrame, listed: Materialized) -> DataFrame:
     """Each step ``from_state`` to ``state`` of each visitor's journey up to their first purchase.
 
-    State 0 is the start, the referrers follow in the order of ``names``, and the last state is
-    the purchase. A journey that is lost just ends.
+    A referrer's state is its number in ``listed``. A journey that is lost just ends.
     """
-    bought = len(names) + 1
     state, time = F.col("state"), F.col("adjusted_timestamp")
-    touched = F.array_position(F.lit(names).cast("array<string>"), F.col("referrer"))
-    states = F.explode(F.array(touched, F.when(action_is(PURCHASE), bought))).alias("state")
-    matters = F.isnotnull("visitor") & (F.col("referrer").isin(names) | action_is(PURCHASE))
-    marked = mark_hot_keys(clicks.where(matters), "visitor")
+    states = F.explode(F.array("number", F.when(action_is(PURCHASE), _BOUGHT))).alias("state")
+    touches = clicks.where(F.isnotnull("visitor")).join(listed.lookup, "referrer", "left")
+    marked = mark_hot_keys(touches.where(F.isnotnull("number") | action_is(PURCHASE)), "visitor")
     events = marked.select("visitor", "is_hot", time, states)
 
     # Once there is a purchase it stays the greatest of these; before that, the latest touch is.
-    progress = F.struct((state == bought).alias("has_bought"), time, state)
+    progress = F.struct((state == _BOUGHT).alias("has_bought"), time, state)
     with_earlier = with_preceding(
-        events.where(state > 0).distinct(),
+        events.where(state.isNotNull()).distinct(),
         keys=["visitor"],
         chunk=_minute_if_hot(time),
         order=[time, state],
         aggregate=F.max,
         earlier=progress,
     )
-    from_state = F.coalesce(F.col("earlier.state"), F.lit(0))
-    is_journey = (from_state != bought) & ((from_state != 0) | (state != bought))
+    from_state = F.coalesce(F.col("earlier.state"), F.lit(_START))
+    is_journey = (from_state != _BOUGHT) & ((from_state != _START) | (state != _BOUGHT))
     return with_earlier.where(is_journey).select("visitor", from_state.alias("from_state"), state)
 
 
@@ -140,24 +134,19 @@ def removal_effects(clicks: DataFrame, known_referrers: DataFrame) -> DataFrame:
     """The chance that a journey ends in a purchase, with and without each outside referrer.
 
     Spark reduces all journeys to the step counts of a Markov chain. That matrix has one row and
-    column per listed referrer, whatever the number of clicks, and is solved exactly.
+    column per referrer in some journey, whatever the number of clicks, and is inverted once.
     """
-    names = _outside_referrers(known_referrers)
-    counts = (
-        _journey_steps(clicks, names)
+    listed = _outside_referrers(known_referrers)
+    counts = Materialized(
+        _journey_steps(clicks, listed)
         .groupingSets([("from_state", "state"), ("state",)], "from_state", "state")
-        .agg(F.count("*").alias("steps"), F.count_distinct("visitor").alias("journeys"))
+        .agg(F.count("*").alias("steps"), F.count_distinct("visitor").alias("journey_count"))
+    ).frame
+    chain = counts.dropna().withColumn("state", F.nullif("state", F.lit(_BOUGHT)))
+    return (
+        chain.groupBy()
+        .applyInArrow(absorption_chances, CHANCE_SCHEMA)
+        .join(counts.where(F.isnull("from_state")), "state")
+        .join(listed.lookup.withColumnRenamed("number", "state"), "state")
+        .select("referrer", "journey_count", "conversion", "conversion_without")
     )
-
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        counted, steps = chain.dropna(), np.zeros((len(names) + 2, len(names) + 2))
-        steps[counted.from_state.astype(int), counted.state] = counted.steps
-        overall = absorption_chance(steps)
-        touched = chain[chain.from_state.isna() & (chain.state <= len(names))]
-        return pd.DataFrame(
-            (names[state - 1], journeys, overall, absorption_chance(steps, state).clip(0, overall))
-            for state, journeys in zip(touched.state, touched.journeys)
-        )
-
-    schema = "referrer string, journey_count bigint, conversion double, conversion_without double"
-    return counts.groupBy().applyInPandas(solve, schema)

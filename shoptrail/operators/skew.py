@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.sources.workspace import Materialized
@@ -11,15 +11,19 @@ HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that a key may have before it is split over several tasks."""
+    return int(spark.conf.get(HOT_KEY_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
+
+
 def mark_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Add ``is_hot``: whether the row's key has too many rows for one task. Null is a key.
 
     Only hot keys need a plan that splits them. Without any, the column is a constant, and the
     optimizer drops that plan.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
     counts = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.count("*").alias("_hot_rows"))
-    hot_keys = Materialized(counts.where(F.col("_hot_rows") > limit))
+    hot_keys = Materialized(counts.where(F.col("_hot_rows") > hot_key_rows(rows.sparkSession)))
     if not hot_keys.rows:
         hot_keys.release()
         return rows.withColumn("is_hot", F.lit(False))
@@ -111,3 +115,12 @@ def with_preceding(
         .where("_is_row")
         .drop("_chunk", "_is_row")
     )
+
+
+def numbered(rows: DataFrame, *order: str) -> Materialized:
+    """Distinct rows with their ``number``, from 1 along ``order``, without a task that sees all."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    with Materialized(ranges) as stored:
+        counted = with_preceding(stored.frame, [], F.col("_range"), order, F.sum, _before=F.lit(1))
+        number = F.expr("coalesce(_before, 0) + 1 AS number")
+        return Materialized(counted.select(*rows.columns, number))

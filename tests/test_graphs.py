@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from shoptrail.operators import graphs
+from shoptrail.operators.skew import HOT_KEY_SETTING
 from shoptrail.plans.pages import PAGE_TRANSITIONS_SQL, page_rank
 from shoptrail.settings import default_settings
-from shoptrail.sources.workspace import BROADCAST_LIMIT_SETTING
+from shoptrail.sources.workspace import BROADCAST_LIMIT_SETTING, Materialized
 from tests.support.results import assert_rows, run_sql
 
 
@@ -33,15 +34,29 @@ def test_page_rank_equals_the_plain_iteration(spark, small_shop):
     assert scores == pytest.approx(plain_page_rank(moves), rel=1e-9)
 
 
-def test_ranks_of_dead_ends_and_loops_are_the_same_without_broadcasts(spark):
+@pytest.mark.parametrize("hot_key_rows", ["1", "1000"], ids=["sliced", "whole"])
+def test_ranks_of_dead_ends_and_loops_are_the_same_without_broadcasts(spark, hot_key_rows):
     moves = [("start", "a"), ("a", "a"), ("a", "end"), ("a", "end"), ("island", "island")]
     weighted = [(*move, weight) for move, weight in Counter(moves).items()]
     edges = spark.createDataFrame(weighted, "source string, target string, weight bigint")
-    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "0", HOT_KEY_SETTING: hot_key_rows}):
         scores = dict(graphs.rank_nodes(edges, iterations=6).collect())
     assert scores == pytest.approx(plain_page_rank(moves, iterations=6), rel=1e-9)
 
 
+def test_an_iteration_neither_shuffles_nor_sorts_the_links(spark):
+    links = spark.range(9).selectExpr("id from_id", "0L slice", "id to_id", "1L slices", "1d share")
+    scores = spark.range(9).selectExpr("id", "1L slices", "1d score")
+    with (
+        default_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}),
+        graphs._kept_in_place(Materialized(links)) as kept,
+    ):
+        plan = graphs._hand_on(scores, kept)._jdf.queryExecution().executedPlan().toString()
+    above_the_cache = plan.partition("InMemoryRelation")[0]
+    assert above_the_cache.count("Exchange hashpartitioning(from_id") == 1
+    assert above_the_cache.count("Sort [from_id") == 1
+
+
 def test_a_graph_without_edges_has_no_ranks_and_only_its_origin(spark):
     edges = spark.createDataFrame([], "source string, target string, weight bigint")
     assert_rows(graphs.rank_nodes(edges), [])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import slot_number
 from shoptrail.operators import sessions, skew
 from shoptrail.operators.baskets import Baskets
+from shoptrail.operators.referrers import audience_overlaps, removal_effects
 from shoptrail.plans import products, referrers, visitors
 from shoptrail.settings import default_settings
 from shoptrail.sources.dataset import Dataset
@@ -150,3 +151,16 @@ def test_removal_effects_equal_those_of_a_chain_built_journey_by_journey(spark,
     for row in effects:
         assert row.conversion == pytest.approx(plain_conversion(journeys))
         assert row.conversion_without == pytest.approx(plain_conversion(journeys, row.referrer))
+
+
+def test_both_referrer_reports_take_a_list_of_any_length(spark):
+    names = [f"site {n:04d}" for n in range(1001)]
+    listed = frame(spark, CLICKS, (click(referrer=name) for name in names))
+    buyers = frame(spark, CLICKS, (click(0, "purchase", referrer=n, visitor=n) for n in names))
+    effects = removal_effects(buyers, listed).collect()
+    assert sorted(row.referrer for row in effects) == names
+    assert [row[1:] for row in effects] == [pytest.approx((1, 1, 1000 / 1001))] * 1001
+
+    overlaps = audience_overlaps(buyers, listed)
+    assert overlaps.where("referrer_a < referrer_b").count() == 1001 * 1000 // 2
+    assert_rows(overlaps.where("referrer_a = 'site 0999'"), [("site 0999", "site 1000", 2, 0)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import propensity, segments
 from shoptrail.models.forecast import forecast_day
+from shoptrail.models.recommendations import recommend
 from shoptrail.plans import models
 from shoptrail.plans.models import FORECAST_DAY, TRAINING_CUTOFF
 from shoptrail.sources.dataset import Dataset
@@ -79,6 +80,21 @@ def test_every_list_is_as_full_as_the_unmet_products_allow(spark, awkward_shop):
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+@pytest.mark.parametrize("tile_cells", [10**6, 300], ids=["one tile", "many tiles"])
+def test_scores_count_every_co_occurrence(spark, tile_cells):
+    met = np.random.default_rng(3).random((50, 60)) < 0.2
+    clicks = [click(visitor=str(v), product=str(p)) for v, p in zip(*met.nonzero())]
+    together = met.T.astype(float) @ met
+    scores = np.where(met, -1, met @ (together / (met.sum(axis=0)[:, None] + 5)))
+
+    found = recommend(frame(spark, CLICKS, clicks), tile_cells=tile_cells).collect()
+    assert len(found) == 500
+    for row in found:
+        own = scores[int(row.visitor)]
+        assert row.score == pytest.approx(own[int(row.product)])
+        assert row.score == pytest.approx(np.sort(own)[-row.place])
+
+
 def test_segments_are_tight_and_visitors_lie_nearest_their_own(spark, medium_shop):
     visitors = models.visitor_segments(spark, medium_shop).toPandas()
     habits = visitors.drop(columns="segment").to_dict("records")

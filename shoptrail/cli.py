@@ -3,19 +3,22 @@
 import argparse
 import pkgutil
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.times import MINUTE_MS, SECOND_MS
 from shoptrail.jobs import maintenance
-from shoptrail.jobs.batch_layer import batch_table, run_batch_layer
+from shoptrail.jobs.batch_layer import batch_table, offer_recent_activity, run_batch_layer
+from shoptrail.jobs.erasure import erase_visitors
+from shoptrail.jobs.serving import VisitorSketches
 from shoptrail.jobs.text_logs import LogBackfill, export_lines
 from shoptrail.operators.ingest import BATCH_MS, encode_messages
 from shoptrail.operators.metrics import LOOK_BACK_HOURS
 from shoptrail.schemas import CLICK_SCHEMA, LOG_LINE_SCHEMA, SENT_CLICK_SCHEMA
 from shoptrail.sources.archive import Archive
-from shoptrail.sources.topics import FolderTopic, KafkaTopic, StartAt, Topic
+from shoptrail.sources.topics import BATCH_LIMIT, GROUP_ID, FolderTopic, KafkaTopic, StartAt, Topic
+from shoptrail.sources.workspace import scratch_scope
 from shoptrail.streaming.archiving import quarantine_table
 from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, every
 from shoptrail.streaming.speed_layer import start_speed_layer, totals_checkpoint
@@ -32,13 +35,19 @@ Command = Callable[[SparkSession, Namespace], None]
 def open_topic(
     spark: SparkSession,
     location: str,
-    partitions: Sequence[tuple[str, int]] = (),
+    names: Sequence[str] = (),
     start_at: StartAt = "latest",
+    options: Iterable[tuple[str, str]] = (),
 ) -> Topic:
-    """The Kafka cluster or the folder at ``location``."""
+    """The named topics of the Kafka cluster or the folder at ``location``."""
+    subscription = {"names": names, "start_at": start_at, "options": dict(options)}
     if location.startswith(_KAFKA_PREFIX):
-        return KafkaTopic(spark, location.removeprefix(_KAFKA_PREFIX), dict(partitions), start_at)
-    return FolderTopic(spark, location, start_at=start_at)
+        return KafkaTopic(spark, location.removeprefix(_KAFKA_PREFIX), **subscription)
+    return FolderTopic(spark, location, **subscription)
+
+
+def _leave_to_owner(folder: str) -> None:
+    print(f"you may delete {folder}")
 
 
 def _show(frame: DataFrame, args: Namespace) -> None:
@@ -48,7 +57,7 @@ def _show(frame: DataFrame, args: Namespace) -> None:
 def speed_layer(spark: SparkSession, args: Namespace) -> None:
     """Archive a topic's clicks and keep running counts and visitors per product and hour."""
     with start_speed_layer(
-        open_topic(spark, args.source, args.topic, args.start_at),
+        open_topic(spark, args.source, args.topic, args.start_at, args.option),
         Archive(spark, args.archive),
         args.checkpoint,
         trigger=UNTIL_CAUGHT_UP if args.once else every(args.batch_seconds * SECOND_MS),
@@ -73,10 +82,17 @@ def batch_layer(spark: SparkSession, args: Namespace) -> None:
     _show(result.activity, args)
 
 
+def query_archive(spark: SparkSession, args: Namespace) -> None:
+    """Answer SQL on the view activity, which holds the archive's last hours."""
+    offer_recent_activity(Archive(spark, args.archive), args.as_of, args.look_back_hours)
+    _show(spark.sql(args.sql), args)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish stored clicks as messages that the speed layer can read."""
     clicks = spark.read.schema(SENT_CLICK_SCHEMA).parquet(args.clicks)
-    open_topic(spark, args.destination).publish(encode_messages(clicks, args.topic))
+    topic = open_topic(spark, args.destination, options=args.option)
+    topic.publish(encode_messages(clicks, args.topic))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -92,27 +108,38 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the archive's small files into few large ones."""
-    archive = Archive(spark, args.archive)
+    archive = Archive(spark, args.archive, _leave_to_owner)
     folders = maintenance.compact(archive, args.target_file_bytes, args.before_hour)
     print(f"compacted {folders} folders")
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Drop batches that were read again, and print the folders that are left for you to delete."""
-    maintenance.drop_reread_batches(Archive(spark, args.archive), discard=print)
+    """Take the batches that were read again out of the archive."""
+    maintenance.drop_reread_batches(Archive(spark, args.archive, _leave_to_owner))
 
 
 def refill(spark: SparkSession, args: Namespace) -> None:
     """Append the clicks that the archive skipped, as far as the topic still holds them."""
-    messages = open_topic(spark, args.source, args.topic).read()
-    recovered = maintenance.refill_gaps(Archive(spark, args.archive), messages, args.from_hour)
-    print(f"recovered {recovered.count()} clicks")
+    messages = open_topic(spark, args.source, args.topic, options=args.option).read()
+    archive = Archive(spark, args.archive, _leave_to_owner)
+    print(f"recovered {maintenance.refill_gaps(archive, messages, args.from_hour).count()} clicks")
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Save the figures of old hours, and print the folders that are left for you to delete."""
+    """Save the figures of old hours, and take those hours out of the archive."""
+    archive = Archive(spark, args.archive, _leave_to_owner)
     summary = maintenance.ExpiredHours(spark, args.summary)
-    maintenance.expire_hours(Archive(spark, args.archive), args.before_hour, summary, discard=print)
+    maintenance.expire_hours(archive, args.before_hour, summary)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase visitors from the archive and its hourly tables. Delete the printed folders after."""
+    erase_visitors(
+        spark.read.schema("visitor string").parquet(args.requests),
+        Archive(spark, args.archive, _leave_to_owner),
+        batch_table(spark, args.counts, _leave_to_owner),
+        VisitorSketches(spark, args.sketches, _leave_to_owner).table,
+    )
 
 
 def plan(spark: SparkSession, args: Namespace) -> None:
@@ -124,9 +151,9 @@ def plan(spark: SparkSession, args: Namespace) -> None:
         _show(result, args)
 
 
-def _topic_and_partitions(text: str) -> tuple[str, int]:
-    name, partitions = text.split("=")
-    return name, int(partitions)
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -144,16 +171,21 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option}", required=True, help=meaning)
         return options.add_argument
 
-    kafka_topics = {
-        "action": "append",
-        "default": [],
-        "type": _topic_and_partitions,
-        "metavar": "NAME=PARTITIONS",
-        "help": "a Kafka topic to read; may be repeated",
+    repeated = {"action": "append", "default": []}
+    topics = repeated | {"metavar": "NAME", "help": "a topic to read; may be repeated"}
+    client_settings = repeated | {
+        "type": _setting,
+        "metavar": "NAME=VALUE",
+        "help": f"for the Kafka connector, such as {GROUP_ID} or {BATCH_LIMIT}; may be repeated",
     }
 
+    def look_back(add: Callable[..., argparse.Action]) -> None:
+        add("--as-of", type=int, help="epoch seconds; the default is now")
+        add("--look-back-hours", type=int, default=LOOK_BACK_HOURS)
+
     add = command(speed_layer, source=_TOPIC_LOCATION, archive=_ARCHIVE, checkpoint="a folder")
-    add("--topic", **kafka_topics)
+    add("--topic", **topics)
+    add("--option", **client_settings)
     add("--start-at", choices=["earliest", "latest"], default="latest", help="if not archived yet")
     add("--quarantine", help="a folder for the messages that hold no click")
     add("--batch-seconds", type=int, default=BATCH_MS // SECOND_MS)
@@ -163,11 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(query, checkpoint="the checkpoint of a speed layer", sql="the statement to answer")
 
     add = command(batch_layer, archive=_ARCHIVE, output="the folder of the batch table")
-    add("--as-of", type=int, help="epoch seconds; the default is now")
-    add("--look-back-hours", type=int, default=LOOK_BACK_HOURS)
+    look_back(add)
     add("--mode", choices=["append", "replace"], default="append")
 
-    command(publish, clicks="Parquet clicks", topic="its name", destination=_TOPIC_LOCATION)
+    look_back(command(query_archive, archive=_ARCHIVE, sql="the statement to answer"))
+
+    add = command(publish, clicks="Parquet clicks", topic="its name", destination=_TOPIC_LOCATION)
+    add("--option", **client_settings)
+
     command(export, clicks="Parquet clicks", output="a new folder")
     command(backfill, lines="Parquet log lines", output="a folder", quarantine="a folder")
 
@@ -178,12 +213,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(repair, archive=_ARCHIVE)
 
     add = command(refill, archive=_ARCHIVE, source=_TOPIC_LOCATION)
-    add("--topic", **kafka_topics)
-    add("--from-hour", type=int, help=f"the oldest one that has not expired: {_HOUR}")
+    add("--topic", **topics)
+    add("--option", **client_settings)
+    add("--from-hour", type=int, help=f"leave out clicks before this: {_HOUR}")
 
     add = command(expire, archive=_ARCHIVE, summary="the folder for the expired hours' figures")
     add("--before-hour", type=int, required=True, help=_HOUR)
 
+    tables = {"counts": "the folder of the batch table", "sketches": "that of the visitor sketches"}
+    command(erase, requests="Parquet with the column visitor", archive=_ARCHIVE, **tables)
+
     add = command(plan, data="a dataset folder")
     add("name", help="a function in shoptrail.plans, such as products.product_funnel")
     add("--output", help="a new folder for the result; without it, the result is printed")
@@ -196,4 +235,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName("shoptrail").config("spark.ui.enabled", args.ui).getOrCreate()
     )
-    args.run(spark, args)
+    with scratch_scope():
+        args.run(spark, args)

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.functions.actions import COUNT_COLUMNS
 from shoptrail.functions.times import HOUR_MS, SECOND_MS
 from shoptrail.operators.metrics import LOOK_BACK_HOURS, count_actions_and_visitors
-from shoptrail.schemas import HOURLY_COUNTS_SCHEMA, PRODUCT_HOUR
+from shoptrail.schemas import CLICKS_VIEW, HOURLY_COUNTS_SCHEMA, PRODUCT_HOUR
 from shoptrail.sources.archive import Archive
+from shoptrail.sources.rewrites import Discard
 from shoptrail.sources.tables import Table
-from shoptrail.sources.workspace import Materialized
 
 WriteMode = Literal["append", "replace"]
 
+FIGURES_VIEW = "batch_figures"
+
 
 @dataclass(frozen=True)
 class BatchResult:
-    """What one run computed. Reading it does not touch the archive again."""
+    """What one run computed. It stays cached until the next run takes its place."""
 
     figures: DataFrame
 
@@ -34,9 +36,23 @@ class BatchResult:
         return self.figures.select(*PRODUCT_HOUR, "unique_visitors")
 
 
-def batch_table(spark: SparkSession, path: str) -> Table:
+def batch_table(spark: SparkSession, path: str, discard: Discard | None = None) -> Table:
     """The table in which the batch layer stores its action counts."""
-    return Table(spark, path, HOURLY_COUNTS_SCHEMA, ["timestamp_hour"])
+    return Table(spark, path, HOURLY_COUNTS_SCHEMA, ["timestamp_hour"], discard)
+
+
+def offer_recent_activity(
+    archive: Archive, as_of: int | None = None, look_back_hours: int = LOOK_BACK_HOURS
+) -> DataFrame:
+    """Register the archive's recent hours, with all columns, as the view ``activity``.
+
+    An hour is recent if it began at most ``look_back_hours`` before ``as_of``, or later. ``as_of``
+    is in epoch seconds and defaults to now. The files of other hours are not even listed.
+    """
+    as_of = int(time.time()) if as_of is None else as_of
+    recent = archive.read_from(as_of * SECOND_MS - look_back_hours * HOUR_MS)
+    recent.createOrReplaceTempView(CLICKS_VIEW)
+    return recent
 
 
 def run_batch_layer(
@@ -46,16 +62,17 @@ def run_batch_layer(
     look_back_hours: int = LOOK_BACK_HOURS,
     mode: WriteMode = "append",
 ) -> BatchResult:
-    """Count the archive's recent hours and store the action counts in ``output``.
+    """Count the hours of :func:`offer_recent_activity` and store the action counts in ``output``.
 
-    An hour is recent if it began at most ``look_back_hours`` before ``as_of``, or later. ``as_of``
-    is in epoch seconds and defaults to now. Mode ``append`` keeps the rows of every run;
-    ``replace`` keeps only the newest rows for each hour, so runs can overlap and repeat.
+    Mode ``append`` keeps the rows of every run; ``replace`` keeps only the newest rows for each
+    hour, so runs can overlap and repeat. Afterwards SQL finds the run's input in the view
+    ``activity``, and its result in ``batch_figures``.
     """
     store = {"append": output.append, "replace": output.replace_partitions}[mode]
-    as_of = int(time.time()) if as_of is None else as_of
-    recent = archive.read_from(as_of * SECOND_MS - look_back_hours * HOUR_MS)
-    figures = count_actions_and_visitors(recent)
-    result = BatchResult(Materialized(figures).frame)
+    # Dropping the view also frees the cached result of the run before.
+    archive.spark.catalog.dropTempView(FIGURES_VIEW)
+    recent = offer_recent_activity(archive, as_of, look_back_hours)
+    result = BatchResult(count_actions_and_visitors(recent).persist())
+    result.figures.createTempView(FIGURES_VIEW)
     store(result.activity)
     return result

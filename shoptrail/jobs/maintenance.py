@@ -1,12 +1,10 @@
 """Care of the archive: compaction, repairs and retention.
 
-Run these while nothing appends to the hours they touch. They never delete a folder themselves:
-once one is no longer needed they pass its path to ``discard``, which the archive's owner supplies.
+Ingestion may go on meanwhile, also into the hours that a job touches, but only one of these jobs
+may run at a time. One that died can simply be run again. The files that a job takes out of the
+archive are set aside and passed to the archive's ``discard``.
 """
 
-from collections.abc import Callable
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from shoptrail.sources.workspace import Materialized
 
 TARGET_FILE_BYTES = 128 << 20
 
-Discard = Callable[[str], None]
-
 _FOLDER = list(ARCHIVE_FOLDER)
 
 
@@ -50,8 +46,8 @@ def compact(
 ) -> int:
     """Rewrite the folders that hold more files than their size calls for; return how many.
 
-    ``before_hour`` leaves that hour and later ones alone. The old files are given up only once a
-    copy with the same row counts is safe, and a run that was stopped can simply be repeated.
+    ``before_hour`` leaves that hour and later ones alone. The old files are given up only once
+    the new ones are found to hold as many rows.
     """
     archive.recover()
     sizes = folder_sizes(archive)
@@ -68,73 +64,51 @@ def compact(
             plan.metrics["widest"],
             plan.metrics["total"] // target_file_bytes,
         )
-
-        def planned_rows() -> DataFrame:
-            return archive.read_folders(plan)
-
-        def one_task_per_file(copy: DataFrame) -> DataFrame:
-            dealt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            task = F.hash(*_FOLDER) + F.pmod("dealt", "wanted")
-            rows = copy.withColumn("dealt", dealt).join(plan.lookup, _FOLDER)
-            return rows.repartitionById(tasks, F.pmod(task, tasks).cast("int"))
-
+        stored = archive.read_near(plan.frame, with_files=True).join(plan.lookup, _FOLDER)
+        new_file = F.hash(*_FOLDER) + F.pmod(F.xxhash64("file", "row_no"), "wanted")
         archive.rewrite(
-            planned_rows(),
-            verify=lambda copy: _require_same_row_counts(planned_rows(), copy),
-            arrange=one_task_per_file,
+            stored,
+            stored.repartitionById(tasks, F.pmod(new_file, tasks).cast("int")),
+            verify=lambda copy: _require_same_row_counts(stored, copy),
+            is_arranged=True,
         )
         return plan.rows
 
 
-def _discard_folders(rows_with_files: DataFrame, discard: Discard) -> None:
-    folders = rows_with_files.select(F.regexp_replace("file", "/[^/]*$", "")).distinct()
-    for (folder,) in folders.toLocalIterator():
-        discard(unquote(folder))
-
-
-def drop_reread_batches(archive: Archive, discard: Discard) -> DataFrame:
+def drop_reread_batches(archive: Archive) -> DataFrame:
     """Remove the batches that a wider batch read again in full after a restart.
 
     Only folders with such rows are rewritten. Returns them with their number of ``rows_dropped``.
     """
     archive.recover()
-    stored = archive.read_with_files()
+    stored = archive.read()
     with Materialized(contained_ranges(stored).withColumn("reread", F.lit(True))) as reread:
 
         def marked(rows: DataFrame) -> DataFrame:
             numeric = with_numeric_range(rows.withColumn("row", F.struct(*rows.columns)))
             return numeric.join(reread.lookup, list(OFFSET_RANGE), "left").select("row.*", "reread")
 
-        touched = Materialized(
-            marked(stored)
-            .groupBy(*_FOLDER)
-            .agg(
-                F.count("reread").alias("rows_dropped"),
-                F.every(F.isnotnull("reread")).alias("emptied"),
-                F.any_value("file").alias("file"),
-            )
-            .where(F.col("rows_dropped") > 0)
-        )
+        touched = Materialized(count_rows(marked(stored).where("reread"), _FOLDER, "rows_dropped"))
         if touched.rows:
-            archive.rewrite(marked(archive.read_folders(touched)).where(F.isnull("reread")))
-    _discard_folders(touched.frame.where("emptied"), discard)
-    return touched.frame.select(*_FOLDER, "rows_dropped")
+            affected = archive.read_folders(touched)
+            archive.rewrite(affected, marked(affected).where(F.isnull("reread")))
+    return touched.frame
 
 
 def refill_gaps(archive: Archive, messages: DataFrame, from_hour: int | None = None) -> DataFrame:
     """Append the clicks among ``messages`` that lost batches or skipped offsets left out.
 
-    Their ranges stay within the gaps, so a second run adds nothing. Expired hours leave gaps too;
-    pass the oldest hour that is kept as ``from_hour`` to leave those. Returns the appended rows.
+    Their ranges stay within the gaps, so a second run adds nothing. Batches that expired or were
+    erased are no gaps. ``from_hour`` leaves out clicks of earlier hours. Returns the new rows.
     """
     archive.recover()
-    with Materialized(skipped_messages(messages, archive.read())) as skipped:
+    with Materialized(skipped_messages(messages, archive.ranges())) as skipped:
         activity = activity_in_timed_batches(skipped.frame, apart_by=["gap_end"])
         if from_hour is not None:
             activity = activity.where(F.col("timestamp_hour") >= from_hour)
         recovered = Materialized(flatten_input_props(activity))
     if recovered.rows:
-        archive.append_recoverably(recovered.frame)
+        archive.append_atomically(recovered.frame)
     return recovered.frame
 
 
@@ -147,29 +121,28 @@ class ExpiredHours:
     def __init__(self, spark: SparkSession, path: str):
         figures = f"{HOURLY_COUNTS_SCHEMA}, unique_visitors bigint, expiry_no int"
         self.figures = Table(spark, f"{path}/figures", figures, ["expiry_no"])
-        self._files = Table(spark, f"{path}/files", "file string, expiry_no int", ["expiry_no"])
+        self._files = Table(spark, f"{path}/files", "path string, expiry_no int", ["expiry_no"])
 
     def save(self, rows_with_files: DataFrame, files: DataFrame) -> None:
         """Store the figures of those ``files`` that no earlier run has counted."""
         expiry_no = F.lit(self._files.last_partition() + 1)
-        with Materialized(files.select("file").subtract(self._files.read().select("file"))) as new:
+        with Materialized(files.select("file").subtract(self._files.read().select("path"))) as new:
             figures = count_actions_and_visitors(rows_with_files.join(new.lookup, "file"))
             self.figures.replace_partitions(figures.withColumn("expiry_no", expiry_no))
-            self._files.replace_partitions(new.frame.withColumn("expiry_no", expiry_no))
+            counted = new.frame.toDF("path").withColumn("expiry_no", expiry_no)
+            self._files.replace_partitions(counted)
 
 
-def expire_hours(
-    archive: Archive, before_hour: int, expired: ExpiredHours, discard: Discard
-) -> DataFrame:
-    """Give up the hours before ``before_hour``, once their figures and all positions are saved.
+def expire_hours(archive: Archive, before_hour: int, expired: ExpiredHours) -> DataFrame:
+    """Give up the hours before ``before_hour``, once their figures and offset ranges are saved.
 
     Returns the expired folders with their number of ``rows_deleted``.
     """
     archive.recover()
-    expiring = archive.read_with_files().where(F.col("timestamp_hour") < before_hour)
+    expiring = archive.read(with_files=True, timestamp_hour=lambda hour: hour < before_hour)
     files = Materialized(expiring.groupBy(*_FOLDER, "file").count())
     if files.rows:
         expired.save(expiring, files.frame)
-        archive.save_positions()
-        _discard_folders(files.frame, discard)
+        archive.save_ranges(expiring)
+        archive.rewrite(files.frame, expiring.limit(0))
     return files.frame.groupBy(*_FOLDER).agg(F.sum("count").alias("rows_deleted"))

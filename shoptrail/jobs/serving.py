@@ -19,6 +19,7 @@ from shoptrail.schemas import (
     PRODUCT_HOUR_SCHEMA,
     TOPIC_PARTITION,
 )
+from shoptrail.sources.rewrites import Discard
 from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Materialized
 
@@ -30,12 +31,13 @@ class ServingCounts:
     with the offsets it covers, and only then adds it to the served counts.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, discard: Discard | None = None):
         self._counts = Table(
             spark,
             f"{path}/counts",
             f"{HOURLY_COUNTS_SCHEMA}, layer string, change_no int",
             ["timestamp_hour"],
+            discard,
         )
         self._log = Table(
             spark,
@@ -96,8 +98,9 @@ class VisitorSketches:
     A sketch ignores visitors it has seen, so overlapping or repeated input does no harm.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{PRODUCT_HOUR_SCHEMA}, sketch binary", ["timestamp_hour"])
+    def __init__(self, spark: SparkSession, path: str, discard: Discard | None = None):
+        schema = f"{PRODUCT_HOUR_SCHEMA}, sketch binary"
+        self.table = Table(spark, path, schema, ["timestamp_hour"], discard)
 
     def add(self, activity: DataFrame) -> None:
         """Merge the visitors of ``activity`` into the sketches of the hours it touches."""

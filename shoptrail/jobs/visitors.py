@@ -1,49 +1,80 @@
 """Stored knowledge about visitors: their profiles, and which of them are crawlers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.merges import accumulate
 from shoptrail.operators.visitors import (
     count_human_actions,
     find_crawlers,
-    merged_profile,
+    merge_profiles,
     profiles,
 )
 from shoptrail.schemas import COUNTS_SCHEMA
+from shoptrail.sources import files
+from shoptrail.sources.rewrites import Discard
 from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Materialized
 
+LOADS_PER_FOLD = 32
+
 _PROFILE_SCHEMA = (
     f"visitor string, first_seen bigint, last_seen bigint, click_count bigint, {COUNTS_SCHEMA}, "
-    "last_product string, last_product_time bigint, change_no bigint, bucket int"
+    "last_product string, last_product_time bigint, load_no bigint"
 )
+# The load number of the folder that holds all folded loads.
+_FOLDED = -1
 
 
 class VisitorProfiles:
     """One stored profile per visitor, updated load by load without reading old clicks again.
 
-    Profiles lie in ``buckets`` folders by a hash of the visitor, and a load rewrites those it
-    touches. The number of buckets is fixed for the life of the table.
+    A load writes only the partial profiles of its own visitors, in a folder by its number, and
+    readers merge those. Once ``loads_per_fold`` have gathered, all folders are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self._table = Table(spark, path, _PROFILE_SCHEMA, ["bucket"])
-        self._bucket = F.pmod(F.xxhash64("visitor"), buckets).cast("int")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        loads_per_fold: int = LOADS_PER_FOLD,
+        discard: Discard | None = None,
+    ):
+        self._table = Table(spark, path, _PROFILE_SCHEMA, ["load_no"], discard)
+        self._loads_per_fold = loads_per_fold
 
     def merge_load(self, clicks: DataFrame, load_no: int) -> None:
-        """Merge a load of clicks. Loads come with rising numbers; a repeated one adds nothing."""
-        keys = ["visitor", "bucket"]
-        self._table.merge(
-            profiles(clicks).withColumn("bucket", self._bucket),
-            partial(accumulate, keys=keys, aggregates=merged_profile(), change_no=load_no),
-        )
+        """Merge a load of clicks. Loads may come in any order; a repeated number adds nothing."""
+        if load_no < 0:
+            raise ValueError("loads are numbered from 0")
+        self._table.recover()
+        if load_no not in self._unfolded() and not self._was_folded(load_no):
+            self._table.replace_partitions(profiles(clicks).withColumn("load_no", F.lit(load_no)))
+        if len(self._unfolded()) >= self._loads_per_fold:
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the table with one row per visitor, which makes it cheaper to read."""
+        self._table.recover()
+        for load_no in self._unfolded():
+            if not self._was_folded(load_no):
+                files.write_text(self._table.spark, self._receipt(load_no), "")
+        stored = self._table.read(with_files=True)
+        self._table.rewrite(stored, merge_profiles(stored).withColumn("load_no", F.lit(_FOLDED)))
 
     def read(self) -> DataFrame:
         """The current profiles."""
-        return self._table.read().drop("last_product_time", "change_no", "bucket")
+        stored = self._table.read()
+        merged = merge_profiles(stored) if self._unfolded() else stored
+        return merged.drop("last_product_time", "load_no")
+
+    def _unfolded(self) -> list[int]:
+        return [load_no for load_no in self._table.partitions() if load_no != _FOLDED]
+
+    def _receipt(self, load_no: int) -> str:
+        return f"{self._table.path}/_folded/{load_no}"
+
+    def _was_folded(self, load_no: int) -> bool:
+        return files.exists(self._table.spark, self._receipt(load_no))
 
 
 def count_without_crawlers(clicks: DataFrame, crawlers_path: str) -> DataFrame:

@@ -39,10 +39,15 @@ def _is_unread() -> Column:
     return F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
 
 
+def mark_unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``is_unread``: whether a message is at or after its partition's position, if any."""
+    joined = messages.join(positions, list(TOPIC_PARTITION), "left")
+    return joined.select(*messages.columns, _is_unread().alias("is_unread"))
+
+
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's position; all of a partition that has none."""
-    joined = messages.join(positions, list(TOPIC_PARTITION), "left")
-    return joined.where(_is_unread()).select(*messages.columns)
+    return mark_unread(messages, positions).where("is_unread").drop("is_unread")
 
 
 def lag_by_partition(messages: DataFrame, positions: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def with_numeric_range(archive_rows: DataFrame) -> DataFrame:
 
 
 def _distinct_ranges(archive_rows: DataFrame) -> DataFrame:
-    return Materialized(with_numeric_range(archive_rows).select(*OFFSET_RANGE).distinct()).frame
+    return with_numeric_range(archive_rows).select(*OFFSET_RANGE).distinct()
 
 
 def range_breaks(archive_rows: DataFrame) -> DataFrame:

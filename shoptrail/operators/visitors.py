@@ -73,11 +73,13 @@ def profiles(clicks: DataFrame) -> DataFrame:
     )
 
 
-def merged_profile() -> list[Column]:
-    """Aggregates that merge several :func:`profiles` of a visitor, in whatever order they came."""
-    return [
+def merge_profiles(parts: DataFrame) -> DataFrame:
+    """One profile per visitor from several :func:`profiles`, in whatever order they came."""
+    return aggregate_by_sorting(
+        parts,
+        ["visitor"],
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         *summed(["click_count", *COUNT_COLUMNS]),
         *_latest_product("last_product_time", "last_product"),
-    ]
+    )

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import COUNT_COLUMNS, action_is, summed
 from shoptrail.functions.times import DAY_MS, SECOND_MS
 from shoptrail.jobs import maintenance
+from shoptrail.jobs.batch_layer import batch_table
+from shoptrail.jobs.erasure import erase_visitors
+from shoptrail.jobs.serving import VisitorSketches
 from shoptrail.operators import offsets
-from shoptrail.operators.metrics import count_rows
+from shoptrail.operators.metrics import count_actions, count_rows
 from shoptrail.plans.batch_layer import NOON
-from shoptrail.plans.sql_parts import MESSAGE_CLICKS, POSITIONS
+from shoptrail.plans.sql_parts import COUNTS, MESSAGE_CLICKS, POSITIONS, VISITORS
 from shoptrail.plans.staging import in_loads, stored_archive
-from shoptrail.schemas import ARCHIVE_FOLDER, OFFSET_RANGE, TOPIC_PARTITION
+from shoptrail.schemas import ARCHIVE_FOLDER, OFFSET_RANGE, PRODUCT_HOUR, TOPIC_PARTITION
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.workspace import Materialized, Workspace
 
@@ -92,13 +96,13 @@ def archive_drop_reread_batches(spark: SparkSession, data_dir: str) -> DataFrame
     """Delete re-read batches from a copy of the archive; list rows kept and dropped per folder."""
     workspace = Workspace(spark, "archive-repair")
     archive = stored_archive(workspace, Dataset(spark, data_dir).archive_rows())
-    dropped = maintenance.drop_reread_batches(archive, discard=workspace.remove)
+    dropped = maintenance.drop_reread_batches(archive)
     kept = count_rows(archive.read(), ARCHIVE_FOLDER, "rows_kept")
     return kept.join(dropped, list(ARCHIVE_FOLDER), "full").fillna(0, ["rows_kept", "rows_dropped"])
 
 
 ARCHIVE_GAP_REFILL_SQL = f"""
-WITH {MESSAGE_CLICKS},
+WITH {MESSAGE_CLICKS.replace("topic_messages", "retained_messages")},
 gaps AS (FROM ({ARCHIVE_OFFSET_AUDIT_SQL}) WHERE kind = 'gap'),
 skipped AS (
     SELECT topic, kafka_partition FROM clicks JOIN gaps USING (topic, kafka_partition)
@@ -118,7 +122,7 @@ def archive_gap_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = Dataset(spark, data_dir)
     archive = stored_archive(Workspace(spark, "archive-refill"), dataset.archive_rows())
-    recovered = maintenance.refill_gaps(archive, dataset.messages())
+    recovered = maintenance.refill_gaps(archive, dataset.retained_messages())
     added = count_rows(recovered, TOPIC_PARTITION, "rows_added")
     after = count_rows(archive.read(), TOPIC_PARTITION, "rows_after")
     return added.join(after, list(TOPIC_PARTITION), "right").fillna(0, ["rows_added"])
@@ -155,7 +159,7 @@ def archive_retention(
     workspace = Workspace(spark, "archive-retention")
     archive = stored_archive(workspace, Dataset(spark, data_dir).archive_rows())
     expired = maintenance.ExpiredHours(spark, workspace.path("expired"))
-    deleted = maintenance.expire_hours(archive, before_hour, expired, discard=workspace.remove)
+    deleted = maintenance.expire_hours(archive, before_hour, expired)
     kept = archive.read().select(*TOPIC_PARTITION, F.col("timestamp_hour").alias("kept_hour"))
     return (
         kept.unionByName(deleted, allowMissingColumns=True)
@@ -168,3 +172,45 @@ def archive_retention(
             F.max("next_offset").alias("next_offset"),
         )
     )
+
+
+ARCHIVE_ERASE_VISITORS_EXACT_SQL = f"""
+WITH marked AS (
+    SELECT * FROM activity_archive
+    LEFT JOIN (SELECT DISTINCT visitor, true AS erased FROM click_events WHERE action = 'wishlist')
+    USING (visitor)
+)
+SELECT product, timestamp_hour, count(*) - count(erased) AS rows_kept,
+    count(erased) AS rows_erased, {COUNTS}, {VISITORS}
+FROM (
+    SELECT * REPLACE (if(erased, NULL, action) AS action, if(erased, NULL, visitor) AS visitor)
+    FROM marked
+) GROUP BY ALL"""
+
+
+def archive_erase_visitors(
+    spark: SparkSession, data_dir: str, request_action: str = "wishlist"
+) -> DataFrame:
+    """Erase the visitors who took ``request_action`` from a copy of the archive and its figures.
+
+    Returns the rows kept and erased per product and hour, beside the corrected figures.
+    """
+    dataset, workspace = Dataset(spark, data_dir), Workspace(spark, "archive-erasure")
+    archive = stored_archive(workspace, dataset.archive_rows())
+    counts = batch_table(spark, workspace.path("counts"), workspace.remove)
+    sketches = VisitorSketches(spark, workspace.path("sketches"), workspace.remove)
+    counts.append(count_actions(dataset.archive_rows()))
+    sketches.add(dataset.archive_rows())
+
+    requests = dataset.clicks().where(action_is(request_action))
+    erased = erase_visitors(requests, archive, counts, sketches.table)
+    figures = ["rows_kept", "rows_erased", *COUNT_COLUMNS, "unique_visitors"]
+    return (
+        count_rows(archive.read(), PRODUCT_HOUR, "rows_kept")
+        .unionByName(erased, allowMissingColumns=True)
+        .unionByName(counts.read(), allowMissingColumns=True)
+        .unionByName(sketches.estimates(), allowMissingColumns=True)
+        .groupBy(*PRODUCT_HOUR)
+        .agg(*summed(figures))
+        .fillna(0, figures)
+    )

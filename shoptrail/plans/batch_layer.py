@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.batch_layer import batch_table, run_batch_layer
+from shoptrail.jobs.batch_layer import batch_table, offer_recent_activity, run_batch_layer
 from shoptrail.jobs.serving import ServingCounts, VisitorSketches
 from shoptrail.operators.ingest import activity_in_timed_batches, decode_clicks, flatten_input_props
 from shoptrail.operators.offsets import unread_messages
@@ -44,6 +44,23 @@ def batch_layer_job(spark: SparkSession, data_dir: str, as_of: int = NOON) -> Da
     return run_batch_layer(archive, batch_table(spark, workspace.path("batch")), as_of).figures
 
 
+_TRAFFIC_PER_PAGE = """
+SELECT page, timestamp_hour, count(*) AS click_count, count(DISTINCT visitor) AS unique_visitors
+FROM activity GROUP BY page, timestamp_hour"""
+
+BATCH_VIEW_QUERIES_SQL = f"""
+WITH activity AS (FROM activity_archive WHERE {_in_look_back(NOON)}) {_TRAFFIC_PER_PAGE}"""
+
+
+def batch_view_queries(
+    spark: SparkSession, data_dir: str, sql: str = _TRAFFIC_PER_PAGE, as_of: int = NOON
+) -> DataFrame:
+    """Answer ``sql`` on the batch layer's view ``activity``; by default, the traffic per page."""
+    rows = Dataset(spark, data_dir).archive_rows()
+    offer_recent_activity(stored_archive(Workspace(spark, "batch-view"), rows), as_of)
+    return spark.sql(sql)
+
+
 BATCH_LAYER_APPEND_RUNS_SQL = f"""
 WITH hourly AS (SELECT product, timestamp_hour, {COUNTS} FROM activity_archive GROUP BY ALL)
 FROM hourly WHERE {_in_look_back(MORNING)} UNION ALL FROM hourly WHERE {_in_look_back(NOON)}"""
@@ -112,8 +129,8 @@ FROM (
 
 def serving_merge_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the archive's counts plus those of clicks not yet archived, the overlap once."""
-    dataset = Dataset(spark, data_dir)
-    counts = ServingCounts(spark, Workspace(spark, "serving-counts").root)
+    dataset, workspace = Dataset(spark, data_dir), Workspace(spark, "serving-counts")
+    counts = ServingCounts(spark, workspace.root, workspace.remove)
     counts.load_archive(dataset.archive_rows())
     counts.merge_messages(dataset.messages())
     return counts.read()
@@ -140,8 +157,8 @@ SELECT product, timestamp_hour, {VISITORS} FROM (
 
 def serving_merge_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's visitors into the archive's stored sketches; nobody counts twice."""
-    dataset = Dataset(spark, data_dir)
-    sketches = VisitorSketches(spark, Workspace(spark, "serving-visitors").path("sketches"))
+    dataset, workspace = Dataset(spark, data_dir), Workspace(spark, "serving-visitors")
+    sketches = VisitorSketches(spark, workspace.path("sketches"), workspace.remove)
     sketches.add(dataset.archive_rows())
     sketches.add(decode_clicks(dataset.messages()))
     return sketches.estimates()

@@ -11,7 +11,7 @@ from shoptrail.sources.workspace import Workspace
 
 def stored_archive(workspace: Workspace, *appends: DataFrame) -> Archive:
     """A new archive in the workspace, filled by one append per given frame."""
-    archive = Archive(workspace.spark, workspace.path("archive"))
+    archive = Archive(workspace.spark, workspace.path("archive"), discard=workspace.remove)
     for rows in appends:
         archive.append(rows)
     return archive

@@ -13,21 +13,22 @@ from shoptrail.plans.sql_parts import (
     VISITORS,
     numbered_runs,
 )
-from shoptrail.schemas import CLICK_FIELDS
+from shoptrail.schemas import CLICK_FIELDS, CLICKS_VIEW
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.replay import BY_ARRIVAL, replayed
 from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Workspace
-from shoptrail.streaming import archiving, carts, expiry, serving, visits
+from shoptrail.streaming import carts, expiry, resends, serving, visits
+from shoptrail.streaming.arrivals import Arrivals
 from shoptrail.streaming.closed_hours import ClosedHours
 from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, await_all
 from shoptrail.streaming.totals import ACTIVITY_VIEW, VISITORS_VIEW
 
 
 @contextmanager
-def _arriving(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+def _arriving(spark: SparkSession, data_dir: str) -> Iterator[Arrivals]:
     with replayed(Dataset(spark, data_dir).messages(), BY_ARRIVAL) as topic:
-        yield topic.stream()
+        yield Arrivals(topic.stream, grace_ms=0)
 
 
 def _output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -46,7 +47,8 @@ def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a serving table of running counts and under-exposure current, batch by batch."""
     path, checkpoint = _output_and_checkpoint(spark, "running-counts")
     table = serving.running_counts_table(spark, path)
-    with _arriving(spark, data_dir) as messages:
+    with _arriving(spark, data_dir) as arrivals:
+        messages = arrivals.stream()
         await_all(serving.start_upserting_counts(messages, table, checkpoint, UNTIL_CAUGHT_UP))
     return table.read()
 
@@ -54,7 +56,7 @@ def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 _REFERRER_HOURS = f"""
 SELECT referrer, timestamp_hour, count(*) AS click_count,
     count_if(action = 'purchase') AS purchase_count
-FROM {serving.STREAM_VIEW} GROUP BY referrer, timestamp_hour"""
+FROM {CLICKS_VIEW} GROUP BY referrer, timestamp_hour"""
 
 STREAM_REFERRER_HOURS_SQL = f"""
 WITH {MESSAGE_CLICKS}
@@ -68,8 +70,8 @@ def stream_referrer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = _output_and_checkpoint(spark, "referrer-hours")
     schema = "referrer string, timestamp_hour bigint, click_count bigint, purchase_count bigint"
     table, keys = Table(spark, path, schema, ["timestamp_hour"]), ["referrer", "timestamp_hour"]
-    with _arriving(spark, data_dir) as messages:
-        serving.offer_activity(messages)
+    with _arriving(spark, data_dir) as arrivals:
+        serving.offer_activity(arrivals.stream())
         totals = spark.sql(_REFERRER_HOURS)
         await_all(serving.start_upserting(totals, keys, table, checkpoint, UNTIL_CAUGHT_UP))
     return table.read()
@@ -91,8 +93,8 @@ def stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count actions with keys that expire after two idle hours; return every life of every key."""
     path, checkpoint = _output_and_checkpoint(spark, "idle-expiry")
     expired = expiry.expired_lives_table(spark, path)
-    with _arriving(spark, data_dir) as messages:
-        await_all(expiry.start_expiring_counts(messages, expired, checkpoint, UNTIL_CAUGHT_UP))
+    with _arriving(spark, data_dir) as arrivals:
+        await_all(expiry.start_expiring_counts(arrivals, expired, checkpoint, UNTIL_CAUGHT_UP))
     return expiry.read_lives(expired, checkpoint)
 
 
@@ -105,30 +107,46 @@ FROM lives WHERE last_arrival >= newest - 7200000"""
 def stream_live_visitor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep visitor sketches with idle expiry; return the view of all keys that are still live."""
     checkpoint = Workspace(spark, "live-visitors").path("checkpoint")
-    with _arriving(spark, data_dir) as messages:
-        expiry.start_live_visitors(messages, checkpoint, UNTIL_CAUGHT_UP).await_termination()
+    with _arriving(spark, data_dir) as arrivals:
+        expiry.start_live_visitors(arrivals, checkpoint, UNTIL_CAUGHT_UP).await_termination()
     return spark.table(VISITORS_VIEW)
 
 
-STREAM_SNAPSHOT_WINDOW_SQL = f"""
+def _newest_snapshots(figures: str) -> str:
+    return f"""
 WITH {_LIVES},
 snapshots AS (
     SELECT *, (newest // 4000 + 1) * 4000 - unnest(range(0, 28000, 4000)) AS snapshot_time
     FROM lives
 )
-SELECT product, timestamp_hour, purchase_count, add_to_cart_count, page_view_count, snapshot_time
+SELECT product, timestamp_hour, {figures}, snapshot_time
 FROM snapshots WHERE first_arrival < snapshot_time AND last_arrival >= snapshot_time - 7200000
 QUALIFY snapshot_time = max(snapshot_time) OVER (PARTITION BY product, timestamp_hour)"""
 
 
+STREAM_SNAPSHOT_WINDOW_SQL = _newest_snapshots("purchase_count, add_to_cart_count, page_view_count")
+
+
 def stream_snapshot_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each key's newest counts among the state snapshots of the last 28 seconds."""
     checkpoint = Workspace(spark, "snapshot-window").path("checkpoint")
-    with _arriving(spark, data_dir) as messages:
-        expiry.start_snapshot_window(messages, checkpoint, UNTIL_CAUGHT_UP).await_termination()
+    with _arriving(spark, data_dir) as arrivals:
+        expiry.start_snapshot_window(arrivals, checkpoint, UNTIL_CAUGHT_UP).await_termination()
     return spark.table(ACTIVITY_VIEW)
 
 
+STREAM_VISITOR_WINDOW_EXACT_SQL = _newest_snapshots("unique_visitors")
+
+
+def stream_visitor_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each key's newest visitor estimate among the snapshots of the last 28 seconds."""
+    checkpoint = Workspace(spark, "visitor-window").path("checkpoint")
+    with _arriving(spark, data_dir) as arrivals:
+        views = expiry.start_snapshot_window(arrivals, checkpoint, UNTIL_CAUGHT_UP, VISITORS_VIEW)
+        views.await_termination()
+    return spark.table(VISITORS_VIEW)
+
+
 STREAM_CLOSED_HOURS_SQL = f"""
 WITH {MESSAGE_CLICKS},
 closed AS (
@@ -143,8 +161,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each hour's counts once when it closes; return them with the clicks that came late."""
     path, checkpoint = _output_and_checkpoint(spark, "closed-hours")
     hours = ClosedHours(spark, path)
-    with _arriving(spark, data_dir) as messages:
-        await_all(*hours.start(messages, checkpoint, UNTIL_CAUGHT_UP))
+    with _arriving(spark, data_dir) as arrivals:
+        await_all(*hours.start(arrivals, checkpoint, UNTIL_CAUGHT_UP))
     return hours.read()
 
 
@@ -155,9 +173,10 @@ WITH {MESSAGE_CLICKS} SELECT DISTINCT {", ".join(CLICK_FIELDS)} FROM clicks"""
 def stream_drop_resent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every distinct click once, however often and late it was sent again."""
     path, checkpoint = _output_and_checkpoint(spark, "distinct-clicks")
-    table = archiving.distinct_clicks_table(spark, path)
-    with _arriving(spark, data_dir) as messages:
-        await_all(archiving.start_dropping_resends(messages, table, checkpoint, UNTIL_CAUGHT_UP))
+    table = resends.distinct_clicks_table(spark, path)
+    with _arriving(spark, data_dir) as arrivals:
+        messages = arrivals.stream()
+        await_all(resends.start_dropping_resends(messages, table, checkpoint, UNTIL_CAUGHT_UP))
     return table.read().select(*CLICK_FIELDS)
 
 
@@ -178,8 +197,8 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most viewed products of every sliding one-hour window in a stored ranking."""
     path, checkpoint = _output_and_checkpoint(spark, "trending")
     table = serving.trending_table(spark, path)
-    with _arriving(spark, data_dir) as messages:
-        await_all(serving.start_trending(messages, table, checkpoint, UNTIL_CAUGHT_UP))
+    with _arriving(spark, data_dir) as arrivals:
+        await_all(serving.start_trending(arrivals, table, checkpoint, UNTIL_CAUGHT_UP))
     return table.read().drop("timestamp_day")
 
 
@@ -197,8 +216,8 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving clicks into visits; return the finished ones and those still open."""
     path, checkpoint = _output_and_checkpoint(spark, "visits")
     finished = visits.finished_visits_table(spark, path)
-    with _arriving(spark, data_dir) as messages:
-        await_all(visits.start_visits(messages, finished, checkpoint, UNTIL_CAUGHT_UP))
+    with _arriving(spark, data_dir) as arrivals:
+        await_all(visits.start_visits(arrivals, finished, checkpoint, UNTIL_CAUGHT_UP))
     return visits.read_visits(finished, checkpoint)
 
 
@@ -220,6 +239,6 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the cart additions that certainly had no purchase within an hour."""
     path, checkpoint = _output_and_checkpoint(spark, "abandoned-carts")
     table = carts.abandoned_carts_table(spark, path)
-    with _arriving(spark, data_dir) as messages:
-        await_all(carts.start_abandoned_carts(messages, table, checkpoint, UNTIL_CAUGHT_UP))
-    return table.read().drop("timestamp_day")
+    with _arriving(spark, data_dir) as arrivals:
+        await_all(carts.start_abandoned_carts(arrivals, table, checkpoint, UNTIL_CAUGHT_UP))
+    return carts.read_abandoned_carts(table, checkpoint).drop("timestamp_day")

@@ -9,6 +9,9 @@ POSITION = (*TOPIC_PARTITION, "msg_offset")
 OFFSET_RANGE = (*TOPIC_PARTITION, "from_offset", "until_offset")
 ARCHIVE_FOLDER = (*TOPIC_PARTITION, "timestamp_hour")
 
+# The name under which both layers offer their clicks to SQL.
+CLICKS_VIEW = "activity"
+
 # The referrer of a click that came from another page of the shop.
 INTERNAL_REFERRER = "Internal"
 
@@ -23,10 +26,12 @@ MESSAGE_SCHEMA = (
     f"{POSITION_SCHEMA}, msg_key binary, msg_value binary, "
     "msg_timestamp timestamp_ltz, timestamp_type int"
 )
+OFFSET_RANGE_SCHEMA = (
+    "topic string, kafka_partition bigint, from_offset string, until_offset string"
+)
 ARCHIVE_SCHEMA = (
     "timestamp_hour bigint, referrer string, action string, prev_page string, page string, "
-    "visitor string, product string, topic string, kafka_partition bigint, "
-    "from_offset string, until_offset string"
+    f"visitor string, product string, {OFFSET_RANGE_SCHEMA}"
 )
 NEXT_OFFSET_SCHEMA = "topic string, kafka_partition bigint, next_offset bigint"
 

@@ -1,56 +1,55 @@
 """The archive: every click ever ingested, in folders by topic, partition and hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.operators.offsets import highest_positions, resume_positions
-from shoptrail.schemas import ARCHIVE_FOLDER, ARCHIVE_SCHEMA, NEXT_OFFSET_SCHEMA
+from shoptrail.operators.offsets import resume_positions
+from shoptrail.schemas import ARCHIVE_FOLDER, ARCHIVE_SCHEMA, OFFSET_RANGE, OFFSET_RANGE_SCHEMA
 from shoptrail.sources import files
+from shoptrail.sources.rewrites import Discard
 from shoptrail.sources.tables import Table
 
-_ORIGIN_TYPE = "struct<file_path: string, file_size: bigint, row_index: bigint>"
+REPLAY_BATCH_BYTES = 64 << 30
 
 
 class Archive(Table):
     """The input of the batch layer, and the record of how far each topic partition was read."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ARCHIVE_SCHEMA, ARCHIVE_FOLDER)
-        saves = f"{NEXT_OFFSET_SCHEMA}, save_no int"
-        self._saved_positions = Table(spark, f"{self.path}/_saved/positions", saves, ["save_no"])
-
-    def read_with_files(self) -> DataFrame:
-        """All rows, each with its data ``file``, that one's ``file_bytes``, and its ``row_no``."""
-        is_written = files.exists(self.spark, self.path)
-        origin = F.col("_metadata") if is_written else F.lit(None).cast(_ORIGIN_TYPE)
-        return self.read().withColumns(
-            {"file": origin.file_path, "file_bytes": origin.file_size, "row_no": origin.row_index}
-        )
+    def __init__(self, spark: SparkSession, path: str, discard: Discard | None = None):
+        super().__init__(spark, path, ARCHIVE_SCHEMA, ARCHIVE_FOLDER, discard)
+        saves = f"{OFFSET_RANGE_SCHEMA}, save_no int"
+        self._saved_ranges = Table(spark, f"{self.path}/_saved/ranges", saves, ["save_no"])
 
     def data_files(self) -> DataFrame:
         """One row per data file, with its folder columns, ``file`` and ``file_bytes``."""
-        first_rows = self.read_with_files().where(F.col("row_no") == 0)
+        first_rows = self.read(with_files=True).where(F.col("row_no") == 0)
         return first_rows.select(*ARCHIVE_FOLDER, "file", "file_bytes")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream that takes up each file once, oldest first.
+    def stream(self, batch_bytes: int = REPLAY_BATCH_BYTES) -> DataFrame:
+        """The rows as a stream that takes up each file once, oldest first, in bounded batches.
 
         Files that compaction or repair writes are new to it, so start over after either.
         """
+        self._rewrites.require_none_pending()
         files.make_folder(self.spark, self.path)
         # Spark puts folder columns last, also if it finds the first folder only after the start.
         in_files = [field for field in self.schema if field.name not in ARCHIVE_FOLDER]
         schema = StructType(in_files + [self.schema[name] for name in ARCHIVE_FOLDER])
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.path).select(*self.schema.names)
 
-    def append_recoverably(self, rows: DataFrame) -> None:
-        """Append rows that no checkpoint would bring back; :meth:`recover` completes the write."""
-        with self._backed_up(rows) as saved:
-            self.append(saved)
+    def ranges(self) -> DataFrame:
+        """The offset ranges of all rows that were ever archived, many of them repeated."""
+        saved = self._saved_ranges.read()
+        return self.read().select(*OFFSET_RANGE).union(saved.select(*OFFSET_RANGE))
+
+    def save_ranges(self, rows: DataFrame) -> None:
+        """Record the ranges of rows that are about to go, so that nothing reads them again."""
+        save_no = F.lit(self._saved_ranges.last_partition() + 1).alias("save_no")
+        self._saved_ranges.append(rows.select(*OFFSET_RANGE, save_no).distinct())
 
     def positions(self) -> DataFrame:
         """The next offset to read in every topic partition that was ever archived.
@@ -58,17 +57,8 @@ class Archive(Table):
         A missing or empty archive has no positions. Any other read error is raised, since
         starting without positions would silently skip messages.
         """
-        return highest_positions(resume_positions(self.read()), self._saved_positions.read())
+        return resume_positions(self.ranges())
 
-    def save_positions(self) -> None:
-        """Record the current positions, so that they outlive the rows they were derived from."""
-        save_no = self._saved_positions.last_partition() + 1
-        self._saved_positions.append(self.positions().withColumn("save_no", F.lit(save_no)))
-
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
         # A folder name cannot tell an empty topic from a null one, and topics are never null.
-        return super()._scan(*folders).fillna({"topic": ""})
-
-    def _restore(self, saved: DataFrame) -> None:
-        # Ingestion may have appended to a lost folder since, so rows are compared, not folders.
-        self.append_missing(saved, ARCHIVE_FOLDER)
+        return super()._scan(root, folders).fillna({"topic": ""})

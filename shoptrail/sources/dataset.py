@@ -22,6 +22,10 @@ class Dataset:
         """Records as the broker stores them."""
         return self._read("topic_messages", MESSAGE_SCHEMA)
 
+    def retained_messages(self) -> DataFrame:
+        """Older records that the broker still holds, most of them archived already."""
+        return self._read("retained_messages", MESSAGE_SCHEMA)
+
     def archive_rows(self) -> DataFrame:
         """The rows that earlier runs of the speed layer archived."""
         return self._read("activity_archive", ARCHIVE_SCHEMA)

@@ -1,15 +1,23 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_THREADS = 16
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its fully qualified form."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 
@@ -26,20 +34,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    file_system, located = locate(spark, pattern)
-    return file_system.globStatus(located) or ()
-
-
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that match a glob pattern."""
-    return len(_glob(spark, pattern))
+    file_system, located = locate(spark, pattern)
+    return len(file_system.globStatus(located) or ())
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, escaped so that a reader takes them literally."""
-    paths = (entry.getPath().toString() for entry in _glob(spark, pattern))
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+def literal(path: str) -> str:
+    """A path escaped so that a reader does not take it for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -47,7 +50,32 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
+    entries = file_system.listStatus(located)
+    # Joined in the JVM, any number of entries takes the same few calls.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def side_by_side[T, R](operation: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Apply a file operation to many items at once, since each mostly waits for the storage."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return [done for some in batched(items, 8 * _THREADS) for done in pool.map(operation, some)]
+
+
+def subfolders(
+    spark: SparkSession, root: str, levels: Sequence[Callable[[str], bool]]
+) -> list[str]:
+    """The folders, relative to ``root``, whose name at each depth is one that its level accepts."""
+    found = [""]
+    for accepts in levels:
+        listed = side_by_side(lambda folder: names_in(spark, f"{root}/{folder}"), found)
+        found = [
+            f"{folder}{name}/"
+            for folder, names in zip(found, listed)
+            for name in filter(accepts, names)
+        ]
+    return [folder.rstrip("/") for folder in found]
 
 
 def modified_ms(spark: SparkSession, path: str) -> int:
@@ -64,7 +92,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str, stamp_ms: int | None = None) -> None:
-    """Move a file to a name that is still free, optionally with a new modification time."""
+    """Move a file or folder to a free name, optionally with a new modification time."""
     file_system, located = locate(spark, source)
     _, destination = locate(spark, target)
     if stamp_ms is not None:

@@ -23,7 +23,7 @@ class Replay:
     """Stored messages, cut into ordered batches that are delivered to ``topic`` on demand.
 
     A range shuffle makes files of equal size, also if one partition or one instant holds much of
-    the traffic. The files are deleted at the end of the ``with`` block.
+    the traffic; ``file_messages`` bounds them further. They go at the end of the ``with`` block.
     """
 
     def __init__(
@@ -32,14 +32,17 @@ class Replay:
         order: Sequence[str],
         batches: int = DEFAULT_BATCHES,
         start_at: StartAt = "earliest",
+        file_messages: int = 0,
     ):
         spark = messages.sparkSession
         input_splits = messages.rdd.getNumPartitions()
         per_batch = max(spark.sparkContext.defaultParallelism, math.ceil(input_splits / batches))
         self._workspace = Workspace(spark, "replay")
+        ranges = messages.repartitionByRange(batches * per_batch, *order)
         message_files = write_message_files(
-            messages.repartitionByRange(batches * per_batch, *order),
+            ranges.sortWithinPartitions(*order) if file_messages else ranges,
             self._workspace.path("waiting"),
+            file_messages,
         )
         files_per_batch = max(1, math.ceil(len(message_files) / batches))
         self._waiting = batched(message_files, files_per_batch)

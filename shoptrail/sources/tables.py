@@ -1,30 +1,30 @@
 """Partitioned Parquet tables with a declared schema, and writes that are safe to repeat.
 
-The tables are plain folders that any Parquet reader can open. Each has one writer at a time.
+The tables are plain folders that any Parquet reader can open. One job at a time may append to a
+table, and one other may rewrite it meanwhile.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from shoptrail.settings import default_settings
+from shoptrail.settings import default_settings, is_single_machine
 from shoptrail.sources import files
-from shoptrail.sources.workspace import Materialized, Workspace, cached
-
-# Readers skip folders whose names start with an underscore.
-_REWRITES = "_rewrites"
-_VERIFIED = "verified"
-_RECOVERED = "recovered"
-
-# Up to this many folders, listing them one by one is quicker than starting jobs for it.
-_FEW_FOLDERS = 512
-_LIST_FEW_FOLDERS_DIRECTLY = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(_FEW_FOLDERS)
-}
+from shoptrail.sources.rewrites import Discard, Rewrites
+from shoptrail.sources.workspace import Materialized, cached
+
+# Where a row is stored: its data file, the size of that, and its number in it.
+_ORIGIN = {"file": "file_path", "file_bytes": "file_size", "row_no": "row_index"}
+_ORIGIN_SCHEMA = "file string, file_bytes bigint, row_no bigint"
+
+# So many partition values are fetched at most, to list only their folders.
+_FEW_PARTITIONS = 1024
+# A cluster lists folders in jobs. On one machine those would only add their overhead.
+_LIST_WITHOUT_JOBS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 # A small write spends its time opening files, so it gains from all cores however few its bytes.
 _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -33,22 +33,23 @@ def _cast(expression: str, field: StructField) -> str:
     return f"CAST({expression} AS {field.dataType.simpleString()}) AS {field.name}"
 
 
-def _globs_from(lowest: int) -> Iterator[str]:
-    """Globs for the numbers from ``lowest`` on: for 38 they are 38, [4-9]?, 3[9-9] and [1-9]??*."""
-    digits = str(lowest)
-    yield digits
-    for place, digit in enumerate(digits):
-        if digit != "9":
-            yield f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
-    yield f"[1-9]{'?' * len(digits)}*"
+def _is_wanted_folder(column: str, wanted: Callable[[int], bool] | None, name: str) -> bool:
+    key, _, value = name.partition("=")
+    return key == column and (wanted is None or wanted(int(value)))
 
 
-def _without(given: DataFrame, stored: Materialized, match_on: Sequence[str]) -> DataFrame:
+@contextmanager
+def not_among(given: DataFrame, stored: DataFrame, match_on: Sequence[str]) -> Iterator[DataFrame]:
     """``exceptAll`` that shuffles only the rows which agree with a stored one in ``match_on``."""
-    if not stored.rows:
-        return given
-    new, doubtful = (given.join(stored.lookup, list(match_on), how) for how in ("anti", "semi"))
-    return new.unionByName(doubtful.select(stored.frame.columns).exceptAll(stored.frame))
+    if stored.isEmpty():
+        yield given
+        return
+    with Materialized(given.select(*match_on).distinct()) as keys:
+        alike = Materialized(stored.join(keys.lookup, list(match_on), "left_semi"))
+    with alike:
+        new, doubtful = (given.join(alike.lookup, list(match_on), how) for how in ("anti", "semi"))
+        unmatched = doubtful.select(alike.frame.columns).exceptAll(alike.frame)
+        yield new.unionByName(unmatched) if alike.rows else given
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -58,49 +59,85 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class Table:
-    """A Parquet table in folders by ``partition_by``; the last of those columns is an integer."""
+    """A Parquet table in folders by ``partition_by``; the last of those columns is an integer.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+    Reading ``with_files`` adds each row's data ``file``, that one's ``file_bytes``, and the row's
+    ``row_no`` in it. A read gives all rows or raises: a half-completed rewrite is never shown.
+    Files that a rewrite replaces stay below ``_replaced``, unless ``discard`` deletes them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        discard: Discard | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self._schema_with_files = f"{schema}, {_ORIGIN_SCHEMA}"
+        self._rewrites = Rewrites(spark, self.path, len(self.partition_by), discard)
 
-    def read(self) -> DataFrame:
-        """All rows, with the declared types. A table that was never written is empty."""
-        if not files.exists(self.spark, self.path):
-            return empty_frame(self.spark, self.schema)
-        levels = accumulate((f"/{name}=*" for name in self.partition_by), initial=self.path)
-        is_small = all(files.count_matches(self.spark, level) <= _FEW_FOLDERS for level in levels)
-        with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY if is_small else {}):
-            return self._scan(self.path)
+    def read(self, with_files: bool = False, **wanted: Callable[[int], bool]) -> DataFrame:
+        """The rows, with the declared types. A table that was never written is empty.
 
-    def read_partitions(self, values: Iterable[int]) -> DataFrame:
-        """The rows whose last partition column has one of ``values``; no other file is listed."""
-        return self._read_matching(map(str, values))
+        ``wanted`` selects folders by the values of integer partition columns. A filter would skip
+        the other files only after Spark has listed them all.
+        """
+        self._rewrites.require_none_pending()
+        if wanted:
+            levels = [partial(_is_wanted_folder, by, wanted.get(by)) for by in self.partition_by]
+            folders = [f"{self.path}/{f}" for f in files.subfolders(self.spark, self.path, levels)]
+        else:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        rows = self._scan(self.path, folders)
+        self._rewrites.require_none_pending()
+        return rows if with_files else rows.drop(*_ORIGIN)
+
+    def read_partitions(self, values: Iterable[int], with_files: bool = False) -> DataFrame:
+        """The rows whose last partition column has one of ``values``."""
+        return self.read(with_files, **{self.partition_by[-1]: set(values).__contains__})
 
     def read_from(self, lowest: int) -> DataFrame:
-        """The rows whose last partition column is at least ``lowest``.
+        """The rows whose last partition column is at least ``lowest``."""
+        return self.read(**{self.partition_by[-1]: lambda value: value >= lowest})
+
+    def read_near(
+        self, rows: DataFrame, with_files: bool = False, **wanted: Callable[[int], bool]
+    ) -> DataFrame:
+        """The stored rows that share a partition value with one of ``rows``.
 
-        A filter alone would skip the other files only after Spark has listed them all.
+        It is the value of the last partition column that ``wanted`` does not select by.
         """
-        rows = self._read_matching(_globs_from(lowest)) if lowest >= 0 else self.read()
-        return rows.where(rows[self.partition_by[-1]] >= lowest)
+        by = next(name for name in reversed(self.partition_by) if name not in wanted)
+        values = rows.select(by).distinct()
+        few = {value for (value,) in values.orderBy(by).take(_FEW_PARTITIONS + 1)}
+        if len(few) > _FEW_PARTITIONS:
+            stored = self.read(with_files, **wanted)
+            return stored.join(values, by, "left_semi").select(stored.columns)
+        return self.read(with_files, **wanted, **{by: few.__contains__})
 
     def read_folders(self, folders: Materialized) -> DataFrame:
-        """The rows in the folders that the partition columns of ``folders`` name."""
-        nearby = self.read_partitions(self._partitions_of(folders.frame))
+        """The rows, with files, in the folders that the partition columns of ``folders`` name."""
+        nearby = self.read_near(folders.frame, with_files=True)
         return nearby.join(folders.lookup, self.partition_by, "left_semi")
 
+    def partitions(self) -> list[int]:
+        """The values of the first partition column, if that is an integer."""
+        is_partition = partial(_is_wanted_folder, self.partition_by[0], None)
+        names = filter(is_partition, files.names_in(self.spark, self.path))
+        return sorted(int(name.partition("=")[2]) for name in names)
+
     def last_partition(self) -> int:
-        """The highest partition value of a table with one partition column; 0 if it is empty."""
-        prefix = f"{self.partition_by[0]}="
-        names = files.names_in(self.spark, self.path)
-        return max((int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)), default=0)
+        """The highest of the :meth:`partitions`; 0 if there is none."""
+        return max(self.partitions(), default=0)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored ones as they are."""
-        self._write(self._balance(rows), "append")
+        self._write(self._balance(rows), self.path, "append")
 
     def append_missing(self, rows: DataFrame, match_on: Sequence[str]) -> None:
         """Add those of ``rows`` that an earlier, perhaps half-finished, attempt did not store.
@@ -111,12 +148,19 @@ class Table:
         if not files.exists(self.spark, self.path):
             self.append(rows)
             return
-        with cached(self._conform(rows)) as given, self._stored_like(given, match_on) as stored:
-            self.append(_without(given, stored, match_on))
+        with (
+            cached(self._conform(rows)) as given,
+            not_among(given, self.read_near(given), match_on) as missing,
+        ):
+            self.append(missing)
+
+    def append_atomically(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none, for rows that no checkpoint would bring back."""
+        self.rewrite(empty_frame(self.spark, _ORIGIN_SCHEMA), rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the folders they fall in; other folders stay untouched."""
-        self._write(self._balance(rows), "overwrite")
+        self._write(self._balance(rows), self.path, "overwrite")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -127,83 +171,45 @@ class Table:
             return
         self.recover()
         with cached(changes):
-            touched = self._partitions_of(changes)
-            if touched:
-                self.rewrite(combine(self.read_partitions(touched), changes))
+            stored = self.read_near(changes, with_files=True)
+            if not changes.isEmpty():
+                self.rewrite(stored, combine(stored.drop(*_ORIGIN), changes))
 
     def rewrite(
         self,
+        replaced: DataFrame,
         rows: DataFrame,
         verify: Callable[[DataFrame], None] | None = None,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        is_arranged: bool = False,
     ) -> None:
-        """Replace folders with ``rows`` that were derived from those same folders.
+        """Put ``rows`` in the place of each ``file`` of ``replaced``, all at once or not at all.
 
-        Spark swaps a folder in two steps, and a job that dies between them loses it. So the rows
-        are first saved beside the table, where :meth:`recover` finds them. ``verify`` may reject
-        that copy by raising, before any stored file is touched. ``arrange`` spreads it over the
-        writing tasks, which decides the number of files.
+        ``verify`` gets the rows as they were written, and may reject them by raising before any
+        stored file is touched. Rows that are arranged are written by the tasks that hold them.
         """
-        with self._backed_up(rows, verify) as saved:
-            self._write((arrange or self._balance)(saved), "overwrite")
+        with self._rewrites.draft(replaced) as folder:
+            self._write(rows if is_arranged else self._balance(rows), folder, "error")
+            if verify:
+                verify(self._scan(folder, [folder]))
 
     def recover(self) -> None:
-        """Complete a write that was interrupted after its copy was saved, if there was one."""
-        for name in files.names_in(self.spark, f"{self.path}/{_REWRITES}"):
-            backup = f"{self.path}/{_REWRITES}/{name}"
-            markers = files.names_in(self.spark, backup)
-            if _VERIFIED in markers and _RECOVERED not in markers:
-                self._restore(self.spark.read.schema(self.schema).parquet(f"{backup}/rows"))
-                files.write_text(self.spark, f"{backup}/{_RECOVERED}", "")
+        """Complete a rewrite whose job died, if there is one."""
+        self._rewrites.complete()
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream through Spark's exactly-once file sink."""
         writer = self._conform(rows).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
-    def _stored_like(self, given: DataFrame, match_on: Sequence[str]) -> Materialized:
-        nearby = self.read_partitions(self._partitions_of(given))
-        with Materialized(given.select(*match_on).distinct()) as keys:
-            return Materialized(nearby.join(keys.lookup, list(match_on), "left_semi"))
-
-    @contextmanager
-    def _backed_up(
-        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
-    ) -> Iterator[DataFrame]:
-        """A saved copy of ``rows`` that is left for :meth:`recover` unless the block completes."""
-        backup = Workspace(self.spark, "rewrite", parent=f"{self.path}/{_REWRITES}")
-        try:
-            self._conform(rows).write.parquet(backup.path("rows"))
-            saved = self.spark.read.schema(self.schema).parquet(backup.path("rows"))
-            if verify:
-                verify(saved)
-        except Exception:
-            backup.release()
-            raise
-        files.write_text(self.spark, backup.path(_VERIFIED), "")
-        yield saved
-        backup.remove(backup.path(_VERIFIED))
-        backup.release()
-
-    def _restore(self, saved: DataFrame) -> None:
-        self.replace_partitions(saved)
-
-    def _read_matching(self, globs: Iterable[str]) -> DataFrame:
-        *outer, last = self.partition_by
-        levels = [*(f"{name}=*" for name in outer), f"{last}={{{','.join(globs)}}}"]
-        folders = files.matches(self.spark, "/".join([self.path, *levels]))
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, self.schema)
-        with default_settings(self.spark, _LIST_FEW_FOLDERS_DIRECTLY):
-            return self._scan(*folders)
-
-    def _scan(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
-
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        """One value per folder, so never more than a write to those folders keeps track of."""
-        return [value for (value,) in rows.select(self.partition_by[-1]).distinct().collect()]
+            return empty_frame(self.spark, self._schema_with_files)
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        listing = _LIST_WITHOUT_JOBS if is_single_machine(self.spark) else {}
+        with default_settings(self.spark, listing):
+            rows = reader.parquet(*map(files.literal, folders))
+        origin = (f"_metadata.{field} AS {name}" for name, field in _ORIGIN.items())
+        return rows.selectExpr(*self.schema.names, *origin)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(_cast(field.name, field) for field in self.schema))
@@ -212,7 +218,7 @@ class Table:
         """Bring each small folder to one task and split each large one over several."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         writer = self._conform(rows).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         with default_settings(rows.sparkSession, _WRITE_ON_ALL_CORES):
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+            writer.partitionBy(*self.partition_by).parquet(folder)

@@ -4,6 +4,7 @@ import json
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
@@ -21,8 +22,18 @@ from shoptrail.sources.workspace import Workspace
 Offsets = dict[tuple[str, int], int]
 StartAt = Literal["earliest", "latest"]
 
-# What Spark's Kafka source takes in place of an offset.
-_KAFKA_OFFSET_CODES = {"earliest": -2, "latest": -1}
+# Consumer settings, by the names that Spark's Kafka source gives them.
+BATCH_LIMIT = "maxOffsetsPerTrigger"
+GROUP_ID = "kafka.group.id"
+
+_KAFKA = "org.apache.kafka"
+_CLIENT_PREFIX = "kafka."
+_ONLY_ASKING = {
+    "enable.auto.commit": "false",
+    "allow.auto.create.topics": "false",
+    "key.deserializer": f"{_KAFKA}.common.serialization.ByteArrayDeserializer",
+    "value.deserializer": f"{_KAFKA}.common.serialization.ByteArrayDeserializer",
+}
 
 # Object stores stamp files themselves, this coarsely. Waiting a tick keeps admissions apart.
 _STORE_CLOCK_TICK_SECONDS = 1
@@ -76,31 +87,43 @@ class Topic(Protocol):
 class KafkaTopic:
     """Topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka`` package.
 
-    ``partitions`` gives the number of partitions of each topic to read, because Spark wants a
-    starting offset for every one of them. ``options`` go to the connector as they are.
+    ``names`` are the topics to read; the brokers say which partitions they have. ``options`` are
+    consumer settings, such as authentication or a batch limit, and go to the connector as they are.
     """
 
     spark: SparkSession
     servers: str
-    partitions: Mapping[str, int] = field(default_factory=dict)
+    names: Sequence[str] = ()
     start_at: StartAt = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
     def default_offsets(self) -> Offsets:
-        return {
-            (topic, partition): _KAFKA_OFFSET_CODES[self.start_at]
-            for topic, count in self.partitions.items()
-            for partition in range(count)
+        """The offset at which each partition begins or ends right now."""
+        settings = {
+            name.removeprefix(_CLIENT_PREFIX): value
+            for name, value in self._subscription().items()
+            if name.startswith(_CLIENT_PREFIX)
         }
+        new_partition = getattr(self.spark._jvm, f"{_KAFKA}.common.TopicPartition")
+        new_consumer = getattr(self.spark._jvm, f"{_KAFKA}.clients.consumer.KafkaConsumer")
+        with closing(new_consumer(settings | _ONLY_ASKING)) as consumer:
+            partitions = {
+                (name, found.partition()): new_partition(name, found.partition())
+                for name in self.names
+                for found in consumer.partitionsFor(name)
+            }
+            ask = consumer.endOffsets if self.start_at == "latest" else consumer.beginningOffsets
+            offsets = ask(list(partitions.values()))
+            return {key: offsets[partition] for key, partition in partitions.items()}
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format(self.connector).options(**self._subscription())
         return self._as_messages(reader.option("startingOffsets", "earliest").load())
 
     def stream(self, offsets: Offsets | None = None) -> DataFrame:
-        subscribed = {key: at for key, at in (offsets or {}).items() if key[0] in self.partitions}
-        starting = offsets_to_json(self.default_offsets() | subscribed)
+        given, defaults = offsets or {}, self.default_offsets()
+        starting = offsets_to_json({key: given.get(key, at) for key, at in defaults.items()})
         reader = self.spark.readStream.format(self.connector).options(**self._subscription())
         return self._as_messages(reader.option("startingOffsets", starting).load())
 
@@ -114,9 +137,9 @@ class KafkaTopic:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
     def _subscription(self) -> dict[str, str]:
-        if not self.partitions:
-            raise ValueError("name at least one topic to read, with its number of partitions")
-        return {**self._connection(), "subscribe": ",".join(self.partitions)}
+        if not self.names:
+            raise ValueError("name at least one topic to read")
+        return {**self._connection(), "subscribe": ",".join(self.names)}
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:
@@ -135,8 +158,10 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet message files, for replays and for work without a broker.
 
-    A stream takes up the files in the order of their admission, ``files_per_batch`` at a time.
-    There is one publisher at a time.
+    It gives the messages of the topics in ``names``, by default of all. A stream takes up the files
+    in the order of their admission, ``files_per_batch`` at a time. Of the consumer settings in
+    ``options`` only the batch limit has a meaning here: it sets that number by the fullest file
+    that waits at the start, and never splits a file. There is one publisher at a time.
     """
 
     spark: SparkSession
@@ -144,6 +169,8 @@ class FolderTopic:
     partitions: int = 4
     start_at: StartAt = "earliest"
     files_per_batch: int | None = None
+    names: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def default_offsets(self) -> Offsets:
         return collect_offsets(end_positions(self.read())) if self.start_at == "latest" else {}
@@ -151,15 +178,20 @@ class FolderTopic:
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, MESSAGE_SCHEMA)
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return self._subscribed(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self, offsets: Offsets | None = None) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(self.path)
         offsets = self.default_offsets() if offsets is None else offsets
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
+        if files_per_batch := self._files_per_batch(offsets):
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._from(offsets, self._subscribed(reader.parquet(self.path)))
+
+    def _subscribed(self, messages: DataFrame) -> DataFrame:
+        return messages.where(F.col("topic").isin(*self.names)) if self.names else messages
+
+    def _from(self, offsets: Offsets, messages: DataFrame) -> DataFrame:
         if not offsets:
             return messages
         columns = [*zip(*offsets), list(offsets.values())]
@@ -167,6 +199,13 @@ class FolderTopic:
         # One row per topic partition, which the caller already holds in memory.
         return unread_messages(messages, F.broadcast(self.spark.createDataFrame(positions)))
 
+    def _files_per_batch(self, offsets: Offsets) -> int | None:
+        if BATCH_LIMIT not in self.options:
+            return self.files_per_batch
+        waiting = self._from(offsets, self.read().select("*", "_metadata.file_name"))
+        (fullest,) = waiting.groupBy("file_name").count().agg(F.max("count")).first()
+        return max(1, int(self.options[BATCH_LIMIT]) // fullest) if fullest else 1
+
     def publish(self, messages: DataFrame) -> None:
         """Store messages as a broker would: equal keys share a partition, and offsets only rise.
 
@@ -203,8 +242,17 @@ class FolderTopic:
             time.sleep(_STORE_CLOCK_TICK_SECONDS)
 
 
-def write_message_files(messages: DataFrame, folder: str) -> list[str]:
-    """Write messages to a new folder and list the files in the order of the frame's partitions."""
-    messages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+def write_message_files(messages: DataFrame, folder: str, file_messages: int = 0) -> list[str]:
+    """Write messages to a new folder and list the files in the order of the frame's rows.
+
+    A file holds at most ``file_messages`` of them, unless that is 0.
+    """
+
+    def task_and_number(name: str) -> tuple[int, int]:
+        _, task, *_, number = name.partition(".")[0].split("-")
+        return int(task), int(number.removeprefix("c"))
+
+    options = {"parquet.block.size": _ROW_GROUP_BYTES, "maxRecordsPerFile": file_messages}
+    messages.write.options(**options).parquet(folder)
     names = [n for n in files.names_in(messages.sparkSession, folder) if n.startswith("part-")]
-    return [f"{folder}/{name}" for name in sorted(names, key=lambda n: int(n.split("-")[1]))]
+    return [f"{folder}/{name}" for name in sorted(names, key=task_and_number)]

@@ -1,9 +1,9 @@
 """Working folders on the cluster's shared storage, and intermediate results kept in them."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,35 +25,42 @@ _SHORT_LIVED_CACHE = {
 }
 _WORD_BYTES = 8
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines of the session can reach.
+    """The folder that all machines of the session reach: the configured one, else the warehouse.
 
-    Only a session on a single machine falls back to a temporary folder if none is configured.
+    A cluster whose warehouse is a local path is refused, since that may be one machine's disk.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
+    if configured := _configured_folder(spark):
         return configured.rstrip("/")
-    if not is_single_machine(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not is_single_machine(spark) and (not warehouse or files.is_mounted(spark, warehouse)):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+    return warehouse.rstrip("/")
 
 
 class Workspace:
     """A new, uniquely named folder that belongs to this run.
 
     This is the only place where the library deletes anything, and it deletes only inside the
-    folder that it created. Used in a ``with`` block, the folder goes when the block ends.
+    folder that it created. Used in a ``with`` block, the folder goes when the block ends. One that
+    had to be put into the warehouse goes when the application ends.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self.spark = spark
-        parent = parent or f"{shared_folder(spark)}/shoptrail"
-        self._file_system, self._root = files.locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        name = f"{parent or f'{shared_folder(spark)}/shoptrail'}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._root = files.locate(spark, name)
         self.root: str = self._root.toString()
         files.make_folder(spark, self.root)
+        if not (parent or _configured_folder(spark)):
+            self.release_on_exit()
 
     def path(self, name: str) -> str:
         """A location inside the workspace."""
@@ -82,18 +89,31 @@ class Workspace:
         self.release()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, every intermediate result that was stored within it.
+
+    An application that stays up puts each run of a report, with the use of its result, in a block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
 class Materialized:
     """A frame computed once, written to shared storage and measured on the way.
 
     ``frame`` has no lineage left and outlives any executor. ``metrics`` holds the named
-    aggregates passed in. The files go with :meth:`release`, at the end of a ``with`` block, or
-    when the application ends.
+    aggregates passed in. The files go with :meth:`release`, at the end of a ``with`` block or of
+    a :func:`scratch_scope`, or when the application ends.
     """
 
     def __init__(self, source: DataFrame, **metrics: Column):
         spark = source.sparkSession
         self._workspace = Workspace(spark, "scratch")
         self._workspace.release_on_exit()
+        if scope := _scope.get():
+            scope.callback(self.release)
         path = self._workspace.path("rows")
 
         row_size = " + ".join(_size_in_memory(f"`{f.name}`", f.dataType) for f in source.schema)

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
-Every ``start_*`` function takes a stream, where to write, a checkpoint and a trigger, and returns
-the running query. All state lives in Spark's state store and is built by aggregates that combine
-rows before the shuffle, so a hot key never sends its clicks to one task.
+Every ``start_*`` function takes its input, where to write, a checkpoint and a trigger, and returns
+the running job. The input is a stream, or for jobs that go by the messages' times, ``Arrivals``.
+All state lives in Spark's state store and is built by aggregates that combine rows before the
+shuffle, so a hot key never sends its clicks to one task.
 """

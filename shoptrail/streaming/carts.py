@@ -1,22 +1,23 @@
 """Cart additions that no purchase followed in time.
 
 A stream-stream join would compare every addition of a busy visitor with every one of their
-purchases. Here each addition waits in the state under its own position until its fate is certain,
-and purchases are reduced to two times per visitor, product and slot of ``patience_ms``: an
-addition is settled by the last purchase of its own slot or by the first one of the next.
+purchases. Here purchases are reduced to two times per visitor, product and slot of ``patience_ms``:
+an addition is settled by the last purchase of its own slot or by the first one of the next. Each
+addition waits under its own position, and leaves the state together with that summary when the
+fate of the whole slot is certain. So a batch needs nothing but the rows that fall due in it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.actions import ADD_TO_CART, PURCHASE, action_is
-from shoptrail.functions.times import HOUR_MS, day_of, slot_number
-from shoptrail.operators.skew import join_per_key
-from shoptrail.schemas import POSITION, POSITION_SCHEMA
+from shoptrail.functions.times import HOUR_MS, day_of
+from shoptrail.schemas import CLICK_FIELDS, POSITION, POSITION_SCHEMA
 from shoptrail.sources.tables import Table
-from shoptrail.sources.workspace import Materialized
+from shoptrail.sources.workspace import cached
 from shoptrail.streaming.archiving import BatchAppender
+from shoptrail.streaming.arrivals import Arrivals
 from shoptrail.streaming.clocks import (
     CLOCK_TOLERANCE_MS,
     WINDOW_SCHEMA,
@@ -34,10 +35,10 @@ from shoptrail.streaming.runtime import (
 
 PATIENCE_MS = HOUR_MS
 
-_SLOT = ("visitor", "product", "slot")
+_SLOT = ["visitor", "product", "slot_start"]
 _STATE_SCHEMA = (
-    f"visitor string, product string, slot bigint, {POSITION_SCHEMA}, cart_time bigint, "
-    f"{WINDOW_SCHEMA}, last_purchase bigint, next_purchase bigint"
+    f"visitor string, product string, slot_start bigint, {POSITION_SCHEMA}, cart_time bigint, "
+    f"{WINDOW_SCHEMA}, last_purchase bigint, next_purchase bigint, read_until bigint"
 )
 
 
@@ -49,70 +50,77 @@ def abandoned_carts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ["timestamp_day"])
 
 
-def _held_until_certain(messages: DataFrame, patience_ms: int, grace_ms: int) -> DataFrame:
-    """Additions and purchase summaries (those have no ``cart_time``), each emitted when due."""
-    time, slot = F.col("adjusted_timestamp"), F.col("slot")
-    is_cart = action_is(ADD_TO_CART)
-    own_slot = slot_number(time, patience_ms)
-    slots = F.when(is_cart, F.array(own_slot)).otherwise(F.array(own_slot, own_slot - 1))
+def _held_until_certain(arrivals: Arrivals, patience_ms: int) -> DataFrame:
+    """Additions and purchase summaries (those have no ``cart_time``), emitted slot by slot.
 
-    def of_cart(column: str) -> Column:
-        return F.when(is_cart, F.col(column))
-
-    # A purchase summary is needed as long as an addition in the slot's last instant would be.
-    latest_addition = F.coalesce("cart_time", (slot + 1) * patience_ms - 1)
-    certain_from = latest_addition + patience_ms + CLOCK_TOLERANCE_MS + 1
+    All other messages form one extra key without a visitor, to tell the time.
+    """
+    time, slot = F.col("adjusted_timestamp"), F.col("slot_start")
+    is_cart, is_purchase = action_is(ADD_TO_CART), action_is(PURCHASE)
+    is_known = F.isnotnull("visitor") & F.isnotnull("product")
+    matters = is_timely() & (is_cart | is_purchase) & is_known
+    # Slots begin at a different time for each visitor, so every batch has its share of them due.
+    own_slot = time - F.pmod(time - F.hash("visitor"), patience_ms)
+    slots = F.when(is_purchase, F.array(own_slot, own_slot - patience_ms))
+    certain_from = F.coalesce(slot, "arrival") + 2 * patience_ms + CLOCK_TOLERANCE_MS
     return (
-        on_arrival_clock(messages, grace_ms)
-        .where(is_timely() & action_is(ADD_TO_CART, PURCHASE))
-        .dropna(subset=["visitor", "product"])
-        .withColumn("slot", F.explode(slots))
-        .withColumns({name: of_cart(name) for name in POSITION})
-        .withColumn("cart_time", of_cart("adjusted_timestamp"))
+        on_arrival_clock(arrivals)
+        .withColumns({name: F.when(matters, F.col(name)) for name in CLICK_FIELDS})
+        .withColumns({name: F.when(is_cart, F.col(name)) for name in POSITION})
+        .withColumn("cart_time", F.when(is_cart, time))
+        .withColumn("slot_start", F.explode(slots.otherwise(F.array(own_slot))))
         .groupBy(*_SLOT, *POSITION, "cart_time", window_until(certain_from))
         .agg(
-            F.max(F.when(~is_cart & (slot == own_slot), time)).alias("last_purchase"),
+            F.max(F.when(is_purchase & (slot == own_slot), time)).alias("last_purchase"),
             F.min(F.when(slot != own_slot, time)).alias("next_purchase"),
+            F.max(F.col("arrival") - arrivals.grace_ms).alias("read_until"),
         )
     )
 
 
-def _unsettled(additions: DataFrame, purchases: DataFrame, patience_ms: int) -> DataFrame:
+def _unsettled(held: DataFrame, patience_ms: int) -> DataFrame:
     cart_time = F.col("cart_time")
+    additions = held.where(cart_time.isNotNull()).select(*_SLOT, *POSITION, cart_time)
+    purchases = held.where(cart_time.isNull()).select(*_SLOT, "last_purchase", "next_purchase")
     settled = (F.col("last_purchase") >= cart_time) | (
         F.col("next_purchase") <= cart_time + patience_ms
     )
-    matched = join_per_key(
-        additions.select(*_SLOT, *POSITION, cart_time, day_of(cart_time)),
-        purchases.select(*_SLOT, "last_purchase", "next_purchase"),
-        _SLOT,
-        "left",
+    return (
+        additions.join(purchases, _SLOT, "left")
+        .where(~F.coalesce(settled, F.lit(False)))
+        .select(*POSITION, "visitor", "product", cart_time, day_of(cart_time))
     )
-    return matched.where(~F.coalesce(settled, F.lit(False)))
 
 
 def start_abandoned_carts(
-    messages: DataFrame,
+    arrivals: Arrivals,
     output: Table,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     patience_ms: int = PATIENCE_MS,
-    grace_ms: int = 0,
 ) -> StreamingQuery:
     """Append each timely cart addition whose visitor did not buy the product in ``patience_ms``.
 
-    An addition is judged once even a purchase that is as late as tolerated would have arrived.
+    That is certain once even a purchase that is as late as tolerated would have arrived. From then
+    on :func:`read_abandoned_carts` shows the addition; the table gets it within ``patience_ms``.
     """
-    spark = output.spark
     appender = BatchAppender(output, POSITION)
-    is_addition = F.col("cart_time").isNotNull()
 
-    def store(due: DataFrame, batch_id: int) -> None:
-        with Materialized(due.where(is_addition)) as additions:
-            if additions.rows:
-                # They fell due through earlier batches, whose state thus has all their purchases.
-                state = read_session_state(spark, checkpoint, _STATE_SCHEMA, batch_id - 1)
-                appender.append(_unsettled(additions.frame, state.where(~is_addition), patience_ms))
+    def store(due: DataFrame, _batch_no: int) -> None:
+        with cached(due):
+            if due.count():
+                appender.append(_unsettled(due, patience_ms))
+
+    writer = for_each_batch(_held_until_certain(arrivals, patience_ms), store)
+    return start_query(output.spark, writer, checkpoint, trigger)
+
 
-    writer = for_each_batch(_held_until_certain(messages, patience_ms, grace_ms), store)
-    return start_query(spark, writer, checkpoint, trigger)
+def read_abandoned_carts(
+    output: Table, checkpoint: str, patience_ms: int = PATIENCE_MS
+) -> DataFrame:
+    """All additions that are certainly abandoned, also those that still wait for their slot."""
+    held = read_session_state(output.spark, checkpoint, _STATE_SCHEMA)
+    last_chance = F.col("cart_time") + patience_ms + CLOCK_TOLERANCE_MS
+    is_certain = last_chance < held.agg(F.max("read_until")).scalar()
+    # A batch is appended before it is committed, so for a moment its rows are on both sides.
+    return _unsettled(held, patience_ms).where(is_certain).union(output.read()).distinct()

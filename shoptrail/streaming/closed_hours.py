@@ -9,6 +9,7 @@ from shoptrail.functions.times import DAY_MS, HOUR_MS, arrival_ms, day_of
 from shoptrail.operators.ingest import decode_clicks
 from shoptrail.schemas import CLICK_SCHEMA, HOURLY_COUNTS_SCHEMA, POSITION_SCHEMA, PRODUCT_HOUR
 from shoptrail.sources.tables import Table
+from shoptrail.streaming.arrivals import Arrivals
 from shoptrail.streaming.clocks import on_arrival_clock, window_until
 from shoptrail.streaming.runtime import UNTIL_STOPPED, Trigger, start_query
 
@@ -28,30 +29,26 @@ class ClosedHours:
         self._open_ms = HOUR_MS + lateness_ms
 
     def start(
-        self,
-        messages: DataFrame,
-        checkpoint: str,
-        trigger: Trigger = UNTIL_STOPPED,
-        grace_ms: int = 0,
+        self, arrivals: Arrivals, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
     ) -> list[StreamingQuery]:
         """Start one query that appends the closed hours and one that appends the late clicks."""
         hour = F.col("timestamp_hour")
         is_late = arrival_ms() - self._open_ms >= hour
         closing = F.least(hour, arrival_ms() + _LONGEST_WAIT_MS) + self._open_ms
         closed = (
-            on_arrival_clock(messages, grace_ms)
+            on_arrival_clock(arrivals)
             .where(~is_late)
             .groupBy(*PRODUCT_HOUR, window_until(closing))
             .agg(*action_counts())
             .repartition(hour)
         )
-        late = decode_clicks(messages).where(is_late).select("*", day_of(arrival_ms()))
+        late = decode_clicks(arrivals.stream()).where(is_late).select("*", day_of(arrival_ms()))
         writers = {
             "counts": self.counts.stream_writer(closed),
             "late_clicks": self.late_clicks.stream_writer(late),
         }
         return [
-            start_query(messages.sparkSession, writer, f"{checkpoint}/{name}", trigger)
+            start_query(self.counts.spark, writer, f"{checkpoint}/{name}", trigger)
             for name, writer in writers.items()
         ]
 

@@ -4,31 +4,38 @@ Unlike on the wall clock, a replay or a catch-up then gives the same results as
 Behind the views, messages without a click form one extra key with a null hour, to tell the time.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.actions import COUNT_COLUMNS
 from shoptrail.functions.sketches import estimate
-from shoptrail.functions.times import SECOND_MS, day_of, slot_number
+from shoptrail.functions.times import day_of, slot_number
 from shoptrail.operators.ingest import BATCH_MS
 from shoptrail.schemas import COUNTS_SCHEMA, PRODUCT_HOUR, PRODUCT_HOUR_SCHEMA
 from shoptrail.sources.tables import Table
+from shoptrail.streaming.arrivals import Arrivals
 from shoptrail.streaming.clocks import on_arrival_clock
 from shoptrail.streaming.runtime import UNTIL_STOPPED, LiveViews, Trigger, start_query
-from shoptrail.streaming.totals import ACTIVITY_VIEW, IDLE_MS, VISITORS_VIEW, Totals
-
-SNAPSHOT_WINDOW_MS = 28 * SECOND_MS
+from shoptrail.streaming.totals import (
+    ACTIVITY_VIEW,
+    IDLE_MS,
+    SNAPSHOT_WINDOW_MS,
+    VISITORS_VIEW,
+    Totals,
+    newest_per_key,
+)
 
 _COUNTS = Totals(sketch=False)
 _SKETCHES = Totals(counts=False)
+_TOTALS_OF_VIEW = {ACTIVITY_VIEW: _COUNTS, VISITORS_VIEW: _SKETCHES}
 
 
-def _expiring(totals: Totals, messages: DataFrame, idle_ms: int, linger_ms: int) -> DataFrame:
+def _expiring(totals: Totals, arrivals: Arrivals, idle_ms: int, linger_ms: int = 0) -> DataFrame:
     # A key that has been idle for exactly the limit is still live, hence one millisecond more.
-    return totals.per_life(on_arrival_clock(messages, linger_ms + 1), idle_ms)
+    return totals.per_life(on_arrival_clock(arrivals, linger_ms + 1), idle_ms)
 
 
 def _with_arrivals(lives: DataFrame, idle_ms: int) -> DataFrame:
@@ -62,15 +69,14 @@ def expired_lives_table(spark: SparkSession, path: str) -> Table:
 
 
 def start_expiring_counts(
-    messages: DataFrame,
+    arrivals: Arrivals,
     expired: Table,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     idle_ms: int = IDLE_MS,
-    grace_ms: int = 0,
 ) -> StreamingQuery:
     """Keep running action counts, and move a key's last counts to ``expired`` when it goes idle."""
-    lives = _of_clicks(_with_arrivals(_expiring(_COUNTS, messages, idle_ms, grace_ms), idle_ms))
+    lives = _of_clicks(_with_arrivals(_expiring(_COUNTS, arrivals, idle_ms), idle_ms))
     writer = expired.stream_writer(lives.select("*", day_of("last_arrival")))
     return start_query(expired.spark, writer, checkpoint, trigger)
 
@@ -89,62 +95,64 @@ def read_live_visitors(spark: SparkSession, checkpoint: str, idle_ms: int = IDLE
     return live.select(*PRODUCT_HOUR, "last_arrival", estimate())
 
 
+def _start_view(
+    lives: DataFrame, checkpoint: str, trigger: Trigger, view: str, read: Callable[..., DataFrame]
+) -> LiveViews:
+    spark = lives.sparkSession
+    query = start_query(spark, lives.writeStream.format("noop"), checkpoint, trigger)
+    return LiveViews(spark, query, lambda: {view: read(spark, checkpoint)})
+
+
 def start_live_visitors(
-    messages: DataFrame,
-    checkpoint: str,
-    trigger: Trigger = UNTIL_STOPPED,
-    idle_ms: int = IDLE_MS,
-    grace_ms: int = 0,
+    arrivals: Arrivals, checkpoint: str, trigger: Trigger = UNTIL_STOPPED, idle_ms: int = IDLE_MS
 ) -> LiveViews:
     """Keep a visitor sketch per live key and show all of them in the view ``VisitorsByProduct``."""
-    spark = messages.sparkSession
-    lives = _expiring(_SKETCHES, messages, idle_ms, grace_ms)
-    query = start_query(spark, lives.writeStream.format("noop"), checkpoint, trigger)
-    read = partial(read_live_visitors, spark, checkpoint, idle_ms)
-    return LiveViews(spark, query, lambda: {VISITORS_VIEW: read()})
+    lives = _expiring(_SKETCHES, arrivals, idle_ms)
+    read = partial(read_live_visitors, idle_ms=idle_ms)
+    return _start_view(lives, checkpoint, trigger, VISITORS_VIEW, read)
 
 
 def read_snapshot_window(
     spark: SparkSession,
     checkpoint: str,
+    view: str = ACTIVITY_VIEW,
     idle_ms: int = IDLE_MS,
     window_ms: int = SNAPSHOT_WINDOW_MS,
 ) -> DataFrame:
-    """Each key's counts in the newest snapshot of the window that holds it, and that one's time."""
+    """Each key's value in the newest snapshot of the window that holds it, and that one's time."""
 
     def snapshot_at_or_before(time: Column) -> Column:
         return slot_number(time, BATCH_MS) * BATCH_MS
 
-    lives, newest = _read_state(_COUNTS, spark, checkpoint, idle_ms)
+    totals = _TOTALS_OF_VIEW[view]
+    lives, newest = _read_state(totals, spark, checkpoint, idle_ms)
     last_holding = snapshot_at_or_before(F.col("last_arrival") + idle_ms)
-    snapshot = F.struct(*COUNT_COLUMNS, "snapshot_time")
-    return (
+    snapshots = (
         lives.withColumn("newest", newest)
         .withColumn("window_end", snapshot_at_or_before(F.col("newest")) + BATCH_MS)
         .withColumn("snapshot_time", F.least(last_holding, "window_end"))
         .where(F.col("snapshot_time") > F.col("window_end") - window_ms)
-        .groupBy(*PRODUCT_HOUR)
-        .agg(F.max_by(snapshot, "snapshot_time").alias("snapshot"))
-        .select(*PRODUCT_HOUR, "snapshot.*")
+        .select(*PRODUCT_HOUR, *totals.figures(), "snapshot_time")
     )
+    return newest_per_key(snapshots, "snapshot_time")
 
 
 def start_snapshot_window(
-    messages: DataFrame,
+    arrivals: Arrivals,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
+    view: str = ACTIVITY_VIEW,
     idle_ms: int = IDLE_MS,
     window_ms: int = SNAPSHOT_WINDOW_MS,
-    grace_ms: int = 0,
 ) -> LiveViews:
-    """Show in ``ActivityByProduct`` each key's newest value among the recent state snapshots.
+    """Show in a ``view`` each key's newest value among the recent state snapshots.
 
-    There is a snapshot of all live keys every four seconds. None of them is stored: a key's counts
-    stay the same after its last click, so it is enough to keep an expired key in the state for
+    The view is ``ActivityByProduct`` for the counts, or ``VisitorsByProduct`` for the visitors.
+
+    There is a snapshot of all live keys every four seconds. None of them is stored: a key's value
+    stays the same after its last click, so it is enough to keep an expired key in the state for
     the length of the window. Its eviction then discards the last snapshot that held it.
     """
-    spark = messages.sparkSession
-    lives = _expiring(_COUNTS, messages, idle_ms, window_ms + grace_ms)
-    query = start_query(spark, lives.writeStream.format("noop"), checkpoint, trigger)
-    read = partial(read_snapshot_window, spark, checkpoint, idle_ms, window_ms)
-    return LiveViews(spark, query, lambda: {ACTIVITY_VIEW: read()})
+    lives = _expiring(_TOTALS_OF_VIEW[view], arrivals, idle_ms, linger_ms=window_ms)
+    read = partial(read_snapshot_window, view=view, idle_ms=idle_ms, window_ms=window_ms)
+    return _start_view(lives, checkpoint, trigger, view, read)

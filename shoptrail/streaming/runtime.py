@@ -10,6 +10,7 @@ from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
     QueryTerminatedEvent,
+    StreamingQueryProgress,
 )
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,9 @@ from shoptrail.sources.tables import empty_frame
 
 # The arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, str | bool]
+ProgressHandler = Callable[[StreamingQueryProgress], None]
+# What is done with each batch of a stream; it gets the rows and the batch's number.
+BatchConsumer = Callable[[DataFrame, int], None]
 
 
 def every(interval_ms: int) -> Trigger:
@@ -30,8 +34,9 @@ def every(interval_ms: int) -> Trigger:
 UNTIL_STOPPED: Trigger = every(BATCH_MS)
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_POLL_SECONDS = 1
+POLL_SECONDS = 1
 
+_WINDOW = "session_window"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -69,7 +74,7 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, store: BatchConsumer) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``store``.
 
     Spark turns adaptive execution off for a query with state, and with it the splitting of hot
@@ -89,35 +94,58 @@ def await_all(*queries: StreamingQuery) -> None:
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
 
 
-def read_session_state(
-    spark: SparkSession, checkpoint: str, schema: str, batch_id: int | None = None
-) -> DataFrame:
-    """The open sessions of a query that groups by a session window, as of a committed batch.
+def read_session_state(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The open sessions of a query that groups by a session window, as of its newest batch.
 
     ``schema`` names the state's columns: the keys, the window, then the aggregates, which must be
-    of the kind whose buffer is their result (count, min, max, sketch). The default is the newest
-    batch. Any Spark application that can read the checkpoint may call this.
+    of the kind whose buffer is their result (count, sum, min, max, sketch). The window is null if
+    the query groups by the keys alone. Any application that can read the checkpoint may call this.
     """
     if not any(name.isdigit() for name in files.names_in(spark, f"{checkpoint}/commits")):
         return empty_frame(spark, schema)
     # Reading needs the state coordinator, which starts with the first use of the query manager.
     _ = spark.streams
-    reader = spark.read.format("statestore")
-    if batch_id is not None:
-        reader = reader.option("batchId", batch_id)
-    # Buffers are named after their function, so names repeat; a cast renames them by position.
-    named = F.col("value").cast(StructType.fromDDL(schema))
     with default_settings(spark, _storage_settings(spark, checkpoint)):
-        return reader.load(checkpoint).select(F.inline(F.array(named)))
+        state = spark.read.format("statestore").load(checkpoint)
+
+    fields, keys = StructType.fromDDL(schema), []
+    if _WINDOW not in state.schema["value"].dataType.names:
+        keys = ["key.*", F.lit(None).cast(fields[_WINDOW].dataType).alias(_WINDOW)]
+        fields = fields[fields.names.index(_WINDOW) + 1 :]
+    # Buffers are named after their function, so names repeat; a cast renames them by position.
+    return state.select(*keys, F.inline(F.array(F.col("value").cast(fields))))
+
+
+class _ProgressListener(StreamingQueryListener):
+    def __init__(self, spark: SparkSession, last_run_id: str, handle: ProgressHandler):
+        self._session, self._last_run_id, self._handle = spark, last_run_id, handle
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Nothing is committed yet."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._handle(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if str(event.runId) == self._last_run_id:
+            self._session.streams.removeListener(self)
+
 
+def follow_progress(spark: SparkSession, handle: ProgressHandler, during: StreamingQuery) -> None:
+    """Tell ``handle`` of each batch that any query commits, as long as ``during`` runs."""
+    listener = _ProgressListener(spark, during.runId, handle)
+    spark.streams.addListener(listener)
+    if not during.isActive:
+        spark.streams.removeListener(listener)
 
-class LiveViews(StreamingQueryListener):
+
+class LiveViews:
     """Temporary views that are defined anew each time a query has committed a batch."""
 
     def __init__(
@@ -127,13 +155,9 @@ class LiveViews(StreamingQueryListener):
         define: Callable[[], Mapping[str, DataFrame]],
     ):
         self.query = query
-        self._session = spark
-        self._run_id = query.runId
         self._define = define
         self._lock = threading.Lock()
-        spark.streams.addListener(self)
-        if not query.isActive:
-            spark.streams.removeListener(self)
+        follow_progress(spark, self._on_progress, during=query)
         self.refresh()
 
     def refresh(self) -> None:
@@ -147,13 +171,6 @@ class LiveViews(StreamingQueryListener):
         self.query.awaitTermination()
         self.refresh()
 
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        """Nothing is committed yet."""
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        if str(event.progress.runId) == self._run_id:
+    def _on_progress(self, progress: StreamingQueryProgress) -> None:
+        if str(progress.runId) == self.query.runId:
             self.refresh()
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if str(event.runId) == self._run_id:
-            self._session.streams.removeListener(self)

@@ -14,13 +14,13 @@ from shoptrail.operators.merges import upsert
 from shoptrail.operators.metrics import count_actions
 from shoptrail.operators.products import TOP_PRODUCTS
 from shoptrail.operators.skew import top_per_key
-from shoptrail.schemas import CLICK_TEXT, HOURLY_COUNTS_SCHEMA, PRODUCT_HOUR
+from shoptrail.schemas import CLICK_TEXT, CLICKS_VIEW, HOURLY_COUNTS_SCHEMA, PRODUCT_HOUR
+from shoptrail.sources.rewrites import Discard
 from shoptrail.sources.tables import Table
+from shoptrail.streaming.arrivals import Arrivals
 from shoptrail.streaming.clocks import duration, on_click_clock
 from shoptrail.streaming.runtime import UNTIL_STOPPED, Trigger, for_each_batch, start_query
 
-STREAM_VIEW = "activity"
-
 TREND_WINDOW_MS = HOUR_MS
 TREND_SLIDE_MS = 10 * MINUTE_MS
 
@@ -28,13 +28,14 @@ TREND_SLIDE_MS = 10 * MINUTE_MS
 def offer_activity(messages: DataFrame) -> DataFrame:
     """Register the cleaned stream as the view ``activity``. SQL on that view gives a stream."""
     activity = decode_clicks(messages).select("timestamp_hour", *CLICK_TEXT)
-    activity.createOrReplaceTempView(STREAM_VIEW)
-    return messages.sparkSession.table(STREAM_VIEW)
+    activity.createOrReplaceTempView(CLICKS_VIEW)
+    return messages.sparkSession.table(CLICKS_VIEW)
 
 
-def running_counts_table(spark: SparkSession, path: str) -> Table:
+def running_counts_table(spark: SparkSession, path: str, discard: Discard | None = None) -> Table:
     """The table that :func:`start_upserting_counts` keeps current."""
-    return Table(spark, path, f"{HOURLY_COUNTS_SCHEMA}, under_exposed bigint", ["timestamp_hour"])
+    schema = f"{HOURLY_COUNTS_SCHEMA}, under_exposed bigint"
+    return Table(spark, path, schema, ["timestamp_hour"], discard)
 
 
 def start_upserting(
@@ -64,22 +65,21 @@ def start_upserting_counts(
     return start_upserting(counts, PRODUCT_HOUR, output, checkpoint, trigger)
 
 
-def trending_table(spark: SparkSession, path: str) -> Table:
+def trending_table(spark: SparkSession, path: str, discard: Discard | None = None) -> Table:
     """The table that :func:`start_trending` keeps current, in folders by day of the window."""
     schema = (
         "window_start bigint, place int, product string, page_view_count bigint, "
         "timestamp_day bigint"
     )
-    return Table(spark, path, schema, ["timestamp_day"])
+    return Table(spark, path, schema, ["timestamp_day"], discard)
 
 
 def start_trending(
-    messages: DataFrame,
+    arrivals: Arrivals,
     output: Table,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     places: int = TOP_PRODUCTS,
-    grace_ms: int = 0,
 ) -> StreamingQuery:
     """Rank the most viewed products in a one-hour window that slides every ten minutes.
 
@@ -98,7 +98,7 @@ def start_trending(
     window = F.window("clock", duration(TREND_WINDOW_MS), duration(TREND_SLIDE_MS))
     start = F.unix_millis("window.start")
     views = (
-        on_click_clock(messages, grace_ms)
+        on_click_clock(arrivals)
         .where(action_is(PAGE_VIEW) & F.col("product").isNotNull())
         .groupBy(window, "product")
         .agg(F.count("*").alias("page_view_count"))

@@ -8,6 +8,7 @@ from shoptrail.functions.actions import PURCHASE, action_counts
 from shoptrail.functions.times import day_of
 from shoptrail.operators.sessions import SESSION_GAP_MS
 from shoptrail.sources.tables import Table
+from shoptrail.streaming.arrivals import Arrivals
 from shoptrail.streaming.clocks import WINDOW_SCHEMA, duration, on_click_clock
 from shoptrail.streaming.runtime import UNTIL_STOPPED, Trigger, read_session_state, start_query
 
@@ -21,19 +22,18 @@ def finished_visits_table(spark: SparkSession, path: str) -> Table:
 
 
 def start_visits(
-    messages: DataFrame,
+    arrivals: Arrivals,
     finished: Table,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     gap_ms: int = SESSION_GAP_MS,
-    grace_ms: int = 0,
 ) -> StreamingQuery:
     """Group timely clicks into visits, and append each visit once no click can join it any more.
 
     A click that arrives out of order merges the two visits that it bridges.
     """
     visits = (
-        on_click_clock(messages, grace_ms)
+        on_click_clock(arrivals)
         .where(F.col("visitor").isNotNull())
         .groupBy("visitor", F.session_window("clock", duration(gap_ms)))
         .agg(

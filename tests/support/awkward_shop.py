@@ -103,7 +103,7 @@ def _listing(column, names):
 
 
 def write_awkward_shop(folder, seed=0):
-    """Write the dataset's six tables into a folder."""
+    """Write the dataset's tables into a folder."""
     random = Random(seed)
     tables = {
         "click_events": pa.Table.from_pylist(_clicks(random), rows.CLICKS),
@@ -113,5 +113,6 @@ def write_awkward_shop(folder, seed=0):
         "product_list": _listing("product", [*PRODUCTS[:2], *PRODUCTS[3:], "never clicked", ""]),
         "referrer_list": _listing("referrer", [*REFERRERS[1:], "never used", "mail"]),
     }
+    tables["retained_messages"] = tables["topic_messages"]
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shoptrail.sources.topics import FolderTopic
+from shoptrail.streaming.arrivals import Arrivals
 from tests.support.rows import MESSAGES, message
 
 
@@ -17,6 +18,7 @@ class Feed:
         self._folder = Path(folder)
         (self._folder / "topic").mkdir(parents=True)
         self.topic = FolderTopic(spark, f"{folder}/topic", start_at=start_at, files_per_batch=1)
+        self.arrivals = Arrivals(self.stream, grace_ms=0)
         self._offsets = count()
 
     def send(self, *messages):

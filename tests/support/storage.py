@@ -2,12 +2,11 @@
 
 from contextlib import contextmanager
 from pathlib import Path
-from shutil import rmtree
 from unittest.mock import patch
 
 import pytest
 
-from shoptrail.sources.tables import Table
+from shoptrail.sources import files
 
 
 class Crash(Exception):
@@ -33,13 +32,27 @@ def forget_last_commit(checkpoint):
 @contextmanager
 def crash_while_swapping(lost_folder):
     """Expect the block to die after a folder's old files are gone and before its new ones came."""
-    write = Table._write
+    move = files.move
 
-    def lose_folder(table, rows, mode):
-        if mode == "overwrite" and lost_folder.startswith(table.path):
-            rmtree(lost_folder)
+    def die_before_folder(spark, source, target, **options):
+        if target.startswith(f"{lost_folder}/"):
             raise Crash
-        write(table, rows, mode)
+        move(spark, source, target, **options)
 
-    with patch.object(Table, "_write", lose_folder), pytest.raises(Crash):
+    with patch.object(files, "move", die_before_folder), pytest.raises(Crash):
+        yield
+    assert not data_files(lost_folder)
+
+
+@contextmanager
+def meanwhile(action):
+    """Run ``action`` when a rewrite has written its new files, just before it swaps them in."""
+    move = files.move
+
+    def act_first(spark, source, target, **options):
+        if target.endswith("/_pending"):
+            action()
+        move(spark, source, target, **options)
+
+    with patch.object(files, "move", act_first):
         yield

@@ -70,6 +70,21 @@ def test_replacing_runs_repeat_without_doubling_and_keep_other_hours(spark, arch
     assert data_files(f"{output.path}/timestamp_hour=0") == early_hour
 
 
+def test_runs_offer_their_input_to_sql_and_leave_nothing_behind(spark, archive, output):
+    def held():
+        scratch = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/scratch-*")
+        return set(scratch), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    archive.append(frame(spark, ARCHIVE_ROWS, [archived(0), archived(NOON, (3, 4))]))
+    run_batch_layer(archive, output, as_of=0)
+    after_one_run = held()
+    for hours in (1, 2):
+        run_batch_layer(archive, output, as_of=NOON // SECOND, look_back_hours=hours)
+    assert held() == after_one_run
+    offered = spark.sql("SELECT page, topic, until_offset FROM activity")
+    assert_rows(offered, [("home", "shop", "4")])
+
+
 def test_served_counts_take_each_message_once_through_a_crash_and_repeats(spark, place):
     counts = ServingCounts(spark, place("serving"))
     counts.load_archive(frame(spark, ARCHIVE_ROWS, [archived(), archived(product=None)]))
@@ -103,6 +118,25 @@ def test_profiles_ignore_a_repeated_load_and_keep_the_newest_product(spark, plac
     assert_rows(profiles.read(), [("v1", 1, 9, 4, 1, 0, 3, "b"), ("", 3, 3, 1, 0, 0, 1, "mug")])
 
 
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 3, 1, 2)])
+def test_loads_give_the_same_profiles_in_any_order_and_across_folds(spark, place, order):
+    profiles = VisitorProfiles(spark, place("profiles"), loads_per_fold=2)
+    loads = {1: [click(1, "purchase"), click(1, visitor="v2")], 2: [click(2)], 3: [click(3)]}
+    for load_no in order:
+        profiles.merge_load(frame(spark, CLICKS, loads[load_no]), load_no)
+    assert_rows(profiles.read(), [("v1", 1, 3, 3, 1, 0, 2, "mug"), ("v2", 1, 1, 1, 0, 0, 1, "mug")])
+
+
+def test_a_small_load_writes_only_its_own_visitors(spark, place):
+    profiles = VisitorProfiles(spark, place("profiles"))
+    profiles.merge_load(frame(spark, CLICKS, (click(visitor=f"v{n}") for n in range(99))), 0)
+    profiles.fold()
+    before = data_files(place("profiles"))
+    profiles.merge_load(frame(spark, CLICKS, [click()]), 1)
+    assert before.items() < data_files(place("profiles")).items()
+    assert (spark.read.parquet(place("profiles")).count(), profiles.read().count()) == (100, 99)
+
+
 def test_only_named_visitors_above_the_limit_are_crawlers(spark, place):
     clicks = [
         *[click(visitor="at the limit")] * 20,

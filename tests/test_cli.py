@@ -3,14 +3,17 @@
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from shoptrail.cli import main, open_topic
+from shoptrail.cli import main
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.topics import KafkaTopic
 from tests.support.rows import CLICKS, NOON, SECOND, click, frame
 
+COUNT_ACTIVITY = "SELECT count(*) AS clicks FROM activity"
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -54,12 +57,20 @@ def test_clicks_go_through_both_layers_and_the_archive_is_kept_tidy(spark, run,
     printed = run("batch-layer", archive=archive, output=place("batch"), as_of=NOON // SECOND)
     assert table_lines(printed)[1::2] == [f"|mug|{NOON}|1|", f"|mug|{NOON}|2|0|2|"]
 
-    assert run("compact", archive=archive) == "compacted 2 folders\n"
+    counted = run("query-archive", archive=archive, as_of=NOON // SECOND, sql=COUNT_ACTIVITY)
+    assert table_lines(counted) == ["|clicks|", "|4|"]
+
+    assert run("compact", archive=archive).endswith("compacted 2 folders\n")
     assert run("repair", archive=archive) == ""
     assert run("refill", archive=archive, source=place("topic")) == "recovered 0 clicks\n"
-    obsolete = run("expire", archive=archive, summary=place("summary"), before_hour=NOON)
-    assert obsolete == f"file:{archive}/topic=shop/{obsolete.split('/')[-2]}/timestamp_hour=0\n"
-    assert Archive(spark, archive).read().count() == 6, "deleting is left to the archive's owner"
+    printed = run("expire", archive=archive, summary=place("summary"), before_hour=NOON)
+    expired_files = Path(printed.split()[-1]).glob("old/*/*/timestamp_hour=0/part-*")
+    assert Archive(spark, archive).read().count() == 4
+    assert any(expired_files), "deleting is left to the archive's owner"
+
+    tables = {"archive": archive, "counts": place("batch"), "sketches": place("sketches")}
+    assert run("erase", requests=place("clicks"), **tables).count("you may delete") == 3
+    assert Archive(spark, archive).read().count() == 0
 
 
 def test_text_logs_go_out_and_come_in(spark, run, place, small_shop):
@@ -79,6 +90,13 @@ def test_a_plan_is_printed_or_stored(spark, run, place, small_shop):
     assert spark.read.parquet(place("result")).count() == len(printed) - 1
 
 
-def test_a_kafka_address_opens_a_kafka_topic(spark):
-    topic = open_topic(spark, "kafka://one:9092,two:9092", [("shop", 12)])
-    assert topic == KafkaTopic(spark, "one:9092,two:9092", {"shop": 12}, "latest")
+def test_topic_names_and_consumer_settings_reach_the_kafka_source(spark, run, place):
+    # The login is made up for the test.
+    login = "made.up.Module required user=made-up;"
+    options = {"kafka.sasl.jaas.config": login, "maxOffsetsPerTrigger": "500"}
+    with patch("shoptrail.cli.start_speed_layer") as start:
+        flags = (f"--option={name}={value}" for name, value in options.items())
+        where = {"archive": place("archive"), "checkpoint": place("checkpoint")}
+        run("speed-layer", *flags, source="kafka://one:9092,two:9092", topic="shop", **where)
+    topic = start.call_args.args[0]
+    assert topic == KafkaTopic(spark, "one:9092,two:9092", ["shop"], "latest", options)

@@ -1,4 +1,4 @@
-"""Compaction, repair and retention of the archive."""
+"""Compaction, repair, retention and erasure of the archive."""
 
 from pathlib import Path
 from unittest.mock import patch
@@ -6,11 +6,25 @@ from unittest.mock import patch
 import pytest
 
 from shoptrail.jobs import maintenance
+from shoptrail.jobs.batch_layer import batch_table, run_batch_layer
+from shoptrail.jobs.erasure import erase_visitors
+from shoptrail.jobs.serving import VisitorSketches
 from shoptrail.sources.archive import Archive
+from shoptrail.sources.rewrites import RewritePending
 from shoptrail.sources.workspace import Workspace
 from tests.support.results import assert_rows, bag
-from tests.support.rows import ARCHIVE_ROWS, HOUR, MESSAGES, NOON, archived, click, frame, message
-from tests.support.storage import Crash, crash_while_swapping, data_files
+from tests.support.rows import (
+    ARCHIVE_ROWS,
+    CLICKS,
+    HOUR,
+    MESSAGES,
+    NOON,
+    archived,
+    click,
+    frame,
+    message,
+)
+from tests.support.storage import Crash, crash_while_swapping, data_files, meanwhile
 
 
 @pytest.fixture
@@ -20,7 +34,7 @@ def workspace(spark):
 
 @pytest.fixture
 def archive(spark, workspace):
-    return Archive(spark, workspace.path("archive").removeprefix("file:"))
+    return Archive(spark, workspace.path("archive").removeprefix("file:"), workspace.remove)
 
 
 @pytest.fixture
@@ -51,7 +65,7 @@ def test_a_folder_above_the_target_size_is_split_evenly(spark, archive):
     stored_bytes = sum(file.stat().st_size for file in Path(archive.path).rglob("part-*"))
     maintenance.compact(archive, target_file_bytes=stored_bytes // 2 + 1)
 
-    rows_per_file = bag(archive.read_with_files(), "file").values()
+    rows_per_file = bag(archive.read(with_files=True), "file").values()
     assert len(rows_per_file) == 2
     assert sum(rows_per_file) == 600
     assert min(rows_per_file) > 200
@@ -67,27 +81,60 @@ def test_a_compaction_that_lost_a_folder_can_be_run_again(fragmented):
     assert len(data_files(fragmented.path)) == 2
 
 
+def test_readers_refuse_a_half_rewritten_archive_until_it_is_recovered(spark, fragmented, place):
+    rows, output = bag(fragmented.read()), batch_table(spark, place("batch"))
+    with crash_while_swapping(folder_of(fragmented, NOON)):
+        maintenance.compact(fragmented)
+    readers = fragmented.read, fragmented.positions, fragmented.stream
+    for read in (*readers, lambda: run_batch_layer(fragmented, output, as_of=0)):
+        with pytest.raises(RewritePending):
+            read()
+
+    fragmented.append(frame(spark, ARCHIVE_ROWS, [archived(product="after the crash")]))
+    fragmented.recover()
+    assert bag(fragmented.read().where("product = 'mug'")) == rows
+    assert fragmented.read().count() == rows.total() + 1
+
+
+@pytest.mark.parametrize("job", [maintenance.compact, maintenance.drop_reread_batches])
+def test_a_click_that_is_appended_during_a_rewrite_survives(spark, archive, job):
+    for offsets in ((0, 9), (2, 3)):
+        archive.append(frame(spark, ARCHIVE_ROWS, [archived(offsets=offsets)]))
+    late = frame(spark, ARCHIVE_ROWS, [archived(offsets=(9, 10))])
+    with meanwhile(lambda: archive.append(late)):
+        job(archive)
+    kept = archive.read().where("from_offset != '2'")
+    assert_rows(kept.select("until_offset"), [("9",), ("10",)])
+    assert len(list(Path(archive.path).rglob("part-*"))) == 2
+
+
+def test_without_a_discard_function_no_file_is_deleted(spark, fragmented):
+    names = {file.name for file in Path(fragmented.path).rglob("part-*")}
+    maintenance.compact(Archive(spark, fragmented.path))
+    assert names < {file.name for file in Path(fragmented.path, "_replaced").rglob("part-*")}
+
+
 def test_a_copy_with_missing_rows_replaces_nothing(fragmented):
-    before, rows = data_files(fragmented.path), fragmented.read()
+    before, write = data_files(fragmented.path), fragmented._write
     with (
-        patch.object(Archive, "read_folders", side_effect=[rows.limit(5), rows]),
+        patch.object(fragmented, "_write", lambda rows, *how: write(rows.limit(5), *how)),
         pytest.raises(maintenance.RowCountMismatch),
     ):
         maintenance.compact(fragmented)
     assert data_files(fragmented.path) == before
 
 
-def test_repair_drops_only_ranges_within_a_wider_one(spark, archive, workspace):
+def test_repair_drops_only_ranges_within_a_wider_one(spark, archive):
     kept = [archived(0, (8, 100))] * 2 + [archived(HOUR, (90, 110))]
     reread = [archived(0, (8, 9)), archived(2 * HOUR, (9, 100))]
     archive.append(frame(spark, ARCHIVE_ROWS, kept + reread))
     unaffected = data_files(folder_of(archive, HOUR))
 
-    dropped = maintenance.drop_reread_batches(archive, workspace.remove)
+    dropped = maintenance.drop_reread_batches(archive)
     assert_rows(dropped, [("shop", 0, 0, 1), ("shop", 0, 2 * HOUR, 1)])
     assert_rows(archive.read().select("until_offset"), [("100",), ("100",), ("110",)])
     assert data_files(folder_of(archive, HOUR)) == unaffected
-    assert_rows(maintenance.drop_reread_batches(archive, workspace.remove), [])
+    assert_rows(maintenance.drop_reread_batches(archive), [])
 
 
 def test_a_refill_takes_only_what_lies_in_a_gap_and_only_once(spark, archive):
@@ -111,11 +158,7 @@ def test_a_refill_that_died_midway_is_completed_and_leaves_expired_hours_out(spa
     skipped = [message(click(hours * HOUR), offset=hours) for hours in (1, 2, 3)]
     messages = frame(spark, MESSAGES, skipped)
 
-    def append_one_and_crash(rows):
-        Archive.append(archive, rows.limit(1))
-        raise Crash
-
-    with patch.object(archive, "append", append_one_and_crash), pytest.raises(Crash):
+    with crash_while_swapping(folder_of(archive, 3 * HOUR)):
         maintenance.refill_gaps(archive, messages, from_hour=2 * HOUR)
     maintenance.refill_gaps(archive, messages, from_hour=2 * HOUR)
     assert bag(archive.read(), "timestamp_hour") == {(NOON,): 2, (2 * HOUR,): 1, (3 * HOUR,): 1}
@@ -127,16 +170,49 @@ def test_figures_and_positions_outlive_expired_hours(spark, archive, workspace):
     kept_files = data_files(folder_of(archive, NOON))
     expired = maintenance.ExpiredHours(spark, workspace.path("expired"))
 
-    def remove_one_and_crash(folder):
-        workspace.remove(folder)
-        raise Crash
-
-    with pytest.raises(Crash):
-        maintenance.expire_hours(archive, NOON, expired, remove_one_and_crash)
-    maintenance.expire_hours(archive, NOON, expired, workspace.remove)
+    with patch.object(archive, "rewrite", side_effect=Crash), pytest.raises(Crash):
+        maintenance.expire_hours(archive, NOON, expired)
+    maintenance.expire_hours(archive, NOON, expired)
 
     assert_rows(expired.figures.read(), [("mug", 0, 0, 0, 2, 2, 1)])
     assert_rows(archive.positions(), [("shop", 0, 2), ("retired", 0, 10)])
     assert len(data_files(archive.path)) == 1
     assert data_files(folder_of(archive, NOON)) == kept_files
-    assert_rows(maintenance.expire_hours(archive, NOON, expired, workspace.remove), [])
+    assert_rows(maintenance.expire_hours(archive, NOON, expired), [])
+
+
+def test_expiring_refilling_and_expiring_counts_each_click_once(spark, archive, workspace):
+    hours = [NOON, 0, 0, NOON]
+    messages = frame(spark, MESSAGES, (message(click(hour), n) for n, hour in enumerate(hours)))
+    all_but_a_lost_one = (archived(hours[n], (n, n + 1)) for n in (0, 1, 3))
+    archive.append(frame(spark, ARCHIVE_ROWS, all_but_a_lost_one))
+    expired = maintenance.ExpiredHours(spark, workspace.path("expired"))
+
+    maintenance.expire_hours(archive, NOON, expired)
+    assert_rows(maintenance.refill_gaps(archive, messages).select("msg_offset"), [(2,)])
+    maintenance.expire_hours(archive, NOON, expired)
+    assert_rows(expired.figures.read().select("page_view_count", "expiry_no"), [(1, 1), (1, 2)])
+
+
+def test_erased_visitors_stay_erased_and_positions_stay(spark, archive, workspace):
+    stored = [(0, "stays"), (HOUR, "goes"), (NOON, None), (NOON, "goes"), (2 * HOUR, "goes")]
+    rows = [archived(hour, (n, n + 1), visitor=name) for n, (hour, name) in enumerate(stored)]
+    archive.append(frame(spark, ARCHIVE_ROWS, rows))
+    counts = batch_table(spark, workspace.path("counts"), workspace.remove)
+    sketches = VisitorSketches(spark, workspace.path("sketches"), workspace.remove)
+    run_batch_layer(archive, counts, as_of=0)
+    sketches.add(archive.read())
+    unaffected = data_files(folder_of(archive, 0))
+
+    requests = frame(spark, CLICKS, (click(visitor=v) for v in ("goes", "goes", "unknown", None)))
+    erased = erase_visitors(requests, archive, counts, sketches.table)
+    assert_rows(erased, [("mug", hour, 1) for hour in (HOUR, 2 * HOUR, NOON)])
+    assert_rows(erase_visitors(requests, archive, counts, sketches.table), [])
+
+    assert_rows(counts.read(), [("mug", 0, 0, 0, 1), ("mug", NOON, 0, 0, 1)])
+    assert_rows(sketches.estimates(), [("mug", 0, 1), ("mug", NOON, 0)])
+    assert not any(b"goes" in file.read_bytes() for file in Path(archive.path).rglob("part-*"))
+    assert data_files(folder_of(archive, 0)) == unaffected
+    assert_rows(archive.positions(), [("shop", 0, 5)])
+    retained = frame(spark, MESSAGES, [message(click(HOUR, visitor="goes"), offset=1)])
+    assert_rows(maintenance.refill_gaps(archive, retained), [])

@@ -1,5 +1,6 @@
 """Every plan against the SQL that stands beside it."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -67,6 +68,7 @@ JOBS = {
     batch_layer.batch_layer_append_runs: batch_layer.BATCH_LAYER_APPEND_RUNS_SQL,
     batch_layer.batch_layer_job: batch_layer.BATCH_LAYER_JOB_SQL,
     batch_layer.batch_layer_replace_hours: batch_layer.BATCH_LAYER_REPLACE_HOURS_SQL,
+    batch_layer.batch_view_queries: batch_layer.BATCH_VIEW_QUERIES_SQL,
     batch_layer.serving_merge_activity: batch_layer.SERVING_MERGE_ACTIVITY_SQL,
     batch_layer.topic_to_batch_table: batch_layer.TOPIC_TO_BATCH_TABLE_SQL,
     speed_layer.speed_layer_resume_from_archive: speed_layer.SPEED_LAYER_RESUME_FROM_ARCHIVE_SQL,
@@ -96,6 +98,7 @@ SKETCHED_JOBS = {
     speed_layer.speed_layer_restart: speed_layer.SPEED_LAYER_RESTART_EXACT_SQL,
     speed_layer.stream_archive_replay: speed_layer.STREAM_ARCHIVE_REPLAY_EXACT_SQL,
     streams.stream_live_visitor_state: streams.STREAM_LIVE_VISITOR_STATE_EXACT_SQL,
+    streams.stream_visitor_window: streams.STREAM_VISITOR_WINDOW_EXACT_SQL,
 }
 
 SKETCHED_COLUMNS = {
@@ -143,6 +146,27 @@ def test_visitor_estimates_are_close_and_all_else_is_exact(spark, plan, sql, sho
     assert_sketch_accuracy(records(result), run_sql(sql, shop), *estimated)
 
 
+def test_erased_visitors_leave_no_trace_in_the_figures(spark, small_shop):
+    expected = run_sql(archive.ARCHIVE_ERASE_VISITORS_EXACT_SQL, small_shop)
+    assert any(row["rows_erased"] and not row["rows_kept"] for row in expected)
+    found = records(archive.archive_erase_visitors(spark, small_shop))
+    assert_sketch_accuracy(found, expected, "unique_visitors")
+
+
+def test_a_refill_recovers_lost_batches_from_the_retained_messages(spark, medium_shop):
+    found = records(archive.archive_gap_refill(spark, medium_shop))
+    assert sum(row["rows_added"] for row in found) > 0
+    assert_same_records(found, run_sql(archive.ARCHIVE_GAP_REFILL_SQL, medium_shop))
+
+
+def test_a_catch_up_reads_the_backlog_in_bounded_batches(spark, small_shop):
+    caught_up = speed_layer.speed_layer_catch_up(spark, small_shop)
+    expected = run_sql(speed_layer.PENDING_MESSAGES_SQL, small_shop)
+    assert_same_records(records(caught_up.drop("largest_batch")), expected)
+    backlog = sum(row["messages_read"] for row in expected)
+    assert 1 <= caught_up.first().largest_batch <= math.ceil(backlog / 4)
+
+
 def test_published_clicks_decode_to_their_source_rows(spark, shop):
     published = messages.publish_clicks(spark, shop).drop("msg_value")
     expected = run_sql(messages.PUBLISHED_CLICKS_WITHOUT_VALUES_SQL, shop)

@@ -2,8 +2,10 @@
 
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.sources.archive import Archive
 from shoptrail.streaming.archiving import quarantine_table
@@ -114,3 +116,60 @@ def test_a_stream_can_follow_an_archive_from_before_its_first_file(spark, place,
     finally:
         query.stop()
     assert_rows(read_running_totals(spark, place("checkpoint")), [("mug", NOON, 0, 0, 1, 1)])
+
+
+def test_a_replay_without_expiry_keeps_every_key_however_long_it_takes(spark, place, archive):
+    for product in ("first", "second"):
+        archive.append(frame(spark, ARCHIVE_ROWS, [archived(product=product)]))
+        query = start_running_totals(archive.stream(), place("state"), UNTIL_CAUGHT_UP, None)
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == 1
+        assert "watermark" not in query.lastProgress.eventTime
+    totals = read_running_totals(spark, place("state"))
+    assert_rows(totals, [("first", NOON, 0, 0, 1, 1), ("second", NOON, 0, 0, 1, 1)])
+
+
+def test_each_message_is_read_once_for_all_outputs(spark, place, archive):
+    feed, reads = Feed(spark, place("feed")), spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda _: reads.add(1) is None, "boolean").asNondeterministic()
+    topic = Mock(wraps=feed.topic, spark=spark)
+    topic.stream.return_value = feed.stream().where(noted("msg_offset"))
+    feed.arrive(NOON, click(), click(visitor="v2"), b"junk")
+    feed.arrive(NOON, click())
+    quarantine = quarantine_table(spark, place("quarantine"))
+    start_speed_layer(
+        topic, archive, place("checkpoint"), UNTIL_CAUGHT_UP, quarantine=quarantine
+    ).await_termination()
+
+    assert reads.value == 4
+    assert (archive.read().count(), quarantine.read().count()) == (3, 1)
+    assert_rows(spark.table(ACTIVITY_VIEW), [("mug", NOON, 0, 0, 3)])
+    assert_rows(spark.table(VISITORS_VIEW), [("mug", NOON, 2)])
+
+
+def test_partial_totals_are_deleted_once_they_are_merged(spark, place, archive):
+    feed = Feed(spark, place("feed"))
+    with start_speed_layer(feed.topic, archive, place("checkpoint"), every(0)) as speed_layer:
+        for _ in range(5):
+            feed.arrive(NOON, click())
+            speed_layer.catch_up()
+    assert len(list(Path(place("checkpoint")).glob("partial_totals/*/*"))) <= 3
+    assert_rows(spark.table(ACTIVITY_VIEW), [("mug", NOON, 0, 0, 5)])
+
+
+def test_both_views_show_a_key_for_a_while_after_it_expired(spark, place, archive):
+    feed, checkpoint = Feed(spark, place("feed")), place("checkpoint")
+    for action in ("page_view", "purchase"):
+        feed.arrive(NOON, click(action=action, visitor=action))
+        start_speed_layer(feed.topic, archive, checkpoint, UNTIL_CAUGHT_UP, 1).await_termination()
+    assert_rows(read_running_totals(spark, totals_checkpoint(checkpoint)), [])
+    assert_rows(spark.table(ACTIVITY_VIEW), [("mug", NOON, 1, 0, 0)])
+    assert_rows(spark.table(VISITORS_VIEW), [("mug", NOON, 1)])
+
+
+def test_a_sketch_of_many_visitors_stays_accurate_across_a_restart(spark, place, archive):
+    feed, checkpoint = Feed(spark, place("feed")), place("checkpoint")
+    for first in (0, 10_000):
+        feed.arrive(NOON, *(click(visitor=f"v{n}") for n in range(first, first + 15_000)))
+        start_speed_layer(feed.topic, archive, checkpoint, UNTIL_CAUGHT_UP).await_termination()
+    assert spark.table(VISITORS_VIEW).first().unique_visitors == pytest.approx(25_000, rel=0.05)

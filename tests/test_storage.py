@@ -2,7 +2,7 @@
 
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from shoptrail.sources.workspace import (
     SHARED_FOLDER_SETTING,
     Materialized,
     Workspace,
+    scratch_scope,
     shared_folder,
 )
 from tests.support.results import assert_rows
@@ -50,6 +51,20 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session)
 
 
+def test_without_a_configured_folder_the_warehouse_is_used(spark):
+    with patch("shoptrail.sources.workspace._configured_folder", return_value=None):
+        assert shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
+
+
+def test_a_scope_releases_what_was_stored_within_it_and_nothing_else(spark, tmp_path):
+    with patch("shoptrail.sources.workspace._configured_folder", return_value=str(tmp_path)):
+        outside = Materialized(spark.range(3))
+        for _ in range(2):
+            with scratch_scope():
+                assert Materialized(outside.frame).frame.count() == 3
+    assert len(list(tmp_path.glob("*/scratch-*"))) == 1
+
+
 def test_a_workspace_deletes_nothing_outside_itself(spark, tmp_path):
     workspace = Workspace(spark, "test")
     for outside in (str(tmp_path), workspace.root, workspace.path("../other")):
@@ -94,6 +109,11 @@ def test_append_missing_completes_a_half_finished_write(table, given):
     assert_rows(table.read(), [*rows, ("other", 1, 0)])
 
 
+def test_rows_in_very_many_partitions_find_their_neighbours_by_a_join(spark, table, given):
+    table.append(given(("near", 1, 4999), ("far", 1, 5000)))
+    assert_rows(table.read_near(spark.range(5000).toDF("hour")), [("near", 1, 4999)])
+
+
 def test_upsert_treats_null_as_a_key_and_leaves_other_folders_alone(table, given):
     table.append(given((None, 1, 0), ("", 1, 0), ("a", 1, 1)))
     other_folder = data_files(f"{table.path}/hour=1")

@@ -1,10 +1,12 @@
 """The stateful streams at the edges of their windows, over hand-cut batches and restarts."""
 
 import time
+from pathlib import Path
 
 import pytest
 
-from shoptrail.streaming import archiving, carts, expiry, serving, visits
+from shoptrail.streaming import carts, expiry, resends, serving, visits
+from shoptrail.streaming.arrivals import ArrivalGate, stragglers_table
 from shoptrail.streaming.closed_hours import ClosedHours
 from shoptrail.streaming.runtime import (
     UNTIL_CAUGHT_UP,
@@ -16,7 +18,7 @@ from shoptrail.streaming.runtime import (
 from shoptrail.streaming.totals import ACTIVITY_VIEW, VISITORS_VIEW
 from tests.support.feed import Feed
 from tests.support.results import assert_rows, bag
-from tests.support.rows import DAY, HOUR, MINUTE, NOON, SECOND, click
+from tests.support.rows import DAY, HOUR, MINUTE, NOON, SECOND, click, message
 from tests.support.storage import data_files, forget_last_commit
 
 IDLE = 2 * HOUR
@@ -37,14 +39,31 @@ def checkpoint(place):
 def catch_up(feed, checkpoint):
     """Runs a job that fills a table until it has read the whole feed; returns its query."""
 
-    def run(start, table, **options):
-        query = start(feed.stream(), table, checkpoint, UNTIL_CAUGHT_UP, **options)
+    def run(start, table, given=feed.arrivals, **options):
+        query = start(given, table, checkpoint, UNTIL_CAUGHT_UP, **options)
         await_all(query)
         return query
 
     return run
 
 
+@pytest.fixture
+def stragglers(spark, place):
+    return stragglers_table(spark, place("stragglers"))
+
+
+@pytest.fixture
+def through_gate(feed, stragglers, place):
+    """Lets all of the feed pass a gate with a grace of ten seconds; returns the arrivals."""
+
+    def run():
+        gate = ArrivalGate(feed.stream(), stragglers, place("gate"), 10 * SECOND, UNTIL_CAUGHT_UP)
+        await_all(gate.query)
+        return gate.arrivals
+
+    return run
+
+
 def keys_in_state(query):
     return query.lastProgress.stateOperators[0].numRowsTotal
 
@@ -83,7 +102,7 @@ def test_a_life_ends_only_after_more_than_the_idle_time(spark, place, feed, chec
 
 
 def test_the_visitors_view_follows_a_running_query_by_itself(spark, feed, checkpoint):
-    views = expiry.start_live_visitors(feed.stream(), checkpoint, every(0))
+    views = expiry.start_live_visitors(feed.arrivals, checkpoint, every(0))
     try:
         assert_rows(spark.table(VISITORS_VIEW), [])
         feed.arrive(NOON, click(), click(visitor="v2"), click(product="idle"))
@@ -97,14 +116,16 @@ def test_the_visitors_view_follows_a_running_query_by_itself(spark, feed, checkp
         views.query.stop()
 
 
-def test_an_expired_key_stays_visible_for_the_snapshot_window(spark, feed, checkpoint):
+@pytest.mark.parametrize("view, value", [(ACTIVITY_VIEW, (0, 0, 1)), (VISITORS_VIEW, (1,))])
+def test_an_expired_key_stays_visible_for_the_snapshot_window(spark, feed, checkpoint, view, value):
     def view_at(arrival):
         feed.arrive(arrival, TICK)
-        expiry.start_snapshot_window(feed.stream(), checkpoint, UNTIL_CAUGHT_UP).await_termination()
-        return spark.table(ACTIVITY_VIEW)
+        views = expiry.start_snapshot_window(feed.arrivals, checkpoint, UNTIL_CAUGHT_UP, view)
+        views.await_termination()
+        return spark.table(view)
 
     feed.arrive(NOON, click())
-    assert_rows(view_at(NOON + IDLE + 24 * SECOND - 1), [("mug", NOON, 0, 0, 1, NOON + IDLE)])
+    assert_rows(view_at(NOON + IDLE + 24 * SECOND - 1), [("mug", NOON, *value, NOON + IDLE)])
     assert_rows(view_at(NOON + IDLE + 24 * SECOND), [])
 
 
@@ -112,7 +133,7 @@ def test_a_closed_hour_is_written_once_and_later_clicks_go_aside(spark, place, f
     hours, closing = ClosedHours(spark, place("hours")), NOON + 3 * HOUR
 
     def run():
-        queries = hours.start(feed.stream(), checkpoint, UNTIL_CAUGHT_UP)
+        queries = hours.start(feed.arrivals, checkpoint, UNTIL_CAUGHT_UP)
         await_all(*queries)
         return queries[0]
 
@@ -129,30 +150,69 @@ def test_a_closed_hour_is_written_once_and_later_clicks_go_aside(spark, place, f
     assert keys_in_state(counting) == 1, "only the hour in the future"
 
 
+def test_a_lagging_partition_is_counted_or_set_aside(spark, place, feed, stragglers, through_gate):
+    hours, closing = ClosedHours(spark, place("hours")), NOON + 3 * HOUR
+
+    def on_time_but_read(seconds_behind):
+        for _ in range(2):
+            feed.arrive(closing - 1 + seconds_behind * SECOND, TICK)
+        await_all(*hours.start(through_gate(), place("checkpoint"), UNTIL_CAUGHT_UP))
+        feed.send(message(click(action="purchase"), seconds_behind, closing - 1, partition=1))
+        through_gate()
+        forget_last_commit(place("gate/source"))
+
+    on_time_but_read(10)
+    on_time_but_read(11)
+    await_all(*hours.start(through_gate(), place("checkpoint"), UNTIL_CAUGHT_UP))
+    assert_rows(hours.read(), [("mug", NOON, 1, 0, 0, 0)])
+    assert_rows(stragglers.read().select("kafka_partition", "msg_offset"), [(1, 11)])
+
+
 def test_upserts_survive_a_repeated_batch(spark, place, feed, checkpoint, catch_up):
     table = serving.running_counts_table(spark, place("counts"))
     feed.arrive(NOON, *[click(product=None)] * 7, click(action="purchase", product=None))
-    catch_up(serving.start_upserting_counts, table)
+    catch_up(serving.start_upserting_counts, table, feed.stream())
     forget_last_commit(checkpoint)
     feed.arrive(NOON + 9 * DAY, click(action="purchase", product=None), click())
-    catch_up(serving.start_upserting_counts, table)
+    catch_up(serving.start_upserting_counts, table, feed.stream())
 
     assert_rows(table.read(), [(None, NOON, 2, 0, 7, 3), ("mug", NOON, 0, 0, 1, 0)])
-    assert spark.sql(f"SELECT product FROM {serving.STREAM_VIEW}").isStreaming
+    assert spark.sql("SELECT product FROM activity").isStreaming
 
 
 def test_copies_are_found_across_batches_and_restarts(spark, place, feed, checkpoint, catch_up):
-    table = archiving.distinct_clicks_table(spark, place("clicks"))
+    table = resends.distinct_clicks_table(spark, place("clicks"))
     feed.arrive(NOON, click(page=None), click(page=None), click(-1))
-    catch_up(archiving.start_dropping_resends, table)
+    catch_up(resends.start_dropping_resends, table, feed.stream())
     forget_last_commit(checkpoint)
     feed.arrive(NOON + 400 * DAY, click(page=None), click(page=""), click(-1))
-    catch_up(archiving.start_dropping_resends, table)
+    catch_up(resends.start_dropping_resends, table, feed.stream())
 
     stored = table.read().select("adjusted_timestamp", "page")
     assert_rows(stored, [(NOON, None), (NOON, ""), (-1, "home")])
 
 
+def test_dropping_resends_reads_no_history_but_that_of_other_checkpoints(spark, place, feed):
+    table = resends.distinct_clicks_table(spark, place("clicks"))
+    query = resends.start_dropping_resends(feed.stream(), table, place("first"), every(0))
+    try:
+        feed.arrive(NOON, *(click(NOON + n) for n in range(100)))
+        query.processAllAvailable()
+        history = {file: file.read_bytes() for file in Path(table.path).rglob("part-*")}
+        for file in history:
+            file.write_text("made up for the test: reading this would fail")
+        feed.arrive(NOON, click(NOON + 99), click(NOON + 100))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    for file, content in history.items():
+        file.write_bytes(content)
+
+    feed.arrive(NOON, click(NOON), click(NOON + 101))
+    await_all(resends.start_dropping_resends(feed.stream(), table, place("next"), UNTIL_CAUGHT_UP))
+    assert_rows(table.read().select("adjusted_timestamp"), [(NOON + n,) for n in range(102)])
+
+
 def test_an_unranked_product_can_overtake_and_old_windows_go(spark, place, feed, catch_up):
     table = serving.trending_table(spark, place("trending"))
     feed.arrive(NOON, click(), click(), click(product="pot"))
@@ -192,15 +252,35 @@ def test_a_cart_is_abandoned_once_nothing_can_settle_it(spark, place, feed, chec
     feed.arrive(added, *(click(added, "add_to_cart", visitor=name) for name in shoppers))
     feed.arrive(added + 3 * HOUR, click(added + HOUR, "purchase", visitor="last moment"))
     catch_up(carts.start_abandoned_carts, table)
-    assert_rows(table.read(), [])
+    assert_rows(carts.read_abandoned_carts(table, checkpoint), [])
 
     feed.arrive(added + 3 * HOUR + 1, TICK)
     catch_up(carts.start_abandoned_carts, table)
     abandoned = [("just before",), ("too slow",), ("never",), ("never",)]
+    assert_rows(carts.read_abandoned_carts(table, checkpoint).select("visitor"), abandoned)
+
+    feed.arrive(added + 4 * HOUR, TICK)
+    catch_up(carts.start_abandoned_carts, table)
     assert_rows(table.read().select("visitor"), abandoned)
 
     forget_last_commit(checkpoint)
     feed.arrive(added + DAY, TICK)
-    query = catch_up(carts.start_abandoned_carts, table)
+    catch_up(carts.start_abandoned_carts, table)
     assert_rows(table.read().select("visitor"), abandoned)
-    assert keys_in_state(query) == 0
+    state = spark.read.format("statestore").load(checkpoint)
+    assert state.count() == 1, "only the key that tells the time"
+
+
+def test_a_purchase_in_a_lagging_partition_still_settles_its_cart(
+    spark, place, feed, checkpoint, catch_up, through_gate
+):
+    table = carts.abandoned_carts_table(spark, place("carts"))
+    feed.arrive(NOON, click(NOON, "add_to_cart"), click(NOON, "add_to_cart", visitor="never"))
+    feed.arrive(NOON + 3 * HOUR + 5 * SECOND, TICK)
+    catch_up(carts.start_abandoned_carts, table, through_gate())
+    assert_rows(carts.read_abandoned_carts(table, checkpoint), [])
+
+    feed.send(message(click(NOON + HOUR, "purchase"), arrival=NOON + 3 * HOUR, partition=1))
+    feed.arrive(NOON + DAY, TICK)
+    catch_up(carts.start_abandoned_carts, table, through_gate())
+    assert_rows(table.read().select("visitor"), [("never",)])

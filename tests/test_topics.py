@@ -3,6 +3,7 @@
 import json
 from itertools import chain, pairwise
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
@@ -14,9 +15,18 @@ from shoptrail.operators.ingest import encode_messages
 from shoptrail.schemas import MESSAGE_SCHEMA
 from shoptrail.sources import files
 from shoptrail.sources.replay import BY_OFFSET, Replay, replayed
-from shoptrail.sources.topics import FolderTopic, KafkaTopic, offsets_from_json, offsets_to_json
+from shoptrail.sources.topics import (
+    BATCH_LIMIT,
+    GROUP_ID,
+    FolderTopic,
+    KafkaTopic,
+    offsets_from_json,
+    offsets_to_json,
+)
+from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, await_all, start_query
 from tests.support.rows import CLICKS, MESSAGES, click, frame, message
 
+KAFKA_CONSUMER = "org.apache.kafka.clients.consumer.KafkaConsumer"
 KAFKA_RECORD = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
@@ -51,19 +61,40 @@ def test_offsets_survive_their_json_form():
     assert offsets_from_json(offsets_to_json(offsets)) == offsets
 
 
-def test_kafka_resumes_known_partitions_and_starts_the_others_at_their_newest(spark):
+def session_with_brokers(reader, ends):
+    """A stand-in session whose Kafka client knows partitions that end at the given offsets."""
+    consumer = Mock()
+    consumer.partitionsFor = lambda name: [
+        Mock(**{"partition.return_value": number}) for topic, number in ends if topic == name
+    ]
+    consumer.endOffsets = lambda partitions: {key: ends[key] for key in partitions}
+    classes = SimpleNamespace()
+    setattr(classes, "org.apache.kafka.common.TopicPartition", lambda *key: key)
+    setattr(classes, KAFKA_CONSUMER, Mock(return_value=consumer))
+    return Mock(readStream=reader, _jvm=classes)
+
+
+def test_kafka_needs_only_names_and_starts_unknown_partitions_at_their_newest(spark):
     reader = RecordingReader(spark.createDataFrame([], KAFKA_RECORD))
-    topic = KafkaTopic(Mock(readStream=reader), "broker:9092", {"shop": 2, "app": 1})
+    ends = {("shop", 0): 7, ("shop", 1): 20, ("app", 0): 3, ("other", 0): 1}
+    session = session_with_brokers(reader, ends)
+    options = {GROUP_ID: "counting", BATCH_LIMIT: "500"}
+    topic = KafkaTopic(session, "broker:9092", ["shop", "app"], options=options)
     messages = topic.stream({("shop", 1): 10, ("retired", 0): 5})
 
     starts = json.loads(reader.given.pop("startingOffsets"))
-    assert starts == {"shop": {"0": -1, "1": 10}, "app": {"0": -1}}
+    assert starts == {"shop": {"0": 7, "1": 10}, "app": {"0": 3}}
     assert reader.given == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker:9092",
+        "kafka.group.id": "counting",
+        "maxOffsetsPerTrigger": "500",
         "subscribe": "shop,app",
     }
     assert messages.schema == StructType.fromDDL(MESSAGE_SCHEMA)
+    new_consumer = getattr(session._jvm, KAFKA_CONSUMER)
+    assert new_consumer.call_args.args[0]["bootstrap.servers"] == "broker:9092"
+    new_consumer.return_value.close.assert_called_once()
 
 
 def test_kafka_messages_need_the_acknowledgement_of_all_replicas(spark):
@@ -91,6 +122,20 @@ def test_a_folder_topic_keeps_keys_together_and_offsets_rising(spark, place):
     assert len({(row.msg_key, row.kafka_partition) for row in stored}) == 5
 
 
+def test_a_folder_topic_gives_the_named_topics_in_order_within_the_batch_limit(spark, place):
+    sent = [message(b"", n, topic=name) for n in range(30) for name in ("shop", "Shop")]
+    batches = []
+    with Replay(frame(spark, MESSAGES, sent), BY_OFFSET, batches=1, file_messages=4) as replay:
+        replay.deliver()
+        topic = FolderTopic(spark, replay.topic.path, names=["shop"], options={BATCH_LIMIT: "9"})
+        writer = topic.stream({("shop", 0): 5}).writeStream.foreachBatch(
+            lambda batch, _: batches.append(sorted(row.msg_offset for row in batch.collect()))
+        )
+        await_all(start_query(spark, writer, place("checkpoint"), UNTIL_CAUGHT_UP))
+    assert list(chain.from_iterable(batches)) == list(range(5, 30))
+    assert max(map(len, batches)) <= 9
+
+
 def test_replayed_files_are_in_order_by_their_modification_times(shuffled_messages):
     with replayed(shuffled_messages, BY_OFFSET) as topic:
         by_name = sorted(Path(topic.path.removeprefix("file:")).glob("[0-9]*.parquet"))

@@ -1,9 +1,10 @@
 """Reading documents, and handing results that were computed apart back to their rows."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import small_slices
@@ -84,7 +85,12 @@ def text_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[...
     return F.arrow_udf(apply, returns)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose writes free their shuffle files at once, not at the next garbage collection."""
+    return default_settings(spark, _DROP_SHUFFLE_FILES)
+
+
 def stored(frame: DataFrame, **metrics: Column) -> Materialized:
-    """Write a frame to shared storage, and free the shuffle files that led to it at once."""
-    with default_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
+    """Write a frame to shared storage, and free the shuffle files that led to it."""
+    with freeing_shuffles(frame.sparkSession):
         return Materialized(frame, **metrics)

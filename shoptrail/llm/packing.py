@@ -22,7 +22,7 @@ from tiktoken import Encoding
 from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.arrays import flat_bytes, small_batches
-from shoptrail.llm.documents import valid_text
+from shoptrail.llm.documents import freeing_shuffles, valid_text
 from shoptrail.llm.shared_files import (
     claim_folder,
     create_file,
@@ -239,14 +239,15 @@ def write_packed_shards(
     tokenise = partial(_pieces, ranks=ranks, pattern=vocabulary.pattern, layout=layout, seed=seed)
     write = partial(_write_shards, folder=folder, layout=layout, shard_tokens=shard_tokens)
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_DOCUMENT))
-    (
+    manifest = (
         docs.select(doc_id.alias("doc_id"), valid_text().alias("text"))
         .mapInArrow(tokenise, _PIECE_SCHEMA)
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "place")
         .sortWithinPartitions("place")
         .mapInArrow(write, _MANIFEST_SCHEMA)
-        .write.parquet(f"{folder}/{_MANIFEST}")
     )
+    with freeing_shuffles(spark):
+        manifest.write.parquet(f"{folder}/{_MANIFEST}")
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
 
 

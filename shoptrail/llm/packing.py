@@ -34,8 +34,11 @@ from shoptrail.sources import files
 
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 1 << 23
-# How byte-level vocabularies commonly split text before they merge pairs.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies commonly split text before they merge pairs. Grouped like this, only
+# white space needs the slow, backtracking matcher.
+SPLIT_PATTERN = (
+    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+)
 NO_DOCUMENT = -(1 << 63)
 
 _MANIFEST = "manifest"
@@ -126,7 +129,9 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], ranks: Broadcast, pattern: str, layout: _Layout, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenise documents, cut them to the sequence length, and give each piece a random place."""
-    encoding = Encoding("", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+    # No text can produce the end token. But without any, the encoder looks for one at every byte.
+    special = {"<|endoftext|>": layout.end_id}
+    encoding = Encoding("", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens=special)
     seen = Counter()
     for docs in small_batches(batches, "text"):
         rows = []

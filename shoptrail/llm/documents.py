@@ -11,7 +11,8 @@ from shoptrail.llm.arrays import small_slices
 from shoptrail.settings import default_settings
 from shoptrail.sources.workspace import Materialized
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark's patterns, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 KEY = ("text_id", "text_tag")
 
 _LAST_ID = (1 << 63) - 1

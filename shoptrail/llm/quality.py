@@ -59,31 +59,35 @@ def _count_of(characters: str, text: Column) -> Column:
 
 def _shares(counts: Column, whole: Column) -> Column:
     """The counts as shares of the whole, followed by the share of what they leave."""
-    parts = _let(counts, lambda known: F.concat(known, F.array(whole - _total(known))))
-    return F.transform(parts, lambda part: F.try_divide(part, whole))
 
+    def of(size: Column) -> Column:
+        parts = _let(counts, lambda known: F.concat(known, F.array(size - _total(known))))
+        return F.transform(parts, lambda part: F.try_divide(part, size))
+
+    return _let(whole, of)
 
-def _rare_characters(text: Column) -> Column:
-    return F.regexp_replace(text, f"[ {_LETTERS}]+", "")
 
+def _rare_characters(text: Column) -> Column:
+    """All but letters and spaces. A plain range goes first, being far quicker than a category."""
+    return F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), f"[{_LETTERS}]+", "")
 
-def _class_shares(text: Column, rare: Column) -> Column:
-    def of_length(length: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        common = _let(spaces, lambda count: F.array(count, length - count - F.length(rare)))
-        others = F.array(*(_count_of(characters, rare) for characters in _RARE_CLASSES))
-        return _shares(F.concat(common, others), length)
 
-    return _let(F.length(text), of_length)
+def _class_counts(text: Column, rare: Column) -> Column:
+    """The numbers of spaces, of letters, and of the characters of each rare class."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    common = _let(spaces, lambda count: F.array(count, F.length(text) - count - F.length(rare)))
+    return F.concat(common, F.array(*(_count_of(some, rare) for some in _RARE_CLASSES)))
 
 
 def _word_shares(words: Column, common: Column) -> Column:
-    def counts(places: Column) -> Column:
-        others = F.transform(common, lambda _, i: F.size(F.array_remove(places, i + 1)))
-        return F.transform(others, lambda count: F.size(places) - count)
+    def no_longer_than(size: Column) -> Column:
+        return F.filter(words, lambda word: F.octet_length(word) <= size)
 
-    places = F.transform(words, lambda word: F.array_position(common, word).cast("int"))
-    return _shares(_let(F.array_remove(places, 0), counts), F.size(words))
+    def counts(short: Column) -> Column:
+        return F.transform(common, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    return _shares(_let(_let(longest, no_longer_than), counts), F.size(words))
 
 
 def jensen_shannon_distance(shares: Column, others: Column) -> Column:
@@ -116,44 +120,51 @@ def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """The number of words in windows that occur more than once.
 
-    Each window is first one number, its hash above its start. Only those whose hash recurs are
-    compared word by word.
+    Windows are hashed, and in most texts no hash recurs. In the others each window becomes one
+    number, its hash above its start, and those whose hash recurs are compared word by word.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
+    def window(values: Column, start: Column) -> list[Column]:
+        return [values[start + shift] for shift in range(_REPEAT_WINDOW)]
+
+    def window_hashes(codes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(codes) - _REPEAT_WINDOW)
+        return F.transform(starts, lambda start: F.xxhash64(*window(codes, start)))
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        spelling = F.concat_ws(" ", *window(words, start))
+        return F.struct(spelling.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         width = F.lit(_REPEAT_WINDOW)
         return _total(F.transform(starts, lambda at, i: F.least(width, at - F.get(starts, i - 1))))
 
-    hashed = F.transform(
-        F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW),
-        lambda start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start,
-    )
-    suspects = F.transform(
-        _with_twin(hashed, lambda number: F.shiftright(number, _START_BITS)),
-        lambda number: _let(number.bitwiseAND((1 << _START_BITS) - 1).cast("int"), spelled),
-    )
-    starts = F.sort_array(_with_twin(suspects, lambda suspect: suspect["words"])["start"])
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(starts, covered)).otherwise(0)
+    def repeated(hashes: Column) -> Column:
+        numbers = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = F.transform(
+            _with_twin(numbers, lambda number: F.shiftright(number, _START_BITS)),
+            lambda number: _let(number.bitwiseAND((1 << _START_BITS) - 1).cast("int"), spelled),
+        )
+        starts = F.sort_array(_with_twin(suspects, lambda suspect: suspect["words"])["start"])
+        some_recur = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(some_recur, _let(starts, covered)).otherwise(0)
+
+    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    return F.when(F.size(words) > _REPEAT_WINDOW, _let(hashes, repeated)).otherwise(0)
 
 
 def _measures(text: Column, reference: Column) -> Column:
-    def measure(words: Column, rare: Column) -> Column:
+    def measure(words: Column, rare: Column, classes: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": F.length(text) - classes[0] - _count_of(r"\s", rare),
             "n_symbols": _count_of(_SYMBOLS, rare),
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
         word_shares = _word_shares(words, reference["common_words"])
         histograms = {
-            "char_distance": (_class_shares(text, rare), reference["class_shares"]),
+            "char_distance": (_shares(classes, F.length(text)), reference["class_shares"]),
             "word_distance": (word_shares, reference["word_shares"]),
         }
         return F.struct(
@@ -161,8 +172,11 @@ def _measures(text: Column, reference: Column) -> Column:
             *(jensen_shannon_distance(*pair).alias(name) for name, pair in histograms.items()),
         )
 
+    def with_classes(words: Column, rare: Column) -> Column:
+        return _let(_class_counts(text, rare), partial(measure, words, rare))
+
     rare_characters = _rare_characters(text)
-    return _let(words_of(text), lambda words: _let(rare_characters, partial(measure, words)))
+    return _let(words_of(text), lambda words: _let(rare_characters, partial(with_classes, words)))
 
 
 def _with_verdict(measures: Column, reference: Column, rules: QualityRules) -> Column:
@@ -192,7 +206,7 @@ def _typical_classes(texts: DataFrame) -> DataFrame:
     The shares are rounded, so the state of an exact median stays small for any number of rows.
     """
     text, medians = F.col("text"), F.col("medians")
-    shares = _let(_rare_characters(text), lambda rare: _class_shares(text, rare))
+    shares = _shares(_let(_rare_characters(text), partial(_class_counts, text)), F.length(text))
     rounded = (F.round(F.col("shares")[i], _SHARE_DIGITS) for i in range(len(_RARE_CLASSES) + 3))
     scaled = F.transform(medians, lambda share: F.try_divide(share, _total(medians, 0.0)))
     return (

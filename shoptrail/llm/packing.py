@@ -5,13 +5,11 @@ with a segment tree over the free capacities (Ding et al., "Fewer Truncations Im
 Modeling", 2024). They are dealt at random into shards of bounded size, each packed by itself.
 """
 
-import base64
 import zipfile
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +21,12 @@ from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.arrays import flat_bytes, small_batches
 from shoptrail.llm.documents import freeing_shuffles, valid_text
-from shoptrail.llm.shared_files import (
-    claim_folder,
-    create_file,
-    list_files,
-    open_file,
-    read_small_file,
-)
+from shoptrail.llm.shared_files import claim_folder, create_file, list_files, open_file
+from shoptrail.llm.vocabulary import Vocabulary
 from shoptrail.sources import files
 
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 1 << 23
-# How byte-level vocabularies commonly split text before they merge pairs. Grouped like this, only
-# white space needs the slow, backtracking matcher.
-SPLIT_PATTERN = (
-    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
-)
 NO_DOCUMENT = -(1 << 63)
 
 _MANIFEST = "manifest"
@@ -51,25 +39,6 @@ _SEQUENCE_SCHEMA = (
 _TOKENS_PER_BATCH = 1 << 19
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A byte-level byte-pair vocabulary. The id after its last rank ends a document and pads."""
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Self:
-        """Read a ``.tiktoken`` file: one token in base 64 and its rank on each line."""
-        lines = map(bytes.split, read_small_file(spark, path).splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
-
-    @property
-    def end_id(self) -> int:
-        """The id that follows each document."""
-        return max(self.ranks.values()) + 1
-
-
 @dataclass(frozen=True)
 class _Layout:
     """How many ids a sequence has, and the id that ends documents and fills sequences."""
@@ -125,6 +94,16 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     return list(bins.values())
 
 
+def _encode(encoding: Encoding, text: str) -> np.ndarray:
+    """The ids of a text. The pattern gives up on a million blanks in a row; halves lose nothing."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        if not (half := len(text) // 2):
+            raise
+        return np.concatenate([_encode(encoding, text[:half]), _encode(encoding, text[half:])])
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], ranks: Broadcast, pattern: str, layout: _Layout, seed: int
 ) -> Iterator[pa.RecordBatch]:
@@ -136,8 +115,7 @@ def _pieces(
     for docs in small_batches(batches, "text"):
         rows = []
         for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-            ids = encoding.encode_to_numpy(text, disallowed_special=())
-            ids = np.append(ids, layout.end_id).astype(layout.id_type)
+            ids = np.append(_encode(encoding, text), layout.end_id).astype(layout.id_type)
             # Repeats of a row are numbered, so that they are spread like any other rows.
             identity = xxh3_64_intdigest(ids, doc_id)
             seen[identity] += 1
@@ -216,6 +194,7 @@ def write_packed_shards(
     sequence_length: int = SEQUENCE_LENGTH,
     shard_tokens: int = SHARD_TOKENS,
     seed: int = 0,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Tokenise and pack all documents into ``.npz`` files in a new folder; return their manifest.
 
@@ -229,7 +208,8 @@ def write_packed_shards(
     - ``row_segments``: row r has the segments from ``row_segments[r]`` up to the next entry.
 
     The manifest is written last and marks the folder as complete. The files depend only on the
-    rows, how they are read, the ``seed`` and ``spark.sql.shuffle.partitions``.
+    rows, how they are read, the ``seed`` and ``spark.sql.shuffle.partitions``. Documents that are
+    stored in training order already need no ``shuffle``, and are then packed where they are read.
 
     A null or empty text is its end id alone. A long one becomes several segments, all but the last
     a full row. Pieces of equal length go in their seeded order. Repeated rows are packed as often
@@ -244,15 +224,13 @@ def write_packed_shards(
     tokenise = partial(_pieces, ranks=ranks, pattern=vocabulary.pattern, layout=layout, seed=seed)
     write = partial(_write_shards, folder=folder, layout=layout, shard_tokens=shard_tokens)
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_DOCUMENT))
-    manifest = (
-        docs.select(doc_id.alias("doc_id"), valid_text().alias("text"))
-        .mapInArrow(tokenise, _PIECE_SCHEMA)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "place")
-        .sortWithinPartitions("place")
-        .mapInArrow(write, _MANIFEST_SCHEMA)
-    )
+    texts = docs.select(doc_id.alias("doc_id"), valid_text().alias("text"))
+    pieces = texts.mapInArrow(tokenise, _PIECE_SCHEMA)
+    if shuffle:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = pieces.repartition(tasks, "place").sortWithinPartitions("place")
     with freeing_shuffles(spark):
-        manifest.write.parquet(f"{folder}/{_MANIFEST}")
+        pieces.mapInArrow(write, _MANIFEST_SCHEMA).write.parquet(f"{folder}/{_MANIFEST}")
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
 
 

@@ -14,12 +14,13 @@ from shoptrail.llm.decontamination import mark_contamination
 from shoptrail.llm.documents import whole_text, words_of
 from shoptrail.llm.licenses import scan_licenses
 from shoptrail.llm.mixing import Mixture, Recipe
-from shoptrail.llm.packing import Vocabulary, read_packed_shards, write_packed_shards
+from shoptrail.llm.packing import read_packed_shards, write_packed_shards
 from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.simhash import near_duplicate_groups
 from shoptrail.llm.substring_dedup import remove_repeated_words
 from shoptrail.llm.suffix_dedup import remove_repeated_bytes
 from shoptrail.llm.token_counts import count_tokens
+from shoptrail.llm.vocabulary import Vocabulary
 from shoptrail.sources.workspace import Workspace
 
 COUNTING_MODEL = "piece_bpe_32k.model"
@@ -44,11 +45,16 @@ def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return f"{folder}/{name}" if ":/" in folder else f"file:{os.path.abspath(folder)}/{name}"
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write packed shards into a new folder on shared storage, and return their sequences."""
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write packed shards and return their sequences.
+
+    They go into a new folder below ``output``, by default below the session's shared folder.
+    """
     spark = docs.sparkSession
     vocabulary = Vocabulary.load(spark, _tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
-    folder = Workspace(spark, "packed-tokens").path("shards")
+    folder = Workspace(spark, "packed-tokens", parent=output).root
     write_packed_shards(docs, vocabulary, folder)
     return read_packed_shards(spark, folder)
 

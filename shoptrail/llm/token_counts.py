@@ -1,17 +1,20 @@
-"""Counting the tokens of a SentencePiece byte-pair model without producing them."""
+"""Counting the tokens of a byte-pair vocabulary without producing them."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from operator import add
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shoptrail.llm.documents import valid_text
 from shoptrail.llm.shared_files import read_small_file
+from shoptrail.llm.vocabulary import Vocabulary
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+")
@@ -35,101 +38,122 @@ class _Memo(dict):
         return value
 
 
-class MergeCounter:
-    """Counts tokens by merging pairs. The library only reads the model and normalises text."""
+def symbols_after_merging[Run: (str, bytes)](run: Run, ranks: Mapping[Run, float]) -> int:
+    """Merge the adjacent pair of the lowest rank, the leftmost first, until none is left.
+
+    Returns the initial symbols, characters or bytes, less the merges. A symbol is known by its
+    first position, and linked to those before and after it. A pair on the heap is out of date once
+    either of its symbols has changed its extent.
+    """
+    rank_of, size = ranks.get, len(run)
+    before, after = list(range(-1, size)), list(range(1, size + 2))
+    heap = [
+        (rank, left, left + 1, left + 2)
+        for left in range(size - 1)
+        if (rank := rank_of(run[left : left + 2])) is not None
+    ]
+    heapify(heap)
+    merges = 0
+    while heap:
+        _, left, right, stop = heappop(heap)
+        if after[left] != right or after[right] != stop:
+            continue
+        merges += 1
+        after[left], after[right], before[stop] = stop, -1, left
+        if left and (rank := rank_of(run[before[left] : stop])) is not None:
+            heappush(heap, (rank, before[left], left, stop))
+        if stop < size and (rank := rank_of(run[left : after[stop]])) is not None:
+            heappush(heap, (rank, left, stop, after[stop]))
+    return size - merges
+
+
+class ByteCounter:
+    """Counts the tokens of a byte-level vocabulary."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
+        self._split = regex.compile(pattern).findall
+        self._of_word = _Memo(lambda word: symbols_after_merging(word.encode(), ranks))
+
+    def count(self, text: str) -> int:
+        """The number of tokens of a text, without an end token."""
+        return sum(map(self._of_word.__getitem__, self._split(text)))
+
+
+def _count_run(run: str, ranks: Mapping[str, float]) -> int:
+    """An unknown character, which is always a run by itself, counts as its bytes."""
+    if len(run) == 1:
+        return 1 if run in ranks else len(run.encode())
+    return symbols_after_merging(run, ranks)
+
+
+def _count_word(word: str, neighbours: set[str], of_run: _Memo) -> int:
+    """No merge joins two characters that follow each other in no piece, so cut there."""
+    tokens, start = 0, 0
+    for stop, pair in enumerate(map(add, word, word[1:]), 1):
+        if pair not in neighbours:
+            tokens, start = tokens + of_run[word[start:stop]], stop
+    return tokens + of_run[word[start:]]
+
+
+class PieceCounter:
+    """Counts the tokens of a SentencePiece model. Its library only reads it and normalises text."""
 
     def __init__(self, model: bytes):
         reader = SentencePieceProcessor(model_proto=model)
         special = reader.is_control, reader.is_unknown, reader.is_byte, reader.is_unused
-        self._ranks = {
+        ranks = {
             reader.id_to_piece(number): -reader.get_score(number)
             for number in range(len(reader))
             if not any(is_special(number) for is_special in special)
         }
+        neighbours = {pair for piece in ranks for pair in map(add, piece, piece[1:])}
+        spans_words = any(pair[0] != _SPACE == pair[1] for pair in neighbours)
+        of_run = _Memo(partial(_count_run, ranks=ranks))
         self._normalize = reader.normalize
-        self._neighbours = {pair for piece in self._ranks for pair in map(add, piece, piece[1:])}
-        spans_words = any(pair[0] != _SPACE == pair[1] for pair in self._neighbours)
         self._split = re.compile(".+", re.DOTALL).findall if spans_words else _WORD.findall
-        self._of_word, self._of_run = _Memo(self._count_word), _Memo(self._count_run)
+        self._of_word = _Memo(partial(_count_word, neighbours=neighbours, of_run=of_run))
 
     def count(self, text: str) -> int:
         """The number of tokens of a text, without begin and end tokens."""
         return sum(map(self._of_word.__getitem__, self._split(self._normalize(text))))
 
-    def forget(self) -> None:
-        """Free the remembered counts now; they refer back to the counter and would linger."""
-        self._of_word.clear()
-        self._of_run.clear()
-
-    def _count_word(self, word: str) -> int:
-        """No merge joins two characters that follow each other in no piece, so cut there."""
-        tokens, start = 0, 0
-        for stop, pair in enumerate(map(add, word, word[1:]), 1):
-            if pair not in self._neighbours:
-                tokens, start = tokens + self._of_run[word[start:stop]], stop
-        return tokens + self._of_run[word[start:]]
-
-    def _count_run(self, run: str) -> int:
-        """The initial symbols less the merges. An unknown character starts as its bytes."""
-        if len(run) == 1:
-            return 1 if run in self._ranks else len(run.encode())
-        return len(run) - self._merges(run)
-
-    def _merges(self, run: str) -> int:
-        """Merge the adjacent pair of the lowest rank, the leftmost first, until none is left.
-
-        A symbol is known by its first position, and linked to those before and after it. A pair on
-        the heap is out of date once either of its symbols has changed its extent.
-        """
-        rank_of, size = self._ranks.get, len(run)
-        before, after = list(range(-1, size)), list(range(1, size + 2))
-        heap = [
-            (rank, left, left + 1, left + 2)
-            for left, rank in enumerate(map(rank_of, map(add, run, run[1:])))
-            if rank is not None
-        ]
-        heapify(heap)
-        merges = 0
-        while heap:
-            _, left, right, stop = heappop(heap)
-            if after[left] != right or after[right] != stop:
-                continue
-            merges += 1
-            after[left], after[right], before[stop] = stop, -1, left
-            if left and (rank := rank_of(run[before[left] : stop])) is not None:
-                heappush(heap, (rank, before[left], left, stop))
-            if stop < size and (rank := rank_of(run[left : after[stop]])) is not None:
-                heappush(heap, (rank, left, stop, after[stop]))
-        return merges
-
 
 def _require_byte_pairs(model: bytes) -> None:
     """Refuse a model that does more than merge pairs and fall back to bytes."""
     reader = SentencePieceProcessor(model_proto=model)
     pieces = reader.id_to_piece(list(range(min(len(reader), _PROBE_PIECES))))
     probe = "".join(pieces).replace(_SPACE, " ") + "\U0010fffd"
-    if MergeCounter(model).count(probe) != len(reader.encode(probe)):
+    if PieceCounter(model).count(probe) != len(reader.encode(probe)):
         raise ValueError("only plain byte-pair models with byte fallback can be counted")
 
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``n_tokens``: how many tokens the SentencePiece model at ``model_path`` makes of a text.
+def token_count(spark: SparkSession, path: str) -> Column:
+    """The number of tokens in ``text``, by a SentencePiece ``.model`` or a ``.tiktoken`` file.
 
-    No begin or end token is counted, and the names of special tokens are ordinary text. Nothing is
-    shuffled, and the model, which is of a fixed size, is broadcast.
-
-    Null and empty texts have 0 tokens, and long ones are counted whole. Of pairs that tie, the
-    leftmost is merged first. Ids are not read, and repeated rows get the same count. A column named
-    ``n_tokens`` is replaced. An empty frame stays empty.
+    No begin or end token is counted, and the names of special tokens are ordinary text. The
+    vocabulary, which is of a fixed size, is broadcast.
     """
-    model = read_small_file(docs.sparkSession, model_path)
-    _require_byte_pairs(model)
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    if path.endswith(".tiktoken"):
+        vocabulary = Vocabulary.load(spark, path)
+        new_counter, model = partial(ByteCounter, pattern=vocabulary.pattern), vocabulary.ranks
+    else:
+        new_counter, model = PieceCounter, read_small_file(spark, path)
+        _require_byte_pairs(model)
+    shipped = spark.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = MergeCounter(shipped.value)
+        counter = new_counter(shipped.value)
         for texts in batches:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
-        counter.forget()
 
-    return docs.withColumn("n_tokens", F.arrow_udf(count, "bigint")(valid_text()))
+    return F.arrow_udf(count, "bigint")(valid_text())
+
+
+def count_tokens(docs: DataFrame, path: str) -> DataFrame:
+    """Add ``n_tokens``: the :func:`token_count` by the vocabulary at ``path``. Nothing is shuffled.
+
+    Null and empty texts have 0 tokens, and long ones are counted whole. Of pairs that tie, the
+    leftmost is merged first. Ids are not read, and repeated rows get the same count. A column named
+    ``n_tokens`` is replaced. An empty frame stays empty.
+    """
+    return docs.withColumn("n_tokens", token_count(docs.sparkSession, path))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 FUNCTION_WORDS = ["the", "of", "and", "to", "in", "is", "it", "for"]
 SYLLABLES = ["ta", "ren", "mo", "sil", "ké", "du", "var", "pli", "on", "ü", "best", "ga"]
@@ -64,3 +65,10 @@ def assert_same_rows(result, columns, expected):
 
 def tokenizer_file(name):
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
+
+
+def byte_level_tokenizer():
+    """The packing vocabulary in a library that the operators do not use."""
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return tokenizer

@@ -7,15 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from shoptrail.llm.packing import (
-    Vocabulary,
-    best_fit_decreasing,
-    read_packed_shards,
-    write_packed_shards,
-)
-from tests.llm.corpora import ODD_ROWS, frame, prose, tokenizer_file
+from shoptrail.llm.packing import best_fit_decreasing, read_packed_shards, write_packed_shards
+from shoptrail.llm.vocabulary import Vocabulary
+from tests.llm.corpora import ODD_ROWS, byte_level_tokenizer, frame, prose, tokenizer_file
 
 LENGTH, SHARD_TOKENS, END = 128, 10_000, 50256
 ROWS = [*((n, prose(n, n % 90)) for n in range(300)), *ODD_ROWS]
@@ -52,9 +47,7 @@ def test_every_token_comes_back_from_the_shards(spark, vocabulary, place):
             assert positions[start:stop] == list(range(stop - start))
             pieces[doc_id, offset, *ids[start:stop]] += 1
 
-    other_library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    other_library.encode_special_tokens = True
-    expected = Counter()
+    other_library, expected = byte_level_tokenizer(), Counter()
     for doc_id, text, *_ in ROWS:
         ids = [*other_library.encode(text or "", add_special_tokens=False).ids, END]
         expected.update((doc_id, at, *ids[at : at + LENGTH]) for at in range(0, len(ids), LENGTH))
@@ -76,6 +69,14 @@ def test_repeated_rows_are_spread_and_a_rerun_writes_the_same_files(spark, vocab
         assert arrays["input_ids"].dtype == np.uint16
 
 
+def test_a_million_blanks_come_back_whole_also_without_a_shuffle(spark, vocabulary, place):
+    text = f"before{' ' * 1_100_000}after"
+    write_packed_shards(frame(spark, [(1, text)]), vocabulary, place("shards"), shuffle=False)
+    rows = read_packed_shards(spark, place("shards")).orderBy("doc_offsets").toArrow().to_pylist()
+    ids = [token for row in rows for token in row["input_ids"][: row["cu_seqlens"][-1]]]
+    assert byte_level_tokenizer().decode(ids[:-1]) == text
+
+
 def test_an_empty_corpus_gives_no_shards_and_folders_are_not_reused(spark, vocabulary, place):
     with pytest.raises(FileNotFoundError):
         read_packed_shards(spark, place("shards"))

@@ -9,10 +9,18 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from shoptrail.llm import plans
-from shoptrail.llm.token_counts import MergeCounter, count_tokens
-from tests.llm.corpora import ODD_ROWS, assert_same_rows, frame, tokenizer_file
+from shoptrail.llm.token_counts import ByteCounter, PieceCounter, count_tokens
+from shoptrail.llm.vocabulary import Vocabulary
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_same_rows,
+    byte_level_tokenizer,
+    frame,
+    tokenizer_file,
+)
 
-FRAGMENTS = [" ", " " * 17, "▁", "\n", "\r", ");", "=", "aa", "the", "ing", "<s>", "<0x41>", "é", "7"]
+SPACES = [" ", " " * 17, "▁", "\n", "\r", "\x1c", "\xa0"]
+FRAGMENTS = [*SPACES, ");", "=", "aa", "the", "ing", "'ll", "<s>", "<0x41>", "é", "7", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +35,7 @@ def library(model):
 
 @pytest.fixture(scope="module")
 def counter(model):
-    return MergeCounter(Path(model).read_bytes())
+    return PieceCounter(Path(model).read_bytes())
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -36,6 +44,24 @@ def test_any_text_has_as_many_tokens_as_the_library_makes(counter, library, text
     assert counter.count(text) == len(library.encode(text))
 
 
+def test_byte_level_counts_agree_with_another_library(spark):
+    path, other = tokenizer_file(plans.PACKING_VOCABULARY), byte_level_tokenizer()
+    vocabulary = Vocabulary.load(spark, path)
+    counter = ByteCounter(vocabulary.ranks, vocabulary.pattern)
+
+    def expected(text):
+        return len(other.encode(text or "", add_special_tokens=False))
+
+    @settings(deadline=None, database=None, max_examples=500)
+    @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
+    def agrees(text):
+        assert counter.count(text) == expected(text)
+
+    agrees()
+    counted = count_tokens(frame(spark, ODD_ROWS), path)
+    assert_same_rows(counted, ["n_tokens"], [(expected(row[1]),) for row in ODD_ROWS])
+
+
 def test_odd_rows_are_counted_whole(spark, model, library):
     rows = [(1, "ab" * 50_000), (2, " " * 1001), *ODD_ROWS]
     counted = count_tokens(frame(spark, rows, ["n_tokens", "a.b"]), model)

@@ -2,41 +2,65 @@
 
 A stage takes the session, what the stage before it kept, and the dataset folder. Its result is
 written to shared storage, so a lost executor never sets the work back by more than a stage.
+
+All stages read texts whole and take a null text for an empty one. All but the last pass every
+column on unchanged, whatever its name. No documents in give none out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm.decontamination import drop_contaminated
-from shoptrail.llm.documents import stored
+from shoptrail.llm.documents import freeing_shuffles
 from shoptrail.llm.mixing import Mixture, Recipe
 from shoptrail.llm.plans import pack_documents, read_table, tiered_weights
 from shoptrail.llm.quality import keep_quality
 from shoptrail.llm.simhash import drop_near_duplicates
+from shoptrail.sources import files
+from shoptrail.sources.workspace import Workspace, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their language."""
+    """Drop documents that are empty, short, repetitive or unlike their language.
+
+    A null language is held against the whole corpus, a tie with a limit passes, and repeated rows
+    share their verdict.
+    """
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints lie within two bits of each other."""
+    """Keep one document of each group whose fingerprints lie within two bits of each other.
+
+    It is the one with the smallest id, null last; of rows that tie or repeat, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap the dataset's benchmark."""
+    """Drop documents that overlap the dataset's benchmark. Each row goes by its own text alone."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that the sources get their weights."""
+    """Repeat or leave out whole documents, so that the sources get their weights.
+
+    Null is a source, a tied block goes to the source that sorts first, repeated rows are drawn
+    together, and texts without a word never.
+    """
     return Mixture(docs, Recipe(tiered_weights)).documents(placed=False)
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids as packed matrices, and return one row for each sequence."""
-    return pack_documents(docs)
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the token ids as packed matrices, and return one row for each sequence.
+
+    An empty text is its end token, a null id stays null, pieces of equal length go in a seeded
+    order, and a repeated row is packed each time.
+    """
+    return pack_documents(docs, output=output)
 
 
 STAGES = [
@@ -48,12 +72,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's documents, and return the packed sequences."""
-    docs, previous = read_table(spark, sf_dir), None
-    for _, stage in STAGES:
-        result = stored(stage(spark, docs, sf_dir))
-        if previous:
-            previous.release()
-        docs, previous = result.frame, result
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the dataset's documents, and return the packed sequences.
+
+    Each stage's result and the shards are kept in ``output``, by default a new shared folder. A
+    run on a folder that an earlier one left unfinished goes on after the last complete stage.
+    """
+    output = output or Workspace(spark, "corpus-pipeline").root
+    docs = read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{output}/{name}/_SUCCESS"):
+            apply = partial(stage, output=output) if stage is pack_tokens else stage
+            with Workspace(spark, "_draft", output) as draft:
+                with scratch_scope(), freeing_shuffles(spark):
+                    apply(spark, docs, sf_dir).write.parquet(draft.path(name))
+                files.move(spark, draft.path(name), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs

@@ -1,6 +1,10 @@
 """Each stage's decisions take effect, also on odd rows and on no rows at all."""
 
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 import corpus_pipeline
 from shoptrail.llm.documents import stored
@@ -50,3 +54,15 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, place):
 def test_an_empty_corpus_passes_all_stages(spark, place):
     dataset(spark, place("data"), [])
     assert corpus_pipeline.run(spark, place("data")).collect() == []
+
+
+def test_a_run_that_failed_goes_on_after_its_last_complete_stage(spark, place):
+    dataset(spark, place("data"), [*CLEAN, *PLANTED])
+    with patch("corpus_pipeline.Mixture", side_effect=OSError), pytest.raises(OSError):
+        corpus_pipeline.run(spark, place("data"), place("output"))
+    with patch("corpus_pipeline.keep_quality", side_effect=AssertionError):
+        sequences = corpus_pipeline.run(spark, place("data"), place("output"))
+
+    packed = {doc_id for row in sequences.collect() for doc_id in row.doc_ids}
+    assert packed and packed <= {row[0] for row in CLEAN}
+    assert any(Path(place("output")).glob("packed-tokens-*/*.npz"))

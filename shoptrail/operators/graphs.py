@@ -19,6 +19,7 @@ from shoptrail.sources.workspace import Materialized
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
+LINKS_PER_TASK = 1 << 20
 
 _ITERATIONS_PER_SAVE = 5
 _POOL = -1
@@ -189,15 +190,20 @@ def _contract(links: DataFrame) -> DataFrame:
     )
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def _as_stars(edges: DataFrame) -> Materialized:
+    return Materialized(edges.mapInArrow(contract_to_stars, STAR_SCHEMA))
+
+
+def component_roots(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The smallest node (``root``) of its connected component, for each ``node`` but the roots.
 
-    Nodes are integers. Each task first contracts its own edges; what remains goes through the
-    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which also finishes long chains in few iterations.
+    Nodes are integers. Each task first contracts its own edges. That leaves it few, so they are
+    contracted again, about ``links_per_task`` at a time. What remains goes through the alternating
+    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which also
+    finishes long chains in few iterations.
     """
-    stars = edges.select("source", "target").mapInArrow(contract_to_stars, STAR_SCHEMA)
-    links = Materialized(stars)
+    with _as_stars(edges.select("source", "target")) as stars:
+        links = _as_stars(stars.frame.coalesce(stars.rows // links_per_task + 1))
     settled = not links.rows
     while not settled:
         with links as previous:

@@ -71,10 +71,11 @@ def test_distances_have_no_limit_and_take_the_shortest_way(spark):
     assert_rows(graphs.distances_from(edges, "0"), expected)
 
 
-def test_long_chains_that_are_spread_over_tasks_find_their_smallest_node(spark):
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_long_chains_that_are_spread_over_tasks_find_their_smallest_node(spark, links_per_task):
     nodes = Random(1).sample(range(10**12), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
     links = [link for chain in chains for link in pairwise(chain)]
     edges = spark.createDataFrame(links, "source bigint, target bigint").repartition(8)
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
-    assert_rows(graphs.component_roots(edges), expected)
+    assert_rows(graphs.component_roots(edges, links_per_task), expected)

@@ -113,14 +113,13 @@ class Mixture:
     """A mix of the documents' ``source`` values by a :class:`Recipe`.
 
     ``size`` gives a document's tokens, by default its words. ``sources`` has each source's
-    ``source_size``, ``target`` and ``blocks``, and ``quotas`` its blocks in each ``shard``. A
-    document is drawn whole whenever its middle lies in a selected block, so a source misses its
-    target by at most about one document and one block. The same rows and seed give the same mix.
+    ``source_size``, ``target`` and ``blocks``, and ``quotas`` its blocks in each ``shard``. The
+    selected blocks meet each target to about one block. The same rows and seed give the same mix.
 
     Null is a source like any other. Null and empty texts have the size 0 and are never drawn; long
-    ones are not cut. A tied quotient goes to the source that sorts first. Ids may be null. Repeated
-    rows all count, and are drawn together. Other columns are not read, and an empty frame gives an
-    empty mix.
+    ones span many blocks. A tied quotient goes to the source that sorts first. Ids may be null.
+    Repeated rows all count, and the same part of each is drawn. Other columns are not read, and an
+    empty frame gives an empty mix.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe, size: Column | None = None):
@@ -156,12 +155,12 @@ class Mixture:
         return rows.join(plans, F.expr("source <=> planned_source"))
 
     def _on_rings(self) -> DataFrame:
-        """Each distinct row, with how many tokens after its source's first block its middle is."""
+        """Each distinct row, and how many tokens after its source's first block it ``begins``."""
         seed, block = F.lit(self._recipe.seed), self._recipe.block_tokens
         units = (
             self._sizes.frame.where("size > 0")
             .groupBy(*KEY, "source")
-            .agg(F.sum("size").alias("size"))
+            .agg(F.sum("size").alias("size"), F.count("*").alias("repeats"))
             .withColumn("lot", F.xxhash64(seed, *KEY))
         )
         chunks = min(self._sizes.rows // _ROWS_PER_CHUNK, math.isqrt(self._sizes.rows))
@@ -169,43 +168,72 @@ class Mixture:
         laid = with_preceding(units, ["source"], chunk, ["lot", *KEY], F.sum, before=F.col("size"))
         ring = F.col("source_size")
         start = block * F.pmod(F.xxhash64(seed, "source"), F.ceil(ring / block))
-        middle = F.expr("coalesce(before, 0) + size div 2")
-        return self._with_plan(laid).withColumn("middle", F.pmod(middle - start, ring))
+        begins = F.pmod(F.coalesce("before", F.lit(0)) - start, ring)
+        return self._with_plan(laid).withColumn("begins", begins)
 
-    def _draws(self) -> DataFrame:
-        """One row for each time that a row is drawn, with its ``epoch`` and ``shard``.
+    def _segments(self) -> DataFrame:
+        """Each stretch of a row that falls into a shard's quota, on any lap around its ring.
 
-        A block finds its shard by an equi-join on cells that are about one quota wide.
+        Rows and quotas are both ranges of the tokens that a source delivers. They meet by an
+        equi-join on cells about one quota wide, in the cell where their overlap begins.
         """
-        width = f"(blocks div {max(1, self._shards)} + 1)"
-        cells = f"sequence(first_block div {width}, (first_block + quota - 1) div {width})"
+        block, epochs = self._recipe.block_tokens, self._recipe.max_epochs
+        width = f"({block} * (blocks div {max(1, self._shards)} + 1))"
+
+        def cells(low: str, high: str) -> Column:
+            return F.expr(f"explode(sequence({low} div {width}, ({high} - 1) div {width})) AS cell")
+
         quotas = self._quotas.selectExpr(
-            "number", f"explode({cells}) AS cell", "shard", "first_block", "quota"
+            "*", f"first_block * {block} AS opens", f"(first_block + quota) * {block} AS closes"
+        ).select("number", "shard", "opens", "closes", cells("opens", "closes"))
+        # Lap -1 holds the end of the row within which the first block begins.
+        laps = (
+            self._on_rings()
+            .withColumn("lap", F.expr(f"explode(sequence(-1, {epochs - 1}))"))
+            .withColumn("begins", F.expr("begins + lap * source_size"))
+            .selectExpr(
+                "*",
+                "greatest(begins, 0) AS low",
+                f"least(begins + size, blocks * {block}, source_size * {epochs}) AS high",
+            )
+            .where("low < high")
         )
-        block = f"(middle + epoch * source_size) div {self._recipe.block_tokens}"
         return (
-            self._on_rings()
-            .withColumn("epoch", F.expr(f"explode(sequence(0, {self._recipe.max_epochs - 1}))"))
-            .withColumn("block", F.expr(block))
-            .where("block < blocks")
-            .withColumn("cell", F.expr(f"block div {width}"))
+            laps.select("*", cells("low", "high"))
             .join(stored(quotas).lookup, ["number", "cell"])
-            .where("block BETWEEN first_block AND first_block + quota - 1")
-            .select(*KEY, "epoch", "shard")
+            .withColumns({"low": F.greatest("low", "opens"), "high": F.least("high", "closes")})
+            .where(f"low < high AND low div {width} = cell")
+            .selectExpr(
+                *KEY,
+                "shard",
+                "(low - begins) div repeats AS start",
+                "(high - begins) div repeats AS stop",
+                "begins + size div 2 BETWEEN low AND high - 1 AS has_middle",
+            )
         )
 
     def report(self) -> DataFrame:
-        """One row for each document: its ``copies`` in the mix, and the tokens ``taken`` of it."""
-        copies = self._draws().groupBy(*KEY).agg(F.count("*").alias("copies"))
-        counted = join_per_key(self._sizes.frame, copies, KEY, "left").fillna({"copies": 0})
-        return self._with_plan(counted).selectExpr(
-            "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+        """One row for each document: its tokens ``taken`` by blocks, and its whole ``copies``."""
+        sums = F.expr("sum(stop - start) AS taken"), F.count_if("has_middle").alias("copies")
+        drawn = self._segments().groupBy(*KEY).agg(*sums)
+        counted = join_per_key(self._sizes.frame, drawn, KEY, "left").fillna(0, ["taken", "copies"])
+        return self._with_plan(counted).select(
+            "doc_id", "size", "source_size", "target", "taken", "source", "copies"
         )
 
+    def segments(self) -> DataFrame:
+        """The mix to the token: each document once for each stretch of it that a shard takes.
+
+        Adds the ``shard`` and the tokens from ``start`` up to ``stop``, in place of such columns.
+        """
+        stretches = self._segments().where("start < stop").drop("has_middle")
+        return attach(self._docs, stretches, "source", how="inner")
+
     def documents(self, placed: bool = True) -> DataFrame:
-        """The mix: each document as often as it is drawn.
+        """The mix in whole documents: each as often as its middle lies in a selected block.
 
-        If ``placed``, the draw's ``epoch`` and ``shard`` are added, in place of any such columns.
+        A source then misses its target by at most about one document. If ``placed``, the ``shard``
+        is added, in place of any such column.
         """
-        draws = self._draws() if placed else self._draws().select(*KEY)
-        return attach(self._docs, draws, "source", how="inner")
+        draws = self._segments().where("has_middle").select(*KEY, "shard")
+        return attach(self._docs, draws if placed else draws.drop("shard"), "source", how="inner")

@@ -53,7 +53,7 @@ def test_each_source_comes_near_its_target(report):
     )
     sizes, taken, targets = Counter(), Counter(), {row.source: row.target for row in report}
     for row in report:
-        assert row.taken == row.copies * row.size <= 3 * row.size
+        assert max(row.taken, row.copies * row.size) <= 3 * row.size
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     assert {row.source: row.source_size for row in report} == sizes
@@ -61,7 +61,18 @@ def test_each_source_comes_near_its_target(report):
     assert [targets[name] / sizes[name] for name in ("", "Zeitung")] == [3, 3]
     others = [targets[name] / targets["books"] for name in ("web", "é", None)]
     assert others == pytest.approx([5, 2, 1])
-    assert all(abs(taken[source] - target) <= LONGEST_DRAW for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 16 for source, target in targets.items())
+    assert sum(row.taken != row.copies * row.size for row in report) <= 2 * len(targets)
+
+
+def test_segments_fill_each_quota_to_the_token_also_from_one_long_text(spark):
+    docs = frame(spark, [*ROWS[:300], (9006, prose("long", 70_000), "en", "books")], ["start"])
+    mixture = Mixture(docs, replace(RECIPE, weights={"books": 9, "web": 2}))
+    filled = Counter()
+    for row in mixture.segments().collect():
+        assert 0 <= row.start < row.stop <= len(words(row.text))
+        filled[row.shard, row.source] += row.stop - row.start
+    assert filled == {(row.shard, row.source): 16 * row.quota for row in mixture.quotas.collect()}
 
 
 def test_shards_are_filled_by_their_quotas(mixture, report):

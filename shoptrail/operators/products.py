@@ -14,10 +14,9 @@ from shoptrail.functions.actions import (
     summed,
 )
 from shoptrail.functions.times import HOUR_MS, day_of, int_div
-from shoptrail.operators.metrics import count_actions, exact_visitors
+from shoptrail.operators.metrics import exact_visitors
 from shoptrail.operators.skew import join_per_key, top_per_key
 from shoptrail.schemas import PRODUCT_HOUR
-from shoptrail.sources.workspace import Materialized
 
 TOP_PRODUCTS = 10
 
@@ -27,15 +26,19 @@ def _with_product(rows: DataFrame) -> DataFrame:
 
 
 def best_sellers(activity: DataFrame, places: int = TOP_PRODUCTS) -> DataFrame:
-    """Each hour's top products by purchases, carts and views, with their share of its purchases."""
-    counts = Materialized(count_actions(_with_product(activity))).frame
-    order = [*(F.desc(name) for name in COUNT_COLUMNS), "product"]
-    hours = counts.groupBy("timestamp_hour").agg(F.sum("purchase_count").alias("purchases"))
-    share = F.try_divide("purchase_count", "purchases").alias("purchase_share")
+    """Each hour's top products by purchases, carts and views, with their share of its purchases.
+
+    The hour's total, a row without a product, is ranked along in first place.
+    """
+    levels = [PRODUCT_HOUR, ["timestamp_hour"]]
+    counts = _with_product(activity).groupingSets(levels, *PRODUCT_HOUR).agg(*action_counts())
+    order = [F.isnotnull("product"), *(F.desc(name) for name in COUNT_COLUMNS), "product"]
+    purchases = F.max("purchase_count").over(Window.partitionBy("timestamp_hour"))
+    share = F.try_divide("purchase_count", purchases).alias("purchase_share")
     return (
-        top_per_key(counts, ["timestamp_hour"], order, places)
-        .join(hours, "timestamp_hour")
-        .select("timestamp_hour", "place", "product", *COUNT_COLUMNS, share)
+        top_per_key(counts, ["timestamp_hour"], order, places + 1)
+        .select("timestamp_hour", F.expr("place - 1 AS place"), "product", *COUNT_COLUMNS, share)
+        .where("place > 0")
     )
 
 

@@ -1,6 +1,6 @@
 """The stateful streaming jobs, each on a replay of the dataset's messages in arrival order."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from shoptrail.plans.sql_parts import (
 from shoptrail.schemas import CLICK_FIELDS, CLICKS_VIEW
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.replay import BY_ARRIVAL, replayed
+from shoptrail.sources.rewrites import Discard
 from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Workspace
 from shoptrail.streaming import carts, expiry, resends, serving, visits
@@ -36,6 +37,14 @@ def _output_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
     return workspace.path("output"), workspace.path("checkpoint")
 
 
+def _upserted_and_checkpoint(
+    spark: SparkSession, new_table: Callable[[SparkSession, str, Discard], Table]
+) -> tuple[Table, str]:
+    workspace = Workspace(spark, "upserts")
+    table = new_table(spark, workspace.path("output"), workspace.remove)
+    return table, workspace.path("checkpoint")
+
+
 STREAM_ACTIVITY_UPSERT_SQL = f"""
 WITH {MESSAGE_CLICKS}
 SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END
@@ -45,8 +54,7 @@ FROM (SELECT product, timestamp_hour, {COUNTS} FROM clicks GROUP BY ALL)"""
 
 def stream_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a serving table of running counts and under-exposure current, batch by batch."""
-    path, checkpoint = _output_and_checkpoint(spark, "running-counts")
-    table = serving.running_counts_table(spark, path)
+    table, checkpoint = _upserted_and_checkpoint(spark, serving.running_counts_table)
     with _arriving(spark, data_dir) as arrivals:
         messages = arrivals.stream()
         await_all(serving.start_upserting_counts(messages, table, checkpoint, UNTIL_CAUGHT_UP))
@@ -65,11 +73,15 @@ SELECT referrer, timestamp_hour, count(*) AS click_count,
 FROM clicks GROUP BY ALL"""
 
 
+def _referrer_hours_table(spark: SparkSession, path: str, discard: Discard) -> Table:
+    schema = "referrer string, timestamp_hour bigint, click_count bigint, purchase_count bigint"
+    return Table(spark, path, schema, ["timestamp_hour"], discard)
+
+
 def stream_referrer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep clicks and purchases per referrer and hour current, with plain SQL on the stream."""
-    path, checkpoint = _output_and_checkpoint(spark, "referrer-hours")
-    schema = "referrer string, timestamp_hour bigint, click_count bigint, purchase_count bigint"
-    table, keys = Table(spark, path, schema, ["timestamp_hour"]), ["referrer", "timestamp_hour"]
+    table, checkpoint = _upserted_and_checkpoint(spark, _referrer_hours_table)
+    keys = ["referrer", "timestamp_hour"]
     with _arriving(spark, data_dir) as arrivals:
         serving.offer_activity(arrivals.stream())
         totals = spark.sql(_REFERRER_HOURS)
@@ -195,8 +207,7 @@ FROM views GROUP BY window_start, product QUALIFY place <= 10"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most viewed products of every sliding one-hour window in a stored ranking."""
-    path, checkpoint = _output_and_checkpoint(spark, "trending")
-    table = serving.trending_table(spark, path)
+    table, checkpoint = _upserted_and_checkpoint(spark, serving.trending_table)
     with _arriving(spark, data_dir) as arrivals:
         await_all(serving.start_trending(arrivals, table, checkpoint, UNTIL_CAUGHT_UP))
     return table.read().drop("timestamp_day")

@@ -13,6 +13,7 @@ anchors, until at last a home is a single window.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -26,6 +27,7 @@ from shoptrail.llm.arrays import changes, numbers, runs, sliding_hash, sliding_m
 from shoptrail.llm.documents import KEY, attach, row_key, stored, text_bytes, text_function
 from shoptrail.llm.texts import Octets, Words
 from shoptrail.operators.skew import join_per_key
+from shoptrail.sources.workspace import Materialized
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
@@ -161,29 +163,36 @@ def _whole_homes(batches: Iterable[pa.RecordBatch], shard_size: int) -> Iterator
     yield from rest
 
 
-class SharedPassages:
+def _shared_windows(texts: DataFrame, anchoring: Anchoring) -> Materialized:
+    """For each text, the runs of windows that are ``wanted`` because their anchor recurs."""
+    home = F.col("anchor") if anchoring.home_per_anchor else F.sum(F.hash(*KEY))
+    with stored(texts.mapInArrow(anchoring.anchors, _ANCHOR_SCHEMA)) as anchors:
+        shared = (
+            anchors.frame.groupBy("anchor")
+            .agg(F.sum("uses").alias("all_uses"), home.alias("home"))
+            .where("all_uses > 1")
+        )
+        return stored(
+            join_per_key(anchors.frame, shared, ["anchor"])
+            .groupBy(*KEY)
+            .agg(F.expr("sort_array(collect_set(struct(start, windows, home))) AS wanted"))
+        )
+
+
+class SharedPassages(ExitStack):
     """The passages that hold all windows of some texts that may occur more than once.
 
     ``distinct`` has each passage once, with its ``content``, ``size``, ``home``, its number of
     ``copies`` in the corpus, and where the first of them starts (``origin_id``, ``origin_start``).
-    ``size`` is the number of symbols in all of them.
+    ``size`` is the number of symbols in all of them. Their files go when the ``with`` block ends.
     """
 
     def __init__(self, texts: DataFrame, anchoring: Anchoring):
-        home = F.col("anchor") if anchoring.home_per_anchor else F.sum(F.hash(*KEY))
-        with stored(texts.mapInArrow(anchoring.anchors, _ANCHOR_SCHEMA)) as anchors:
-            shared = (
-                anchors.frame.groupBy("anchor")
-                .agg(F.sum("uses").alias("all_uses"), home.alias("home"))
-                .where("all_uses > 1")
-            )
-            wanted = (
-                join_per_key(anchors.frame, shared, ["anchor"])
-                .groupBy(*KEY)
-                .agg(F.expr("sort_array(collect_set(struct(start, windows, home))) AS wanted"))
-            )
-            with_text = join_per_key(texts, wanted, KEY)
-            self._copies = stored(with_text.mapInArrow(anchoring.passages, _PASSAGE_SCHEMA)).frame
+        super().__init__()
+        with _shared_windows(texts, anchoring) as wanted:
+            passages = texts.join(wanted.frame, list(KEY))
+            passages = passages.mapInArrow(anchoring.passages, _PASSAGE_SCHEMA)
+            self._copies = self.enter_context(stored(passages)).frame
 
         first = F.min(F.struct("origin_id", "origin_start"))
         self.distinct = (
@@ -197,7 +206,7 @@ class SharedPassages:
             .withColumnsRenamed(dict(zip(_PASSAGE, KEY)))
         )
         loads = self.distinct.groupBy("home").agg(F.sum("size").alias("load"))
-        self._loads = stored(loads, total=F.sum("load"), largest=F.max("load"))
+        self._loads = self.enter_context(stored(loads, total=F.sum("load"), largest=F.max("load")))
         self._anchoring = anchoring
         self.size: int = self._loads.metrics["total"] or 0
 
@@ -236,9 +245,9 @@ class SharedPassages:
             found = search_homes(self.distinct)
         else:
             crowded = self._loads.frame.where(F.col("load") > shard_limit)
-            marked = stored(self.distinct.join(crowded, "home", "left")).frame
+            marked = self.enter_context(stored(self.distinct.join(crowded, "home", "left"))).frame
             texts = marked.where("load IS NOT NULL").drop("home", "size", "load")
-            finer = SharedPassages(texts, self._anchoring.finer())
+            finer = self.enter_context(SharedPassages(texts, self._anchoring.finer()))
             found = search_homes(marked.where("load IS NULL"))
             found = found.unionByName(finer.search(find, shard_limit, *details))
 
@@ -260,7 +269,7 @@ def with_covered_spans(docs: DataFrame, found: DataFrame, anchoring: Anchoring)
             (opening, closing) -> struct(opening.start AS start, closing.stop AS stop))"""
     )
     per_text = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    marked = attach(docs, per_text.select(*KEY, spans.alias("removed_spans")).hint("rebalance"))
+    marked = attach(docs, stored(per_text.select(*KEY, spans.alias("removed_spans"))).frame)
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
 
 

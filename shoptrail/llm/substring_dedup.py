@@ -172,15 +172,15 @@ def remove_repeated_words(
     like the added ones are replaced. An empty frame stays empty.
     """
     anchoring = Anchoring(Words, min_words, anchor=min(min_words, max(6, min_words // 4)))
-    reference = SharedPassages.of(docs, anchoring)
-    if reference.size <= broadcast_words:
-        spans = _spans_by_broadcast(reference, min_words, shard_words)
-        marked = docs.withColumn("removed_spans", spans)
-    else:
-        find = partial(_match_in_shard, window=min_words)
-        found = reference.search(find, shard_words, "source_id", "source_start")
-        earlier = found.where("array(source_id, source_start) < array(text_id, start)")
-        marked = with_covered_spans(docs, earlier, anchoring)
+    with SharedPassages.of(docs, anchoring) as reference:
+        if reference.size <= broadcast_words:
+            spans = _spans_by_broadcast(reference, min_words, shard_words)
+            marked = docs.withColumn("removed_spans", spans)
+        else:
+            find = partial(_match_in_shard, window=min_words)
+            found = reference.search(find, shard_words, "source_id", "source_start")
+            earlier = found.where("array(source_id, source_start) < array(text_id, start)")
+            marked = with_covered_spans(docs, earlier, anchoring)
     cut = cut_spans(Words)
     kept_text = cut["kept"].cast("string")
     return marked.withColumns(

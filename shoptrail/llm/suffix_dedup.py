@@ -98,8 +98,9 @@ def remove_repeated_bytes(
     """
     anchoring = Anchoring(Octets, min_bytes, anchor=min(min_bytes, max(32, min_bytes // 4)))
     find = partial(_repeated_runs, length=min_bytes)
-    found = SharedPassages.of(docs, anchoring).search(find, shard_bytes)
+    with SharedPassages.of(docs, anchoring) as passages:
+        marked = with_covered_spans(docs, passages.search(find, shard_bytes), anchoring)
     cut = cut_spans(Octets)
-    return with_covered_spans(docs, found, anchoring).withColumns(
+    return marked.withColumns(
         {"kept_bytes": cut["kept"], "n_bytes": cut["size"], "n_removed": cut["removed"]}
     )

@@ -19,7 +19,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,7 +32,9 @@ from shoptrail.sources.workspace import Materialized
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 _PASSAGE = ("passage_id", "passage_tag")
+_SOURCE = ("source_id", "source_start")
 _KEYED_RUN = "text_id bigint, text_tag bigint, start bigint, windows bigint"
+_FOUND_SCHEMA = f"{_KEYED_RUN}, source_id bigint, source_start bigint"
 _ANCHOR_SCHEMA = f"{_KEYED_RUN}, anchor bigint, uses bigint"
 _PASSAGE_SCHEMA = (
     f"{_KEYED_RUN}, home bigint, passage_id bigint, passage_tag bigint, content binary, "
@@ -179,6 +181,19 @@ def _shared_windows(texts: DataFrame, anchoring: Anchoring) -> Materialized:
         )
 
 
+def _joined_up(found: DataFrame) -> DataFrame:
+    """Join the runs that follow on in both text and source, or each copy would get every piece."""
+    shift = (F.col("source_start") - F.col("start")).alias("shift")
+    so_far = F.sum("windows").over(Window.partitionBy(*KEY, "source_id", "shift").orderBy("start"))
+    return (
+        found.select("*", shift)
+        .withColumn("skipped", F.col("start") + F.col("windows") - so_far)
+        .groupBy(*KEY, "source_id", "shift", "skipped")
+        .agg(F.min("start").alias("start"), F.sum("windows").alias("windows"))
+        .selectExpr(*KEY, "start", "windows", "source_id", "start + shift AS source_start")
+    )
+
+
 class SharedPassages(ExitStack):
     """The passages that hold all windows of some texts that may occur more than once.
 
@@ -218,28 +233,27 @@ class SharedPassages(ExitStack):
         return cls(texts.selectExpr("*", *origins), anchoring)
 
     def search(
-        self,
-        find: Callable[[pa.RecordBatch], dict[str, np.ndarray]],
-        shard_limit: int,
-        *details: str,
+        self, find: Callable[[pa.RecordBatch], dict[str, np.ndarray]], shard_limit: int
     ) -> DataFrame:
         """Apply ``find`` to shards of whole homes, and hand its findings on to every copy.
 
         ``find`` gets rows of ``distinct``. It returns runs of windows: the ``passage`` by its row
-        number, the ``start`` in it, the number of ``windows``, and the integer ``details``. The
-        result has those runs by text. A home has at most ``shard_limit`` symbols.
+        number, the ``start`` in it, the number of ``windows``, and if it knows where they are first
+        seen, ``source_id`` and ``source_start``. The result has those runs by text. A home has at
+        most ``shard_limit`` symbols.
         """
 
         def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _whole_homes(batches, max(1, shard_limit // _SHARDS_PER_LIMIT)):
                 found = find(shard)
                 passage = found.pop("passage")
+                for name in _SOURCE:
+                    found.setdefault(name, pa.nulls(len(passage), pa.int64()))
                 yield pa.record_batch({name: shard[name].take(passage) for name in KEY} | found)
 
         def search_homes(passages: DataFrame) -> DataFrame:
-            schema = ", ".join([_KEYED_RUN, *(f"{name} bigint" for name in details)])
             by_home = passages.repartition("home").sortWithinPartitions("home")
-            return by_home.mapInArrow(search_shards, schema)
+            return by_home.mapInArrow(search_shards, _FOUND_SCHEMA)
 
         if self._anchoring.home_per_anchor or (self._loads.metrics["largest"] or 0) <= shard_limit:
             found = search_homes(self.distinct)
@@ -249,13 +263,13 @@ class SharedPassages(ExitStack):
             texts = marked.where("load IS NOT NULL").drop("home", "size", "load")
             finer = self.enter_context(SharedPassages(texts, self._anchoring.finer()))
             found = search_homes(marked.where("load IS NULL"))
-            found = found.unionByName(finer.search(find, shard_limit, *details))
+            found = found.unionByName(_joined_up(finer.search(find, shard_limit)))
 
         found = found.withColumnsRenamed(dict(zip(KEY, _PASSAGE)) | {"start": "offset"})
         return (
             self._copies.select(*KEY, *_PASSAGE, "start")
             .join(found, list(_PASSAGE))
-            .selectExpr(*KEY, "start + offset AS start", "windows", *details)
+            .selectExpr(*KEY, "start + offset AS start", "windows", *_SOURCE)
         )
 
 

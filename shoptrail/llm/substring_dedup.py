@@ -178,7 +178,7 @@ def remove_repeated_words(
             marked = docs.withColumn("removed_spans", spans)
         else:
             find = partial(_match_in_shard, window=min_words)
-            found = reference.search(find, shard_words, "source_id", "source_start")
+            found = reference.search(find, shard_words)
             earlier = found.where("array(source_id, source_start) < array(text_id, start)")
             marked = with_covered_spans(docs, earlier, anchoring)
     cut = cut_spans(Words)

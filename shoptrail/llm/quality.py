@@ -20,6 +20,7 @@ _LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # The further character classes: capitals, digits, other white space, the punctuation of plain
 # sentences. What is left is a class too.
 _RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}。、，")
+_CLASS_COUNT = len(_RARE_CLASSES) + 3
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WINDOW = 5
 _START_BITS = 31
@@ -200,37 +201,49 @@ def _with_verdict(measures: Column, reference: Column, rules: QualityRules) -> C
     return measures.withField("base_failed", base_failed).withField("kept", ~rejected)
 
 
-def _typical_classes(texts: DataFrame) -> DataFrame:
-    """The median share of each character class, which junk in the corpus hardly moves.
+def _tallies(docs: DataFrame, max_length: int) -> DataFrame:
+    """All that the references need, from one scan: the ``uses`` of each ``value`` by language.
 
-    The shares are rounded, so the state of an exact median stays small for any number of rows.
+    With a ``class_no``, the value is a text's share of that character class, rounded so that there
+    are few. Without, it is a word of up to ``max_length`` characters, or null for all longer ones.
     """
-    text, medians = F.col("text"), F.col("medians")
+    text, value, is_share = whole_text(), F.col("value"), F.col("place") < _CLASS_COUNT
     shares = _shares(_let(_rare_characters(text), partial(_class_counts, text)), F.length(text))
-    rounded = (F.round(F.col("shares")[i], _SHARE_DIGITS) for i in range(len(_RARE_CLASSES) + 3))
-    scaled = F.transform(medians, lambda share: F.try_divide(share, _total(medians, 0.0)))
+    rounded = F.transform(shares, lambda share: F.round(share, _SHARE_DIGITS).cast("string"))
+    values = F.concat(rounded, words_of(text)).alias("values")
     return (
-        texts.where(text != "")
-        .select("lang", F.explode(F.array(shares)).alias("shares"))
-        .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
-        .groupBy("lang")
-        .agg(F.count("*").alias("documents"), F.array(*map(F.median, rounded)).alias("medians"))
-        .select("lang", "documents", scaled.alias("class_shares"))
+        docs.where(text != "")
+        .select(F.col("lang").cast("string").alias("lang"), values)
+        .select("lang", F.posexplode_outer("values").alias("place", "value"))
+        .groupBy(
+            "lang",
+            F.when(is_share, F.col("place")).alias("class_no"),
+            F.when(is_share | (F.length(value) <= max_length), value).alias("value"),
+        )
+        .agg(F.count("*").alias("uses"))
     )
 
 
-def _word_uses(texts: DataFrame, max_length: int) -> DataFrame:
-    """How often each language uses each short ``word``. Null stands for all longer ones."""
-    word = F.col("word")
+def _typical_classes(tallies: DataFrame) -> DataFrame:
+    """The median share of each character class, which junk in the corpus hardly moves."""
+
+    def median(class_no: int) -> Column:
+        share = F.when(F.col("class_no") == class_no, F.col("value").cast("double"))
+        return F.percentile(share, 0.5, F.col("uses"))
+
+    medians, documents = F.col("medians"), F.expr(f"sum(uses) div {_CLASS_COUNT} AS documents")
+    scaled = F.transform(medians, lambda share: F.try_divide(share, _total(medians, 0.0)))
     return (
-        texts.where(F.isnotnull("lang"))
-        .select("lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
-        .groupBy("lang", F.when(F.length(word) <= max_length, word).alias("word"))
-        .agg(F.count(word).alias("uses"))
+        tallies.where(F.isnotnull("class_no"))
+        .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+        .groupBy("lang")
+        .agg(documents, F.array(*map(median, range(_CLASS_COUNT))).alias("medians"))
+        .select("lang", "documents", scaled.alias("class_shares"))
     )
 
 
-def _common_words(uses: DataFrame, count: int) -> DataFrame:
+def _common_words(tallies: DataFrame, count: int) -> DataFrame:
+    uses = tallies.where(F.isnull("class_no")).withColumnRenamed("value", "word")
     totals = uses.groupBy("lang").agg(F.sum("uses").alias("total"))
     candidates = uses.where(F.col("word").rlike(rf"^[{_LETTERS}]+\z"))
     ranked = (
@@ -256,12 +269,11 @@ def language_references(
     ``lang`` has the character classes of the whole corpus. A language with fewer than
     ``min_documents`` texts gets no row.
     """
-    texts = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    uses = stored(_word_uses(texts, max_word_length)).frame
+    tallies = stored(_tallies(docs, max_word_length)).frame
     return (
-        _typical_classes(texts)
+        _typical_classes(tallies)
         .where(F.col("documents") >= min_documents)
-        .join(_common_words(uses, common_words), "lang", "left")
+        .join(_common_words(tallies, common_words), "lang", "left")
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import WORD, free_names, stored, whole_text, words_of
@@ -25,6 +25,8 @@ _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WINDOW = 5
 _START_BITS = 31
 _SHARE_DIGITS = 3
+# A reference is the median over so many parts of the corpus. All copies of a text lie in one.
+_PARTS = 5
 
 
 @dataclass(frozen=True)
@@ -202,7 +204,7 @@ def _with_verdict(measures: Column, reference: Column, rules: QualityRules) -> C
 
 
 def _tallies(docs: DataFrame, max_length: int) -> DataFrame:
-    """All that the references need, from one scan: the ``uses`` of each ``value`` by language.
+    """All that the references need, from one scan: each ``value``'s ``uses`` by language and part.
 
     With a ``class_no``, the value is a text's share of that character class, rounded so that there
     are few. Without, it is a word of up to ``max_length`` characters, or null for all longer ones.
@@ -213,10 +215,11 @@ def _tallies(docs: DataFrame, max_length: int) -> DataFrame:
     values = F.concat(rounded, words_of(text)).alias("values")
     return (
         docs.where(text != "")
-        .select(F.col("lang").cast("string").alias("lang"), values)
-        .select("lang", F.posexplode_outer("values").alias("place", "value"))
+        .select(F.col("lang").cast("string"), F.pmod(F.hash(text), _PARTS).alias("part"), values)
+        .select("lang", "part", F.posexplode_outer("values").alias("place", "value"))
         .groupBy(
             "lang",
+            "part",
             F.when(is_share, F.col("place")).alias("class_no"),
             F.when(is_share | (F.length(value) <= max_length), value).alias("value"),
         )
@@ -226,42 +229,51 @@ def _tallies(docs: DataFrame, max_length: int) -> DataFrame:
 
 def _typical_classes(tallies: DataFrame) -> DataFrame:
     """The median share of each character class, which junk in the corpus hardly moves."""
-
-    def median(class_no: int) -> Column:
-        share = F.when(F.col("class_no") == class_no, F.col("value").cast("double"))
-        return F.percentile(share, 0.5, F.col("uses"))
-
-    medians, documents = F.col("medians"), F.expr(f"sum(uses) div {_CLASS_COUNT} AS documents")
+    medians = F.col("classes.share")
     scaled = F.transform(medians, lambda share: F.try_divide(share, _total(medians, 0.0)))
     return (
         tallies.where(F.isnotnull("class_no"))
         .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+        .groupBy("lang", "class_no", "part")
+        .agg(F.expr("percentile(double(value), 0.5, uses) AS share"), F.sum("uses").alias("uses"))
+        .groupBy("lang", "class_no")
+        .agg(F.median("share").alias("share"), F.sum("uses").alias("uses"))
         .groupBy("lang")
-        .agg(documents, F.array(*map(median, range(_CLASS_COUNT))).alias("medians"))
+        .agg(
+            F.max("uses").alias("documents"),
+            F.sort_array(F.collect_list(F.struct("class_no", "share"))).alias("classes"),
+        )
         .select("lang", "documents", scaled.alias("class_shares"))
     )
 
 
 def _common_words(tallies: DataFrame, count: int) -> DataFrame:
+    """The words with the highest median share. A part that lacks a word gives it the share 0."""
     uses = tallies.where(F.isnull("class_no")).withColumnRenamed("value", "word")
-    totals = uses.groupBy("lang").agg(F.sum("uses").alias("total"))
-    candidates = uses.where(F.col("word").rlike(rf"^[{_LETTERS}]+\z"))
-    ranked = (
-        top_per_key(candidates, ["lang"], [F.desc("uses"), "word"], count)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "uses"))).alias("top"))
+    totals = uses.groupBy("lang", "part").agg(F.sum("uses").alias("total"))
+    totals = totals.withColumn("parts", F.count("*").over(Window.partitionBy("lang")))
+    median = F.expr("get(sort_array(collect_list(uses / total), false), int(parts div 2)) AS share")
+    candidates = (
+        uses.where(F.col("word").rlike(rf"^[{_LETTERS}]+\z"))
+        .join(totals.hint("rebalance"), ["lang", "part"])
+        .groupBy("lang", "parts", "word")
+        .agg(median)
+        .where("share > 0")
     )
-    shares = F.transform("top.uses", lambda some: some / F.col("total"))
+    shares = F.col("top.share")
     word_shares = F.array_append(shares, F.greatest(1 - _total(shares, 0.0), F.lit(0.0)))
-    return ranked.join(totals, "lang").select(
-        "lang", F.col("top.word").alias("common_words"), word_shares.alias("word_shares")
+    return (
+        top_per_key(candidates, ["lang"], [F.desc("share"), "word"], count)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "share"))).alias("top"))
+        .select("lang", F.col("top.word").alias("common_words"), word_shares.alias("word_shares"))
     )
 
 
 def language_references(
     docs: DataFrame, common_words: int = 16, max_word_length: int = 5, min_documents: int = 10
 ) -> DataFrame:
-    """What is typical of each ``lang``, learnt from all documents.
+    """What is typical of each ``lang``, learnt from all documents. No mass of copies sways it.
 
     ``class_shares`` is the histogram of character classes. ``common_words`` are the most frequent
     lower-case words of up to ``max_word_length`` letters, ties in alphabetical order, and

@@ -71,6 +71,13 @@ def test_references_hold_the_common_words_and_serve_other_documents(spark):
     references.unpersist()
 
 
+def test_a_text_with_more_copies_than_all_others_does_not_become_the_reference(spark):
+    # Deliberately corrupted text, made up for the test.
+    flood = [(n, "the BUY!!! spam " * 200) for n in range(1000, 1100)]
+    kept = judge_quality(frame(spark, [*ROWS[:40], *flood])).where("kept")
+    assert_same_rows(kept, ["doc_id"], [row[:1] for row in ROWS[:40]])
+
+
 def test_the_distance_runs_from_zero_to_one(spark):
     others = [1.0, 0.0], [0.0, 1.0], [0.5, 0.5]
     distances = [jensen_shannon_distance(F.lit([1.0, 0.0]), F.lit(other)) for other in others]

@@ -1,8 +1,10 @@
 """Starting queries, and looking at their state while they run."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
@@ -18,6 +20,7 @@ from shoptrail.operators.ingest import BATCH_MS
 from shoptrail.settings import changed_settings, default_settings, is_single_machine
 from shoptrail.sources import files
 from shoptrail.sources.tables import empty_frame
+from shoptrail.sources.workspace import cached
 
 # The arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, str | bool]
@@ -89,6 +92,19 @@ def for_each_batch(stream: DataFrame, store: BatchConsumer) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(store_adaptively)
 
 
+def fan_out(consumers: Sequence[BatchConsumer]) -> BatchConsumer:
+    """A consumer that computes each batch once, for several others that run side by side."""
+
+    def consume(batch: DataFrame, batch_no: int) -> None:
+        # Each thread inherits the query's job group, so stopping the query stops its jobs too.
+        targets = [inheritable_thread_target(batch.sparkSession)(each) for each in consumers]
+        with cached(batch), ThreadPoolExecutor(len(targets)) as pool:
+            for run in [pool.submit(target, batch, batch_no) for target in targets]:
+                run.result()
+
+    return consume
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     try:
@@ -157,6 +173,7 @@ class LiveViews:
         self.query = query
         self._define = define
         self._lock = threading.Lock()
+        self._is_final = False
         follow_progress(spark, self._on_progress, during=query)
         self.refresh()
 
@@ -169,8 +186,10 @@ class LiveViews:
     def await_termination(self) -> None:
         """Wait until the query ends, and leave the views at its final state."""
         self.query.awaitTermination()
+        self._is_final = True
         self.refresh()
 
     def _on_progress(self, progress: StreamingQueryProgress) -> None:
-        if str(progress.runId) == self.query.runId:
+        # Events come late, and by then a view's name may belong to another job.
+        if str(progress.runId) == self.query.runId and not self._is_final:
             self.refresh()

@@ -26,6 +26,7 @@ EDGES = [
     (305, f"a\n\n \na\na \n \n{prose(305, 30)} <b>\na"),
     (306, "x x x x x x"),
     (307, "1 2 3 4 5 6 7 8 9 10 11 12"),
+    (308, "one\x85word\xa0with\x1cother\u2003blanks\n\xa0\n\xa0"),
 ]
 ROWS = [*((n, prose(n, 40 + 9 * n)) for n in range(40)), *JUNK, *EDGES, *ODD_ROWS]
 

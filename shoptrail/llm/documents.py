@@ -46,7 +46,7 @@ def ordered_id() -> Column:
 
 def row_key(*also: str) -> list[Column]:
     """The columns :data:`KEY`: the id, and a hash that tells apart the rows that share it."""
-    return [ordered_id().alias(KEY[0]), F.hash("text", *also).cast("bigint").alias(KEY[1])]
+    return [ordered_id().alias(KEY[0]), F.xxhash64("text", *also).alias(KEY[1])]
 
 
 def free_names(docs: DataFrame, *names: str) -> list[str]:

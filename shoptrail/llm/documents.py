@@ -1,9 +1,10 @@
 """Reading documents, and handing results that were computed apart back to their rows."""
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ WORD = r"\S+"
 KEY = ("text_id", "text_tag")
 
 _LAST_ID = (1 << 63) - 1
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -95,3 +97,15 @@ def stored(frame: DataFrame, **metrics: Column) -> Materialized:
     """Write a frame to shared storage, and free the shuffle files that led to it."""
     with freeing_shuffles(frame.sparkSession):
         return Materialized(frame, **metrics)
+
+
+@contextmanager
+def on_local_disks(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a bulky frame with the executors while a block reduces it. Lost parts are made anew."""
+    with default_settings(frame.sparkSession, _PLAIN_CACHE):
+        frame.persist(StorageLevel.DISK_ONLY)
+        try:
+            frame.count()
+            yield frame
+        finally:
+            frame.unpersist(blocking=True)

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shoptrail.llm.arrays import changes, numbers, runs, sliding_hash, sliding_min, small_batches
-from shoptrail.llm.documents import KEY, attach, row_key, stored, text_bytes, text_function
+from shoptrail.llm.documents import (
+    KEY,
+    attach,
+    on_local_disks,
+    row_key,
+    stored,
+    text_bytes,
+    text_function,
+)
 from shoptrail.llm.texts import Octets, Words
 from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.workspace import Materialized
@@ -168,19 +176,34 @@ def _whole_homes(batches: Iterable[pa.RecordBatch], shard_size: int) -> Iterator
 def _shared_windows(texts: DataFrame, anchoring: Anchoring) -> Materialized:
     """For each text, the runs of windows that are ``wanted`` because their anchor recurs."""
     home = F.col("anchor") if anchoring.home_per_anchor else F.sum(F.hash(*KEY))
-    with stored(texts.mapInArrow(anchoring.anchors, _ANCHOR_SCHEMA)) as anchors:
+    with on_local_disks(texts.mapInArrow(anchoring.anchors, _ANCHOR_SCHEMA)) as anchors:
         shared = (
-            anchors.frame.groupBy("anchor")
+            anchors.groupBy("anchor")
             .agg(F.sum("uses").alias("all_uses"), home.alias("home"))
             .where("all_uses > 1")
         )
         return stored(
-            join_per_key(anchors.frame, shared, ["anchor"])
+            join_per_key(anchors, shared, ["anchor"])
             .groupBy(*KEY)
             .agg(F.expr("sort_array(collect_set(struct(start, windows, home))) AS wanted"))
         )
 
 
+def _distinct(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Each passage once, under its hash as the key of a text."""
+    first = F.min(F.struct("origin_id", "origin_start"))
+    return (
+        passages.groupBy(*_PASSAGE, "home", anchoring.size(F.col("windows")).alias("size"))
+        .agg(
+            F.first("content").alias("content"),
+            F.sum("copies").alias("copies"),
+            first["origin_id"].alias("origin_id"),
+            first["origin_start"].alias("origin_start"),
+        )
+        .withColumnsRenamed(dict(zip(_PASSAGE, KEY)))
+    )
+
+
 def _joined_up(found: DataFrame) -> DataFrame:
     """Join the runs that follow on in both text and source, or each copy would get every piece."""
     shift = (F.col("source_start") - F.col("start")).alias("shift")
@@ -205,21 +228,12 @@ class SharedPassages(ExitStack):
     def __init__(self, texts: DataFrame, anchoring: Anchoring):
         super().__init__()
         with _shared_windows(texts, anchoring) as wanted:
-            passages = texts.join(wanted.frame, list(KEY))
-            passages = passages.mapInArrow(anchoring.passages, _PASSAGE_SCHEMA)
-            self._copies = self.enter_context(stored(passages)).frame
-
-        first = F.min(F.struct("origin_id", "origin_start"))
-        self.distinct = (
-            self._copies.groupBy(*_PASSAGE, "home", anchoring.size(F.col("windows")).alias("size"))
-            .agg(
-                F.first("content").alias("content"),
-                F.sum("copies").alias("copies"),
-                first["origin_id"].alias("origin_id"),
-                first["origin_start"].alias("origin_start"),
-            )
-            .withColumnsRenamed(dict(zip(_PASSAGE, KEY)))
-        )
+            marked = texts.join(wanted.frame, list(KEY))
+            with on_local_disks(marked.mapInArrow(anchoring.passages, _PASSAGE_SCHEMA)) as passages:
+                places = passages.select(*KEY, *_PASSAGE, "start")
+                self._copies = self.enter_context(stored(places)).frame
+                self.distinct = self.enter_context(stored(_distinct(passages, anchoring))).frame
+
         loads = self.distinct.groupBy("home").agg(F.sum("size").alias("load"))
         self._loads = self.enter_context(stored(loads, total=F.sum("load"), largest=F.max("load")))
         self._anchoring = anchoring
@@ -258,19 +272,15 @@ class SharedPassages(ExitStack):
         if self._anchoring.home_per_anchor or (self._loads.metrics["largest"] or 0) <= shard_limit:
             found = search_homes(self.distinct)
         else:
-            crowded = self._loads.frame.where(F.col("load") > shard_limit)
-            marked = self.enter_context(stored(self.distinct.join(crowded, "home", "left"))).frame
-            texts = marked.where("load IS NOT NULL").drop("home", "size", "load")
+            crowded = self.enter_context(stored(self._loads.frame.where(f"load > {shard_limit}")))
+            texts = self.distinct.join(crowded.lookup, "home", "left_semi").drop("home", "size")
             finer = self.enter_context(SharedPassages(texts, self._anchoring.finer()))
-            found = search_homes(marked.where("load IS NULL"))
+            found = search_homes(self.distinct.join(crowded.lookup, "home", "left_anti"))
             found = found.unionByName(_joined_up(finer.search(find, shard_limit)))
 
         found = found.withColumnsRenamed(dict(zip(KEY, _PASSAGE)) | {"start": "offset"})
-        return (
-            self._copies.select(*KEY, *_PASSAGE, "start")
-            .join(found, list(_PASSAGE))
-            .selectExpr(*KEY, "start + offset AS start", "windows", *_SOURCE)
-        )
+        by_copy = self._copies.join(found, list(_PASSAGE))
+        return by_copy.selectExpr(*KEY, "start + offset AS start", "windows", *_SOURCE)
 
 
 def with_covered_spans(docs: DataFrame, found: DataFrame, anchoring: Anchoring) -> DataFrame:

@@ -21,7 +21,7 @@ FIGURES_VIEW = "batch_figures"
 
 @dataclass(frozen=True)
 class BatchResult:
-    """What one run computed. It stays cached until the next run takes its place."""
+    """What one run computed. It is cached until the session runs again or adds to the archive."""
 
     figures: DataFrame
 

@@ -47,7 +47,7 @@ class Baskets:
             held = blocks.frame.select(F.explode("items").alias("item"))
             sizes = count_rows(held, ["item"], "baskets")
             self.catalogue = Materialized(numbers.lookup.join(sizes, "item"))
-        self.blocks = blocks.frame
+        self.blocks, self._bytes = blocks.frame, blocks.bytes
         self._has_several_blocks = bool(blocks.metrics["last_block"])
         cores = clicks.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(cores, blocks.bytes // _BLOCK_BYTES_PER_TASK)
@@ -57,6 +57,18 @@ class Baskets:
         by_visitor = self.blocks.repartition(self.tasks, "visitor").groupBy("visitor")
         return by_visitor.agg(F.flatten(F.collect_list("items")).alias("items"))
 
+    def crowds(self, crowd_bytes: int) -> DataFrame:
+        """The :meth:`whole` baskets in lists of about ``crowd_bytes``, one ``crowd`` to a task."""
+        crowd_count = max(self.tasks, math.ceil(self._bytes / crowd_bytes))
+        return (
+            self.whole()
+            .withColumn("crowd_no", F.pmod(F.xxhash64("visitor"), crowd_count).cast("int"))
+            .repartitionById(crowd_count, "crowd_no")
+            .groupBy("crowd_no")
+            .agg(F.collect_list(F.struct("visitor", "items")).alias("crowd"))
+            .select("crowd")
+        )
+
     def overlaps(self, min_together: int = MIN_SHARED) -> DataFrame:
         """The exact number of baskets that hold ``item`` and a higher ``other_item`` ``together``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.models import propensity, segments
 from shoptrail.models.forecast import forecast_day
 from shoptrail.models.recommendations import recommend
+from shoptrail.operators.baskets import Baskets
 from shoptrail.plans import models
 from shoptrail.plans.models import FORECAST_DAY, TRAINING_CUTOFF
 from shoptrail.sources.dataset import Dataset
@@ -95,6 +96,17 @@ def test_scores_count_every_co_occurrence(spark, tile_cells):
         assert row.score == pytest.approx(np.sort(own)[-row.place])
 
 
+@pytest.mark.parametrize("visitor_count", [2000, 8000])
+def test_more_visitors_are_scored_in_more_crowds_and_not_in_larger_ones(spark, visitor_count):
+    names = [f"v{n:04d}" for n in range(visitor_count)]
+    clicks = (click(visitor=name, product=product) for name in names for product in "ab")
+    tasks = Baskets(frame(spark, CLICKS, clicks), block_items=1).crowds(8000).rdd.glom().collect()
+    crowds = [row.crowd for (row,) in tasks]
+    assert max(map(len, crowds)) <= 200
+    members = sorted((member.visitor, len(member.items)) for crowd in crowds for member in crowd)
+    assert members == [(name, 2) for name in names]
+
+
 def test_segments_are_tight_and_visitors_lie_nearest_their_own(spark, medium_shop):
     visitors = models.visitor_segments(spark, medium_shop).toPandas()
     habits = visitors.drop(columns="segment").to_dict("records")

@@ -1,11 +1,21 @@
 """The NumPy steps hold little at a time, however much a task is given."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shoptrail.operators import kernels
 
+MB = 1 << 20
+
+
+def made_up_baskets(count, size):
+    """Baskets of ``size`` items each, the n-th of them one of the n-th ten."""
+    items = np.random.default_rng(1).integers(10, size=(count, size)) + np.arange(size) * 10
+    return pa.ListArray.from_arrays(np.arange(count + 1) * size, items.ravel())
+
 
 @pytest.mark.parametrize("width", [2, 300], ids=["fewer candidates than places", "many ties"])
 def test_a_crowd_is_scored_as_each_visitor_would_be_alone(width):
@@ -24,3 +34,28 @@ def test_a_crowd_is_scored_as_each_visitor_would_be_alone(width):
     scored = kernels.best_in_tiles([given], places=3, for_all=-1)
     found = [tuple(row.values()) for batch in scored for row in batch.to_pylist()]
     assert sorted(found) == sorted(expected)
+
+
+def test_multiplying_many_baskets_takes_little_memory_and_counts_every_pair():
+    baskets = made_up_baskets(200_000, 5)
+    together = np.zeros((50, 50))
+    tracemalloc.start()
+    try:
+        for cells in kernels.upper_product_cells([pa.record_batch({"a": baskets, "b": baskets})]):
+            item, other_item, count = (column.to_numpy() for column in cells.columns)
+            np.add.at(together, (item, other_item), count)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    held = np.zeros((len(baskets), 50), np.float32)
+    held[baskets.value_parent_indices(), baskets.flatten()] = 1
+    assert (together == np.triu(held.T @ held, 1)).all()
+    assert peak <= 32 * MB
+
+
+def test_the_cells_of_a_large_basket_leave_in_small_batches():
+    basket = made_up_baskets(1, 2000)
+    cells = list(kernels.upper_product_cells([pa.record_batch({"a": basket, "b": basket})]))
+    assert sum(map(len, cells)) == 2000 * 1999 // 2
+    assert max(batch.nbytes for batch in cells) <= 2 * MB

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import COUNT_COLUMNS, PURCHASE, action_counts, action_flags, summed
 from shoptrail.functions.times import MINUTE_MS, gap_exceeds, slot_number
-from shoptrail.operators.skew import aggregate_by_sorting, join_per_key, mark_hot_keys
+from shoptrail.operators.skew import aggregate_by_sorting, deal_by, join_per_key, mark_hot_keys
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 TOP_PATHS = 100
@@ -45,6 +45,11 @@ def number_sessions(summaries: DataFrame, keys: Sequence[str], gap_ms: int) -> D
     )
 
 
+def _number_visits(summaries: DataFrame, gap_ms: int, click_count: int) -> DataFrame:
+    """:func:`number_sessions` per visitor. More clicks make more tasks, not larger ones."""
+    return number_sessions(deal_by(summaries, "visitor", click_count), ["visitor"], gap_ms)
+
+
 def _with_visitor(clicks: DataFrame) -> DataFrame:
     return clicks.where(F.col("visitor").isNotNull())
 
@@ -71,10 +76,10 @@ def _visit_figures(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _light_sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
-    counted = clicks.withColumns({"click_count": F.lit(1), **action_flags()})
-    summaries = _as_summaries(counted, "adjusted_timestamp")
-    return _visit_figures(number_sessions(summaries, ["visitor"], gap_ms))
+def _light_sessions(clicks: DataFrame, gap_ms: int, click_count: int) -> DataFrame:
+    summaries = _as_summaries(clicks, "adjusted_timestamp")
+    numbered = _number_visits(summaries, gap_ms, click_count)
+    return _visit_figures(numbered.withColumns({"click_count": F.lit(1), **action_flags()}))
 
 
 def _hot_sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
@@ -92,7 +97,7 @@ def sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     and learn their visit from one summary per slot.
     """
     light, hot = _light_and_hot_visitors(clicks)
-    return _light_sessions(light, gap_ms).union(_hot_sessions(hot, gap_ms))
+    return _light_sessions(light, gap_ms, clicks.count()).union(_hot_sessions(hot, gap_ms))
 
 
 def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -110,7 +115,7 @@ def landing_pages(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         *action_counts([PURCHASE]),
     )
     return (
-        number_sessions(slots, ["visitor"], gap_ms)
+        _number_visits(slots, gap_ms, clicks.count())
         .groupBy("visitor", "session_no")
         .agg(F.min("entry").alias("entry"), *time_span(), *summed(["purchase_count"]))
         .groupBy(F.col("entry.page").alias("landing_page"))
@@ -144,13 +149,13 @@ def _steps_within_slots(steps: DataFrame, slot_ms: int) -> DataFrame:
     )
 
 
-def _steps_within_visits(steps: DataFrame, gap_ms: int) -> DataFrame:
+def _steps_within_visits(steps: DataFrame, gap_ms: int, click_count: int) -> DataFrame:
     """Fill in the missing pages ``before`` and ``after``; of a repeated page the last row stays."""
     page, before = F.col("page"), F.col("before")
     in_visit = Window.partitionBy("visitor", "session_no").orderBy("time", "page")
     entered_from = F.last(F.when(before != page, before), ignorenulls=True).over(in_visit)
     return (
-        number_sessions(steps, ["visitor"], gap_ms)
+        _number_visits(steps, gap_ms, click_count)
         .where(page.isNotNull())
         .withColumns(
             {
@@ -181,8 +186,9 @@ def page_paths(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     is_enclosed = F.isnotnull("before") & F.isnotnull("after")
     open_ended = single_clicks.unionByName(in_minutes.where(~is_enclosed), allowMissingColumns=True)
+    completed = _steps_within_visits(open_ended, gap_ms, clicks.count())
     return (
-        in_minutes.unionByName(_steps_within_visits(open_ended, gap_ms), allowMissingColumns=True)
+        in_minutes.unionByName(completed, allowMissingColumns=True)
         .where(is_enclosed)
         .selectExpr("before AS first_page", "page AS second_page", "after AS third_page")
     )

@@ -1,5 +1,6 @@
 """The plans that split hot keys give the same results as working on each key as a whole."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby, pairwise
 from random import Random
@@ -100,6 +101,24 @@ def test_paths_do_not_depend_on_who_counts_as_hot(spark, limit):
         assert_rows(sessions.page_paths(frame(spark, CLICKS, clicks)), plain_paths(clicks))
 
 
+@pytest.mark.parametrize("click_count", [2000, 8000])
+def test_more_clicks_are_cut_into_visits_by_more_tasks_and_not_by_larger_ones(spark, click_count):
+    clicks = frame(spark, CLICKS, (click(visitor=f"v{n}") for n in range(click_count)))
+    with default_settings(spark, {"spark.shoptrail.taskRows": "100"}):
+        visits = sessions.sessions(clicks)
+    shares = visits.rdd.glom().map(len).collect()
+    assert sum(shares) == click_count
+    assert max(shares) <= 200
+
+
+@pytest.mark.parametrize("report", [sessions.landing_pages, sessions.page_paths])
+def test_reports_on_visits_take_their_number_of_tasks_from_the_clicks(spark, capsys, report):
+    clicks = frame(spark, CLICKS, (click(visitor=f"v{n}") for n in range(2000)))
+    with default_settings(spark, {"spark.shoptrail.taskRows": "2"}):
+        report(clicks).explain()
+    assert re.search(r"hashpartitioning\(visitor#\d+, 1000\)", capsys.readouterr().out)
+
+
 def test_overlaps_of_baskets_cut_into_blocks_equal_a_count_of_all_pairs(spark, awkward_shop):
     together = Counter(
         pair

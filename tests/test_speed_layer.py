@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.sources.archive import Archive
 from shoptrail.streaming.archiving import quarantine_table
-from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, every
+from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, every, fan_out
 from shoptrail.streaming.speed_layer import resume_stream, start_speed_layer, totals_checkpoint
 from shoptrail.streaming.totals import (
     ACTIVITY_VIEW,
@@ -147,6 +147,17 @@ def test_each_message_is_read_once_for_all_outputs(spark, place, archive):
     assert_rows(spark.table(VISITORS_VIEW), [("mug", NOON, 2)])
 
 
+def test_a_batch_is_computed_in_full_before_its_consumers_compete_for_it(spark):
+    computed, seen = spark.sparkContext.accumulator(0), []
+    noted = F.udf(lambda _: computed.add(1) is None, "boolean").asNondeterministic()
+
+    def consumer(batch, _batch_no):
+        seen.append((computed.value, batch.count()))
+
+    fan_out([consumer, consumer])(spark.range(50).where(noted("id")), 0)
+    assert (seen, computed.value) == ([(50, 50)] * 2, 50)
+
+
 def test_partial_totals_are_deleted_once_they_are_merged(spark, place, archive):
     feed = Feed(spark, place("feed"))
     with start_speed_layer(feed.topic, archive, place("checkpoint"), every(0)) as speed_layer:

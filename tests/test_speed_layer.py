@@ -1,11 +1,13 @@
 """The speed layer through stops, failures and idle times."""
 
+import threading
 import time
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from shoptrail.sources.archive import Archive
 from shoptrail.streaming.archiving import quarantine_table
@@ -19,11 +21,36 @@ from shoptrail.streaming.totals import (
     start_running_totals,
 )
 from tests.support.feed import Feed
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, bag
 from tests.support.rows import ARCHIVE_ROWS, NOON, SECOND, archived, click, frame, message
 from tests.support.storage import data_files, forget_last_commit
 
 
+class StuckListener(StreamingQueryListener):
+    """Holds up the progress events of all other listeners until it is released."""
+
+    def __init__(self):
+        self.released = threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.released.wait()
+
+    def onQueryTerminated(self, event):
+        pass
+
+
+@pytest.fixture
+def stuck_listener(spark):
+    listener = StuckListener()
+    spark.streams.addListener(listener)
+    yield
+    spark.streams.removeListener(listener)
+    listener.released.set()
+
+
 @pytest.fixture
 def archive(spark, place):
     return Archive(spark, place("archive"))
@@ -168,6 +195,19 @@ def test_partial_totals_are_deleted_once_they_are_merged(spark, place, archive):
     assert_rows(spark.table(ACTIVITY_VIEW), [("mug", NOON, 0, 0, 5)])
 
 
+def test_tidying_and_views_keep_up_without_progress_events(spark, place, archive, stuck_listener):
+    feed = Feed(spark, place("feed"))
+    with start_speed_layer(feed.topic, archive, place("checkpoint"), every(0)) as speed_layer:
+        for _ in range(5):
+            feed.arrive(NOON, click())
+            for query in speed_layer.queries:
+                query.processAllAvailable()
+        assert len(list(Path(place("checkpoint")).glob("partial_totals/*/*"))) <= 3
+        expected, deadline = {("mug", NOON, 0, 0, 5): 1}, time.monotonic() + 30
+        while bag(spark.table(ACTIVITY_VIEW)) != expected:
+            assert time.monotonic() < deadline
+
+
 def test_both_views_show_a_key_for_a_while_after_it_expired(spark, place, archive):
     feed, checkpoint = Feed(spark, place("feed")), place("checkpoint")
     for action in ("page_view", "purchase"):

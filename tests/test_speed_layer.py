@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
+from shoptrail.operators.offsets import folder_spans
+from shoptrail.plans.speed_layer import speed_layer_resume_from_archive
 from shoptrail.sources.archive import Archive
 from shoptrail.streaming.archiving import quarantine_table
 from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, every, fan_out
@@ -22,8 +24,9 @@ from shoptrail.streaming.totals import (
 )
 from tests.support.feed import Feed
 from tests.support.results import assert_rows, bag
-from tests.support.rows import ARCHIVE_ROWS, NOON, SECOND, archived, click, frame, message
+from tests.support.rows import ARCHIVE_ROWS, MESSAGES, NOON, SECOND, archived, click, frame, message
 from tests.support.storage import data_files, forget_last_commit
+from tests.support.work import stages_run
 
 
 class StuckListener(StreamingQueryListener):
@@ -118,6 +121,32 @@ def test_only_a_missing_or_empty_archive_means_no_positions(spark, place, archiv
         resume_stream(Feed(spark, place("feed")).topic, archive, place("checkpoint"))
 
 
+def test_resuming_scans_the_archive_once_before_the_run_and_once_after(spark, place):
+    old = [archived(0, (8, 9)), archived(0, (9, 10), product=None)] * 500
+    sent = [message(click(), 9), message(click(page=None), 10), message(None, 11)]
+    frame(spark, ARCHIVE_ROWS, old).write.parquet(place("shop/activity_archive.parquet"))
+    frame(spark, MESSAGES, sent).write.parquet(place("shop/topic_messages.parquet"))
+    with stages_run(spark) as stages:
+        folders = speed_layer_resume_from_archive(spark, place("shop"))
+        assert_rows(folders, [("shop", 0, 0, len(old), 0), ("shop", 0, NOON, 0, 1)])
+    # A third pass copies the flat table into folders.
+    assert sum(stage.rows_read for stage in stages) // len(old) == 3
+
+
+def test_folder_spans_give_the_same_positions_as_the_rows(spark, archive):
+    def from_spans():
+        return archive.positions(folder_spans(archive.read(), "rows"))
+
+    assert_rows(from_spans(), [])
+    rows = [archived(offsets=(8, 9)), *[archived(offsets=(9, 10))] * 2, archived(0, (0, 2))]
+    # Faulty offsets, made up for the test.
+    odd = [archived(offsets=("", 3), topic=""), archived(partition=1) | {"until_offset": None}]
+    archive.append(frame(spark, ARCHIVE_ROWS, rows + odd))
+    archive.save_ranges(frame(spark, ARCHIVE_ROWS, [archived(offsets=(5, 7), topic="retired")]))
+    for positions in (archive.positions(), from_spans()):
+        assert_rows(positions, [("shop", 0, 10), ("", 0, 3), ("shop", 1, None), ("retired", 0, 7)])
+
+
 def test_a_key_that_idles_on_the_wall_clock_starts_again_from_zero(spark, place, archive):
     checkpoint = place("checkpoint")
 

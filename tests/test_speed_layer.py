@@ -3,7 +3,7 @@
 import threading
 import time
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from shoptrail.operators.offsets import folder_spans
 from shoptrail.plans.speed_layer import speed_layer_resume_from_archive
 from shoptrail.sources.archive import Archive
-from shoptrail.streaming.archiving import quarantine_table
+from shoptrail.streaming.archiving import quarantine_table, start_archiving
 from shoptrail.streaming.runtime import UNTIL_CAUGHT_UP, every, fan_out
 from shoptrail.streaming.speed_layer import resume_stream, start_speed_layer, totals_checkpoint
 from shoptrail.streaming.totals import (
@@ -147,6 +147,24 @@ def test_folder_spans_give_the_same_positions_as_the_rows(spark, archive):
         assert_rows(positions, [("shop", 0, 10), ("", 0, 3), ("shop", 1, None), ("retired", 0, 7)])
 
 
+def test_a_batch_is_decoded_once_before_it_is_joined_with_its_ranges(spark, place, archive):
+    feed, reads, seen = Feed(spark, place("feed")), spark.sparkContext.accumulator(0), []
+    noted = F.udf(lambda _: reads.add(1) is None, "boolean").asNondeterministic()
+    feed.arrive(NOON, click(page=None), click(page=None), None)
+    feed.arrive(NOON)
+    feed.arrive(NOON, b"")
+
+    def append(rows):
+        seen.append(reads.value)
+        Archive.append(archive, rows)
+
+    with patch.object(archive, "append", append):
+        messages = feed.stream().where(noted("msg_offset"))
+        start_archiving(messages, archive, place("checkpoint"), UNTIL_CAUGHT_UP).awaitTermination()
+    assert (seen, reads.value) == ([3, 3, 4], 4)
+    assert_rows(archive.read().select("page", "until_offset"), [(None, "3")] * 2)
+
+
 def test_a_key_that_idles_on_the_wall_clock_starts_again_from_zero(spark, place, archive):
     checkpoint = place("checkpoint")
 

@@ -29,6 +29,13 @@ def _generation(spark: SparkSession, checkpoint: str) -> int:
     return int(files.read_text(spark, record))
 
 
+def _has_other_generations(output: Table, own: int) -> bool:
+    """Whether another checkpoint has stored clicks. Listing stops at the first such folder."""
+    hours = (f"{output.path}/timestamp_hour={hour}" for hour in output.partitions())
+    names = (name for hour in hours for name in files.names_in(output.spark, hour))
+    return any(name != f"generation={own}" for name in names)
+
+
 def _first_seen(clicks: DataFrame) -> DataFrame:
     """The clicks that no earlier batch had. As an aggregate, it merges copies in each task."""
     stamped = clicks.withColumn("batch_time", F.current_timestamp())
@@ -44,16 +51,26 @@ def start_dropping_resends(
     The state remembers the clicks since the checkpoint was first used, and costs one lookup for
     each. It has no watermark, since Spark would scan all of it in every batch to evict. To shed it,
     go on with a new checkpoint now and then, from any earlier offsets: what other checkpoints
-    stored is looked up in the table, and only in the hours that a batch touches.
+    stored is looked up in the table, and only in the hours that a batch touches. If they
+    stored nothing, only a run's first batch is looked up, since it may be a repeat. No other job
+    may append to the table during a run.
     """
     own, may_be_repeat = _generation(output.spark, checkpoint), True
+    has_others = _has_other_generations(output, own)
+
+    def append(clicks: DataFrame) -> None:
+        output.append(clicks.withColumn("generation", F.lit(own)))
 
     def store(batch: DataFrame, _batch_no: int) -> None:
         nonlocal may_be_repeat
+        # Without the cache, the tasks that hold the aggregate would buffer the next shuffle too.
         with cached(batch):
-            unknown = output.read_near(batch, generation=lambda n: may_be_repeat or n != own)
-            with not_among(batch, unknown.drop("generation"), ["adjusted_timestamp"]) as new:
-                output.append(new.withColumn("generation", F.lit(own)))
+            if may_be_repeat or has_others:
+                unknown = output.read_near(batch, generation=lambda n: may_be_repeat or n != own)
+                with not_among(batch, unknown.drop("generation"), ["adjusted_timestamp"]) as new:
+                    append(new)
+            else:
+                append(batch)
         may_be_repeat = False
 
     writer = for_each_batch(_first_seen(decode_clicks(messages)), store).outputMode("update")

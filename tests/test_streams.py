@@ -20,6 +20,7 @@ from tests.support.feed import Feed
 from tests.support.results import assert_rows, bag
 from tests.support.rows import DAY, HOUR, MINUTE, NOON, SECOND, click, message
 from tests.support.storage import data_files, forget_last_commit
+from tests.support.work import stages_run
 
 IDLE = 2 * HOUR
 TICK = b"holds no click, but tells the time"
@@ -213,6 +214,42 @@ def test_dropping_resends_reads_no_history_but_that_of_other_checkpoints(spark,
     assert_rows(table.read().select("adjusted_timestamp"), [(NOON + n,) for n in range(102)])
 
 
+def test_a_batch_that_the_state_alone_decides_is_not_looked_up(spark, place, feed, catch_up):
+    table = resends.distinct_clicks_table(spark, place("clicks"))
+    feed.arrive(NOON, click(page=None))
+    catch_up(resends.start_dropping_resends, table, feed.stream())
+    query = resends.start_dropping_resends(feed.stream(), table, place("checkpoint"), every(0))
+    try:
+        feed.arrive(NOON, click(-1))
+        query.processAllAvailable()
+        with stages_run(spark) as stages:
+            feed.arrive(NOON, click(page=None), click(page=""), click(page=""), click(-1), None)
+            query.processAllAvailable()
+        feed.arrive(NOON)
+        feed.arrive(NOON, click(page=""), b"")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    # Decoding, the state, the shuffle by folder, and writing.
+    assert len(stages) == 4
+    stored = table.read().select("adjusted_timestamp", "page")
+    assert_rows(stored, [(NOON, None), (NOON, ""), (-1, "home")])
+
+
+def test_an_old_checkpoint_knows_what_another_one_stored_in_between(spark, place, feed, catch_up):
+    table = resends.distinct_clicks_table(spark, place("clicks"))
+    other = Feed(spark, place("other"))
+    feed.arrive(NOON, click(-1))
+    catch_up(resends.start_dropping_resends, table, feed.stream())
+    other.arrive(NOON, click(page=None))
+    await_all(resends.start_dropping_resends(other.stream(), table, place("next"), UNTIL_CAUGHT_UP))
+    feed.arrive(NOON, click(-1))
+    feed.arrive(NOON, click(page=None))
+    catch_up(resends.start_dropping_resends, table, feed.stream())
+    assert_rows(table.read().select("adjusted_timestamp", "page"), [(NOON, None), (-1, "home")])
+
+
 def test_an_unranked_product_can_overtake_and_old_windows_go(spark, place, feed, catch_up):
     table = serving.trending_table(spark, place("trending"))
     feed.arrive(NOON, click(), click(), click(product="pot"))

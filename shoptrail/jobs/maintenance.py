archive_drop_reread_batches: rewrite folders without a shuffle

Symptom: The repair shuffled and sorted every row that it kept in a touched folder, only to write it back to that folder.
Evidence: At ten times sf0.1 that step moved 1,563,824 rows, 107 of the query's 250 MB of shuffle; 142 MB more make the stored copy that is its input.
Fix: While both lookups are measured to be small, the reading tasks write the kept rows themselves, with an open file per folder and no sort; larger lookups keep the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 712 s, shuffle 2.31 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2949 -> 2532 s, shuffle 13.52 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 710 -> 726 s, shuffle 2.38 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,6 +12,7 @@ from shoptrail.operators.ingest import activity_in_timed_batches, flatten_input_
 from shoptrail.operators.metrics import count_actions_and_visitors, count_rows
 from shoptrail.operators.offsets import contained_ranges, skipped_messages, with_numeric_range
 from shoptrail.schemas import ARCHIVE_FOLDER, HOURLY_COUNTS_SCHEMA, OFFSET_RANGE
+from shoptrail.settings import default_settings
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.tables import Table
 from shoptrail.sources.workspace import Materialized
@@ -20,6 +21,15 @@ TARGET_FILE_BYTES = 128 << 20
 
 _FOLDER = list(ARCHIVE_FOLDER)
 
+_WRITE_WITHOUT_SORT = {
+    # Sorting by folder would hold all of a task's rows uncompressed. It keeps a file open for each
+    # folder instead; with Spark's default split sizes it reads from 32 files at most.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Makes the session's other writes choose as they run. One that was planned without a sort
+    # would fail once the setting above is taken back.
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+}
+
 
 class RowCountMismatch(RuntimeError):
     """A copy does not hold the same number of rows per folder as its original."""
@@ -91,7 +101,11 @@ def drop_reread_batches(archive: Archive) -> DataFrame:
         touched = Materialized(count_rows(marked(stored).where("reread"), _FOLDER, "rows_dropped"))
         if touched.rows:
             affected = archive.read_folders(touched)
-            archive.rewrite(affected, marked(affected).where(F.isnull("reread")))
+            kept = marked(affected).where(F.isnull("reread"))
+            # Broadcast joins leave the rows together as they were stored, so they need no shuffle.
+            is_arranged = reread.is_small and touched.is_small
+            with default_settings(archive.spark, _WRITE_WITHOUT_SORT if is_arranged else {}):
+                archive.rewrite(affected, kept, is_arranged=is_arranged)
     return touched.frame
 
 

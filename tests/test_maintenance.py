@@ -1,17 +1,21 @@
 """Compaction, repair, retention and erasure of the archive."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.jobs import maintenance
 from shoptrail.jobs.batch_layer import batch_table, run_batch_layer
 from shoptrail.jobs.erasure import erase_visitors
 from shoptrail.jobs.serving import VisitorSketches
+from shoptrail.settings import changed_settings
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.rewrites import RewritePending
-from shoptrail.sources.workspace import Workspace
+from shoptrail.sources.workspace import BROADCAST_LIMIT_SETTING, Workspace
 from tests.support.results import assert_rows, bag
 from tests.support.rows import (
     ARCHIVE_ROWS,
@@ -25,6 +29,7 @@ from tests.support.rows import (
     message,
 )
 from tests.support.storage import Crash, crash_while_swapping, data_files, meanwhile
+from tests.support.work import stages_run
 
 
 @pytest.fixture
@@ -137,6 +142,80 @@ def test_repair_drops_only_ranges_within_a_wider_one(spark, archive):
     assert_rows(maintenance.drop_reread_batches(archive), [])
 
 
+@pytest.fixture
+def survivors(spark, archive):
+    """Fills the archive with re-read batches in four folders; gives the rows that must stay."""
+    folders = [{"hour": hour, "topic": topic} for hour in (-HOUR, NOON) for topic in ("", "a/b")]
+    rows = [
+        archived(offsets=offsets, product=product, **folder)
+        for folder in folders
+        for offsets in (("08", 100), (8, 100), (9, 10))
+        for product in (None, "", "mug")
+    ]
+    archive.append(frame(spark, ARCHIVE_ROWS, rows * 50))
+    return bag(archive.read().where("from_offset != '9'"))
+
+
+def test_repair_neither_shuffles_nor_sorts_the_rows_that_stay(spark, archive, survivors):
+    all_folders_in_one_task = {"spark.sql.files.minPartitionNum": "1"}
+    settings = spark.conf.getAll
+    with changed_settings(spark, all_folders_in_one_task), stages_run(spark) as stages:
+        maintenance.drop_reread_batches(archive)
+
+    (writing,) = (stage for stage in stages if stage.rows_written == survivors.total())
+    assert sum(stage.rows_shuffled for stage in stages) < survivors.total() / 10
+    # Each of the two lookups takes a page of memory, and a sort would take a third.
+    assert writing.memory_bytes < 3 * spark._jsc.sc().env().memoryManager().pageSizeBytes()
+    assert bag(archive.read()) == survivors
+    assert len(data_files(archive.path)) == 4
+    assert spark.conf.getAll == settings
+
+
+def test_repair_without_broadcasts_still_leaves_one_file_in_a_folder(spark, archive, survivors):
+    scattered = {
+        BROADCAST_LIMIT_SETTING: "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with changed_settings(spark, scattered):
+        maintenance.drop_reread_batches(archive)
+    assert bag(archive.read()) == survivors
+    assert len(data_files(archive.path)) == 4
+
+
+def test_an_append_that_outlasts_a_repair_completes(spark, archive, survivors, tmp_path):
+    started, repaired, appends = tmp_path / "started", tmp_path / "repaired", []
+
+    @F.udf("boolean")
+    def after_the_repair(_):
+        started.touch()
+        # With a single core, the repair has to wait for this task.
+        deadline = time.monotonic() + 20
+        while not repaired.exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+        repaired.touch()
+        return True
+
+    def start_append():
+        held_up = spark.read.parquet(str(tmp_path / "late")).where(after_the_repair("page"))
+        appends.append(pool.submit(archive.append, held_up))
+        while not (started.exists() or appends[0].done()):
+            time.sleep(0.05)
+
+    late = frame(spark, ARCHIVE_ROWS, [archived(n * HOUR, (100, 101)) for n in range(12)] * 3)
+    late.coalesce(1).write.parquet(str(tmp_path / "late"))
+    with ThreadPoolExecutor(1) as pool, meanwhile(start_append):
+        try:
+            maintenance.drop_reread_batches(archive)
+        finally:
+            repaired.touch()
+        appends[0].result()
+    assert bag(archive.read()) == survivors + bag(late, *archive.schema.names)
+
+
+def test_repair_of_an_archive_without_rows_drops_nothing(archive):
+    assert_rows(maintenance.drop_reread_batches(archive), [])
+
+
 def test_a_refill_takes_only_what_lies_in_a_gap_and_only_once(spark, archive):
     far = 2**33
     stored = [(5, 10), (6, 7), (12, 13), (far, far + 1)]
